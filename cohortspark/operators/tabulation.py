@@ -56,8 +56,10 @@ def crosstab(
         headers: Each value of ``column`` with the name of its output column.
     """
     columns = {**headers, None: total_header}
+    total_line = local_table(rows.sparkSession, [(None,)], "patients bigint")
     return (
         patient_cube(rows, [row, column], patient)
+        .unionByName(total_line, allowMissingColumns=True)
         .groupBy(
             or_else(F.col(row).cast("string"), TOTAL_LABEL).alias(row),
             F.col(row).isNull().alias("is_total"),

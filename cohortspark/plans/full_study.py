@@ -82,7 +82,7 @@ def run_study(
     extracts = run_concurrently(spark, save_extract, EXTRACTS)
     failures = {site: why for step in (indications, *extracts) for site, why in step.failures.items()}
     complete = [site for site in indications.loaded if site not in failures]
-    if not complete:
+    if failures and not complete:
         raise NoSiteLoaded(failures)
 
     demographic, diagnosis, index_all = (extract.dataset.read(complete) for extract in extracts)

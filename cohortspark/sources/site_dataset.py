@@ -49,7 +49,8 @@ class SiteDataset:
 
     def finished_sites(self, label: str) -> set[str]:
         """The sites whose latest complete write carried this label."""
-        return {site for site, receipt in self._receipts().items() if receipt.label == label}
+        latest = _latest_by_site(self._receipts())
+        return {site for site, receipt in latest.items() if receipt.label == label}
 
     def replace_sites(self, rows: DataFrame, sites: Sequence[str], label: str = "") -> None:
         """Make ``rows`` the whole content of the listed sites, and leave all others alone.
@@ -78,12 +79,14 @@ class SiteDataset:
 
     def read(self, sites: Sequence[str] | None = None) -> DataFrame:
         """The rows of all finished sites, or of those listed, appended by column name."""
-        layouts = defaultdict(list)
-        for site, receipt in self._receipts().items():
+        receipts, layouts = self._receipts(), defaultdict(list)
+        if not receipts:
+            raise FileNotFoundError(f"Nothing was completely saved in {self.path}")
+        for site, receipt in _latest_by_site(receipts).items():
             if sites is None or site in sites:
                 layouts[receipt.file_format, receipt.schema].append(site)
         if not layouts:
-            raise FileNotFoundError(f"No finished site in {self.path}")
+            return self._scan(receipts[-1].file_format, receipts[-1].schema, [])
         return append_by_name([self._scan(*layout, sites) for layout, sites in layouts.items()])
 
     def _scan(self, file_format: str, schema_json: str, sites: list[str]) -> DataFrame:
@@ -106,11 +109,13 @@ class SiteDataset:
         name = f"{time.time_ns():020d}-{uuid.uuid4().hex}.json"
         Location(self.spark, f"{self.path}/{RECEIPTS}/{name}").create(json.dumps(asdict(receipt)))
 
-    def _receipts(self) -> dict[str, Receipt]:
-        """The latest receipt of each site."""
-        folder, latest = f"{self.path}/{RECEIPTS}", {}
-        for name in Location(self.spark, folder).names():
-            if name.endswith(".json"):
-                fields = json.loads(Location(self.spark, f"{folder}/{name}").read_text())
-                latest.update(dict.fromkeys(fields["sites"], Receipt(**fields)))
-        return latest
+    def _receipts(self) -> list[Receipt]:
+        """All receipts, oldest first."""
+        folder = f"{self.path}/{RECEIPTS}"
+        names = [name for name in Location(self.spark, folder).names() if name.endswith(".json")]
+        texts = (Location(self.spark, f"{folder}/{name}").read_text() for name in names)
+        return [Receipt(**json.loads(text)) for text in texts]
+
+
+def _latest_by_site(receipts: list[Receipt]) -> dict[str, Receipt]:
+    return {site: receipt for receipt in receipts for site in receipt.sites}

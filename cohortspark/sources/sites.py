@@ -179,7 +179,7 @@ class PooledSites(SiteSource):
         return conform(self._rows(name, sites), self.registry)
 
     def query(self, template: str, sites: Sequence[str]) -> DataFrame:
-        if len(sites) == 1 or not _can_share_a_scan(template):
+        if len(sites) == 1 or (sites and not _can_share_a_scan(template)):
             return super().query(template, sites)
         frames = {name: self._rows(name, sites) for name in tables_in(template)}
         body = _over_frames(_without_terminator(template), "site = roster.roster_site")

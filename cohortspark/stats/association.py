@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.runtime import local_table
+
 Z_95 = 1.96
 
 
@@ -43,11 +45,13 @@ def mantel_haenszel(patients: DataFrame, exposures: Sequence[str], strata: Seque
     )
     a, b, c, d = (F.col(name).cast("double") for name in cells)
     size = a + b + c + d
-    return tables.groupBy("exposure").agg(
+    ratios = tables.groupBy("exposure").agg(
         *(F.sum(name).alias(name) for name in cells),
         F.try_divide(F.sum(a) * F.sum(d), F.sum(b) * F.sum(c)).alias("crude_odds_ratio"),
         F.try_divide(F.sum(a * d / size), F.sum(b * c / size)).alias("pooled_odds_ratio"),
     )
+    names = local_table(patients.sparkSession, zip(exposures), "exposure string")
+    return names.join(ratios, "exposure", "left").fillna(0, list(cells))
 
 
 def standardized_rates(patients: DataFrame, unit: str, strata: Sequence[str]) -> DataFrame:
