@@ -14,8 +14,11 @@ CODES_WITHOUT_LEADING_ZERO = ("42", "43", "44")
 
 
 def patient_key(site: ColumnOrName = "site", patid: ColumnOrName = "patid") -> Column:
-    """The cross-site patient identifier; null if there is no patient number."""
-    return F.concat(site, F.lit("_"), patid)
+    """The cross-site patient identifier; null if there is no patient number.
+
+    Spelling out when it is null lets Spark test that in the scan, without building the text.
+    """
+    return F.when(F.isnotnull(site) & F.isnotnull(patid), F.concat_ws("_", site, patid))
 
 
 def code_family(code: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """Small general-purpose expressions."""
 
 import operator
+import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -17,7 +18,18 @@ def as_column(value: ColumnOrName) -> Column:
 
 def quoted(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_identifier(name))
+
+
+def escaped(text: str) -> str:
+    """The text in a form that is safe inside a Spark SQL string literal or a format string."""
+    return re.sub(r"""['"\\{}$]""", lambda found: f"\\u{ord(found[0]):04x}", text)
+
+
+def is_among(name: str, codes: Iterable[str]) -> Column:
+    """``isin`` for long lists, which would otherwise go to the JVM one value at a time."""
+    listed = ", ".join(f"'{escaped(code)}'" for code in sorted(set(codes)))
+    return F.expr(f"{_identifier(name)} IN ({listed})") if listed else F.lit(False)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -44,3 +56,7 @@ def recode(value: ColumnOrName, labels: Mapping[str, str]) -> Column:
     """The label of a listed code; any other value, null included, is left as it is."""
     lookup = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
     return F.coalesce(F.try_element_at(lookup, as_column(value)), value)
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

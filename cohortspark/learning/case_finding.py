@@ -18,6 +18,7 @@ from cohortspark.operators.onsets import align_days, align_rows, first_occurrenc
 from cohortspark.operators.ordering import number_in_order
 from cohortspark.vocabulary import CODED_PASC_CODES, OFFSET, PATIENT
 
+LABEL_FAMILIES = "(?i)" + "|".join(code[:FAMILY_LENGTH] for code in CODED_PASC_CODES)
 TOKEN_SLOTS = 2**14
 COUNTS = ("new_families", "new_drug_classes", "old_items", "visits_before", "visits_after", "admissions")
 
@@ -36,10 +37,10 @@ def post_acute_features(
     Args:
         patients: The index, with ``sex`` and ``age_as_of_index_group``.
     """
-    family = code_family(F.upper(F.regexp_replace("dx", "[^A-Za-z0-9]", "")))
-    label_families = [code[:FAMILY_LENGTH] for code in CODED_PASC_CODES]
-    families = diagnosis.filter(~family.isin(label_families)).select(
-        PATIENT, F.concat(F.lit("dx:"), family).alias("item"), F.col("admit_date").alias("day")
+    families = diagnosis.filter(~F.col("dx").rlike(LABEL_FAMILIES)).select(
+        PATIENT,
+        F.concat(F.lit("dx:"), code_family("dx")).alias("item"),
+        F.col("admit_date").alias("day"),
     )
     drug_classes = prescribing.select(
         PATIENT, F.concat(F.lit("rx:"), "atc_code").alias("item"), prescription_date().alias("day")

@@ -9,7 +9,8 @@ from cohortspark.design import DEFAULT_WINDOW, OnsetWindow
 from cohortspark.functions.bands import ONSET_INTERVALS
 from cohortspark.functions.offsets import is_counted, is_post_acute
 from cohortspark.functions.values import or_else
-from cohortspark.runtime import broadcast_if_small
+from cohortspark.operators.lookups import join_lookup
+from cohortspark.runtime import local_table
 from cohortspark.vocabulary import CATEGORY, CODED_PASC_CODES, OFFSET, PATIENT
 
 DEFINITION_FLAGS = ("by_status", "by_incidence", "by_broad_definition", "by_code")
@@ -123,12 +124,13 @@ def definition_flags(
         definition: The whole definition, with ``is_stringent`` marking its strict part.
     """
     listed = definition.select(F.col("i10_code").alias("dx"), CATEGORY, "is_stringent")
-    is_explicit = F.col("dx").isin(*CODED_PASC_CODES)
+    explicit = local_table(diagnosis.sparkSession, zip(CODED_PASC_CODES), "dx string")
+    codes = listed.dropna().distinct().unionByName(explicit, allowMissingColumns=True)
+    is_explicit = F.col(CATEGORY).isNull()
     days = (
-        diagnosis.join(broadcast_if_small(listed.dropna().distinct()), "dx", "left")
-        .filter(F.col(CATEGORY).isNotNull() | is_explicit)
+        join_lookup(diagnosis, codes, "dx")
         .groupBy(PATIENT, CATEGORY, "admit_date")
-        .agg(F.bool_or("is_stringent").alias("stringent"), F.bool_or(is_explicit).alias("explicit"))
+        .agg(F.bool_or("is_stringent").alias("stringent"))
         .join(index.select(PATIENT, "index_date"), PATIENT)
         .withColumn(OFFSET, F.datediff("admit_date", "index_date"))
     )
@@ -142,8 +144,8 @@ def definition_flags(
         .agg(
             is_new(F.col("stringent"), count_edges=True).alias("by_status"),
             is_new(F.col("stringent")).alias("by_incidence"),
-            is_new(F.col(CATEGORY).isNotNull()).alias("by_broad_definition"),
-            F.bool_or(F.col("explicit") & is_post_acute(OFFSET, window)).alias("by_code"),
+            is_new(~is_explicit).alias("by_broad_definition"),
+            F.bool_or(is_explicit & is_post_acute(OFFSET, window)).alias("by_code"),
         )
         .groupBy(PATIENT)
         .agg(*(F.bool_or(flag).alias(flag) for flag in DEFINITION_FLAGS))

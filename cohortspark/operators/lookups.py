@@ -5,18 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.functions.values import is_among, or_else
 from cohortspark.operators.ordering import first_row
-from cohortspark.runtime import broadcast_if_small
+from cohortspark.operators.skew import salted_join
 from cohortspark.vocabulary import CATEGORY
 
+MAX_BROADCAST_ROWS = 20_000
 PREFERRED_VOCABULARY = "ICD10CM"
 
 
-def keep_listed(events: DataFrame, column: str, codes: DataFrame | Sequence[str]) -> DataFrame:
+def join_lookup(events: DataFrame, lookup: DataFrame, code: str, how: str = "inner") -> DataFrame:
+    """Join events to a code list, in the way that the list's counted size allows.
+
+    A short list is broadcast, and its codes become a filter in the events' scan, which discards
+    most rows more cheaply than the join could. A long one is shuffled, with frequent codes salted.
+    """
+    rows = lookup.select(code).take(MAX_BROADCAST_ROWS + 1)
+    if len(rows) > MAX_BROADCAST_ROWS:
+        return salted_join(events, lookup, code, how)
+    is_listed = is_among(code, (row[0] for row in rows if row[0] is not None))
+    match how:
+        case "left_semi":
+            return events.filter(is_listed)
+        case "left_anti":
+            return events.filter(~or_else(is_listed, False))
+        case "inner":
+            return events.filter(is_listed).join(F.broadcast(lookup), code)
+    return events.join(F.broadcast(lookup), code, how)
+
+
+def keep_listed(events: DataFrame, code: str, codes: DataFrame | Sequence[str]) -> DataFrame:
     """The events whose code is in a list or a one-column table; repeated codes add no rows."""
     if isinstance(codes, DataFrame):
-        return events.join(broadcast_if_small(codes.toDF(column)), column, "left_semi")
-    return events.filter(F.col(column).isin(list(codes)))
+        return join_lookup(events, codes.toDF(code), code, "left_semi")
+    return events.filter(is_among(code, codes))
 
 
 def tag_categories(
@@ -24,13 +46,13 @@ def tag_categories(
 ) -> DataFrame:
     """Each diagnosis once for every category that lists its exact code; others are dropped."""
     pairs = definition.select(F.col("i10_code").alias("dx"), category).dropna().distinct()
-    return diagnosis.drop(category).join(broadcast_if_small(pairs), "dx")
+    return join_lookup(diagnosis.drop(category), pairs, "dx")
 
 
 def label_systems(rows: DataFrame, crosswalk: DataFrame, category: str = CATEGORY) -> DataFrame:
     """Add the category's ``organ_system`` and chart ``color``; null if it is not listed."""
     labels = crosswalk.select(F.col(CATEGORY).alias(category), "organ_system", "color")
-    labelled = rows.join(broadcast_if_small(labels), category, "left")
+    labelled = join_lookup(rows, labels, category, "left")
     return labelled.select(*rows.columns, "organ_system", "color")
 
 
@@ -43,7 +65,7 @@ def describe_codes(diagnosis: DataFrame, descriptions: DataFrame) -> DataFrame:
         "concept_name",
     )
     chosen = first_row(ranked, ["dx"], ["is_fallback", "vocabulary_id"]).drop("is_fallback")
-    return diagnosis.join(broadcast_if_small(chosen), "dx")
+    return join_lookup(diagnosis, chosen, "dx")
 
 
 def match_prefixes(diagnosis: DataFrame, mapping: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +79,7 @@ def match_prefixes(diagnosis: DataFrame, mapping: DataFrame, by: Sequence[str] =
     grouped by their first characters, as many as the shortest prefix has. That gives a hash join
     which neither shuffles nor multiplies the diagnoses, and leaves a few candidates for each.
     """
-    stem_length = mapping.agg(F.min(F.length("dx_clean"))).scalar()
+    stem_length = F.lit(mapping.agg(F.min(F.length("dx_clean"))).first()[0] or 0)
     last_first = Window.partitionBy(*by, "category").orderBy(F.desc("ordinal"))
     rules = mapping.select(
         *by,
@@ -69,8 +91,7 @@ def match_prefixes(diagnosis: DataFrame, mapping: DataFrame, by: Sequence[str] =
     stems = rules.groupBy(*by, "stem").agg(F.sort_array(F.collect_list("rule")).alias("rules"))
     matching = F.filter("rules", lambda rule: F.col("dx").startswith(rule["dx_clean"]))
     return (
-        diagnosis.withColumn("stem", F.left("dx", stem_length))
-        .join(broadcast_if_small(stems), "stem")
+        join_lookup(diagnosis.withColumn("stem", F.left("dx", stem_length)), stems, "stem")
         .select(*diagnosis.columns, *by, F.inline(F.slice(matching, 1, 1)))
         .drop("ordinal")
     )

@@ -11,7 +11,7 @@ JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 def heavy_keys(rows: DataFrame, key: str) -> list:
     """The most frequent keys, judged by a sample. They only decide where rows are joined."""
-    counts = rows.select(key).dropna().sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).dropna().groupBy(key).count()
     heavy = counts.filter(F.col("count") >= HEAVY_KEY_ROWS * SAMPLE_FRACTION)
     return [row[key] for row in heavy.orderBy(F.desc("count"), key).take(MAX_HEAVY_KEYS)]
 
@@ -25,7 +25,7 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"A salted join is one of {JOIN_TYPES}, not {how!r}")
-    heavy = heavy_keys(rows, key)
+    heavy = [] if rows.isStreaming else heavy_keys(rows, key)
     if not heavy:
         return rows.join(per_key, key, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

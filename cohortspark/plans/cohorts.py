@@ -141,7 +141,7 @@ def cohort_attrition(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Show, per site and overall, how many patients remain after each selection step."""
-    study = Study(spark, data_dir, design)
+    study = Study(spark, data_dir, design).keep_index()
     indicated = (
         study.indications()
         .dropna(subset=PATIENT)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import quality, summaries
-from cohortspark.runtime import broadcast_if_small, output_folder
+from cohortspark.operators.lookups import join_lookup
+from cohortspark.runtime import output_folder
 from cohortspark.sources.code_lists import load_definition
 from cohortspark.sources.files import save_table
 from cohortspark.sources.tables import Tables
@@ -75,6 +76,6 @@ def approx_frequent_codes(
     """Find each site's most frequent diagnosis codes outside the outcome definition."""
     tables = Tables(spark, data_dir, sites)
     definition = load_definition(tables["pasc_definition"], stringent_only=False)
-    listed = broadcast_if_small(definition.select(F.col("i10_code").alias("dx")))
-    unlisted = tables.raw("diagnosis").dropna(subset="dx").join(listed, "dx", "left_anti")
+    listed = definition.select(F.col("i10_code").alias("dx"))
+    unlisted = join_lookup(tables.raw("diagnosis").dropna(subset="dx"), listed, "dx", "left_anti")
     return summaries.frequent_codes(unlisted, one_in)

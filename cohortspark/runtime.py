@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 CONCURRENT_ACTIONS = 8
 
 
@@ -44,12 +43,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Broadcast a lookup whose source is known to be small; leave any other to a shuffle join."""
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= limit else lookup
-
-
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a list that has to be short, such as the site names; raises if it is not."""
     rows = frame.take(limit + 1)

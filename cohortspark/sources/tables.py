@@ -46,6 +46,9 @@ LOOKUPS = {
 }
 SCHEMAS = PATIENT_TABLES | LOOKUPS
 
+# A code list up to this size is kept in one partition, where tidying it takes no shuffles.
+SMALL_LOOKUP_BYTES = 1024 * 1024
+
 TableInput = DataFrame | str | None
 
 
@@ -104,10 +107,13 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def _open(self, name: str) -> DataFrame:
-        if name not in self.given:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        table = self.given[name]
-        return table if isinstance(table, DataFrame) else conform(load_table(self.spark, table))
+        if name in self.given:
+            given = self.given[name]
+            return given if isinstance(given, DataFrame) else conform(load_table(self.spark, given))
+        table = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        if name in LOOKUPS and Location(self.spark, self._path(name)).size() <= SMALL_LOOKUP_BYTES:
+            return table.coalesce(1)
+        return table
 
     def _of_sites(self, table: DataFrame) -> DataFrame:
         if self.sites is None or "site" not in table.columns:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from cohortspark.runtime import broadcast_if_small, local_table, materialize
+from cohortspark.runtime import local_table, materialize
 
 MAX_LOCAL_CELLS = 100_000
 
@@ -31,10 +31,11 @@ def raking_weights(
     rows = cells.take(max_local_cells + 1)
     if len(rows) <= max_local_cells:
         schema = cells.select("cell").schema.add("weight", "double")
-        weights = local_table(keyed.sparkSession, _fit_in_memory(rows, margins, sweeps), schema)
+        fitted = _fit_in_memory(rows, margins, sweeps)
+        weights = F.broadcast(local_table(keyed.sparkSession, fitted, schema))
     else:
         weights = _fit_on_cluster(cells, margins, sweeps)
-    return keyed.filter(member).join(broadcast_if_small(weights), "cell").drop("cell")
+    return keyed.filter(member).join(weights, "cell").drop("cell")
 
 
 def _fit_in_memory(cells: list[Row], margins: Sequence[str], sweeps: int) -> list[tuple]:

@@ -36,8 +36,15 @@ def stream_index_event(
     """
     folder, name = output_folder(spark, folder), "index_events"
     table = StoredTable(spark, child_path(folder, name), INDICATION_SCHEMA, [PATIENT])
+
+    def store(patients: DataFrame, label: str) -> None:
+        if table.has(label):
+            # Spark saves a batch's state only by computing it, so a replay has to run as well.
+            patients.write.format("noop").mode("append").save()
+        table.merge(label, patients)
+
     index = streaming_study(spark, data_dir, design, pace).index
-    run_stream(index, lambda rows, label: table.merge(label, rows), folder, name, pace, "update")
+    run_stream(index, store, folder, name, pace, "update")
     return table.read()
 
 
