@@ -59,24 +59,26 @@ def _parser(jobs: list[str]) -> argparse.ArgumentParser:
     add("--end", type=date.fromisoformat, default=DEFAULT_DESIGN.period.end)
     add("--today", type=date.fromisoformat, default=DEFAULT_DESIGN.today)
     add("--criteria", nargs="+", choices=list(CRITERIA), help="the case definition")
+    add("--input", action="append", default=[], metavar="TABLE=PATH", help="a saved table to use")
     add("--set", action="append", default=[], metavar="KEYWORD=VALUE", help="any other job keyword")
     return parser
 
 
 def _design(options: argparse.Namespace) -> StudyDesign:
+    criteria = tuple(CRITERIA[name] for name in options.criteria or ())
     return StudyDesign(
         period=Period(options.start, options.end),
         sites=options.sites and tuple(options.sites),
-        criteria=tuple(CRITERIA[name] for name in options.criteria or ()) or DEFAULT_DESIGN.criteria,
+        criteria=criteria or DEFAULT_DESIGN.criteria,
         today=options.today,
+        inputs=_pairs(options.input),
     )
 
 
 def _keywords(job: Callable, options: argparse.Namespace) -> dict[str, object]:
     """The job's keywords from the options. One that the job would ignore is an error."""
     defaults, design = job.__kwdefaults__, _design(options)
-    pairs = (setting.partition("=") for setting in options.set)
-    keywords = {name: _parsed(text, defaults.get(name)) for name, _, text in pairs}
+    keywords = {key: _parsed(text, defaults.get(key)) for key, text in _pairs(options.set).items()}
     if options.folder:
         keywords["folder"] = options.folder
     if "design" in defaults or replace(design, sites=None) != DEFAULT_DESIGN:
@@ -88,6 +90,12 @@ def _keywords(job: Callable, options: argparse.Namespace) -> dict[str, object]:
     return keywords
 
 
+def _pairs(settings: Sequence[str]) -> dict[str, str]:
+    if not all("=" in setting for setting in settings):
+        raise ValueError(f"Expected NAME=VALUE, not {settings}")
+    return dict(setting.split("=", 1) for setting in settings)
+
+
 def _parsed(text: str, default: object) -> object:
     """The text as a value of the same type as the keyword's default."""
     match default:

@@ -105,6 +105,9 @@ class StudyDesign:
         diagnosis_code_sets: Indication kind to the diagnosis codes that signal it.
         drug_code_sets: Indication kind to the drug codes that signal it.
         today: The day on which current ages are taken, fixed so that reruns agree.
+        inputs: Table name to the path of Parquet or CSV data to use in its place. Naming a saved
+            ``index`` or ``indications`` table spares every job the work of deriving it. Saved
+            indications must hold every kind that the job uses.
     """
 
     period: Period = STUDY_PERIOD
@@ -117,6 +120,7 @@ class StudyDesign:
     )
     drug_code_sets: Mapping[str, tuple[str, ...]] = field(default_factory=DRUG_CODE_SETS.copy)
     today: date = date(2023, 3, 1)
+    inputs: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         if not self.criteria:
@@ -136,5 +140,11 @@ class StudyDesign:
         kinds = (vocabulary.LAB, vocabulary.COVID_DX, *(each.kind for each in self.criteria))
         return tuple(dict.fromkeys(kinds))
 
+    @property
+    def index_tables(self) -> tuple[str, ...]:
+        """The raw tables behind those kinds."""
+        needs_drugs = any(kind in self.drug_code_sets for kind in self.index_kinds)
+        return ("diagnosis", "lab_result_cm", *(["prescribing"] if needs_drugs else []))
+
 
 DEFAULT_DESIGN = StudyDesign()

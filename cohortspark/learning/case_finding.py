@@ -20,7 +20,14 @@ from cohortspark.vocabulary import CODED_PASC_CODES, OFFSET, PATIENT
 
 LABEL_FAMILIES = "(?i)" + "|".join(code[:FAMILY_LENGTH] for code in CODED_PASC_CODES)
 TOKEN_SLOTS = 2**14
-COUNTS = ("new_families", "new_drug_classes", "old_items", "visits_before", "visits_after", "admissions")
+COUNTS = (
+    "new_families",
+    "new_drug_classes",
+    "old_items",
+    "visits_before",
+    "visits_after",
+    "admissions",
+)
 
 
 def post_acute_features(
@@ -75,7 +82,8 @@ def post_acute_features(
         .join(visits, PATIENT, "left")
         .withColumns({"tokens": tokens, **{name: log_count(name) for name in COUNTS}})
     )
-    return with_features(described, COUNTS, "tokens", TOKEN_SLOTS).select(*patients.columns, "features")
+    featured = with_features(described, COUNTS, "tokens", TOKEN_SLOTS)
+    return featured.select(*patients.columns, "features")
 
 
 def rank_uncoded(scored: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortspark.sources.filesystem import Location
+from cohortspark.sources.filesystem import Location, claim
 
 log = logging.getLogger(__name__)
 
@@ -20,14 +20,18 @@ UNINFORMED = 0.5
 SCORE_LEVELS = 100_000
 
 
-def with_features(patients: DataFrame, numbers: Sequence[str], tokens: str, slots: int) -> DataFrame:
+def with_features(
+    patients: DataFrame, numbers: Sequence[str], tokens: str, slots: int
+) -> DataFrame:
     """Add ``features`` from numeric columns and an array of tokens hashed into ``slots`` places.
 
     Hashing needs no vocabulary, so a saved model can score sites and codes that it never saw.
     """
     hasher = HashingTF(inputCol=tokens, outputCol="hashed", numFeatures=slots, binary=True)
     assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
-    return assembler.transform(hasher.transform(patients)).drop("hashed").withMetadata("features", {})
+    featured = assembler.transform(hasher.transform(patients)).drop("hashed")
+    # The assembler names every slot in the metadata, which would travel with every task.
+    return featured.withMetadata("features", {})
 
 
 def is_trained(spark: SparkSession, path: str) -> bool:
@@ -48,6 +52,7 @@ def train(examples: DataFrame, label: str, path: str) -> None:
     learner = LogisticRegression(
         labelCol=label, regParam=PRIOR_PRECISION / size, standardization=False, tol=TOLERANCE
     )
+    claim(examples.sparkSession, path)
     learner.fit(examples).write().overwrite().save(path)
     Location(examples.sparkSession, f"{path}/{COMPLETE}").create()
 

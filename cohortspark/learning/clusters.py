@@ -25,7 +25,7 @@ PROFILE_SCHEMA = f"cluster_no int, patients bigint, {CATEGORY} string, patient_s
 
 @dataclass
 class Cluster:
-    """The patients nearest to ``centre``; ``together[i, j]`` counts those with categories i and j."""
+    """The patients nearest to ``centre``; ``together[i, j]`` counts those with both i and j."""
 
     centre: np.ndarray
     size: int
@@ -66,11 +66,12 @@ def cluster_patients(
     by_size = sorted(range(len(clusters)), key=lambda i: -clusters[i].size)
     numbers = [by_size.index(i) + 1 for i in range(len(clusters))]
     nearest = F.col("nearest")
+    distance = _distances([cluster.mean for cluster in clusters])[nearest]
     assigned = patients.withColumn("nearest", _nearest([each.centre for each in clusters])).select(
         PATIENT,
         F.size("members").alias("conditions"),
         F.lit(numbers)[nearest].cast("int").alias("cluster_no"),
-        F.greatest(_distances([each.mean for each in clusters])[nearest], F.lit(0.0)).alias("squared_distance"),
+        F.greatest(distance, F.lit(0.0)).alias("squared_distance"),
     )
     profiles = [
         (number, cluster.size, name, share)
@@ -101,7 +102,7 @@ def _gather(sets: DataFrame, centres: list[np.ndarray], width: int) -> list[Clus
     vector = F.transform(positions, lambda i: F.array_contains("members", i).cast("double"))
     whole_cluster = -1
     sums = (
-        sets.select(_nearest(centres).alias("nearest"), array_to_vector(vector).alias("vector"), "*")
+        sets.withColumns({"nearest": _nearest(centres), "vector": array_to_vector(vector)})
         .withColumn("having", F.explode(F.array_append("members", whole_cluster)))
         .groupBy("nearest", "having")
         .agg(F.sum("count"), Summarizer.sum(F.col("vector"), F.col("count").cast("double")))
@@ -119,8 +120,8 @@ def _distances(centres: list[np.ndarray]) -> Column:
     """Squared distances from a set to each centre, in time proportional to the set's size."""
 
     def distance(centre: np.ndarray) -> Column:
-        steps = F.lit(1 - 2 * centre)
-        return F.aggregate("members", F.lit(float(centre @ centre)), lambda total, i: total + steps[i])
+        from_empty_set, steps = F.lit(float(centre @ centre)), F.lit(1 - 2 * centre)
+        return F.aggregate("members", from_empty_set, lambda total, i: total + steps[i])
 
     return F.array(*map(distance, centres)).cast("array<double>")
 

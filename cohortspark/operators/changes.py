@@ -14,7 +14,9 @@ def changed_findings(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one set of new conditions into another."""
 
     def side(findings: DataFrame, name: str) -> DataFrame:
-        onset = F.struct(F.col("days_incidence").alias("days"), F.col("date_incidence").alias("date"))
+        onset = F.struct(
+            F.col("days_incidence").alias("days"), F.col("date_incidence").alias("date")
+        )
         return findings.select(*FINDING_KEYS, onset.alias(name))
 
     change_type = (

@@ -28,7 +28,9 @@ def criteria_met(
     return flags.filter(any_of(F.col(each.name) for each in criteria))
 
 
-def select_cohort(indications: DataFrame, *criteria: Criterion, patient: str = PATIENT) -> DataFrame:
+def select_cohort(
+    indications: DataFrame, *criteria: Criterion, patient: str = PATIENT
+) -> DataFrame:
     """The distinct patients who meet any of the criteria."""
     return criteria_met(indications, criteria, patient).select(patient)
 
@@ -39,7 +41,9 @@ def rows_of_cohort(rows: DataFrame, cohort: DataFrame, patient: str = PATIENT) -
     return salted_join(rows, members, patient, "left_semi").select(rows.columns)
 
 
-def index_candidates(indications: DataFrame, cohort: DataFrame, patient: str = PATIENT) -> DataFrame:
+def index_candidates(
+    indications: DataFrame, cohort: DataFrame, patient: str = PATIENT
+) -> DataFrame:
     """The cohort's indications that can date an infection."""
     return rows_of_cohort(indications.filter(_can_date_infection()), cohort, patient)
 

@@ -73,9 +73,10 @@ def match_one_to_one(arms: DataFrame, strata: Sequence[str], seed: int) -> DataF
     Cases and controls are numbered at random within the stratum, and equal numbers form a pair.
     So no case is compared with any control, and a large stratum is spread over many tasks.
     """
+    candidates = arms.select(PATIENT, "index_date", "is_case", *strata)
     person = F.struct(F.col(PATIENT).alias("id"), "index_date")
     return (
-        number_at_random(arms.select(PATIENT, "index_date", "is_case", *strata), [*strata, "is_case"], seed)
+        number_at_random(candidates, [*strata, "is_case"], seed)
         .groupBy(*strata, "position")
         .agg(
             F.max(F.when(F.col("is_case"), person)).alias("case"),

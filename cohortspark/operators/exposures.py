@@ -27,7 +27,8 @@ class Exposure:
 
 def hospitalization(encounter: DataFrame) -> Exposure:
     """An inpatient admission from the day before the index date to 16 days after it."""
-    return Exposure(encounter.filter(F.col("enc_type").isin(*INPATIENT_TYPES)), "admit_date", -1, 16)
+    admissions = encounter.filter(F.col("enc_type").isin(*INPATIENT_TYPES))
+    return Exposure(admissions, "admit_date", -1, 16)
 
 
 def early_treatment(drug_indications: DataFrame) -> Exposure:
@@ -46,7 +47,9 @@ def with_exposures(
 ) -> DataFrame:
     """Add one flag per named exposure, never null. All exposures share one join to the index."""
     events = union_all(
-        exposure.events.select(PATIENT, F.lit(name).alias("exposure"), F.col(exposure.day).alias("day"))
+        exposure.events.select(
+            PATIENT, F.lit(name).alias("exposure"), F.col(exposure.day).alias("day")
+        )
         for name, exposure in exposures.items()
     )
     flags = [

@@ -23,7 +23,7 @@ def join_lookup(events: DataFrame, lookup: DataFrame, code: str, how: str = "inn
     rows = lookup.select(code).take(MAX_BROADCAST_ROWS + 1)
     if len(rows) > MAX_BROADCAST_ROWS:
         return salted_join(events, lookup, code, how)
-    is_listed = is_among(code, (row[0] for row in rows if row[0] is not None))
+    is_listed = is_among(code, (str(row[0]) for row in rows if row[0] is not None))
     match how:
         case "left_semi":
             return events.filter(is_listed)
@@ -75,23 +75,38 @@ def match_prefixes(diagnosis: DataFrame, mapping: DataFrame, by: Sequence[str] =
     last row. Unmatched diagnoses are dropped. Several mappings, told apart by the columns in
     ``by``, can be applied in one pass.
 
-    A join on "starts with" would compare every code with every prefix. Instead the prefixes are
-    grouped by their first characters, as many as the shortest prefix has. That gives a hash join
-    which neither shuffles nor multiplies the diagnoses, and leaves a few candidates for each.
+    A join on "starts with" would compare every code with every prefix, so both ways of matching
+    below use equality joins only.
     """
-    stem_length = F.lit(mapping.agg(F.min(F.length("dx_clean"))).first()[0] or 0)
+    size, shortest = mapping.agg(F.count("*"), F.min(F.length("dx_clean"))).first()
     last_first = Window.partitionBy(*by, "category").orderBy(F.desc("ordinal"))
-    rules = mapping.select(
-        *by,
-        F.left("dx_clean", stem_length).alias("stem"),
-        F.struct(
-            "ordinal", "dx_clean", "category", F.first("score").over(last_first).alias("score")
-        ).alias("rule"),
-    )
-    stems = rules.groupBy(*by, "stem").agg(F.sort_array(F.collect_list("rule")).alias("rules"))
-    matching = F.filter("rules", lambda rule: F.col("dx").startswith(rule["dx_clean"]))
-    return (
-        join_lookup(diagnosis.withColumn("stem", F.left("dx", stem_length)), stems, "stem")
-        .select(*diagnosis.columns, *by, F.inline(F.slice(matching, 1, 1)))
-        .drop("ordinal")
+    weight = F.first("score").over(last_first).alias("score")
+    rules = mapping.select(*by, F.struct("ordinal", "dx_clean", "category", weight).alias("rule"))
+    if size <= MAX_BROADCAST_ROWS:
+        matched = _match_by_stem(diagnosis, rules, by, shortest or 0)
+    else:
+        matched = _match_by_code(diagnosis, rules, by)
+    return matched.select(*diagnosis.columns, *by, "rule.dx_clean", "rule.category", "rule.score")
+
+
+def _match_by_stem(
+    diagnosis: DataFrame, rules: DataFrame, by: Sequence[str], length: int
+) -> DataFrame:
+    """Group the rules by their first characters, and try a code against its own group only."""
+    stems = rules.groupBy(*by, F.substring("rule.dx_clean", 1, length).alias("stem"))
+    groups = stems.agg(F.sort_array(F.collect_list("rule")).alias("rules"))
+    fitting = F.filter("rules", lambda rule: F.col("dx").startswith(rule["dx_clean"]))
+    stemmed = diagnosis.withColumn("stem", F.substring("dx", 1, length))
+    first_fitting = F.explode(F.slice(fitting, 1, 1))
+    return join_lookup(stemmed, groups, "stem").withColumn("rule", first_fitting)
+
+
+def _match_by_code(diagnosis: DataFrame, rules: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Look up every beginning of every code in use; this takes a second scan but no broadcast."""
+    beginnings = (
+        diagnosis.select("dx")
+        .distinct()
+        .withColumn("length", F.explode(F.sequence(F.lit(0), F.length("dx"))))
     )
+    fitting = beginnings.join(rules, F.left("dx", "length") == F.col("rule.dx_clean"))
+    return salted_join(diagnosis, fitting.groupBy(*by, "dx").agg(F.min("rule").alias("rule")), "dx")

@@ -139,7 +139,9 @@ def patient_outcomes(
     )
 
 
-def _summarize_onsets(firsts: DataFrame, category: str, window: OnsetWindow, patient: str):
+def _summarize_onsets(
+    firsts: DataFrame, category: str, window: OnsetWindow, patient: str
+) -> DataFrame:
     onset = F.struct(F.col("first_offset").alias("days"), F.col(category).alias("name"))
     return (
         firsts.filter(F.col("first_offset") >= 0)

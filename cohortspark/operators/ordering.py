@@ -19,7 +19,7 @@ def sortable_row(order: Sequence[str], carried: Sequence[str] = ()) -> Column:
 
 
 def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first whole row by ``order``, nulls last; other columns settle what ties remain."""
+    """Each key's first whole row by ``order``, nulls last; the other columns settle ties."""
     carried = [name for name in rows.columns if name not in (*keys, *order)]
     first = rows.groupBy(*keys).agg(F.min(sortable_row(order, carried)).alias("first"))
     return first.select(*keys, "first.*").select(rows.columns)

@@ -52,7 +52,9 @@ def score_checks(
     )
 
 
-def check_diagnosis_dates(diagnosis: DataFrame, demographic: DataFrame, death: DataFrame):
+def check_diagnosis_dates(
+    diagnosis: DataFrame, demographic: DataFrame, death: DataFrame
+) -> DataFrame:
     """Diagnoses without a known patient, outside the patient's life, or delivered late."""
     lives = (
         demographic.select(*CHART, "birth_date", F.lit(True).alias("is_known"))

@@ -9,7 +9,9 @@ from cohortspark.operators.ordering import number_at_random
 from cohortspark.vocabulary import PATIENT
 
 
-def stratified_sample(patients: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+def stratified_sample(
+    patients: DataFrame, strata: Sequence[str], size: int, seed: int
+) -> DataFrame:
     """Draw ``size`` patients from each stratum, or all of a smaller one, with their weights.
 
     The draw depends only on the seed and on who is in the stratum, and a larger sample with the

@@ -98,13 +98,10 @@ def characteristics_by_outcome(patients: DataFrame, characteristics: Sequence[st
             F.count_if(F.col("pasc_yn") == 0).alias("patients_other"),
         )
     )
-    all_values = Window.partitionBy("characteristic")
-    return counts.withColumns(
-        {
-            f"share_{arm}": F.try_divide(f"patients_{arm}", F.sum(f"patients_{arm}").over(all_values))
-            for arm in ("pasc", "other")
-        }
-    )
+    for arm in ("pasc", "other"):
+        everyone = F.sum(f"patients_{arm}").over(Window.partitionBy("characteristic"))
+        counts = counts.withColumn(f"share_{arm}", F.try_divide(f"patients_{arm}", everyone))
+    return counts
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -124,7 +124,8 @@ def care_use(
     """
     cohort = materialize(cohort.select(PATIENT, "index_date", group))
     period_no = F.floor(F.col(OFFSET) / period_days).cast("int")
-    visits = align_days(encounters.withColumn("care_setting", care_setting()), cohort, "care_setting")
+    placed = encounters.withColumn("care_setting", care_setting())
+    visits = align_days(placed, cohort, "care_setting")
     group_sizes = cohort.groupBy(group).agg(F.count("*").alias("group_size"))
     return (
         visits.withColumn("period_no", period_no)
@@ -149,7 +150,9 @@ def treatments_after_tests(tests: DataFrame, treatments: DataFrame, max_days: in
     delay = F.explode(F.sequence(F.lit(0), F.lit(max_days)))
     possible = (
         event_days(treatments, day="index_date")
-        .select(PATIENT, F.col("index_date").alias("treatment_date"), delay.alias("days_to_treatment"))
+        .select(
+            PATIENT, F.col("index_date").alias("treatment_date"), delay.alias("days_to_treatment")
+        )
         .withColumn("test_date", F.date_sub("treatment_date", "days_to_treatment"))
     )
     test_days = event_days(tests, day="index_date").withColumnRenamed("index_date", "test_date")

@@ -79,4 +79,5 @@ def chart_review_sample(
     seed: int = 0,
 ) -> DataFrame:
     """Draw patients per site and status, so that the computed status can be checked in charts."""
-    return stratified_sample(Study(spark, data_dir, design).outcomes, ["site", "pasc_yn"], size, seed)
+    patients = Study(spark, data_dir, design).outcomes
+    return stratified_sample(patients, ["site", "pasc_yn"], size, seed)

@@ -9,6 +9,7 @@ from cohortspark.functions.dates import in_period
 from cohortspark.operators import cohorts
 from cohortspark.operators.tabulation import attrition
 from cohortspark.plans.study import Study
+from cohortspark.runtime import materialize
 from cohortspark.sources.tables import TableInput
 from cohortspark.vocabulary import PATIENT
 
@@ -49,8 +50,8 @@ def index_candidates(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """List every indication from which a cohort patient's index event is chosen."""
-    indications = Study(spark, data_dir, design).indications_in_period(design.index_kinds)
-    return cohorts.index_candidates(indications, cohorts.select_cohort(indications, *design.criteria))
+    signs = materialize(Study(spark, data_dir, design).indications_in_period(design.index_kinds))
+    return cohorts.index_candidates(signs, cohorts.select_cohort(signs, *design.criteria))
 
 
 def cohort_definition(
@@ -133,7 +134,8 @@ def case_definition_overlap(
 ) -> DataFrame:
     """Count patients by the exact combination of criteria they meet, to compare definitions."""
     kinds = [criterion.kind for criterion in criteria]
-    flags = cohorts.criteria_met(Study(spark, data_dir, design).indications_in_period(kinds), criteria)
+    signs = Study(spark, data_dir, design).indications_in_period(kinds)
+    flags = cohorts.criteria_met(signs, criteria)
     return flags.groupBy([each.name for each in criteria]).agg(F.count("*").alias("patients"))
 
 
@@ -141,7 +143,8 @@ def cohort_attrition(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Show, per site and overall, how many patients remain after each selection step."""
-    study = Study(spark, data_dir, design).keep_index()
+    study = Study(spark, data_dir, design)
+    study.keep_indications()
     indicated = (
         study.indications()
         .dropna(subset=PATIENT)
@@ -155,7 +158,8 @@ def cohort_attrition(
     qualified = study.outcomes.select(
         PATIENT, F.lit(True).alias("qualified"), (F.col("pasc_yn") == 1).alias("with_pasc")
     )
-    described = study.tables["demographic"].groupBy(PATIENT).agg(F.lit(True).alias("with_demographics"))
+    known = study.tables["demographic"].select(PATIENT).distinct()
+    described = known.withColumn("with_demographics", F.lit(True))
     patients = indicated.join(qualified, PATIENT, "left").join(described, PATIENT, "left")
     steps = ("any_indication", "in_period", "qualified", "with_demographics", "with_pasc")
     return attrition(patients, steps)

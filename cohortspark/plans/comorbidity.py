@@ -65,7 +65,8 @@ def charlson_repaired(
     The mapping rows whose prefix changed are saved as ``prefix_repairs``.
     """
     study = Study(spark, data_dir, design, charlson_mapping=mapping)
-    save_table(comorbidity.prefix_repairs(study.mapping), output_folder(spark, folder), "prefix_repairs")
+    repairs = comorbidity.prefix_repairs(study.mapping)
+    save_table(repairs, output_folder(spark, folder), "prefix_repairs")
     versions = {
         "cci_score": study.mapping,
         "cci_score_repaired": comorbidity.repair_prefixes(study.mapping),

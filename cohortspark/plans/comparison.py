@@ -40,7 +40,7 @@ def matched_controls(
 ) -> DataFrame:
     """Pair each case with a test-negative control of the same site, sex, age band and month."""
     study = Study(spark, data_dir, design)
-    arms = study.describe(comparators.study_arms(study.index, study.controls))
+    arms = study.describe(study.arms())
     dated = arms.withColumn("index_month", F.trunc("index_date", "month"))
     strata = ["site", "sex", "age_as_of_index_group", "index_month"]
     return comparators.match_one_to_one(dated, strata, seed)
@@ -51,7 +51,7 @@ def excess_incidence(
 ) -> DataFrame:
     """Compare each outcome category's incidence between cases and test-negative controls."""
     study = Study(spark, data_dir, design)
-    arms = materialize(comparators.study_arms(study.index, study.controls))
+    arms = materialize(study.arms())
     days = onsets.align_days(tag_categories(study.history, study.definition), arms, CATEGORY)
     firsts = onsets.first_occurrences(days, CATEGORY, design.window)
     counts = incidence_by_arm(firsts, arms, CATEGORY, study.categories)
@@ -63,7 +63,7 @@ def code_wide_scan(
 ) -> DataFrame:
     """Screen every code family for excess new diagnoses, to find what the definition lacks."""
     study = Study(spark, data_dir, design)
-    arms = materialize(comparators.study_arms(study.index, study.controls))
+    arms = materialize(study.arms())
     coded = study.history.select(PATIENT, "admit_date", code_family("dx").alias("code_family"))
     aligned = onsets.align_rows(coded.dropna(), arms)
     firsts = onsets.first_occurrences(aligned, "code_family", design.window)

@@ -1,5 +1,7 @@
 """Jobs that follow patients through time: follow-up, stays, reinfections, labs and visits."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,5 +74,6 @@ def utilization_around_index(
 ) -> DataFrame:
     """Compare visits before and after infection between patients with and without long COVID."""
     study = Study(spark, data_dir, design)
-    visits = study.until_end("encounter", "admit_date")
+    earliest = design.period.start - timedelta(days=period_days * periods)
+    visits = study.until_end("encounter", "admit_date").filter(F.col("admit_date") >= earliest)
     return timelines.care_use(visits, study.outcomes, "pasc_yn", period_days, periods)

@@ -9,7 +9,7 @@ from cohortspark.design import DEFAULT_DESIGN, StudyDesign
 from cohortspark.functions.demographics import ethnicity_label, race_label, sex_label
 from cohortspark.operators import demographics
 from cohortspark.plans.study import Study
-from cohortspark.sources.tables import TableInput, Tables
+from cohortspark.sources.tables import TableInput
 from cohortspark.vocabulary import PATIENT
 
 AGE_TODAY = ("age_as_of_today", "age_as_of_today_group")
@@ -23,7 +23,7 @@ def demographic_cleanup(
     demographic: TableInput = None,
 ) -> DataFrame:
     """Give every demographic row labels, an age on ``design.today`` and a race and ethnicity."""
-    rows = Tables(spark, data_dir, design.sites, {"demographic": demographic})["demographic"]
+    rows = Study(spark, data_dir, design, demographic=demographic).tables["demographic"]
     return demographics.clean(rows, design.today).select(
         "site", PATIENT, *demographics.DEMOGRAPHIC_COLUMNS, *AGE_TODAY, "race_ethnicity"
     )
@@ -33,14 +33,16 @@ def demographic_recode(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Replace sex, race and ethnicity codes by labels, leaving unlisted values as they are."""
-    return demographic_cleanup(spark, data_dir, design=design).select(PATIENT, "sex", "race", "hispanic")
+    rows = Study(spark, data_dir, design).tables["demographic"]
+    return demographics.recode(rows).select(PATIENT, "sex", "race", "hispanic")
 
 
 def age_groups(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Give every demographic row its age on ``design.today`` and one of ten age bands."""
-    return demographic_cleanup(spark, data_dir, design=design).select(PATIENT, "birth_date", *AGE_TODAY)
+    births = Study(spark, data_dir, design).tables["demographic"].select(PATIENT, "birth_date")
+    return demographics.with_age(births, F.lit(design.today), "age_as_of_today")
 
 
 def age_years(
@@ -56,21 +58,21 @@ def clean_sex(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Show which label each site's sex codes get, and which codes get none."""
-    return _recode_audit(Tables(spark, data_dir, design.sites), "sex", sex_label)
+    return _recode_audit(Study(spark, data_dir, design), "sex", sex_label)
 
 
 def clean_race(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Show which label each site's race codes get, and which codes get none."""
-    return _recode_audit(Tables(spark, data_dir, design.sites), "race", race_label)
+    return _recode_audit(Study(spark, data_dir, design), "race", race_label)
 
 
 def clean_ethnicity(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Show which label each site's ethnicity codes get, and which codes get none."""
-    return _recode_audit(Tables(spark, data_dir, design.sites), "hispanic", ethnicity_label)
+    return _recode_audit(Study(spark, data_dir, design), "hispanic", ethnicity_label)
 
 
 def race_ethnicity(
@@ -78,11 +80,12 @@ def race_ethnicity(
 ) -> DataFrame:
     """Show the reporting group of every pair of race and ethnicity that occurs, with its rows."""
     cleaned = demographic_cleanup(spark, data_dir, design=design)
-    return cleaned.groupBy("race", "hispanic", "race_ethnicity").agg(F.count("*").alias("row_count"))
+    pairs = cleaned.groupBy("race", "hispanic", "race_ethnicity")
+    return pairs.agg(F.count("*").alias("row_count"))
 
 
-def _recode_audit(tables: Tables, column: str, label_of: Callable[[str], Column]) -> DataFrame:
-    codes = tables["demographic"].groupBy("site", F.col(column).alias("code"))
+def _recode_audit(study: Study, column: str, label_of: Callable[[str], Column]) -> DataFrame:
+    codes = study.tables["demographic"].groupBy("site", F.col(column).alias("code"))
     return (
         codes.agg(F.count("*").alias("row_count"))
         .withColumn("label", label_of("code"))

@@ -79,9 +79,13 @@ def treatment_propensity_weights(
 
     How alike they are before and after weighting is saved as ``covariate_balance``.
     """
-    patients = _model_rows(Study(spark, data_dir, design).covariates(["treated", "vaccinated"], outcome=False))
-    is_eligible = (F.col("index_date") >= PAXLOVID_AVAILABLE) & (F.col("age_as_of_index") >= ADULT_AGE)
-    eligible = materialize(patients.filter(is_eligible).select(PATIENT, "treated", *TREATMENT_PREDICTORS))
+    covariates = Study(spark, data_dir, design).covariates(["treated", "vaccinated"], outcome=False)
+    eligible = materialize(
+        _model_rows(covariates)
+        .filter(F.col("index_date") >= PAXLOVID_AVAILABLE)
+        .filter(F.col("age_as_of_index") >= ADULT_AGE)
+        .select(PATIENT, "treated", *TREATMENT_PREDICTORS)
+    )
     weighted = logistic.propensity_weights(eligible, "treated", TREATMENT_PREDICTORS)
     balance = logistic.covariate_balance(weighted, "treated", TREATMENT_PREDICTORS)
     save_table(balance, output_folder(spark, folder), "covariate_balance")

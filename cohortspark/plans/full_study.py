@@ -8,16 +8,15 @@ The main folder ends up as::
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.design import DEFAULT_DESIGN, StudyDesign
 from cohortspark.operators.tabulation import status_crosstab
-from cohortspark.plans.indications import store_indications
+from cohortspark.plans.indications import design_label, store_indications
 from cohortspark.plans.study import EVENT_TABLES, Study
 from cohortspark.runtime import output_folder, run_concurrently
-from cohortspark.sources.extract import Extract, NoSiteLoaded, refresh_sites, run_label, site_statuses
+from cohortspark.sources.extract import Extract, NoSiteLoaded, refresh_sites, site_statuses
 from cohortspark.sources.files import save_table
 from cohortspark.sources.filesystem import child_path
 from cohortspark.sources.site_dataset import SiteDataset
@@ -41,7 +40,8 @@ def full_study_crosstab(
     resume: bool = False,
 ) -> DataFrame:
     """Run the study from extraction to the table of patients by sex and long-COVID status."""
-    source = PooledSites(Tables(spark, data_dir), ["demographic", *EVENT_TABLES])
+    tables = Tables(spark, data_dir, given=design.inputs)
+    source = PooledSites(tables, ["demographic", *EVENT_TABLES])
     sites = source.sites if design.sites is None else design.sites
     return run_study(source, sites, data_dir, output_folder(spark, folder), design, resume=resume)
 
@@ -64,7 +64,11 @@ def run_study(
         lookup_dir: The folder with the test lookup and the outcome definition.
         resume: Keep whatever an earlier run with the same design saved completely.
     """
-    spark = source.spark
+    spark, source_data = source.spark, child_path(main_folder, "source_data")
+    targets = {name: SiteDataset(spark, child_path(source_data, name)) for name in EXTRACTS}
+    if not resume:
+        for target in targets.values():
+            target.reopen(sites)
     indications = store_indications(source, sites, lookup_dir, design, main_folder, resume)
 
     def save_extract(name: str) -> Extract:
@@ -75,20 +79,17 @@ def run_study(
             stored = indications.dataset.read(batch)
             return build(Study(spark, lookup_dir, design, indications=stored, **inputs))
 
-        target = SiteDataset(spark, child_path(child_path(main_folder, "source_data"), name))
-        batches, label = source.batches(indications.loaded), run_label(replace(design, sites=None))
-        return refresh_sites(target, batches, rows_of, label=label, resume=resume)
+        batches, label = source.batches(indications.loaded), design_label(design)
+        return refresh_sites(targets[name], batches, rows_of, label=label, resume=resume)
 
-    extracts = run_concurrently(spark, save_extract, EXTRACTS)
-    failures = {site: why for step in (indications, *extracts) for site, why in step.failures.items()}
+    steps = [indications, *run_concurrently(spark, save_extract, EXTRACTS)]
+    failures = {site: cause for step in steps for site, cause in step.failures.items()}
     complete = [site for site in indications.loaded if site not in failures]
     if failures and not complete:
         raise NoSiteLoaded(failures)
 
-    demographic, diagnosis, index_all = (extract.dataset.read(complete) for extract in extracts)
-    study = Study(
-        spark, lookup_dir, design, demographic=demographic, diagnosis=diagnosis, indications=index_all
-    )
+    saved = {name: target.read(complete) for name, target in targets.items()}
+    study = Study(spark, lookup_dir, design, indications=saved.pop("index_all"), **saved)
     results = child_path(main_folder, "result")
     save_table(site_statuses(spark, complete, failures), results, "site_report")
     flat_file = save_table(study.flat_file, results, "flat_file")

@@ -30,7 +30,8 @@ def incidence_period(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Count new conditions and their patients by calendar year and month of onset."""
-    months = Study(spark, data_dir, design).new_conditions.groupBy("year_incidence", "month_incidence")
+    conditions = Study(spark, data_dir, design).new_conditions
+    months = conditions.groupBy("year_incidence", "month_incidence")
     return months.agg(F.count("*").alias("conditions"), F.count_distinct(PATIENT).alias("patients"))
 
 

@@ -33,7 +33,7 @@ def indication_table(
     Other sites' rows stay as they are. With ``resume``, sites that a stopped run finished are
     not rebuilt.
     """
-    source = PooledSites(Tables(spark, data_dir), EVENT_TABLES)
+    source = PooledSites(Tables(spark, data_dir, given=design.inputs), EVENT_TABLES)
     sites = source.sites if design.sites is None else design.sites
     folder = output_folder(spark, folder)
     return store_indications(source, sites, data_dir, design, folder, resume).dataset.read()
@@ -99,8 +99,15 @@ def store_indications(
 
     def rows_of(batch: Sequence[str]) -> DataFrame:
         raw = {name: source.table(name, batch) for name in EVENT_TABLES}
-        return Study(source.spark, lookup_dir, design, **raw).indications()
+        study = Study(source.spark, lookup_dir, replace(design, sites=tuple(batch)), **raw)
+        # Few raw rows are indications; unless gathered, they would make a host of tiny files.
+        return study.indications().hint("rebalance")
 
     target = SiteDataset(source.spark, child_path(folder, "indications"))
-    label = run_label(replace(design, sites=None))
+    label = design_label(design)
     return refresh_sites(target, source.batches(sites), rows_of, label=label, resume=resume)
+
+
+def design_label(design: StudyDesign) -> str:
+    """Stands for all that shapes a site's rows, which the list of other sites does not."""
+    return run_label(replace(design, sites=None))

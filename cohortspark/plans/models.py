@@ -12,6 +12,7 @@ from cohortspark.functions.offsets import is_post_acute
 from cohortspark.learning import case_finding, classifier, risk
 from cohortspark.learning.clusters import cluster_patients
 from cohortspark.learning.topics import learn_topics
+from cohortspark.operators.indications import within
 from cohortspark.operators.onsets import align_rows
 from cohortspark.plans.study import Study
 from cohortspark.runtime import materialize, output_folder
@@ -49,13 +50,15 @@ def pasc_risk_model(
         .otherwise(TEST)
     )
     featured = risk.risk_features(study.covariates(), history)
-    patients = materialize(featured.select(PATIENT, split.alias("data_split"), "pasc_yn", "features"))
+    patients = materialize(
+        featured.select(PATIENT, split.alias("data_split"), "pasc_yn", "features")
+    )
 
     path = child_path(folder, "risk_model")
     if retrain or not classifier.is_trained(spark, path):
         classifier.train(patients.filter(F.col("data_split") == TRAIN), "pasc_yn", path)
     scored = classifier.with_probability(patients, path, "risk")
-    _report(classifier.evaluate(scored, "data_split", "pasc_yn", "risk"), folder, "risk_model_metrics")
+    _report_accuracy(scored, "pasc_yn", "risk", folder, "risk_model_metrics")
     return scored
 
 
@@ -80,19 +83,20 @@ def uncoded_pasc_finder(
         .when(F.pmod(F.xxhash64(F.lit(seed), PATIENT), F.lit(5)) == 0, TEST)
         .otherwise(TRAIN)
     )
-    cohort = (
+    cohort = materialize(
         study.describe(study.index, "left")
-        .select(PATIENT, "site", "index_date", "sex", "age_as_of_index_group", split.alias("data_split"))
+        .select(PATIENT, "site", "index_date", "sex", "age_as_of_index_group")
+        .withColumn("data_split", split)
         .join(coded, PATIENT, "left")
         .fillna(0, ["is_coded"])
     )
     records = (study.tables[name] for name in ("diagnosis", "prescribing", "encounter"))
-    patients = materialize(case_finding.post_acute_features(materialize(cohort), *records, design.window))
+    patients = materialize(case_finding.post_acute_features(cohort, *records, design.window))
 
     path = child_path(folder, "case_finder")
     classifier.train(patients.filter(F.col("data_split") == TRAIN), "is_coded", path)
     scored = classifier.with_probability(patients, path, "score")
-    _report(classifier.evaluate(scored, "data_split", "is_coded", "score"), folder, "case_finder_metrics")
+    _report_accuracy(scored, "is_coded", "score", folder, "case_finder_metrics")
     unseen_cases = scored.filter((F.col("is_coded") == 1) & (F.col("data_split") == TEST))
     return case_finding.rank_uncoded(scored, unseen_cases)
 
@@ -130,13 +134,16 @@ def diagnosis_topics(
     The outcome definition plays no part. Each theme's leading codes are saved as ``topic_codes``.
     """
     study = Study(spark, data_dir, design)
-    aligned = align_rows(study.history.select(PATIENT, "admit_date", "dx"), study.index)
+    recent = within(study.tables["diagnosis"], design.period, day="admit_date")
+    aligned = align_rows(recent.select(PATIENT, "admit_date", "dx"), study.index)
     post_acute = aligned.filter(is_post_acute(OFFSET, design.window) & is_dotted_code("dx"))
-    mixtures, codes = learn_topics(post_acute.select(PATIENT, "dx").distinct(), topics, min_patients, seed)
+    patient_codes = post_acute.select(PATIENT, "dx").distinct()
+    mixtures, codes = learn_topics(patient_codes, topics, min_patients, seed)
     save_table(codes, output_folder(spark, folder), "topic_codes")
     return mixtures
 
 
-def _report(metrics: DataFrame, folder: str, name: str) -> None:
+def _report_accuracy(scored: DataFrame, label: str, score: str, folder: str, name: str) -> None:
+    metrics = classifier.evaluate(scored, "data_split", label, score)
     held_out = save_table(metrics, folder, name).filter(F.col("data_split") == TEST).first()
     log.info("Test area under the ROC curve in %s: %s", name, held_out and held_out.roc_auc)

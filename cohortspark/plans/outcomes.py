@@ -7,6 +7,7 @@ from cohortspark.design import DEFAULT_DESIGN, StudyDesign
 from cohortspark.functions import bands
 from cohortspark.operators import matrices, onsets
 from cohortspark.operators.indications import prescription_date
+from cohortspark.operators.lookups import keep_listed
 from cohortspark.plans.study import Study
 from cohortspark.runtime import materialize, output_folder
 from cohortspark.sources.files import save_table
@@ -30,7 +31,9 @@ def incident_conditions(
     names the result's patient column.
     """
     study = Study(spark, data_dir, design, pasc_definition=definition)
-    history, index = (rows.withColumnRenamed(PATIENT, patient) for rows in (study.history, study.index))
+    history, index = (
+        rows.withColumnRenamed(PATIENT, patient) for rows in (study.history, study.index)
+    )
     return onsets.incident_conditions(
         history, study.definition, index, category=category, window=design.window, patient=patient
     )
@@ -40,7 +43,8 @@ def align_to_index(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Give the cohort's distinct diagnoses their distance from the index date, in both signs."""
-    return _aligned_history(Study(spark, data_dir, design)).distinct()
+    study = Study(spark, data_dir, design)
+    return _with_offsets(study.history, study.index).distinct()
 
 
 def incident_conditions_prealigned(
@@ -55,7 +59,11 @@ def incident_conditions_prealigned(
     ``aligned`` is a saved result of ``align_to_index``; without it the offsets are derived first.
     """
     study = Study(spark, data_dir, design, aligned=aligned)
-    rows = _aligned_history(study) if aligned is None else study.tables["aligned"]
+    if aligned is None:
+        listed = keep_listed(study.history, "dx", study.definition.select("i10_code"))
+        rows = _with_offsets(listed, study.index)
+    else:
+        rows = study.tables["aligned"]
     return onsets.incident_conditions(
         rows, study.definition, category="pasc_name_simple", window=design.window
     )
@@ -71,7 +79,9 @@ def patient_outcome(
     definition: TableInput = None,
 ) -> DataFrame:
     """Give every cohort patient a long-COVID status and a primary subphenotype with its onset."""
-    study = Study(spark, data_dir, design, index=index, diagnosis=diagnosis, pasc_definition=definition)
+    study = Study(
+        spark, data_dir, design, index=index, diagnosis=diagnosis, pasc_definition=definition
+    )
     patients = study.index.select(PATIENT, "index_date")
     return onsets.patient_outcomes(patients, study.matrix_cells, window=design.window)
 
@@ -157,9 +167,10 @@ def new_medication_classes(
     dated = study.tables["prescribing"].withColumn("day", prescription_date())
     prescriptions = dated.filter(F.col("day") <= design.period.end)
     aligned = onsets.align_days(prescriptions, study.index, "atc_code", day="day")
-    return onsets.new_onsets(onsets.first_occurrences(aligned, "atc_code", design.window, day="day"))
+    firsts = onsets.first_occurrences(aligned, "atc_code", design.window, day="day")
+    return onsets.new_onsets(firsts)
 
 
-def _aligned_history(study: Study) -> DataFrame:
-    aligned = onsets.align_rows(study.history.select(PATIENT, "admit_date", "dx"), study.index)
+def _with_offsets(diagnosis: DataFrame, index: DataFrame) -> DataFrame:
+    aligned = onsets.align_rows(diagnosis.select(PATIENT, "admit_date", "dx"), index)
     return aligned.withColumn(onsets.REVERSED_OFFSET, -F.col(OFFSET))

@@ -1,5 +1,6 @@
 """Jobs that keep stored tables current as further deliveries come in."""
 
+from collections.abc import Callable
 from datetime import MAXYEAR, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from cohortspark.functions.dates import utc_date
 from cohortspark.operators.changes import DELETE, FINDING_KEYS, FINDING_SCHEMA, changed_findings
 from cohortspark.operators.demographics import DEMOGRAPHIC_COLUMNS
 from cohortspark.operators.lookups import keep_listed
-from cohortspark.plans.study import EVENT_TABLES, Study
-from cohortspark.runtime import collect_at_most, materialize, output_folder
+from cohortspark.plans.study import Study
+from cohortspark.runtime import MAX_BROADCAST_KEYS, collect_at_most, materialize, output_folder
 from cohortspark.sources.filesystem import child_path
 from cohortspark.sources.stored_table import StoredTable
 from cohortspark.sources.tables import Tables
@@ -22,11 +23,10 @@ CURRENT_DEMOGRAPHIC_SCHEMA = """
     first_loaded_at timestamp, loaded_at timestamp"""
 CHART = ["site", "patid"]
 
-# At about 80 bytes for the longest keys, this many patients make a broadcast of under 50 MB.
-MAX_BROADCAST_PATIENTS = 500_000
 
-
-def demographic_upsert(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def demographic_upsert(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Merge each year's delivery into the stored current demographics, and return them.
 
     A run on the same folder skips the deliveries that are already in, so it resumes after a
@@ -57,22 +57,24 @@ def incidence_refresh_changes(
     """
     path = child_path(output_folder(spark, folder), "incident_conditions")
     table = StoredTable(spark, path, FINDING_SCHEMA, FINDING_KEYS)
-    tables = Tables(spark, data_dir, design.sites)
+    tables = Study(spark, data_dir, design).tables
 
-    def study_of(select) -> Study:
-        return Study(spark, data_dir, design, **{name: select(tables[name]) for name in EVENT_TABLES})
+    def study_of(select: Callable[[DataFrame], DataFrame]) -> Study:
+        selected = {name: select(tables[name]) for name in design.index_tables}
+        return Study(spark, data_dir, design, **selected)
 
     is_later = F.col("loaded_at") >= since
     table.merge("baseline", study_of(lambda rows: rows.filter(~is_later)).new_conditions)
 
     affected = materialize(_patients_with_evidence(study_of(lambda rows: rows.filter(is_later))))
-    are_few = affected.count() <= MAX_BROADCAST_PATIENTS
+    are_few = affected.count() <= MAX_BROADCAST_KEYS
 
     def of_affected(rows: DataFrame) -> DataFrame:
         """Picking many patients out would cost a shuffle, which is more than it saves."""
         return rows.join(F.broadcast(affected), PATIENT, "left_semi") if are_few else rows
 
-    changes = materialize(changed_findings(of_affected(table.read()), study_of(of_affected).new_conditions))
+    recomputed = study_of(of_affected).new_conditions
+    changes = materialize(changed_findings(of_affected(table.read()), recomputed))
     if not changes.isEmpty():
         is_delete = F.col("change_type") == DELETE
         renamed = {"new_days": "days_incidence", "new_date": "date_incidence"}
@@ -89,8 +91,8 @@ def current_demographic_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def _latest_since_first(versions: DataFrame) -> DataFrame:
     latest = F.max(F.struct("loaded_at", *DEMOGRAPHIC_COLUMNS)).alias("latest")
-    patients = versions.groupBy(CHART).agg(latest, F.min("first_loaded_at").alias("first_loaded_at"))
-    return patients.select(*CHART, "first_loaded_at", "latest.*")
+    first = F.min("first_loaded_at").alias("first_loaded_at")
+    return versions.groupBy(CHART).agg(latest, first).select(*CHART, "first_loaded_at", "latest.*")
 
 
 def _patients_with_evidence(study: Study) -> DataFrame:

@@ -5,7 +5,8 @@ WITH verdicts AS (
                    'dx_late']) AS check_name,
            unnest([
                NOT EXISTS (FROM demographic p WHERE p.site = d.site AND p.patid = d.patid),
-               NOT EXISTS (FROM encounter e WHERE e.site = d.site AND e.encounterid = d.encounterid),
+               NOT EXISTS (FROM encounter e
+                           WHERE e.site = d.site AND e.encounterid = d.encounterid),
                admit_date < (SELECT min(birth_date) FROM demographic p
                              WHERE p.site = d.site AND p.patid = d.patid),
                admit_date > (SELECT max(death_date) FROM death p

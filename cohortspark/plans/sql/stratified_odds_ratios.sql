@@ -12,8 +12,10 @@ WITH strata AS (
              quarter(index_date)
 )
 SELECT exposure,
-       coalesce(sum(a), 0)::BIGINT AS exposed_pasc, coalesce(sum(b), 0)::BIGINT AS exposed_other,
-       coalesce(sum(c), 0)::BIGINT AS unexposed_pasc, coalesce(sum(d), 0)::BIGINT AS unexposed_other,
+       coalesce(sum(a), 0)::BIGINT AS exposed_pasc,
+       coalesce(sum(b), 0)::BIGINT AS exposed_other,
+       coalesce(sum(c), 0)::BIGINT AS unexposed_pasc,
+       coalesce(sum(d), 0)::BIGINT AS unexposed_other,
        sum(a) * sum(d) / nullif(sum(b) * sum(c), 0) AS crude_odds_ratio,
        sum(a * d / n) / nullif(sum(b * c / n), 0) AS pooled_odds_ratio
 FROM (VALUES ('hospitalized'), ('treated'), ('vaccinated')) AS exposures(exposure)

@@ -33,8 +33,8 @@ class Study:
     """A study's tables as lazy DataFrames. A job pays only for those that it asks for.
 
     Args:
-        given: Tables to use instead of those in ``data_dir``, by name. Besides the delivered
-            tables, ``indications`` and ``index`` can be given, which are then not derived.
+        given: Tables to use instead of those in ``data_dir`` or in the design's inputs. Besides
+            delivered tables, ``indications`` and ``index`` can be given, and are then not derived.
     """
 
     def __init__(
@@ -45,12 +45,13 @@ class Study:
         **given: TableInput,
     ):
         self.design = design
-        self.tables = Tables(spark, data_dir, design.sites, given)
+        passed = {name: table for name, table in given.items() if table is not None}
+        self.tables = Tables(spark, data_dir, design.sites, {**design.inputs, **passed})
 
-    def keep_index(self) -> "Study":
-        """Compute the index now and keep it, for a job that uses it in several places."""
-        self.index = materialize(self.index)
-        return self
+    def keep_indications(self) -> None:
+        """Build all indications now, so that several later steps need not each scan for them."""
+        if "indications" not in self.tables.given:
+            self.tables.given["indications"] = materialize(self.indications(self.design.all_kinds))
 
     def until_end(self, table: str, day: str) -> DataFrame:
         """A table's rows up to the end of the study, however early."""
@@ -95,8 +96,8 @@ class Study:
         """The COVID-19 cohort: one index event per patient."""
         if "index" in self.tables.given:
             return self.tables["index"]
-        design = self.design
-        return cohorts.index_events(self.indications(design.index_kinds), design.period, design.criteria)
+        signs = self.indications(self.design.index_kinds)
+        return cohorts.index_events(signs, self.design.period, self.design.criteria)
 
     @cached_property
     def controls(self) -> DataFrame:
@@ -104,6 +105,11 @@ class Study:
         everything = self.indications(self.design.all_kinds)
         return comparators.negative_test_controls(everything, self.design.period)
 
+    def arms(self) -> DataFrame:
+        """Cases and controls in one index table, both from a single pass over the raw tables."""
+        self.keep_indications()
+        return comparators.study_arms(self.index, self.controls)
+
     @cached_property
     def history(self) -> DataFrame:
         """Everyone's diagnoses up to the end of the study."""
@@ -127,7 +133,8 @@ class Study:
     @cached_property
     def outcome_days(self) -> DataFrame:
         """The cohort's diagnosis days by outcome category, aligned to the index date."""
-        return onsets.align_days(tag_categories(self.history, self.definition), self.index, CATEGORY)
+        tagged = tag_categories(self.history, self.definition)
+        return onsets.align_days(tagged, self.index, CATEGORY)
 
     @cached_property
     def first_occurrences(self) -> DataFrame:
@@ -142,7 +149,9 @@ class Study:
     @cached_property
     def matrix_cells(self) -> DataFrame:
         """First occurrences with the blackout's edges counted, as the matrices hold them."""
-        return onsets.first_occurrences(self.outcome_days, window=self.design.window, count_edges=True)
+        return onsets.first_occurrences(
+            self.outcome_days, window=self.design.window, count_edges=True
+        )
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -153,7 +162,9 @@ class Study:
     def followup(self) -> DataFrame:
         """How long each patient was followed, and why that ended."""
         horizon, last_day = self.design.window.horizon, self.design.period.end
-        return survival.followup(self.index, self.new_conditions, self.tables["death"], horizon, last_day)
+        return survival.followup(
+            self.index, self.new_conditions, self.tables["death"], horizon, last_day
+        )
 
     @cached_property
     def mapping(self) -> DataFrame:
@@ -178,7 +189,8 @@ class Study:
     def describe(self, patients: DataFrame, how: str = "inner") -> DataFrame:
         """Add current demographics, cleaned, and the age at each patient's ``index_date``."""
         current = self.current_demographics.select(PATIENT, *demographics.DEMOGRAPHIC_COLUMNS)
-        return demographics.describe_at_index(patients.join(current, PATIENT, how), self.design.today)
+        joined = patients.join(current, PATIENT, how)
+        return demographics.describe_at_index(joined, self.design.today)
 
     def covariates(self, flags: Sequence[str] = EXPOSURES, *, outcome: bool = True) -> DataFrame:
         """One row per cohort patient with demographics: traits, comorbidity, flags and outcome."""

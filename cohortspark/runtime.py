@@ -1,4 +1,4 @@
-"""How the jobs use the cluster: shared scratch space, size checks and concurrent actions."""
+"""How the jobs use the cluster: shared scratch space, short lists and concurrent actions."""
 
 import tempfile
 import uuid
@@ -9,12 +9,14 @@ from functools import reduce
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CONCURRENT_ACTIONS = 8
 
+# At about 100 bytes for the longest keys, this many make a broadcast of 50 MB.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, named by ``spark.checkpoint.dir``.
@@ -57,9 +59,16 @@ def distinct_values(frame: DataFrame, column: str, limit: int = 10_000) -> list:
     return sorted(row[0] for row in collect_at_most(values, limit, f"values of {column}"))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType):
+def as_struct(schema: str | StructType) -> StructType:
+    """A schema, given either itself or its DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A small table of Python values that Spark can size and scan without Python workers."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

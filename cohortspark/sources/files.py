@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.sources import formats
-from cohortspark.sources.filesystem import Location, child_path
+from cohortspark.sources.filesystem import Location, child_path, claim
 from cohortspark.sources.site_dataset import RECEIPTS, SiteDataset
 
 
@@ -18,6 +18,7 @@ def save_table(
 ) -> DataFrame:
     """Write ``folder/name`` in place of an earlier result of that name, and return it as saved."""
     path, schema = child_path(folder, name), rows.schema.toNullable()
+    claim(rows.sparkSession, path)
     writer = formats.writer(rows, file_format).option("partitionOverwriteMode", "static")
     writer.save(path, mode="overwrite", partitionBy=list(partition_by))
     saved = formats.reader(rows.sparkSession, file_format).schema(schema).load(path)

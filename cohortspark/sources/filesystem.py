@@ -2,9 +2,13 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import SparkSession
 
+from cohortspark.runtime import output_folder
+
 PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w .-]*")
 
 
@@ -23,6 +27,17 @@ class Location:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator[str]:
+        """The path of a new folder in the shared scratch space, which is removed after use."""
+        path = output_folder(spark)
+        made = cls(spark, path)
+        try:
+            yield path
+        finally:
+            made._fs.delete(made._path, True)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -53,3 +68,21 @@ class Location:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark a path as one of this library's results, which later runs may replace.
+
+    Raises:
+        FileExistsError: If something else is already there, such as a raw table of that name.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    is_taken = bool(Location(spark, path).names())
+    marker = Location(spark, f"{parent}/_{name}.result")
+    if marker.exists():
+        return
+    if is_taken:
+        raise FileExistsError(f"{path} was not written by this library and will not be replaced")
+    # Sites are written side by side, and each of them claims the same data set.
+    with suppress(FileExistsError):
+        marker.create()

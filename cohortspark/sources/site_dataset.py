@@ -4,8 +4,8 @@ import json
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from cohortspark.sources import formats
 from cohortspark.sources.conform import append_by_name
-from cohortspark.sources.filesystem import Location
+from cohortspark.sources.filesystem import Location, claim
 
 RECEIPTS = "_receipts"
 SITE_FOLDER_PREFIX = "site="
@@ -28,7 +28,7 @@ class Receipt:
     sites: list[str]
     file_format: str
     schema: str
-    label: str
+    label: str | None
 
 
 class SiteDataset:
@@ -52,6 +52,15 @@ class SiteDataset:
         latest = _latest_by_site(self._receipts())
         return {site for site, receipt in latest.items() if receipt.label == label}
 
+    def reopen(self, sites: Collection[str]) -> None:
+        """Count the sites as unfinished until they are next written. Their rows stay readable."""
+        receipts = self._receipts()
+        latest = _latest_by_site(receipts)
+        for receipt in receipts:
+            affected = [site for site in receipt.sites if site in sites and latest[site] is receipt]
+            if affected and receipt.label is not None:
+                self._add(replace(receipt, sites=affected, label=None))
+
     def replace_sites(self, rows: DataFrame, sites: Sequence[str], label: str = "") -> None:
         """Make ``rows`` the whole content of the listed sites, and leave all others alone.
 
@@ -66,16 +75,12 @@ class SiteDataset:
             if Location(self.spark, folder).names() == files:
                 no_rows = formats.writer(rows.drop("site").limit(0), self.file_format)
                 no_rows.save(folder, mode="overwrite")
-        self._add_receipt(rows, sites, label)
+        self._add(Receipt(list(sites), self.file_format, rows.schema.json(), label))
 
     def replace_all(self, rows: DataFrame, sites: Sequence[str], label: str = "") -> None:
-        """Make ``rows`` the whole data set. A folder that holds anything else is refused."""
-        names = Location(self.spark, self.path).names()
-        foreign = [name for name in names if not name.startswith((SITE_FOLDER_PREFIX, "_", "."))]
-        if foreign:
-            raise FileExistsError(f"{self.path} holds files of something else: {foreign[:3]}")
+        """Make ``rows`` the whole data set."""
         self._overwrite(rows, "static")
-        self._add_receipt(rows, sites, label)
+        self._add(Receipt(list(sites), self.file_format, rows.schema.json(), label))
 
     def read(self, sites: Sequence[str] | None = None) -> DataFrame:
         """The rows of all finished sites, or of those listed, appended by column name."""
@@ -95,6 +100,7 @@ class SiteDataset:
         return formats.restore_site(rows).filter(F.col("site").isin(sites)).to(schema)
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        claim(self.spark, self.path)
         writer = formats.writer(rows, self.file_format).option("partitionOverwriteMode", scope)
         writer.save(self.path, mode="overwrite", partitionBy="site")
 
@@ -104,8 +110,7 @@ class SiteDataset:
         names = Location(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if unquote(name) in wanted]
 
-    def _add_receipt(self, rows: DataFrame, sites: Sequence[str], label: str) -> None:
-        receipt = Receipt(list(sites), self.file_format, rows.schema.json(), label)
+    def _add(self, receipt: Receipt) -> None:
         name = f"{time.time_ns():020d}-{uuid.uuid4().hex}.json"
         Location(self.spark, f"{self.path}/{RECEIPTS}/{name}").create(json.dumps(asdict(receipt)))
 

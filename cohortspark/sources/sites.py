@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.values import escaped
 from cohortspark.runtime import distinct_values, local_table, union_all
 from cohortspark.sources.conform import COLUMN_TYPES, Registry, append_by_name, conform
 from cohortspark.sources.files import load_table
@@ -228,7 +229,9 @@ def _can_share_a_scan(template: str) -> bool:
 
 def _over_frames(template: str, condition: str) -> str:
     """The template as a format string for ``spark.sql``, with one DataFrame per site table."""
-    views = [f"{name} AS (SELECT * FROM {{{name}}} WHERE {condition})" for name in tables_in(template)]
+    views = [
+        f"{name} AS (SELECT * FROM {{{name}}} WHERE {condition})" for name in tables_in(template)
+    ]
     body = SITE_TABLE.sub(r"\1", template).replace("{", "{{").replace("}", "}}")
     if not views:
         raise ValueError(f"The template reads no {PLACEHOLDER}.<table>")
@@ -239,5 +242,4 @@ def _run_on_frames(
     spark: SparkSession, template: str, site: str, open_table: Callable[[str], DataFrame]
 ) -> DataFrame:
     frames = {name: open_table(name) for name in tables_in(template)}
-    inside_literal = re.sub(r"""['"\\{}$]""", lambda found: f"\\u{ord(found[0]):04x}", site)
-    return spark.sql(_over_frames(template, "TRUE").replace(PLACEHOLDER, inside_literal), **frames)
+    return spark.sql(_over_frames(template, "TRUE").replace(PLACEHOLDER, escaped(site)), **frames)

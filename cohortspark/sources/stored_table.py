@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortspark.runtime import local_table
+from cohortspark.runtime import MAX_BROADCAST_KEYS, as_struct, local_table, materialize
 from cohortspark.sources import formats
 from cohortspark.sources.filesystem import Location
 
@@ -60,7 +60,7 @@ class StoredTable:
     ):
         self.spark = spark
         self.path = path
-        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self.schema = as_struct(schema).toNullable()
         self.keys = list(keys)
         self.combine = combine
         self.partition_by = list(partition_by)
@@ -75,13 +75,26 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later merges do not change a frame that was returned earlier."""
-        return self._current(self._scan(commits := self._open_commits()), commits)
+        commits = self._open_commits()
+        return self._current(self._scan(commits), commits)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted`` on the key columns that it has."""
+        """The current rows that match a row of ``wanted`` on the key columns that it has.
+
+        Folders and row groups outside the keys' ranges are skipped. Unless the keys are too
+        many to broadcast, the table is not shuffled either. ``wanted`` is computed twice.
+        """
         commits = self._open_commits()
+        if not commits:
+            return self.read()
         on = [key for key in self.keys if key in wanted.columns]
-        return self._current(_match(self._scan(commits), wanted, on, "left_semi"), commits)
+        ranges = (F.array(F.min(key), F.max(key)) for key in on)
+        size, *bounds = wanted.agg(F.count("*"), *ranges).first()
+        rows = self._scan(commits)
+        for key, (lowest, highest) in zip(on, bounds, strict=True):
+            rows = rows.filter(F.col(key).isNull() | F.col(key).between(lowest, highest))
+        keys = F.broadcast(wanted.select(on)) if size <= MAX_BROADCAST_KEYS else wanted
+        return self._current(_match(rows, keys, on, "left_semi"), commits)
 
     def merge(self, label: str, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or update ``upserts`` and remove the keys in ``deletes``, in one commit.
@@ -108,9 +121,12 @@ class StoredTable:
     def insert_new(self, label: str, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet and return them, on a replay as well."""
         if not self.has(label):
-            if len(self._open_commits()) >= MAX_OPEN_COMMITS:
+            commits, unseen = self._open_commits(), rows.dropDuplicates(self.keys)
+            if len(commits) >= MAX_OPEN_COMMITS:
                 self.compact()
-            unseen = _match(rows.dropDuplicates(self.keys), self.read(), self.keys, "left_anti")
+            if commits:
+                unseen = materialize(unseen)
+                unseen = _match(unseen, self.lookup(unseen), self.keys, "left_anti")
             self._commit(INSERTS, label, self._stamped(unseen))
         own = [commit for commit in self._log() if commit.label == label]
         return self._scan(own).select(self.schema.names)

@@ -29,8 +29,10 @@ def with_confidence_limits(ratios: DataFrame) -> DataFrame:
     return ratios.withColumns({"ci_low": ratio / margin, "ci_high": ratio * margin})
 
 
-def mantel_haenszel(patients: DataFrame, exposures: Sequence[str], strata: Sequence[str]) -> DataFrame:
-    """Per exposure, the two-by-two table against ``pasc_yn`` and its crude and pooled odds ratio."""
+def mantel_haenszel(
+    patients: DataFrame, exposures: Sequence[str], strata: Sequence[str]
+) -> DataFrame:
+    """Per exposure, its two-by-two table with ``pasc_yn``, and crude and pooled odds ratios."""
     exposed, ill = F.col("is_exposed"), F.col("pasc_yn") == 1
     cells = {
         "exposed_pasc": exposed & ill,

@@ -23,7 +23,8 @@ def bootstrap_means(
         size = counts.sum()
         generator = np.random.default_rng([seed, zlib.crc32(str(name).encode())])
         means = generator.multinomial(size, counts / size, resamples) @ levels / size
-        return pd.DataFrame([(name, size, counts @ levels / size, *np.percentile(means, [2.5, 97.5]))])
+        low, high = np.percentile(means, [2.5, 97.5])
+        return pd.DataFrame([(name, size, counts @ levels / size, low, high)])
 
     group_type = patients.schema[group].dataType.simpleString()
     schema = f"{group} {group_type}, patients bigint, mean double, ci_low double, ci_high double"

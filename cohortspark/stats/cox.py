@@ -41,14 +41,21 @@ def fit_cox(
             F.count("*").alias("patients"), F.count_if(event).alias("events")
         )
     )
-    size, events = (total or 0 for total in patterns.agg(F.sum("patients"), F.sum("events")).first())
-    optimum = events and _maximize(_likelihood_of(patterns, strata, len(values)), len(values))
-    return Fit(predictors, size, events, *(optimum or ()))
+    size, events = patterns.agg(F.sum("patients"), F.sum("events")).fillna(0).first()
+    if not events:
+        return Fit(predictors, size, events)
+    likelihood = _likelihood_of(patterns, strata, len(values))
+    return Fit(predictors, size, events, *_maximize(likelihood, len(values)))
 
 
 def _likelihood_of(
     patterns: DataFrame, strata: Sequence[str], width: int
 ) -> Callable[[np.ndarray], Likelihood]:
+    """A function that evaluates the partial likelihood in one pass over the patterns.
+
+    ``s``, ``s{i}`` and ``s{i}_{j}`` are a risk set's sums of the hazard, times nothing, one
+    predictor and two. They give the mean and covariance that each event is compared with.
+    """
     x = [F.col(f"x{i}") for i in range(width)]
     pairs = list(combinations_with_replacement(range(width), 2))
     risk, events = F.col("risk"), F.col("events")
@@ -94,7 +101,7 @@ def _likelihood_of(
 
 def _maximize(
     evaluate: Callable[[np.ndarray], Likelihood], width: int
-) -> tuple[np.ndarray, np.ndarray] | None:
+) -> tuple[np.ndarray, np.ndarray] | tuple[None, None]:
     """Newton's method with step halving; gives coefficients and standard errors if it settles."""
     best, best_value, step = np.zeros(width), -np.inf, np.zeros(width)
     for _ in range(MAX_EVALUATIONS):
@@ -105,11 +112,11 @@ def _maximize(
         best, best_value = best + step, trial.value
         curvatures = np.linalg.eigvalsh(trial.information)
         if curvatures[0] * MAX_CONDITION_NUMBER <= max(curvatures[-1], 1):
-            return None
+            break
         covariance = np.linalg.inv(trial.information)
         step = covariance @ trial.gradient
         if np.abs(step).max() < TOLERANCE:
             return best + step, np.sqrt(np.diag(covariance))
         if np.abs(step).max() > 0.1 and step @ trial.gradient < NEGLIGIBLE_GAIN:
-            return None
-    return None
+            break
+    return None, None

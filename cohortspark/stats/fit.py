@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortspark.runtime import local_table
 
@@ -22,8 +23,8 @@ class Fit:
     def table(self, spark: SparkSession, ratio: str) -> DataFrame:
         """Per term, e to the power of its coefficient under the name ``ratio``, and its error."""
         if self.coefficients is None:
-            estimates = [(None, None)] * len(self.terms)
+            rows = [(term, None, None) for term in self.terms]
         else:
-            estimates = zip(np.exp(self.coefficients), self.std_errors, strict=True)
-        rows = [(term, *pair, self.patients) for term, pair in zip(self.terms, estimates, strict=True)]
-        return local_table(spark, rows, f"term string, {ratio} double, std_error double, patients bigint")
+            rows = zip(self.terms, np.exp(self.coefficients), self.std_errors, strict=True)
+        estimates = local_table(spark, rows, f"term string, {ratio} double, std_error double")
+        return estimates.withColumn("patients", F.lit(self.patients).cast("bigint"))

@@ -35,9 +35,14 @@ def fit_logistic(patients: DataFrame, outcome: str, predictors: Sequence[str]) -
         return undetermined
     if np.linalg.matrix_rank(np.reshape(totals.products, (len(design), -1))) < len(design):
         return undetermined
+    assembler = VectorAssembler(inputCols=list(predictors), outputCol="features")
     model = GeneralizedLinearRegression(
-        family="binomial", labelCol=outcome, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE
-    ).fit(VectorAssembler(inputCols=list(predictors), outputCol="features").transform(patterns))
+        family="binomial",
+        labelCol=outcome,
+        weightCol="count",
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+    ).fit(assembler.transform(patterns))
     if model.summary.numIterations >= MAX_ITERATIONS:
         return undetermined
     # Spark lists the intercept's standard error last.
@@ -51,7 +56,10 @@ def predicted_probability(fit: Fit) -> Column:
     if fit.coefficients is None:
         return F.lit(None).cast("double")
     intercept, *slopes = fit.coefficients.tolist()
-    effects = (slope * F.col(name).cast("double") for slope, name in zip(slopes, fit.terms[1:], strict=True))
+    effects = (
+        slope * F.col(name).cast("double")
+        for slope, name in zip(slopes, fit.terms[1:], strict=True)
+    )
     return 1 / (1 + F.exp(-(intercept + total_of(effects))))
 
 
@@ -63,11 +71,12 @@ def propensity_weights(patients: DataFrame, treatment: str, predictors: Sequence
     weight = F.when(F.col(treatment), F.try_divide(share, propensity)).otherwise(
         F.try_divide(1 - share, 1 - propensity)
     )
-    return patients.withColumn("propensity", predicted_probability(fit)).withColumn("weight", weight)
+    scored = patients.withColumn("propensity", predicted_probability(fit))
+    return scored.withColumn("weight", weight)
 
 
 def covariate_balance(weighted: DataFrame, treatment: str, covariates: Sequence[str]) -> DataFrame:
-    """Per covariate, both arms' means and their standardised difference, before and after weights."""
+    """Per covariate, the arms' means and standardised difference, before and after weighting."""
     values = [F.col(name).cast("double") for name in covariates]
     value, moments = F.col("value"), []
     for arm, member in (("treated", F.col(treatment)), ("untreated", ~F.col(treatment))):
@@ -79,7 +88,9 @@ def covariate_balance(weighted: DataFrame, treatment: str, covariates: Sequence[
         ]
     spread = F.sqrt((F.col("treated_variance") + F.col("untreated_variance")) / 2)
     differences = {
-        f"difference_{stage}": F.try_divide(F.col(f"treated_{stage}") - F.col(f"untreated_{stage}"), spread)
+        f"difference_{stage}": F.try_divide(
+            F.col(f"treated_{stage}") - F.col(f"untreated_{stage}"), spread
+        )
         for stage in ("before", "after")
     }
     return (

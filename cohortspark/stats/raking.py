@@ -18,7 +18,7 @@ def raking_weights(
     sweeps: int,
     max_local_cells: int = MAX_LOCAL_CELLS,
 ) -> DataFrame:
-    """The rows flagged by ``member``, with their ``weight`` after ``sweeps`` passes over the margins.
+    """The rows flagged by ``member``, with their ``weight`` after so many ``sweeps``.
 
     Null is a value like any other. People with a value that no member has cannot be represented
     and do not count towards the targets.
@@ -27,7 +27,9 @@ def raking_weights(
     cell counts: in memory if that is small, and on the cluster if it is not.
     """
     keyed = materialize(population.withColumn("cell", F.struct(*margins)))
-    cells = keyed.groupBy("cell").agg(F.count_if(member).alias("members"), F.count("*").alias("people"))
+    cells = keyed.groupBy("cell").agg(
+        F.count_if(member).alias("members"), F.count("*").alias("people")
+    )
     rows = cells.take(max_local_cells + 1)
     if len(rows) <= max_local_cells:
         schema = cells.select("cell").schema.add("weight", "double")

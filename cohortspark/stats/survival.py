@@ -26,7 +26,8 @@ def followup(
         .groupBy(PATIENT)
         .agg(F.min(OFFSET).alias("death_day"))
     )
-    days = F.least("onset_day", "death_day", F.lit(horizon), F.datediff(F.lit(last_day), "index_date"))
+    observable = F.least(F.lit(horizon), F.datediff(F.lit(last_day), "index_date"))
+    days = F.least("onset_day", "death_day", observable)
     reason = F.when(F.col("onset_day") == days, ONSET).when(F.col("death_day") == days, DEATH)
     return (
         index.join(first_onsets, PATIENT, "left")

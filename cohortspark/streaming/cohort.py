@@ -83,7 +83,8 @@ def stream_incident_conditions(
         touched = materialize(firsts.lookup(arrived))
         findings.merge(label, onsets.new_onsets(touched), touched.filter(F.col("first_offset") < 0))
 
-    arriving = tag_categories(streaming_study(spark, data_dir, design, pace).history, static.definition)
+    history = streaming_study(spark, data_dir, design, pace).history
+    arriving = tag_categories(history, static.definition)
     run_stream(arriving.select(PATIENT, CATEGORY, "admit_date"), store, folder, name, pace)
     return findings.read()
 

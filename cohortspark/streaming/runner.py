@@ -17,7 +17,8 @@ class Pace:
     """How a stream takes its files.
 
     Attributes:
-        source_options: Options of Spark's file source, which limit the size of a batch.
+        source_options: Options of Spark's file source. By default a batch takes up to a terabyte
+            per table, and no file is passed over for being old.
         trigger: Arguments of ``DataStreamWriter.trigger``. By default a job takes what has
             arrived and returns; ``{"processingTime": "10 minutes"}`` keeps it running.
     """

@@ -1,10 +1,12 @@
 """A study whose event tables are streams."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from cohortspark.design import StudyDesign
 from cohortspark.plans.study import EVENT_TABLES, Study
-from cohortspark.sources.tables import Tables
+from cohortspark.sources.tables import LOOKUPS, Tables
 from cohortspark.streaming.runner import Pace
 
 
@@ -12,4 +14,5 @@ def streaming_study(spark: SparkSession, data_dir: str, design: StudyDesign, pac
     """Labs, diagnoses and prescriptions as they arrive; the lookups stay static."""
     tables = Tables(spark, data_dir)
     streams = {name: tables.stream(name, pace.source_options) for name in EVENT_TABLES}
-    return Study(spark, data_dir, design, **streams)
+    lookups = {name: path for name, path in design.inputs.items() if name in LOOKUPS}
+    return Study(spark, data_dir, replace(design, inputs=lookups), **streams)

@@ -46,7 +46,9 @@ def stream_weekly_positivity(
     """
     folder, name = output_folder(spark, folder), "weekly_positivity"
     weeks = StoredTable(spark, child_path(folder, name), WEEK_SCHEMA, WEEK)
-    counted = StoredTable(spark, child_path(folder, f"{name}_counted"), COUNTED_SCHEMA, COUNTED_KEYS)
+    counted = StoredTable(
+        spark, child_path(folder, f"{name}_counted"), COUNTED_SCHEMA, COUNTED_KEYS
+    )
 
     def store(results: DataFrame, label: str) -> None:
         news = counted.insert_new(label, results).groupBy(WEEK)
@@ -89,7 +91,8 @@ def stream_test_to_treatment(
 
     def store(arrived: DataFrame, label: str) -> None:
         history = events.lookup(events.insert_new(label, arrived).select(PATIENT))
-        tests, treatments = (history.filter(F.col("index_type") == kind) for kind in (LAB, PAXLOVID))
+        is_test = F.col("index_type") == LAB
+        tests, treatments = history.filter(is_test), history.filter(~is_test)
         matches.insert_new(label, treatments_after_tests(tests, treatments, max_days))
 
     indications = streaming_study(spark, data_dir, design, pace).indications([LAB, PAXLOVID])

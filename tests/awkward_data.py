@@ -8,13 +8,45 @@ from tests.support import Delivery
 
 # Names that are hard on SQL text and on folder names. Sites "a" and "a_b" can yield equal keys.
 SITES = ["a", "a_b", "A", "01", "", "St. Mary's/ICU {2}=50%", "größe\\"]
-CATEGORIES = ["Fever", "fever", "Pain; `any`, etc.", "Déjà vu (a/b)", "syn_pt_id", "", "\U0001d400", "Ａ"]
+CATEGORIES = [
+    "Fever",
+    "fever",
+    "Pain; `any`, etc.",
+    "Déjà vu (a/b)",
+    "syn_pt_id",
+    "",
+    "\U0001d400",
+    "Ａ",
+]
 OUTCOME_CODES = ["R50.9", "R51", "R52.0", "R53.83", "G47.00", "U09.9", "F41.9", "R05 ", "R0"]
 OTHER_CODES = [
     *("I50.9", "I50", "I5", "C80.1", "C50.9", "G81.90", "042", "043.1", "431.0", "E11.22", "E11.9"),
     *("J18.9", "J02.0", "J12.82", "M35.81", "r50.9", "R509", "R50.9\n", "R51 ", "%", "", None),
 ]
-OFFSETS = [-400, -181, -180, -15, -14, -8, -7, -6, -2, -1, 0, 0, 1, 5, 6, 14, 15, 16, 17, 29, 30, 30]
+OFFSETS = [
+    -400,
+    -181,
+    -180,
+    -15,
+    -14,
+    -8,
+    -7,
+    -6,
+    -2,
+    -1,
+    0,
+    0,
+    1,
+    5,
+    6,
+    14,
+    15,
+    16,
+    17,
+    29,
+    30,
+    30,
+]
 OFFSETS += [31, 31, 45, 45, 59, 60, 61, 90, 91, 119, 149, 150, 179, 180, 181, 365, 366]
 INDEX_DAYS = [
     date.fromisoformat(text)
@@ -26,8 +58,31 @@ ENC_TYPES = ["IP", "EI", "AV", "AV", "ED", "TH", "OA", "OT", "ip", "AV ", None]
 RESULTS = ["POSITIVE", "DETECTED", "PRESUMPTIVE POSITIVE", "NOT DETECTED", "positive", "", None]
 NUMBERS = [0.0, -1.0, 4.2, 4.3, 1e300, 1e-7, float("nan"), float("inf"), -float("inf"), None]
 # Deliberately corrupted text, made up for the test.
-NOTES = ["", None, " pad ", '"', 'a,"b"', "\\", "\r\n", "\r", "x\ty", "#", "再検査", '\0"', "long " * 2000]
-BAD_DATES = ["2021-02-30", "2022-01", "03/04/2022", " 2022-01-05", "2022-01-05\n", "2022-1-5", "", None]
+NOTES = [
+    "",
+    None,
+    " pad ",
+    '"',
+    'a,"b"',
+    "\\",
+    "\r\n",
+    "\r",
+    "x\ty",
+    "#",
+    "再検査",
+    '\0"',
+    "long " * 2000,
+]
+BAD_DATES = [
+    "2021-02-30",
+    "2022-01",
+    "03/04/2022",
+    " 2022-01-05",
+    "2022-01-05\n",
+    "2022-1-5",
+    "",
+    None,
+]
 
 
 def awkward_delivery(seed=7, patients_per_site=30):
@@ -51,7 +106,9 @@ def _add_lookups(delivery, chance):
     for _ in range(8):
         code, category = chance.choice([*OUTCOME_CODES, None]), chance.choice([*CATEGORIES, None])
         delivery.define(code, category, chance.choice([1, 1, 0, None]))
-    delivery.define("E11.9", "Only broad", 0).define("Z99", "Nobody has it").define("R50.9", "Fever")
+    delivery.define(
+        "E11.9", "Only broad", 0
+    ).define("Z99", "Nobody has it").define("R50.9", "Fever")
     for category, system in zip(CATEGORIES, ["Whole body", "Whole body", "Nerves"], strict=False):
         delivery.add("system_crosswalk", ccsr_category=category, organ_system=system, color="teal")
     prefixes = [
@@ -69,8 +126,18 @@ def _add_lookups(delivery, chance):
     for ordinal, (category, dx, dotted, score) in reversed(list(enumerate(prefixes))):
         line = {"ordinal": ordinal, "category": category, "dx": dx, "score": score}
         delivery.add("charlson_mapping", dx_type="10", dx_clean=dotted, **line)
-    for vocabulary, code in [("ICD10", "J18.9"), ("ICD10CM", "J18.9"), ("Z", "J02.0"), ("ICD10", "J02.0")]:
-        delivery.add("ari_mapping", vocabulary_id=vocabulary, concept_code=code, concept_name=vocabulary + code)
+    for vocabulary, code in [
+        ("ICD10", "J18.9"),
+        ("ICD10CM", "J18.9"),
+        ("Z", "J02.0"),
+        ("ICD10", "J02.0"),
+    ]:
+        delivery.add(
+            "ari_mapping",
+            vocabulary_id=vocabulary,
+            concept_code=code,
+            concept_name=vocabulary + code,
+        )
 
 
 def _add_patient(delivery, chance, site, patid):
@@ -83,7 +150,9 @@ def _add_patient(delivery, chance, site, patid):
         for _ in range(chance.randint(0, most)):
             midnight = datetime.combine(anchor + timedelta(pick(OFFSETS)), time(), timezone.utc)
             loaded_at = midnight + timedelta(microseconds=pick([-1, 1]) * next(delivery.ids))
-            values = {name: make() if callable(make) else pick(make) for name, make in makers.items()}
+            values = {
+                name: make() if callable(make) else pick(make) for name, make in makers.items()
+            }
             delivery.add(table, site=site, patid=patid, loaded_at=loaded_at, **values)
 
     def start_text():
@@ -94,21 +163,44 @@ def _add_patient(delivery, chance, site, patid):
 
     tests = ["94558-4"] * 5 + ["94500-6", "x", None]
     if chance.random() < 0.25:
-        add("lab_result_cm", 3, lab_loinc=tests, result_date=sign_day, result_qual=["NEGATIVE", None])
+        add(
+            "lab_result_cm",
+            3,
+            lab_loinc=tests,
+            result_date=sign_day,
+            result_qual=["NEGATIVE", None],
+        )
     else:
         add("lab_result_cm", 4, lab_loinc=tests, result_date=sign_day, result_qual=RESULTS)
         add("diagnosis", 4, dx=["U07.1"] * 9 + ["u07.1"], admit_date=sign_day, enc_type=ENC_TYPES)
-        drugs = {"rxnorm_cui": ["2587899", "85762", "9900101", "1", None], "atc_code": ["A", "a", "", None]}
+        drugs = {
+            "rxnorm_cui": ["2587899", "85762", "9900101", "1", None],
+            "atc_code": ["A", "a", "", None],
+        }
         add("prescribing", 4, rx_start_date=start_text, rx_order_date=near, **drugs)
     visit_ids = [None, *range(200)]
-    add("diagnosis", 8, dx=OUTCOME_CODES, admit_date=near, enc_type=ENC_TYPES, encounterid=visit_ids)
+    add(
+        "diagnosis", 8, dx=OUTCOME_CODES, admit_date=near, enc_type=ENC_TYPES, encounterid=visit_ids
+    )
     add("diagnosis", 8, dx=OTHER_CODES, admit_date=near, dx_source=["FI", "01", None])
     measures = {"lab_loinc": ["k", "K", "", None], "result_num": NUMBERS, "raw_result": NOTES}
     add("lab_result_cm", 16, result_date=lambda: near([-9, -8, -7, 30, 31, 180, 181]), **measures)
     payers = {"payer_type_primary": ["01", None], "payer_type_secondary": ["002", "", None]}
     visit = {"encounterid": chance.sample(range(150), 3), "enc_type": ["IP"] * 6 + ENC_TYPES}
-    add("encounter", 8, admit_date=near, discharge_date=lambda: near([-8, -1, 5, 30]), **visit, **payers)
-    add("immunization", 3, vx_code=["COV-A", "COV", "cov-a", None], vx_admin_date=lambda: near([-14, -13]))
+    add(
+        "encounter",
+        8,
+        admit_date=near,
+        discharge_date=lambda: near([-8, -1, 5, 30]),
+        **visit,
+        **payers,
+    )
+    add(
+        "immunization",
+        3,
+        vx_code=["COV-A", "COV", "cov-a", None],
+        vx_admin_date=lambda: near([-14, -13]),
+    )
     if patid is not None:
         ages = [-100, 0, 182, 183, 6574, 6575, 12000, 12000, 18262, 18263, 23923, 23924, 29220]
         traits = {

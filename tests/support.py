@@ -81,7 +81,9 @@ class Delivery:
                 table.mkdir(parents=True, exist_ok=True)
                 fields = (column.split() for column in SCHEMAS[name].split(","))
                 schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in fields)
-                pq.write_table(pa.Table.from_pylist(rows, schema), table / f"{uuid.uuid4()}.parquet")
+                pq.write_table(
+                    pa.Table.from_pylist(rows, schema), table / f"{uuid.uuid4()}.parquet"
+                )
             rows.clear()
         return str(folder)
 
@@ -110,7 +112,9 @@ def rows_of(result, *columns):
 
 def assert_same_table(actual, wanted):
     """Equal columns, types and rows, in any order and up to floating-point error."""
-    actual, wanted = (each if isinstance(each, pa.Table) else each.toArrow() for each in (actual, wanted))
+    actual, wanted = (
+        each if isinstance(each, pa.Table) else each.toArrow() for each in (actual, wanted)
+    )
     assert _columns(actual) == _columns(wanted)
     assert actual.num_rows == wanted.num_rows
     for actual_row, wanted_row in zip(rows_of(actual), rows_of(wanted), strict=True):

@@ -30,7 +30,19 @@ def test_options_become_the_study_design(spark, tmp_path, folder):
 
 
 def test_other_keywords_take_the_type_of_their_default(spark, small_dir, folder, capsys):
-    cli.main(["run", "site_preview", small_dir, "--sites", "site2", "--set", "rows=3", "--folder", folder])
+    cli.main(
+        [
+            "run",
+            "site_preview",
+            small_dir,
+            "--sites",
+            "site2",
+            "--set",
+            "rows=3",
+            "--folder",
+            folder,
+        ]
+    )
     assert spark.read.parquet(f"{folder}/demographic_test").count() == 3
     assert "site2_" in capsys.readouterr().out
 

@@ -34,8 +34,12 @@ def cases_dir(tmp_path_factory):
     ]:
         covid(patid, offset, enc_type)
     delivery.test("visit_then_test", 5).prescribe("drug_only", 0)
-    delivery.test("late_positive", 0, "NOT DETECTED").prescribe("late_positive", 1).test("late_positive", 2)
-    delivery.test("first_day", result_date=date(2020, 3, 1)).test("last_day", result_date=date(2022, 7, 30))
+    delivery.test(
+        "late_positive", 0, "NOT DETECTED"
+    ).prescribe("late_positive", 1).test("late_positive", 2)
+    delivery.test(
+        "first_day", result_date=date(2020, 3, 1)
+    ).test("last_day", result_date=date(2022, 7, 30))
     delivery.test("too_late", result_date=date(2022, 7, 31)).test("undated", None).test(None)
     return delivery.write(tmp_path_factory.mktemp("cases"))
 
@@ -65,11 +69,16 @@ def test_criteria_can_be_combined_freely(spark, cases_dir):
 def test_the_period_applies_before_the_criteria(spark, cases_dir):
     design = StudyDesign(period=Period(day(1), day(4)))
     index = covid_index_event(spark, cases_dir, design=design)
-    assert rows_of(index, "syn_pt_id", "index_date") == [("s_late_positive", day(2)), ("s_three_days", day(1))]
+    assert rows_of(index, "syn_pt_id", "index_date") == [
+        ("s_late_positive", day(2)),
+        ("s_three_days", day(1)),
+    ]
 
 
 def test_first_indication_takes_its_period_and_column_names(spark, cases_dir):
-    first = first_indication(spark, cases_dir, period=Period(day(5), day(9)), day="on", patient="who")
+    first = first_indication(
+        spark, cases_dir, period=Period(day(5), day(9)), day="on", patient="who"
+    )
     assert rows_of(first, "who", "on") == [("s_two_days", day(9)), ("s_visit_then_test", day(5))]
 
 

@@ -57,7 +57,9 @@ def test_scores_before_and_after_repair(spark, tmp_path, mapping, folder):
 
 
 def test_wide_table_has_a_weight_for_every_category(spark, tmp_path, mapping, folder):
-    delivery = Delivery().with_lookups().test("1").diagnose("1", -9, "I50").diagnose("1", -9, "C78.1")
+    delivery = Delivery().with_lookups().test("1").diagnose("1", -9, "I50").diagnose(
+        "1", -9, "C78.1"
+    )
     charlson_score(spark, delivery.write(tmp_path), mapping=mapping, folder=folder)
     assert spark.read.parquet(f"{folder}/charlson_weights").first().asDict() == {
         "syn_pt_id": "s_1",
@@ -81,13 +83,17 @@ def test_a_missing_age_is_marked_and_warned_about(spark, tmp_path, mapping):
 def test_scores_from_diagnoses_that_carry_their_offset(spark, awkward_dir):
     study = Study(spark, awkward_dir)
     conditions = comorbidity.comorbidities(align_to_index(spark, awkward_dir), study.mapping)
-    assert_same_table(comorbidity.charlson_scores(conditions), expected(awkward_dir, "charlson_score"))
+    assert_same_table(
+        comorbidity.charlson_scores(conditions), expected(awkward_dir, "charlson_score")
+    )
     with pytest.raises(ValueError, match="index"):
         comorbidity.comorbidities(study.history, study.mapping)
 
 
 def test_a_mapping_without_any_order_is_rejected(spark):
-    unordered = local_table(spark, [("Heart", 1, "I50")], "category string, score int, dx_clean string")
+    unordered = local_table(
+        spark, [("Heart", 1, "I50")], "category string, score int, dx_clean string"
+    )
     with pytest.raises(ValueError, match="ordinal"):
         load_prefix_mapping(unordered)
 
@@ -101,8 +107,16 @@ def test_prefix_join_equals_a_first_match_search(spark, rules, codes):
     weights = {category: score for _, category, score in rules}
     wanted = []
     for code in codes:
-        matches = [(code, prefix, name, weights[name]) for prefix, name, _ in rules if code.startswith(prefix)]
+        matches = [
+            (code, prefix, name, weights[name])
+            for prefix, name, _ in rules
+            if code.startswith(prefix)
+        ]
         wanted += matches[:1]
     numbered = [(ordinal, *rule) for ordinal, rule in enumerate(rules)]
-    table = local_table(spark, numbered, "ordinal long, dx_clean string, category string, score int")
-    assert rows_of(match_prefixes(local_table(spark, zip(codes), "dx string"), table)) == sorted(wanted)
+    table = local_table(
+        spark, numbered, "ordinal long, dx_clean string, category string, score int"
+    )
+    assert rows_of(
+        match_prefixes(local_table(spark, zip(codes), "dx string"), table)
+    ) == sorted(wanted)

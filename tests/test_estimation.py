@@ -20,7 +20,9 @@ UNESTIMABLE = ["outcome", "NOT outcome AND id > 20", "2 * first", "1"]
 def model_rows(data_dir):
     patients = expected(data_dir, "study_covariates").to_pandas(date_as_object=False)
     plausible = patients[patients.age_as_of_index.between(0, 110)]
-    return plausible.assign(female=plausible.sex == "Female", age_decades=plausible.age_as_of_index / 10)
+    return plausible.assign(
+        female=plausible.sex == "Female", age_decades=plausible.age_as_of_index / 10
+    )
 
 
 def newton(derivatives, width):
@@ -53,7 +55,9 @@ def test_odds_ratios(spark, data_dir):
 
 
 def test_hazard_ratios(spark, data_dir):
-    patients = model_rows(data_dir).merge(expected(data_dir, "followup_time").to_pandas(), on="syn_pt_id")
+    patients = model_rows(data_dir).merge(
+        expected(data_dir, "followup_time").to_pandas(), on="syn_pt_id"
+    )
     x = patients[list(estimation.RISK_FACTORS)].to_numpy(float)
     days, site = patients.followup_days.to_numpy(), patients.site.to_numpy()
     onsets = np.flatnonzero(patients.end_reason == "pasc")
@@ -99,7 +103,9 @@ def test_propensity_weights(spark, data_dir):
     *_, propensity = plain_logistic(patients, "treated", estimation.TREATMENT_PREDICTORS)
     share = patients.treated.mean()
     weight = np.where(patients.treated, share / propensity, (1 - share) / (1 - propensity))
-    result = estimation.treatment_propensity_weights(spark, data_dir).toPandas().sort_values("syn_pt_id")
+    result = estimation.treatment_propensity_weights(
+        spark, data_dir
+    ).toPandas().sort_values("syn_pt_id")
     assert list(result.syn_pt_id) == list(patients.syn_pt_id)
     assert list(result.propensity) == pytest.approx(propensity, rel=1e-8)
     assert list(result.weight) == pytest.approx(weight, rel=1e-8)
@@ -114,7 +120,9 @@ def test_weighting_improves_the_reported_balance(spark, large_dir, folder):
 
 def test_raking(spark, data_dir):
     people = expected(data_dir, "latest_demographics").to_pandas().fillna({"sex": "(null)"})
-    cohort = people[people.syn_pt_id.isin(expected(data_dir, "covid_index_event")["syn_pt_id"].to_pylist())]
+    cohort = people[
+        people.syn_pt_id.isin(expected(data_dir, "covid_index_event")["syn_pt_id"].to_pylist())
+    ]
     for margin in MARGINS:
         people = people[people[margin].isin(cohort[margin])]
     cohort = cohort.assign(weight=1.0)
@@ -127,9 +135,13 @@ def test_raking(spark, data_dir):
 
 
 def test_raking_on_the_cluster_equals_raking_in_memory(spark):
-    people = [(n, "abc"[n % 3], [None, "x", "y", "z"][n % 4], n % 5 == 0 and n % 4 < 3) for n in range(97)]
+    people = [
+        (n, "abc"[n % 3], [None, "x", "y", "z"][n % 4], n % 5 == 0 and n % 4 < 3) for n in range(97)
+    ]
     population = local_table(spark, people, "id int, site string, sex string, member boolean")
-    results = (raking_weights(population, "member", ["site", "sex"], 3, limit) for limit in (0, 100))
+    results = (
+        raking_weights(population, "member", ["site", "sex"], 3, limit) for limit in (0, 100)
+    )
     assert_same_table(*results)
 
 

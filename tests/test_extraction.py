@@ -99,8 +99,20 @@ def test_sites_are_refreshed_one_by_one(spark, files, folder):
     assert refresh("a") == ["b_1"]
 
 
+def test_resuming_a_refresh_retries_a_site_that_still_holds_older_rows(files, folder):
+    extract_per_site(files.source, TEMPLATE, ["a", "b"], folder, "visit")
+    files.damage("b")
+    for resume in (False, True):
+        extract = extract_per_site(
+            files.source, TEMPLATE, ["a", "b"], folder, "visit", resume=resume
+        )
+        assert list(extract.failures) == ["b"]
+
+
 def test_resuming_repeats_sites_that_were_saved_from_another_template(spark, files, folder):
-    extract_per_site(files.source, TEMPLATE.replace(";", " WHERE patid = '1'"), ["a"], folder, "visit")
+    extract_per_site(
+        files.source, TEMPLATE.replace(";", " WHERE patid = '1'"), ["a"], folder, "visit"
+    )
     extract_per_site(files.source, TEMPLATE, ["a"], folder, "visit", resume=True)
     assert saved_patients(spark, folder) == ["a_1", "a_2"]
 
@@ -108,8 +120,12 @@ def test_resuming_repeats_sites_that_were_saved_from_another_template(spark, fil
 @pytest.mark.parametrize("file_format", ["parquet", "CsV", "feather"])
 @pytest.mark.parametrize("runs", [[["a", "b"]], [["a"], ["b"]]])
 def test_columns_are_appended_by_name(spark, files, folder, file_format, runs):
-    files.deliver("a", patid=["01"], admit_date=[date(2021, 2, 3)], ward=[7], beds=pa.array([2], pa.int8()))
-    files.deliver("b", beds=[300], ward=["east"], dx=["042"], admit_date=["2021-02-30"], patid=[None])
+    files.deliver(
+        "a", patid=["01"], admit_date=[date(2021, 2, 3)], ward=[7], beds=pa.array([2], pa.int8())
+    )
+    files.deliver(
+        "b", beds=[300], ward=["east"], dx=["042"], admit_date=["2021-02-30"], patid=[None]
+    )
     for sites in runs:
         extract_per_site(files.source, TEMPLATE, sites, folder, "visit", file_format)
     saved = load_table(spark, f"{folder}/visit")
@@ -127,12 +143,16 @@ def test_csv_has_a_header_and_no_row_numbers(files, folder):
     assert part.read_text() == "syn_pt_id\nb_1\n"
 
 
-def test_a_folder_with_other_files_is_not_replaced(files, folder):
-    extract_pooled(files.source, TEMPLATE, ["a"], folder, "visit")
-    Path(folder, "visit", "notes.txt").write_text("keep me")
+def test_data_that_the_library_did_not_write_is_never_replaced(spark, files, folder):
+    foreign = Path(folder, "visit", "site=a", "raw.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("keep me")
+    for extract in (extract_pooled, extract_per_site):
+        with pytest.raises(FileExistsError):
+            extract(files.source, TEMPLATE, ["a"], folder, "visit")
     with pytest.raises(FileExistsError):
-        extract_pooled(files.source, TEMPLATE, ["a"], folder, "visit")
-    assert Path(folder, "visit", "notes.txt").exists()
+        save_table(spark.range(1), folder, "visit")
+    assert foreign.read_text() == "keep me"
 
 
 @pytest.mark.parametrize("name", ["", "..", "../elsewhere", "a/b"])
@@ -144,7 +164,7 @@ def test_results_cannot_be_saved_outside_their_folder(spark, folder, name):
 @pytest.mark.parametrize(
     "template",
     [
-        "SELECT 'SiteSchema' AS origin, dx FROM SiteSchema.diagnosis WHERE dx RLIKE '^R.{2}' -- note",
+        "SELECT 'SiteSchema' AS tag, dx FROM SiteSchema.diagnosis WHERE dx RLIKE '^R.{2}' -- note",
         "SELECT 'SiteSchema_' || patid AS syn_pt_id FROM SiteSchema.demographic;",
         "SELECT count(*) AS deaths, max(death.death_date) AS last_date FROM SiteSchema.death",
         """SELECT patid, sex FROM SiteSchema.demographic
@@ -166,9 +186,13 @@ def test_one_bad_site_among_pooled_ones_is_singled_out(spark, tmp_path, folder):
     for site, patid in (("a", "1"), ("b", "not a number"), ("c", "3")):
         delivery.add("death", site=site, patid=patid)
     template = "SELECT CAST(patid AS INT) AS number FROM SiteSchema.death"
-    saved = extraction.multi_site_extract(spark, delivery.write(tmp_path), template=template, folder=folder)
+    saved = extraction.multi_site_extract(
+        spark, delivery.write(tmp_path), template=template, folder=folder
+    )
     assert rows_of(saved) == [("a", 1), ("c", 3)]
-    assert rows_of(spark.read.parquet(f"{folder}/diagnosis_report"), "site", "status", "saved_rows") == [
+    assert rows_of(
+        spark.read.parquet(f"{folder}/diagnosis_report"), "site", "status", "saved_rows"
+    ) == [
         ("a", "loaded", 1),
         ("b", "failed", 0),
         ("c", "loaded", 1),
@@ -179,7 +203,9 @@ def test_one_bad_site_among_pooled_ones_is_singled_out(spark, tmp_path, folder):
 def test_sites_in_sparks_catalog(spark, folder):
     spark.sql("CREATE SCHEMA north")
     spark.sql("CREATE VIEW north.visit AS SELECT '1' AS patid")
-    extract = extract_pooled(CatalogSites(spark), TEMPLATE, ["north", "south", "x; --"], folder, "visit")
+    extract = extract_pooled(
+        CatalogSites(spark), TEMPLATE, ["north", "south", "x; --"], folder, "visit"
+    )
     assert saved_patients(spark, folder) == ["north_1"]
     assert "not safe" in extract.failures["x; --"]
     assert "south" in extract.failures
@@ -187,13 +213,17 @@ def test_sites_in_sparks_catalog(spark, folder):
 
 @pytest.mark.parametrize("split_column", [None, "admit_date", "visit_no"])
 def test_sites_in_a_database(spark, folder, split_column):
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    spark._jvm.java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.Writer.nullWriter"
+    )
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     rows = [(f"0{n} ", None if n % 4 == 0 else day(n**3), n or None) for n in range(20)] * 2
     visits = local_table(spark, rows, "PATID string, ADMIT_DATE date, VISIT_NO int")
     visits.coalesce(1).write.jdbc(url, "north.visit")
     visits.limit(0).write.jdbc(url, "south.visit")
-    source = DatabaseSites(spark, url, schemas={"North 1": "north"}, split_column=split_column, splits=3)
+    source = DatabaseSites(
+        spark, url, schemas={"North 1": "north"}, split_column=split_column, splits=3
+    )
     template = "SELECT * FROM SiteSchema.visit;"
     extract = extract_pooled(source, template, ["North 1", "south", "west"], folder, "visit")
     assert (extract.loaded, list(extract.failures)) == (["North 1", "south"], ["west"])
@@ -234,13 +264,17 @@ def test_conformed_tables_and_their_report(spark, awkward_dir, folder):
 
 def test_the_registry_is_a_parameter(spark):
     late_evening = datetime(2021, 5, 1, 23, 30, tzinfo=timezone.utc)
-    table = local_table(spark, [("7", "x", late_evening)], "dose string, `a.b` string, given timestamp")
+    table = local_table(
+        spark, [("7", "x", late_evening)], "dose string, `a.b` string, given timestamp"
+    )
     registry = {"dose": "int", "a.*": "double", "given": "date", "absent": "date"}
     assert rows_of(conform(table, registry)) == [(7, None, date(2021, 5, 1))]
 
 
 def test_layout_problems_name_the_column(spark, tmp_path):
-    pq.write_table(pa.table({"concept_code": [1], "concept_name": ["x"]}), tmp_path / "covid_tests.parquet")
+    pq.write_table(
+        pa.table({"concept_code": [1], "concept_name": ["x"]}), tmp_path / "covid_tests.parquet"
+    )
     assert Tables(spark, str(tmp_path)).layout_problems() == [
         "covid_tests.concept_code should be string but is bigint",
         "covid_tests.test_type should be string but is missing",

@@ -17,19 +17,36 @@ def check(spark):
 
     def run(function, kind, cases):
         inputs = local_table(spark, zip(cases), f"value {kind}")
-        assert [row[0] for row in inputs.select(function("value")).collect()] == list(cases.values())
+        assert [
+            row[0] for row in inputs.select(function("value")).collect()
+        ] == list(cases.values())
 
     return run
 
 
 def test_age_is_banded_by_the_nearest_year_with_halves_to_even(check):
     cases = {-0.6: "unknown", -0.4: "<1", 0.5: "<1", 0.6: "1-4", 4.5: "1-4", 9.5: "10-15"}
-    cases |= {20.5: "16-20", 35.5: "36-45", 65.4: "56-65", 65.5: "66+", None: "unknown", NAN: "unknown"}
+    cases |= {
+        20.5: "16-20",
+        35.5: "36-45",
+        65.4: "56-65",
+        65.5: "66+",
+        None: "unknown",
+        NAN: "unknown",
+    }
     check(bands.age_band, "double", cases)
 
 
 def test_onset_intervals_leave_no_day_out(check):
-    cases = {29: None, 30: "30-59", 59: "30-59", 60: "60-89", 149: "120-149", 150: "150+", None: None}
+    cases = {
+        29: None,
+        30: "30-59",
+        59: "30-59",
+        60: "60-89",
+        149: "120-149",
+        150: "150+",
+        None: None,
+    }
     check(bands.onset_interval, "int", cases)
 
 

@@ -31,7 +31,9 @@ BOUNDARIES = {
 @pytest.fixture(scope="module")
 def two_patients_dir(tmp_path_factory):
     delivery = Delivery().with_lookups().define("Z99", "Nobody; has.it").test("1").test("2")
-    delivery.diagnose("1", 40).diagnose("1", 40, "D64.9").diagnose("2", -20).diagnose("2", 90, "D64.9")
+    delivery.diagnose("1", 40).diagnose(
+        "1", 40, "D64.9"
+    ).diagnose("2", -20).diagnose("2", 90, "D64.9")
     return delivery.write(tmp_path_factory.mktemp("two"))
 
 
@@ -50,7 +52,9 @@ def test_days_at_the_boundaries(spark, tmp_path):
     results = [
         by_patient(outcomes.incident_conditions(spark, data_dir), "days_incidence"),
         by_patient(outcomes.first_offset_matrix(spark, data_dir), "first_offset"),
-        by_patient(outcomes.status_matrix(spark, data_dir).filter("ccsr_category = 'Fever'"), "status"),
+        by_patient(
+            outcomes.status_matrix(spark, data_dir).filter("ccsr_category = 'Fever'"), "status"
+        ),
         by_patient(outcome, "subphenotype_interval"),
     ]
     for offsets, wanted in BOUNDARIES.items():
@@ -94,7 +98,9 @@ def test_wide_matrices_are_saved(spark, two_patients_dir, folder, job, keywords,
 def test_subphenotypes_can_start_from_a_wide_matrix(spark, medium_dir, folder):
     outcomes.first_offset_matrix(spark, medium_dir, folder=folder)
     cells = matrices.to_long(spark.read.parquet(f"{folder}/first_offset_matrix"), "first_offset")
-    assert_same_table(onsets.primary_subphenotype(cells), expected(medium_dir, "primary_subphenotype"))
+    assert_same_table(
+        onsets.primary_subphenotype(cells), expected(medium_dir, "primary_subphenotype")
+    )
 
 
 def test_column_names_stay_distinct_whatever_their_case():
@@ -107,7 +113,9 @@ def test_offsets_must_come_from_exactly_one_place(spark, two_patients_dir, has_o
     study = Study(spark, two_patients_dir)
     diagnosis = outcomes.align_to_index(spark, two_patients_dir) if has_offsets else study.history
     with pytest.raises(ValueError, match="exactly one"):
-        onsets.incident_conditions(diagnosis, study.definition, study.index if has_offsets else None)
+        onsets.incident_conditions(
+            diagnosis, study.definition, study.index if has_offsets else None
+        )
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -116,9 +124,13 @@ def test_outcomes_from_saved_tables(spark, medium_dir, folder, file_format):
     saved = {"index": study.index, "diagnosis": study.diagnosis_extract()}
     for name, rows in {**saved, "aligned": outcomes.align_to_index(spark, medium_dir)}.items():
         save_table(rows, folder, name, file_format)
-    outcome = outcomes.patient_outcome(spark, medium_dir, **{name: f"{folder}/{name}" for name in saved})
+    outcome = outcomes.patient_outcome(
+        spark, medium_dir, **{name: f"{folder}/{name}" for name in saved}
+    )
     assert_same_table(outcome, expected(medium_dir, "patient_outcome"))
-    prealigned = outcomes.incident_conditions_prealigned(spark, medium_dir, aligned=f"{folder}/aligned")
+    prealigned = outcomes.incident_conditions_prealigned(
+        spark, medium_dir, aligned=f"{folder}/aligned"
+    )
     assert_same_table(prealigned, expected(medium_dir, "incident_conditions_prealigned"))
 
 
@@ -133,13 +145,19 @@ def test_definition_exported_from_a_spreadsheet(spark, two_patients_dir, tmp_pat
     found = outcomes.incident_conditions(
         spark, two_patients_dir, definition=str(sheet), category="system", patient="person"
     )
-    assert rows_of(found, "person", "system", "days_incidence") == [("s_1", "blood", 40), ("s_2", "blood", 90)]
+    assert rows_of(
+        found, "person", "system", "days_incidence"
+    ) == [("s_1", "blood", 40), ("s_2", "blood", 90)]
 
 
 def test_definition_with_its_own_headers_and_no_stringent_flag(spark, two_patients_dir):
-    sheet = local_table(spark, [("R05", "Cough", "cough")], "`i.c.d.` string, kind string, short string")
+    sheet = local_table(
+        spark, [("R05", "Cough", "cough")], "`i.c.d.` string, kind string, short string"
+    )
     headers = DefinitionHeaders("i.c.d.", "kind", "short")
-    loaded = outcome_definition(spark, two_patients_dir, definition=sheet, headers=headers, stringent_only=False)
+    loaded = outcome_definition(
+        spark, two_patients_dir, definition=sheet, headers=headers, stringent_only=False
+    )
     assert rows_of(loaded) == [("R05", "Cough", "cough", None, None)]
     with pytest.raises(ValueError, match="selected_stringent"):
         load_definition(sheet, headers)

@@ -9,11 +9,16 @@ from cohortspark.operators.sampling import stratified_sample
 from cohortspark.operators.summaries import estimate_patients
 from cohortspark.plans.analysis import chart_review_sample
 from cohortspark.plans.comparison import matched_controls
-from cohortspark.plans.quality import approx_lab_quantiles, approx_patient_counts, diagnosis_quarantine
+from cohortspark.plans.quality import (
+    approx_lab_quantiles,
+    approx_patient_counts,
+    diagnosis_quarantine,
+)
 from tests.support import expected, rows_of, run_sql
 
 EXACT_PATIENTS = """
-    SELECT left(dx, 3) AS family, year(admit_date) AS admit_year, count(DISTINCT site || '_' || patid)
+    SELECT left(dx, 3) AS family, year(admit_date) AS admit_year,
+           count(DISTINCT site || '_' || patid)
     FROM diagnosis
     WHERE patid IS NOT NULL AND admit_date IS NOT NULL AND length(dx) >= 3 AND {condition}
     GROUP BY family, ROLLUP (admit_year)
@@ -32,16 +37,27 @@ def big_or_awkward_dir(request):
 
 
 def test_matching_makes_as_many_pairs_as_each_stratum_allows(spark, big_or_awkward_dir, configure):
-    people = {row["syn_pt_id"]: row for row in expected(big_or_awkward_dir, "matching_strata").to_pylist()}
+    people = {
+        row["syn_pt_id"]: row for row in expected(big_or_awkward_dir, "matching_strata").to_pylist()
+    }
     result = rows_of(matched_controls(spark, big_or_awkward_dir))
     cases = sorted((key, row["index_date"]) for key, row in people.items() if row["is_case"])
     assert [row[:2] for row in result] == cases
 
-    pairs = [(people[case], people[control], dated) for case, _, control, dated in result if control]
+    pairs = [
+        (people[case], people[control], dated) for case, _, control, dated in result if control
+    ]
     assert len({control["syn_pt_id"] for _, control, _ in pairs}) == len(pairs)
     for case, control, dated in pairs:
-        assert (control["is_case"], control["stratum"], control["index_date"]) == (False, case["stratum"], dated)
-    sizes = [Counter(row["stratum"] for row in people.values() if row["is_case"] == arm) for arm in (True, False)]
+        assert (
+            control["is_case"],
+            control["stratum"],
+            control["index_date"],
+        ) == (False, case["stratum"], dated)
+    sizes = [
+        Counter(row["stratum"] for row in people.values() if row["is_case"] == arm)
+        for arm in (True, False)
+    ]
     assert Counter(case["stratum"] for case, _, _ in pairs) == sizes[0] & sizes[1]
 
     configure({"spark.sql.shuffle.partitions": "3"})
@@ -84,7 +100,9 @@ def assert_close_to_exact(estimates, exact):
 
 def test_patient_counts_and_their_stored_sketches(spark, big_or_awkward_dir, folder):
     estimates = approx_patient_counts(spark, big_or_awkward_dir, folder=folder)
-    assert_close_to_exact(estimates, run_sql(big_or_awkward_dir, EXACT_PATIENTS.format(condition="true")))
+    assert_close_to_exact(
+        estimates, run_sql(big_or_awkward_dir, EXACT_PATIENTS.format(condition="true"))
+    )
     some_sites = "site IN ('site2', 'site3', 'a', 'a_b')"
     sketches = spark.read.parquet(f"{folder}/patient_sketches").filter(some_sites)
     exact = run_sql(big_or_awkward_dir, EXACT_PATIENTS.format(condition=some_sites))

@@ -38,7 +38,9 @@ def largest_task_share(frame):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if plain_sql(name) and "stream" not in name])
+@pytest.mark.parametrize(
+    "name", [name for name in JOBS if plain_sql(name) and "stream" not in name]
+)
 def test_no_job_compares_all_pairs_or_runs_python_per_row(spark, small_dir, name):
     plan = planned(JOBS[name](spark, small_dir))
     assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan)
@@ -79,7 +81,7 @@ def test_reading_one_site_of_an_extract_skips_the_other_folders(spark, small_dir
 
 @pytest.mark.parametrize("how", skew.JOIN_TYPES)
 def test_a_salted_join_gives_what_a_plain_one_does(spark, how):
-    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 4 = 0 THEN 1 WHEN id % 50 > 0 THEN id % 500 END AS key"
+    key = "if(id % 3 = 0, 0, if(id % 4 = 0, 1, if(id % 50 = 0, NULL, id % 500))) AS key"
     rows = spark.range(60_000).selectExpr(key, "id % 7 AS value")
     per_key = spark.range(0, 500, 2).selectExpr("id AS key", "explode(array(1, 2)) AS other")
     assert skew.heavy_keys(rows, "key") == [0, 1]
@@ -97,9 +99,12 @@ def test_salting_spreads_even_exact_copies(spark, configure):
 def test_a_catch_all_chart_is_reduced_before_it_meets_the_index(spark, configure):
     configure(NO_SHORTCUTS)
     events = spark.range(300_000).selectExpr(
-        "string(if(id % 3 = 0, 0, id)) AS syn_pt_id", "DATE '2020-01-01' + int(id % 1000) AS admit_date"
+        "string(if(id % 3 = 0, 0, id)) AS syn_pt_id",
+        "DATE '2020-01-01' + int(id % 1000) AS admit_date",
+    )
+    index = spark.range(300_000).selectExpr(
+        "string(id) AS syn_pt_id", "DATE '2021-01-01' AS index_date"
     )
-    index = spark.range(300_000).selectExpr("string(id) AS syn_pt_id", "DATE '2021-01-01' AS index_date")
     assert largest_task_share(align_days(events, index)) < 0.15
 
 

@@ -29,7 +29,9 @@ def rows(spark):
     return lambda *values: local_table(spark, values, SCHEMA)
 
 
-def test_any_series_of_merges_behaves_like_a_dictionary(table, rows, monkeypatch):
+@pytest.mark.parametrize("broadcast_limit", [0, 500_000])
+def test_any_series_of_merges_behaves_like_a_dictionary(table, rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(stored_table, "MAX_BROADCAST_KEYS", broadcast_limit)
     monkeypatch.setattr(stored_table, "MAX_OPEN_COMMITS", 3)
     chance, model = random.Random(1), {}
     keys = [(site, number) for site in ("01", "") for number in (None, 1, 2, 3)]
@@ -43,7 +45,9 @@ def test_any_series_of_merges_behaves_like_a_dictionary(table, rows, monkeypatch
             table.merge(step, rows((*first, step), (*second, step)), rows((*third, None)))
             model |= {first: step, second: step}
             model.pop(third, None)
-        assert rows_of(table.read()) == rows_of(rows(*((*key, value) for key, value in model.items())))
+        assert rows_of(table.read()) == rows_of(
+            rows(*((*key, value) for key, value in model.items()))
+        )
 
 
 def test_a_replayed_merge_changes_nothing(table, rows):
@@ -69,7 +73,9 @@ def test_a_failed_merge_leaves_the_last_state(table, rows, monkeypatch):
 
 
 def test_a_small_merge_does_not_rewrite_a_large_table(spark, table, rows, folder):
-    many = spark.range(50_000).selectExpr("'a' AS site", "int(id) AS id", "md5(string(id)) AS value")
+    many = spark.range(50_000).selectExpr(
+        "'a' AS site", "int(id) AS id", "md5(string(id)) AS value"
+    )
     table.merge("first", many)
     table.merge("second", rows(("a", 1, "new")))
     latest = max(Path(folder).glob("commit_id=*"))
@@ -92,8 +98,10 @@ def test_older_demographics_never_overwrite_newer_ones(spark, tmp_path, folder):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 500_000])
-def test_refresh_brings_the_stored_conditions_up_to_date(spark, awkward_dir, folder, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(refresh, "MAX_BROADCAST_PATIENTS", broadcast_limit)
+def test_refresh_brings_the_stored_conditions_up_to_date(
+    spark, awkward_dir, folder, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(refresh, "MAX_BROADCAST_KEYS", broadcast_limit)
     changes = refresh.incidence_refresh_changes(spark, awkward_dir, folder=folder)
     assert_same_table(changes, expected(awkward_dir, "incidence_refresh_changes"))
     assert refresh.incidence_refresh_changes(spark, awkward_dir, folder=folder).isEmpty()

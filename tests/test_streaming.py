@@ -41,7 +41,9 @@ def test_each_run_catches_up_with_what_has_arrived(spark, awkward_dir, tmp_path,
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stop_after_every_single_commit_loses_and_doubles_nothing(spark, tmp_path, folder, monkeypatch, name):
+def test_a_stop_after_every_single_commit_loses_and_doubles_nothing(
+    spark, tmp_path, folder, monkeypatch, name
+):
     *_, data_dir = deliver_in_pieces(tmp_path, 2)
     create, stops = Location.create, []
 
@@ -89,9 +91,13 @@ def test_a_corrected_result_counts_as_one_test(spark, tmp_path, folder):
 
     def after_result(result):
         data_dir = delivery.test("1", result=result, lab_result_cm_id=99).write(tmp_path)
-        return rows_of(stream_weekly_positivity(spark, data_dir, folder=folder), "tests", "positives")
+        return rows_of(
+            stream_weekly_positivity(spark, data_dir, folder=folder), "tests", "positives"
+        )
 
-    assert [after_result(each) for each in ("NEGATIVE", "DETECTED", "POSITIVE")] == [[(2, 0)], [(2, 1)], [(2, 1)]]
+    assert [
+        after_result(each) for each in ("NEGATIVE", "DETECTED", "POSITIVE")
+    ] == [[(2, 0)], [(2, 1)], [(2, 1)]]
 
 
 def test_a_treatment_waits_for_its_test(spark, tmp_path, folder):
