@@ -8,6 +8,8 @@ from cohortspark.vocabulary import INPATIENT_TYPES, OUTPATIENT_TYPES, POSITIVE_R
 
 FAMILY_LENGTH = 3
 DOTTED_CODE = r"\A[A-Z0-9][0-9][A-Z0-9](\.[A-Z0-9]{1,4})?\z"
+UNDOTTED_CODE = r"\A([A-Z0-9]{3})([A-Z0-9]+)\z"
+PADDING = " \t\r\n\N{NO-BREAK SPACE}"
 
 # ICD-9 codes for HIV, as they look after a spreadsheet has dropped their leading zero.
 CODES_WITHOUT_LEADING_ZERO = ("42", "43", "44")
@@ -31,6 +33,15 @@ def is_dotted_code(code: ColumnOrName) -> Column:
     return as_column(code).rlike(DOTTED_CODE)
 
 
+def respelled_code(code: ColumnOrName) -> Column:
+    """The dotted form of a code that is padded, lower-case or undotted; other text is unchanged."""
+    bare = F.upper(F.btrim(code, F.lit(PADDING)))
+    respelled = F.regexp_replace(bare, UNDOTTED_CODE, "$1.$2")
+    return F.when(~is_dotted_code(code) & is_dotted_code(respelled), respelled).otherwise(
+        as_column(code)
+    )
+
+
 def dotted_prefix(undotted: ColumnOrName) -> Column:
     """The dotted form of a code prefix that was typed into a spreadsheet without its dot."""
     prefix = F.trim(undotted)

@@ -90,3 +90,16 @@ def match_one_to_one(arms: DataFrame, strata: Sequence[str], seed: int) -> DataF
             F.col("control.index_date").alias("control_index_date"),
         )
     )
+
+
+def pair_members(matches: DataFrame) -> DataFrame:
+    """The complete pairs as an index table, with ``is_case`` and the pair's ``case_id``."""
+    members = (
+        F.struct(
+            F.col(f"{role}_id").alias(PATIENT),
+            F.col(f"{role}_index_date").alias("index_date"),
+            F.lit(role == "case").alias("is_case"),
+        )
+        for role in ("case", "control")
+    )
+    return matches.dropna(subset="control_id").select("case_id", F.inline(F.array(*members)))

@@ -159,6 +159,7 @@ def incidence_by_arm(
     """Per category, the cases and the controls who were at risk and who developed it.
 
     Args:
+        firsts: Both arms' first occurrences, with ``is_case``.
         arms: One row per patient, with ``is_case``.
         categories: The categories to report even if nobody has them.
     """
@@ -169,7 +170,7 @@ def incidence_by_arm(
         for arm, member in members.items()
         for name, state in (("preexisting", ~is_new), ("incident", is_new))
     ]
-    counts = firsts.join(arms.select(PATIENT, "is_case"), PATIENT).groupBy(category).agg(*tallies)
+    counts = firsts.groupBy(category).agg(*tallies)
     if categories is not None:
         counts = categories.join(counts, category, "left")
     columns = []

@@ -1,5 +1,7 @@
 """New-onset detection: when does a category of event first appear, seen from the index date?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,18 @@ REVERSED_OFFSET = "index_to_admit"
 
 
 def align_rows(
-    events: DataFrame, index: DataFrame, *, day: str = "admit_date", patient: str = PATIENT
+    events: DataFrame,
+    index: DataFrame,
+    *,
+    carry: Sequence[str] = (),
+    day: str = "admit_date",
+    patient: str = PATIENT,
 ) -> DataFrame:
-    """Every event of the indexed patients, with ``index_date`` and ``days_from_index``."""
-    dated = salted_join(events, index.select(patient, "index_date"), patient)
+    """Every event of the indexed patients, with ``index_date`` and ``days_from_index``.
+
+    ``carry`` names further columns of the index to bring along, here and in the steps below.
+    """
+    dated = salted_join(events, index.select(patient, "index_date", *carry), patient)
     return dated.withColumn(OFFSET, F.datediff(day, "index_date"))
 
 
@@ -33,6 +43,7 @@ def align_days(
     events: DataFrame,
     index: DataFrame,
     *kinds: str,
+    carry: Sequence[str] = (),
     day: str = "admit_date",
     patient: str = PATIENT,
 ) -> DataFrame:
@@ -42,7 +53,7 @@ def align_days(
     even a catch-all chart brings to the join, provided that ``kinds`` have few values.
     """
     days = event_days(events, *kinds, day=day, patient=patient)
-    dated = days.join(index.select(patient, "index_date"), patient)
+    dated = days.join(index.select(patient, "index_date", *carry), patient)
     return dated.withColumn(OFFSET, F.datediff(day, "index_date"))
 
 
@@ -52,6 +63,7 @@ def first_occurrences(
     window: OnsetWindow = DEFAULT_WINDOW,
     *,
     count_edges: bool = False,
+    carry: Sequence[str] = (),
     day: str = "admit_date",
     patient: str = PATIENT,
 ) -> DataFrame:
@@ -62,7 +74,7 @@ def first_occurrences(
     """
     return (
         aligned.filter(is_counted(OFFSET, window, count_edges=count_edges))
-        .groupBy(patient, category)
+        .groupBy(patient, category, *carry)
         .agg(F.min(OFFSET).alias("first_offset"), F.min(day).alias("first_date"))
     )
 
@@ -81,6 +93,30 @@ def with_onset_month(onsets: DataFrame) -> DataFrame:
     )
 
 
+def persistence(
+    aligned: DataFrame, min_gap_days: int, window: OnsetWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Per new condition, how often it was diagnosed up to the horizon and whether it recurred.
+
+    A code given once may be a suspicion that was ruled out. ``is_confirmed`` asks for another
+    diagnosis at least ``min_gap_days`` after the onset.
+
+    Args:
+        aligned: One row per patient, category and day; see ``align_days``.
+    """
+    return (
+        aligned.filter(is_counted(OFFSET, window))
+        .groupBy(PATIENT, CATEGORY)
+        .agg(
+            F.min(OFFSET).alias("days_incidence"),
+            F.max(OFFSET).alias("days_last_seen"),
+            F.count("*").alias("diagnosis_days"),
+            (F.max(OFFSET) - F.min(OFFSET) >= min_gap_days).alias("is_confirmed"),
+        )
+        .filter(F.col("days_incidence") >= 0)
+    )
+
+
 def incident_conditions(
     diagnosis: DataFrame,
     definition: DataFrame,

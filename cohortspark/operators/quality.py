@@ -1,9 +1,9 @@
 """Checks on what the sites deliver."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.codes import is_dotted_code
@@ -31,6 +31,31 @@ def rejection_reason() -> Column:
     )
 
 
+def delivery_delays(events: DataFrame, day: Column) -> DataFrame:
+    """Per site and ``delay`` in days from event to delivery, the number of plausibly dated rows."""
+    delay = F.datediff(utc_date("loaded_at"), day)
+    plausible = events.filter((day > PLACEHOLDER_DATE) & (delay >= 0))
+    return plausible.groupBy("site", delay.alias("delay")).count()
+
+
+def delay_profile(delays: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group, the days within which 50%, 90% and 99% of the rows were delivered."""
+    group = Window.partitionBy(*groups)
+    counted = delays.withColumns(
+        {"so_far": F.sum("count").over(group.orderBy("delay")), "total": F.sum("count").over(group)}
+    )
+    reached = {
+        percent: 100 * F.col("so_far") >= percent * F.col("total") for percent in (50, 90, 99)
+    }
+    return counted.groupBy(*groups).agg(
+        F.max("total").alias("row_count"),
+        *(
+            F.min(F.when(is_reached, F.col("delay"))).alias(f"days_to_{percent}")
+            for percent, is_reached in reached.items()
+        ),
+    )
+
+
 def score_checks(
     rows: DataFrame, failures: Mapping[str, Column], weight: Column | None = None
 ) -> DataFrame:

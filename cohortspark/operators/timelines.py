@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.design import DEFAULT_WINDOW, OnsetWindow
 from cohortspark.functions.codes import care_setting
-from cohortspark.functions.offsets import is_post_acute
+from cohortspark.functions.offsets import is_counted, is_post_acute
 from cohortspark.functions.values import is_finite, or_else
 from cohortspark.operators.onsets import align_days, align_rows, event_days
 from cohortspark.runtime import materialize
@@ -99,6 +99,7 @@ def lab_changes(
     after = F.when(is_post_acute(OFFSET, window), F.struct(-F.col(OFFSET), "value", "day"))
     return (
         align_rows(measured.dropna(), index, day="day")
+        .filter(is_counted(OFFSET, window))
         .groupBy(PATIENT, "lab_loinc")
         .agg(F.max(before).alias("baseline"), F.max(after).alias("followup"))
         .dropna(subset=["baseline", "followup"])
@@ -125,12 +126,11 @@ def care_use(
     cohort = materialize(cohort.select(PATIENT, "index_date", group))
     period_no = F.floor(F.col(OFFSET) / period_days).cast("int")
     placed = encounters.withColumn("care_setting", care_setting())
-    visits = align_days(placed, cohort, "care_setting")
+    visits = align_days(placed, cohort, "care_setting", carry=[group])
     group_sizes = cohort.groupBy(group).agg(F.count("*").alias("group_size"))
     return (
         visits.withColumn("period_no", period_no)
         .filter(F.col("period_no").between(-periods, periods - 1))
-        .join(cohort.select(PATIENT, group), PATIENT)
         .groupBy(PATIENT, group, "period_no", "care_setting")
         .count()
         .groupBy(group, "period_no", "care_setting")
@@ -141,6 +141,28 @@ def care_use(
     )
 
 
+def with_observation(
+    patients: DataFrame,
+    encounters: DataFrame,
+    index: DataFrame,
+    window: OnsetWindow = DEFAULT_WINDOW,
+) -> DataFrame:
+    """Add how far back a patient's visits reach, and the visit days either side of the blackout."""
+    offset = F.col(OFFSET)
+    visits = (
+        align_days(encounters, index)
+        .filter(is_counted(offset, window))
+        .groupBy(PATIENT)
+        .agg(
+            F.greatest(-F.min(offset), F.lit(0)).alias("lookback_days"),
+            F.count_if(offset < 0).alias("baseline_visits"),
+            F.count_if(offset > 0).alias("followup_visits"),
+        )
+    )
+    measures = ["lookback_days", "baseline_visits", "followup_visits"]
+    return patients.join(visits, PATIENT, "left").fillna(0, measures)
+
+
 def treatments_after_tests(tests: DataFrame, treatments: DataFrame, max_days: int) -> DataFrame:
     """Each test day with every treatment day 0 to ``max_days`` later, for the same patient.
 

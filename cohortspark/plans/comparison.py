@@ -10,7 +10,7 @@ from cohortspark.operators.incidence import incidence_by_arm
 from cohortspark.operators.lookups import describe_codes, keep_listed, tag_categories
 from cohortspark.plans.study import Study
 from cohortspark.runtime import materialize
-from cohortspark.stats.association import with_confidence_limits, with_risk_ratio
+from cohortspark.stats import association
 from cohortspark.vocabulary import CATEGORY, COVID_DX, LAB, PATIENT
 
 
@@ -46,16 +46,29 @@ def matched_controls(
     return comparators.match_one_to_one(dated, strata, seed)
 
 
+def matched_pair_odds(
+    spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN, seed: int = 0
+) -> DataFrame:
+    """Compare new conditions within matched pairs, free of the arms' differences in make-up."""
+    study = Study(spark, data_dir, design)
+    members = comparators.pair_members(matched_controls(spark, data_dir, design=design, seed=seed))
+    tagged, roles = tag_categories(study.history, study.definition), ["case_id", "is_case"]
+    days = onsets.align_days(tagged, members, CATEGORY, carry=roles)
+    firsts = onsets.first_occurrences(days, CATEGORY, design.window, carry=roles)
+    return association.paired_odds_ratios(firsts, "case_id", CATEGORY)
+
+
 def excess_incidence(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Compare each outcome category's incidence between cases and test-negative controls."""
     study = Study(spark, data_dir, design)
     arms = materialize(study.arms())
-    days = onsets.align_days(tag_categories(study.history, study.definition), arms, CATEGORY)
-    firsts = onsets.first_occurrences(days, CATEGORY, design.window)
+    tagged = tag_categories(study.history, study.definition)
+    days = onsets.align_days(tagged, arms, CATEGORY, carry=["is_case"])
+    firsts = onsets.first_occurrences(days, CATEGORY, design.window, carry=["is_case"])
     counts = incidence_by_arm(firsts, arms, CATEGORY, study.categories)
-    return with_confidence_limits(with_risk_ratio(counts))
+    return association.with_confidence_limits(association.with_risk_ratio(counts))
 
 
 def code_wide_scan(
@@ -65,14 +78,15 @@ def code_wide_scan(
     study = Study(spark, data_dir, design)
     arms = materialize(study.arms())
     coded = study.history.select(PATIENT, "admit_date", code_family("dx").alias("code_family"))
-    aligned = onsets.align_rows(coded.dropna(), arms)
-    firsts = onsets.first_occurrences(aligned, "code_family", design.window)
+    aligned = onsets.align_rows(coded.dropna(), arms, carry=["is_case"])
+    firsts = onsets.first_occurrences(aligned, "code_family", design.window, carry=["is_case"])
     counts = incidence_by_arm(firsts, arms, "code_family")
     defined = study.definition.select(
         code_family("i10_code").alias("code_family"), F.lit(True).alias("in_definition")
     )
     return (
-        with_risk_ratio(counts.filter(F.greatest("cases_incident", "controls_incident") > 0))
+        association.with_risk_ratio(counts)
+        .filter(F.greatest("cases_incident", "controls_incident") > 0)
         .join(defined.distinct(), "code_family", "left")
         .fillna(False, ["in_definition"])
     )

@@ -13,7 +13,7 @@ from cohortspark.sources.conform import COLUMN_TYPES, Registry, conform, convers
 from cohortspark.sources.extract import extract_per_site, extract_pooled
 from cohortspark.sources.files import save_table
 from cohortspark.sources.formats import PARQUET
-from cohortspark.sources.sites import PooledSites, tables_in
+from cohortspark.sources.sites import PooledSites, PreviewSites, tables_in
 from cohortspark.sources.tables import PATIENT_TABLES, Tables
 from cohortspark.vocabulary import PATIENT
 
@@ -39,10 +39,9 @@ IMMUNIZATION_TEMPLATE = """
            immunizationid, vx_code, vx_admin_date, vx_record_date
     FROM SiteSchema.immunization
 """
-PREVIEW_TEMPLATE = """
+DEMOGRAPHIC_TEMPLATE = """
     SELECT CONCAT('SiteSchema', '_', patid) AS syn_pt_id, person.*
     FROM SiteSchema.demographic person
-    LIMIT {rows:d}
 """
 
 
@@ -123,13 +122,16 @@ def site_preview(
     spark: SparkSession,
     data_dir: str,
     *,
+    template: str = DEMOGRAPHIC_TEMPLATE,
     rows: int = 100,
     sites: Sequence[str] | None = None,
     folder: str | None = None,
 ) -> DataFrame:
     """Try an extraction on a few arbitrary demographic rows of each site before the full run."""
-    template = PREVIEW_TEMPLATE.format(rows=rows)
-    return _extract(spark, data_dir, template, sites, folder, "demographic_test", PARQUET)
+    source = _source_for(spark, data_dir, template)
+    sites = source.sites if sites is None else sites
+    preview, folder = PreviewSites(source, rows), output_folder(spark, folder)
+    return extract_pooled(preview, template, sites, folder, "demographic_test").read()
 
 
 def cohort_demographics(

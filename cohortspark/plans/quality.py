@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators import quality, summaries
 from cohortspark.operators.lookups import join_lookup
-from cohortspark.runtime import output_folder
+from cohortspark.runtime import output_folder, union_all
 from cohortspark.sources.code_lists import load_definition
 from cohortspark.sources.files import save_table
 from cohortspark.sources.tables import Tables
 
+EVENT_DATES = {
+    "encounter": "admit_date",
+    "diagnosis": "admit_date",
+    "lab_result_cm": "result_date",
+    "prescribing": "rx_order_date",
+    "immunization": "vx_admin_date",
+    "death": "death_date",
+}
+
 
 def site_data_quality(
     spark: SparkSession, data_dir: str, *, sites: Sequence[str] | None = None
@@ -22,6 +31,18 @@ def site_data_quality(
     return quality.delivery_scorecard(**{name: tables.raw(name) for name in checked})
 
 
+def delivery_lag(
+    spark: SparkSession, data_dir: str, *, sites: Sequence[str] | None = None
+) -> DataFrame:
+    """Show how long each site takes to deliver each table, and so how recent a study can be."""
+    tables = Tables(spark, data_dir, sites)
+    delays = union_all(
+        quality.delivery_delays(tables.raw(name), F.col(day)).withColumn("table_name", F.lit(name))
+        for name, day in EVENT_DATES.items()
+    )
+    return quality.delay_profile(delays, ["table_name", "site"])
+
+
 def diagnosis_quarantine(
     spark: SparkSession,
     data_dir: str,

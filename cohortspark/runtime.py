@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 CONCURRENT_ACTIONS = 8
 
@@ -69,7 +69,7 @@ def local_table(
 ) -> DataFrame:
     """A small table of Python values that Spark can size and scan without Python workers."""
     struct = as_struct(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [dict(zip(struct.names, map(_with_zone, row, struct), strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
@@ -83,3 +83,8 @@ def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _with_zone(value: object, field: StructField) -> object:
+    """Collected timestamps are in the machine's zone without saying so; Arrow would assume UTC."""
+    return value.astimezone() if value and field.dataType == TimestampType() else value

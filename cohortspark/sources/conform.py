@@ -116,6 +116,9 @@ def _converted(field: T.StructField, registry: Registry) -> Column:
         return utc_date(column)
     if wanted == "date" and current != "timestamp_ntz":
         return strict_date(column)
+    if wanted in ("int", "bigint") and current == "string":
+        # Exports often write whole numbers as "45.0", which a direct cast refuses.
+        return column.try_cast("decimal(38, 9)").try_cast(wanted)
     return column.try_cast(wanted)
 
 

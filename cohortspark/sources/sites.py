@@ -23,6 +23,7 @@ from cohortspark.sources.tables import PATIENT_TABLES, Tables
 PLACEHOLDER = "SiteSchema"
 SITE_TABLE = re.compile(rf"\b{PLACEHOLDER}\.(\w+)")
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+MAX_PREVIEW_ROWS = 10_000
 
 
 class SiteUnavailable(Exception):
@@ -69,7 +70,7 @@ class DatabaseSites(SiteSource):
         url: The JDBC address.
         properties: Connection settings, such as user and password.
         schemas: Site to schema name, for sites whose schema has another name.
-        split_column: A date or number column of the result. If given, every site is read over
+        split_column: A date or number column. Every result that has it is read over
             ``splits`` connections, each taking one range of it. The outer ranges are open and
             the first takes the nulls, so every row is read exactly once.
     """
@@ -101,8 +102,11 @@ class DatabaseSites(SiteSource):
         return reader.load(dbtable=f"({statement}\n) site_rows")
 
     def _ranges(self, statement: str) -> dict[str, object]:
-        column = self.split_column
-        if column is None or column.lower() not in map(str.lower, self._read(statement).columns):
+        if self.split_column is None:
+            return {}
+        spellings = {name.lower(): name for name in self._read(statement).columns}
+        column = spellings.get(self.split_column.lower())
+        if column is None:
             return {}
         bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM ({statement}\n) bounded"
         lowest, highest = self._read(bounds).first()
@@ -202,6 +206,24 @@ class PooledSites(SiteSource):
         return self.tables.raw(name).filter(F.col("site").isin(list(sites)))
 
 
+class PreviewSites(SiteSource):
+    """Another source cut to a few rows per site. Reading stops as soon as they are found."""
+
+    def __init__(self, source: SiteSource, rows: int):
+        if not 0 < rows <= MAX_PREVIEW_ROWS:
+            raise ValueError(f"A preview has 1 to {MAX_PREVIEW_ROWS} rows per site")
+        super().__init__(source.spark, source.registry)
+        self.source = source
+        self.rows = rows
+
+    def query(self, template: str, sites: Sequence[str]) -> DataFrame:
+        return super().query(template, sites) if sites else self.source.query(template, sites)
+
+    def run(self, template: str, site: str) -> DataFrame:
+        whole = self.source.run(template, site)
+        return local_table(self.spark, whole.take(self.rows), whole.schema).coalesce(1)
+
+
 def tables_in(template: str) -> list[str]:
     """The site tables that a template names."""
     return list(dict.fromkeys(name.lower() for name in SITE_TABLE.findall(template)))

@@ -86,10 +86,12 @@ class Tables:
 
     def stream(self, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
         """A patient table as a stream of the files that arrive in it, with ``syn_pt_id``."""
-        # A file stream takes a plain path for a folder; a pattern also fits a single file.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
+        path = self._path(name)
+        if not Location(self.spark, path).is_folder():
+            # A file stream accepts a single file only as a pattern.
+            path = f"{self.folder}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**(options or {}))
-        return with_patient_key(self._of_sites(reader.parquet(pattern)))
+        return with_patient_key(self._of_sites(reader.parquet(path)))
 
     def layout_problems(self) -> list[str]:
         """Declared columns that a table in the folder lacks or holds in another type."""

@@ -56,6 +56,38 @@ def mantel_haenszel(
     return names.join(ratios, "exposure", "left").fillna(0, list(cells))
 
 
+def paired_odds_ratios(firsts: DataFrame, pair: str, category: str) -> DataFrame:
+    """Per category, the matched pairs by who developed it, and the conditional odds ratio.
+
+    A pair counts only if neither member had the category before. The ratio rests on the pairs in
+    which exactly one of the two developed it (McNemar).
+
+    Args:
+        firsts: The members' first occurrences, with ``is_case`` and the ``pair`` column.
+    """
+    case_has, control_has = F.col("case_has"), F.col("control_has")
+    case_only, control_only = F.col("case_only"), F.col("control_only")
+    is_estimable = F.least(case_only, control_only) > 0
+    ratio, margin = case_only / control_only, F.exp(Z_95 * F.sqrt(1 / case_only + 1 / control_only))
+    estimates = {"odds_ratio": ratio, "ci_low": ratio / margin, "ci_high": ratio * margin}
+    return (
+        firsts.groupBy(pair, category)
+        .agg(
+            F.min("first_offset").alias("earliest"),
+            F.bool_or("is_case").alias("case_has"),
+            F.bool_or(~F.col("is_case")).alias("control_has"),
+        )
+        .filter(F.col("earliest") >= 0)
+        .groupBy(category)
+        .agg(
+            F.count_if(case_has & control_has).alias("both"),
+            F.count_if(~control_has).alias("case_only"),
+            F.count_if(~case_has).alias("control_only"),
+        )
+        .withColumns({name: F.when(is_estimable, value) for name, value in estimates.items()})
+    )
+
+
 def standardized_rates(patients: DataFrame, unit: str, strata: Sequence[str]) -> DataFrame:
     """Per unit, the observed ``pasc_yn`` against what the pooled rates of its strata predict."""
     stratum = Window.partitionBy(*strata)

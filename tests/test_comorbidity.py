@@ -117,6 +117,5 @@ def test_prefix_join_equals_a_first_match_search(spark, rules, codes):
     table = local_table(
         spark, numbered, "ordinal long, dx_clean string, category string, score int"
     )
-    assert rows_of(
-        match_prefixes(local_table(spark, zip(codes), "dx string"), table)
-    ) == sorted(wanted)
+    diagnosis = local_table(spark, zip(codes), "dx string")
+    assert rows_of(match_prefixes(diagnosis, table)) == sorted(wanted)

@@ -103,9 +103,8 @@ def test_propensity_weights(spark, data_dir):
     *_, propensity = plain_logistic(patients, "treated", estimation.TREATMENT_PREDICTORS)
     share = patients.treated.mean()
     weight = np.where(patients.treated, share / propensity, (1 - share) / (1 - propensity))
-    result = estimation.treatment_propensity_weights(
-        spark, data_dir
-    ).toPandas().sort_values("syn_pt_id")
+    weighted = estimation.treatment_propensity_weights(spark, data_dir)
+    result = weighted.toPandas().sort_values("syn_pt_id")
     assert list(result.syn_pt_id) == list(patients.syn_pt_id)
     assert list(result.propensity) == pytest.approx(propensity, rel=1e-8)
     assert list(result.weight) == pytest.approx(weight, rel=1e-8)

@@ -166,6 +166,7 @@ def test_results_cannot_be_saved_outside_their_folder(spark, folder, name):
     [
         "SELECT 'SiteSchema' AS tag, dx FROM SiteSchema.diagnosis WHERE dx RLIKE '^R.{2}' -- note",
         "SELECT 'SiteSchema_' || patid AS syn_pt_id FROM SiteSchema.demographic;",
+        "SELECT patid FROM SiteSchema.death ORDER BY patid LIMIT 2",
         "SELECT count(*) AS deaths, max(death.death_date) AS last_date FROM SiteSchema.death",
         """SELECT patid, sex FROM SiteSchema.demographic
            WHERE patid IN (SELECT patid FROM SiteSchema.diagnosis WHERE dx = 'U07.1')""",
@@ -190,9 +191,8 @@ def test_one_bad_site_among_pooled_ones_is_singled_out(spark, tmp_path, folder):
         spark, delivery.write(tmp_path), template=template, folder=folder
     )
     assert rows_of(saved) == [("a", 1), ("c", 3)]
-    assert rows_of(
-        spark.read.parquet(f"{folder}/diagnosis_report"), "site", "status", "saved_rows"
-    ) == [
+    report = spark.read.parquet(f"{folder}/diagnosis_report")
+    assert rows_of(report, "site", "status", "saved_rows") == [
         ("a", "loaded", 1),
         ("b", "failed", 0),
         ("c", "loaded", 1),
@@ -265,7 +265,7 @@ def test_conformed_tables_and_their_report(spark, awkward_dir, folder):
 def test_the_registry_is_a_parameter(spark):
     late_evening = datetime(2021, 5, 1, 23, 30, tzinfo=timezone.utc)
     table = local_table(
-        spark, [("7", "x", late_evening)], "dose string, `a.b` string, given timestamp"
+        spark, [("7.0", "x", late_evening)], "dose string, `a.b` string, given timestamp"
     )
     registry = {"dose": "int", "a.*": "double", "given": "date", "absent": "date"}
     assert rows_of(conform(table, registry)) == [(7, None, date(2021, 5, 1))]

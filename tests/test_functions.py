@@ -17,9 +17,8 @@ def check(spark):
 
     def run(function, kind, cases):
         inputs = local_table(spark, zip(cases), f"value {kind}")
-        assert [
-            row[0] for row in inputs.select(function("value")).collect()
-        ] == list(cases.values())
+        results = [row[0] for row in inputs.select(function("value")).collect()]
+        assert results == list(cases.values())
 
     return run
 

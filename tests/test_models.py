@@ -111,9 +111,8 @@ def test_topics_recover_planted_themes(spark, tmp_path, folder):
         delivery.test(patid).diagnose(patid, 5, "J96.0").diagnose(patid, 60, None)
         for member in chance.sample(range(10), 5):
             delivery.diagnose(patid, chance.randint(31, 180), f"{theme}1{member}")
-    result = models.diagnosis_topics(
-        spark, delivery.write(tmp_path), topics=3, folder=folder
-    ).toPandas()
+    data_dir = delivery.write(tmp_path)
+    result = models.diagnosis_topics(spark, data_dir, topics=3, folder=folder).toPandas()
     assert list(result.groupby("syn_pt_id").topic_weight.sum()) == pytest.approx([1] * 300)
     main_topics = result.loc[result.groupby("syn_pt_id").topic_weight.idxmax()]
     for patient, codes in zip(main_topics.syn_pt_id, main_topics.topic_codes, strict=True):

@@ -1,14 +1,15 @@
 """Jobs whose result is open or approximate, against the bounds that they promise."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from cohortspark.design import STUDY_PERIOD
 from cohortspark.operators.sampling import stratified_sample
 from cohortspark.operators.summaries import estimate_patients
 from cohortspark.plans.analysis import chart_review_sample
-from cohortspark.plans.comparison import matched_controls
+from cohortspark.plans.comparison import matched_controls, matched_pair_odds
 from cohortspark.plans.quality import (
     approx_lab_quantiles,
     approx_patient_counts,
@@ -64,6 +65,31 @@ def test_matching_makes_as_many_pairs_as_each_stratum_allows(spark, big_or_awkwa
     assert rows_of(matched_controls(spark, big_or_awkward_dir)) == result
 
 
+def test_odds_within_matched_pairs(spark, big_or_awkward_dir):
+    days = defaultdict(list)
+    for row in expected(big_or_awkward_dir, "tag_category").to_pylist():
+        if row["admit_date"] and row["admit_date"] <= STUDY_PERIOD.end:
+            days[row["syn_pt_id"], row["ccsr_category"]].append(row["admit_date"])
+
+    def state(patient, index_date, category):
+        offsets = [(day - index_date).days for day in days.get((patient, category), [])]
+        return None if min(offsets, default=0) < -7 else any(30 < each <= 180 for each in offsets)
+
+    pairs = [row for row in rows_of(matched_controls(spark, big_or_awkward_dir)) if row[2]]
+    wanted = {}
+    for category in {category for _, category in days}:
+        seen = Counter((state(*pair[:2], category), state(*pair[2:], category)) for pair in pairs)
+        if any(counts := [seen[True, True], seen[True, False], seen[False, True]]):
+            wanted[category] = counts
+    result = rows_of(matched_pair_odds(spark, big_or_awkward_dir))
+    assert {row[0]: list(row[1:4]) for row in result} == wanted
+    for *_, case_only, control_only, ratio, low, high in result:
+        if case_only and control_only:
+            assert low < ratio == case_only / control_only < high
+        else:
+            assert ratio is None
+
+
 def test_chart_sample_draws_from_every_stratum(spark, data_dir):
     outcomes = expected(data_dir, "patient_outcome").to_pandas()
     cohort = expected(data_dir, "covid_index_event").to_pandas().merge(outcomes)

@@ -63,6 +63,15 @@ def test_a_stop_after_every_single_commit_loses_and_doubles_nothing(
     assert_same_table(stored, expected(data_dir, name))
 
 
+def test_tables_may_be_partitioned_by_site(spark, small_dir, tmp_path):
+    for name in (*EVENT_TABLES, "covid_tests"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        folders = [column for column in table.columns if column == "site"]
+        table.write.parquet(f"{tmp_path}/{name}.parquet", partitionBy=folders)
+    for job in (covid_index_event, stream_index_event):
+        assert_same_table(job(spark, str(tmp_path)), expected(small_dir, "covid_index_event"))
+
+
 def test_a_patient_qualifies_across_batches(spark, tmp_path, folder):
     delivery = Delivery().with_lookups()
 
