@@ -1,55 +1,56 @@
-"""The command line: list the jobs, or run one and show or save its result."""
+"""The command line: list the jobs, run one, or extract a table from the sites' own sources."""
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 from cohortspark.design import ALL_CRITERIA, DEFAULT_DESIGN, Period, StudyDesign
 from cohortspark.jobs import all_jobs
 from cohortspark.session import build_session
+from cohortspark.sources.extract import extract_per_site, extract_pooled
 from cohortspark.sources.files import save_table
 from cohortspark.sources.formats import CSV, PARQUET
+from cohortspark.sources.sites import CatalogSites, DatabaseSites, FileSites, SiteSource
 from cohortspark.sources.tables import Tables
 
 CRITERIA = {criterion.name: criterion for criterion in ALL_CRITERIA}
 BOOLEANS = {"true": True, "false": False}
 
 
+class UsageError(Exception):
+    """The options make no sense together, or not for this job."""
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command line, with the process's own arguments unless others are given."""
-    jobs = all_jobs()
-    parser = _parser(list(jobs))
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    parser = argparse.ArgumentParser(prog="cohortspark", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="say what every job does").set_defaults(command=_list)
+    _define_run(commands.add_parser("run", help="run one job on the pooled tables"))
+    _define_extract(commands.add_parser("extract", help="run a SQL template at every site"))
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, job in sorted(jobs.items()):
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-        return
     try:
-        keywords = _keywords(jobs[options.job], options)
-    except ValueError as error:
+        options.command(options)
+    except UsageError as error:
         parser.error(str(error))
 
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = build_session(f"cohortspark {options.job}")
-    if problems := Tables(spark, options.data_dir).layout_problems():
-        parser.error("; ".join(problems))
-    result = jobs[options.job](spark, options.data_dir, **keywords)
-    if options.output:
-        save_table(result, options.output, f"{options.job}_result", options.format)
-    else:
-        result.show(truncate=False)
 
+def _list(options: argparse.Namespace) -> None:
+    for name, job in sorted(all_jobs().items()):
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
-def _parser(jobs: list[str]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cohortspark", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every job and say what it does")
-    add = commands.add_parser("run", help="run one job").add_argument
-    add("job", choices=jobs, metavar="job")
+
+def _define_run(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_run)
+    add = parser.add_argument
+    add("job", choices=list(all_jobs()), metavar="job")
     add("data_dir", help="folder with the pooled Parquet tables")
     add("--output", help="save the result as OUTPUT/<job>_result instead of showing it")
     add("--format", choices=(PARQUET, CSV), default=PARQUET, help="format of the saved result")
@@ -61,7 +62,55 @@ def _parser(jobs: list[str]) -> argparse.ArgumentParser:
     add("--criteria", nargs="+", choices=list(CRITERIA), help="the case definition")
     add("--input", action="append", default=[], metavar="TABLE=PATH", help="a saved table to use")
     add("--set", action="append", default=[], metavar="KEYWORD=VALUE", help="any other job keyword")
-    return parser
+
+
+def _run(options: argparse.Namespace) -> None:
+    job = all_jobs()[options.job]
+    try:
+        keywords = _keywords(job, options)
+    except ValueError as error:
+        raise UsageError(error) from error
+    spark = build_session(f"cohortspark {options.job}")
+    if problems := Tables(spark, options.data_dir).layout_problems():
+        raise UsageError("; ".join(problems))
+    result = job(spark, options.data_dir, **keywords)
+    if options.output:
+        save_table(result, options.output, f"{options.job}_result", options.format)
+    else:
+        result.show(truncate=False)
+
+
+def _define_extract(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_extract)
+    add, add_source = parser.add_argument, parser.add_mutually_exclusive_group().add_argument
+    add("template", type=Path, help="SQL file in which SiteSchema stands for the site")
+    add("folder", help="where to save the extract")
+    add("name", help="name of the extract")
+    add("--sites", nargs="+", required=True)
+    add_source("--jdbc", metavar="URL", help="sites are schemas there (default: Spark's catalog)")
+    add_source("--files", metavar="ROOT", help="sites deliver ROOT/<site>/<table>.parquet")
+    add("--connection", type=Path, help="JSON file of JDBC settings, such as user and password")
+    add("--split-column", help="date or number column by which to read a database in parallel")
+    add("--format", choices=(PARQUET, CSV), default=PARQUET)
+    add("--replace", choices=("all", "listed", "unfinished"), default="all", help="which sites")
+
+
+def _extract(options: argparse.Namespace) -> None:
+    source, template = _source(options), options.template.read_text()
+    request = (source, template, options.sites, options.folder, options.name, options.format)
+    if options.replace == "all":
+        extract = extract_pooled(*request)
+    else:
+        extract = extract_per_site(*request, resume=options.replace == "unfinished")
+    extract.report().show(len(options.sites), truncate=False)
+
+
+def _source(options: argparse.Namespace) -> SiteSource:
+    spark = build_session(f"cohortspark extract {options.name}")
+    if options.jdbc:
+        settings = json.loads(options.connection.read_text()) if options.connection else {}
+        return DatabaseSites(spark, options.jdbc, settings, split_column=options.split_column)
+    return FileSites.under(spark, options.files) if options.files else CatalogSites(spark)
 
 
 def _design(options: argparse.Namespace) -> StudyDesign:

@@ -6,56 +6,60 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.operators.lookups import keep_listed
-from cohortspark.runtime import local_table, materialize
+from cohortspark.functions.codes import code_family
+from cohortspark.operators.lookups import join_lookup
+from cohortspark.runtime import distinct_values, local_table, materialize
 from cohortspark.vocabulary import PATIENT
 
-# The model holds a weight per topic and code. This is more than ICD-9 and ICD-10 have together.
-MAX_CODES = 100_000
+# The model holds a weight per topic and term. A term is a code or, for the rarer codes, a family.
+MAX_OWN_TERMS = 20_000
+MAX_FAMILIES = 36**3
 ITERATIONS = 30
 MIN_BATCH_PATIENTS = 20_000
-CODES_PER_TOPIC = 10
+TERMS_PER_TOPIC = 10
 
 MIXTURE_SCHEMA = f"{PATIENT} string, topic_no int, topic_weight double, topic_codes string"
-TOPIC_SCHEMA = "topic_no int, code_rank int, dx string, code_weight double"
+TOPIC_SCHEMA = "topic_no int, code_rank int, code string, code_weight double"
 
 
 def learn_topics(
     patient_codes: DataFrame, count: int, min_patients: int, seed: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Learn ``count`` topics from the codes that at least ``min_patients`` patients have.
+    """Learn ``count`` topics. A code with under ``min_patients`` patients counts as its family.
 
     Args:
-        patient_codes: One row per patient and ``dx``.
+        patient_codes: One row per patient and well-formed ``dx``.
 
     Returns:
-        For each patient with such a code, one row per topic with weights that add up to 1; and
-        the leading codes of each topic.
+        One row per patient and topic, with weights that add up to 1 for each patient; and the
+        leading codes of each topic.
     """
-    spark, patient_codes = patient_codes.sparkSession, materialize(patient_codes)
-    shared = patient_codes.groupBy("dx").count().filter(F.col("count") >= min_patients)
-    vocabulary = [row.dx for row in shared.orderBy(F.desc("count"), "dx").take(MAX_CODES)]
+    spark = patient_codes.sparkSession
+    bags = _bags_of_terms(materialize(patient_codes), min_patients)
+    terms = bags.select(F.explode("terms").alias("term"))
+    vocabulary = distinct_values(terms, "term", MAX_OWN_TERMS + MAX_FAMILIES)
     if not vocabulary:
         return local_table(spark, [], MIXTURE_SCHEMA), local_table(spark, [], TOPIC_SCHEMA)
 
-    documents = _documents(patient_codes, vocabulary)
-    # Each step of the online optimiser reads a share of the patients; together they read all.
-    batch_share = min(1.0, max(2 / ITERATIONS, MIN_BATCH_PATIENTS / documents.count()))
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    documents = vectorizer.transform(bags).withMetadata("features", {})
+    # The online optimiser takes a share of the patients per step, and all of them about twice.
+    batch_share = min(1.0, max(2 / ITERATIONS, MIN_BATCH_PATIENTS / bags.count()))
     model = LDA(
         k=count, maxIter=ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
     ).fit(documents)
 
-    topics = sorted(model.describeTopics(CODES_PER_TOPIC).collect())
+    topics = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
     captions = [" ".join(vocabulary[term] for term in topic.termIndices) for topic in topics]
     leading_codes = [
         (number + 1, rank, vocabulary[term], weight)
-        for number, terms, weights in topics
-        for rank, (term, weight) in enumerate(zip(terms, weights, strict=True), start=1)
+        for number, indices, weights in topics
+        for rank, (term, weight) in enumerate(zip(indices, weights, strict=True), start=1)
     ]
-    weights = F.posexplode(vector_to_array(F.col("topicDistribution")))
+    by_topic = F.posexplode(vector_to_array(F.col("topicDistribution")))
     mixtures = (
         model.transform(documents)
-        .select(PATIENT, weights.alias("topic", "topic_weight"))
+        .select(PATIENT, by_topic.alias("topic", "topic_weight"))
         .select(
             PATIENT,
             (F.col("topic") + 1).alias("topic_no"),
@@ -66,15 +70,17 @@ def learn_topics(
     return mixtures, local_table(spark, leading_codes, TOPIC_SCHEMA)
 
 
-def _documents(patient_codes: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each patient's codes as a vector, spread over all cores in an order that repeats."""
-    spark = patient_codes.sparkSession
-    known = keep_listed(patient_codes, "dx", local_table(spark, zip(vocabulary), "dx string"))
-    bags = (
-        known.repartition(spark.sparkContext.defaultParallelism, PATIENT)
+def _bags_of_terms(patient_codes: DataFrame, min_patients: int) -> DataFrame:
+    """Each patient's distinct terms, spread over all cores in an order that repeats."""
+    common = patient_codes.groupBy("dx").count().filter(F.col("count") >= min_patients)
+    own_terms = common.orderBy(F.desc("count"), "dx").limit(MAX_OWN_TERMS)
+    term = F.when(F.col("count").isNull(), code_family("dx")).otherwise(F.col("dx"))
+    return materialize(
+        join_lookup(patient_codes, own_terms, "dx", "left")
+        .select(PATIENT, term.alias("term"))
+        .distinct()
+        .repartition(patient_codes.sparkSession.sparkContext.defaultParallelism, PATIENT)
         .groupBy(PATIENT)
-        .agg(F.collect_list("dx").alias("codes"))
+        .agg(F.collect_list("term").alias("terms"))
         .sortWithinPartitions(PATIENT)
     )
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "codes", "features")
-    return materialize(vectorizer.transform(bags).drop("codes").withMetadata("features", {}))

@@ -10,8 +10,8 @@ JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def heavy_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent keys, judged by a sample. They only decide where rows are joined."""
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).dropna().groupBy(key).count()
+    """The most frequent keys in a sample, null included. They decide only where rows are joined."""
+    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
     heavy = counts.filter(F.col("count") >= HEAVY_KEY_ROWS * SAMPLE_FRACTION)
     return [row[key] for row in heavy.orderBy(F.desc("count"), key).take(MAX_HEAVY_KEYS)]
 
@@ -29,7 +29,8 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner
     if not heavy:
         return rows.join(per_key, key, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isin(heavy), 4 * partitions).otherwise(1)
+    salts = F.when(F.isnull(key) | F.col(key).isin(heavy), 4 * partitions).otherwise(1)
     spread = rows.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts))
-    replicated = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    replicated = per_key.dropna(subset=key).withColumn("salt", every_salt)
     return spread.join(replicated, [key, "salt"], how).drop("salt")

@@ -125,7 +125,7 @@ def diagnosis_topics(
     *,
     design: StudyDesign = DEFAULT_DESIGN,
     topics: int = 8,
-    min_patients: int = 2,
+    min_patients: int = 5,
     seed: int = 0,
     folder: str | None = None,
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from cohortspark.operators.demographics import DEMOGRAPHIC_COLUMNS
 from cohortspark.operators.lookups import keep_listed
 from cohortspark.plans.study import Study
 from cohortspark.runtime import MAX_BROADCAST_KEYS, collect_at_most, materialize, output_folder
+from cohortspark.sources.files import save_table
 from cohortspark.sources.filesystem import child_path
 from cohortspark.sources.stored_table import StoredTable
 from cohortspark.sources.tables import Tables
@@ -54,8 +55,10 @@ def incidence_refresh_changes(
 
     The stored table must reflect at least all rows loaded before ``since``; if there is none
     yet, it is first built from exactly those. Only patients with later rows are computed again.
+    Each refresh's list is kept beside the table as ``changes-<version>``.
     """
-    path = child_path(output_folder(spark, folder), "incident_conditions")
+    folder = output_folder(spark, folder)
+    path = child_path(folder, "incident_conditions")
     table = StoredTable(spark, path, FINDING_SCHEMA, FINDING_KEYS)
     tables = Study(spark, data_dir, design).tables
 
@@ -74,12 +77,13 @@ def incidence_refresh_changes(
         return rows.join(F.broadcast(affected), PATIENT, "left_semi") if are_few else rows
 
     recomputed = study_of(of_affected).new_conditions
-    changes = materialize(changed_findings(of_affected(table.read()), recomputed))
+    label = f"changes-{table.version()}"
+    changes = save_table(changed_findings(of_affected(table.read()), recomputed), folder, label)
     if not changes.isEmpty():
         is_delete = F.col("change_type") == DELETE
         renamed = {"new_days": "days_incidence", "new_date": "date_incidence"}
         upserts = changes.filter(~is_delete).withColumnsRenamed(renamed)
-        table.merge(f"refresh-{table.version()}", upserts, changes.filter(is_delete))
+        table.merge(label, upserts, changes.filter(is_delete))
     return changes
 
 

@@ -30,7 +30,7 @@ EXPOSURES = ("hospitalized", "treated", "vaccinated")
 
 
 class Study:
-    """A study's tables as lazy DataFrames. A job pays only for those that it asks for.
+    """A study's tables as DataFrames, each made on first use. A job pays only for those it uses.
 
     Args:
         given: Tables to use instead of those in ``data_dir`` or in the design's inputs. Besides

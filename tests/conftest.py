@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that any result which leans on the session's time zone goes wrong.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

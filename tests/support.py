@@ -103,6 +103,11 @@ def expected(data_dir, name):
     return run_sql(data_dir, plain_sql(name))
 
 
+def planned(frame):
+    """The text of a DataFrame's physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result, *columns):
     """A DataFrame's or Arrow table's rows as sorted tuples."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

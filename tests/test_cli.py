@@ -51,3 +51,13 @@ def test_other_keywords_take_the_type_of_their_default(spark, small_dir, folder,
 def test_options_that_a_job_cannot_honour_are_refused(small_dir, options):
     with pytest.raises(SystemExit):
         cli.main(["run", "extract_profile", small_dir, *options.split()])
+
+
+def test_extract_from_site_folders(spark, tmp_path, folder, capsys):
+    Delivery().add("death", patid="1").write(tmp_path / "north")
+    (tmp_path / "deaths.sql").write_text("SELECT patid FROM SiteSchema.death;")
+    options = f"{tmp_path}/deaths.sql {folder} death --files {tmp_path} --sites north south"
+    for scope in ("all", "listed", "unfinished"):
+        cli.main(["extract", *options.split(), "--replace", scope])
+        assert rows_of(spark.read.parquet(f"{folder}/death"), "syn_pt_id") == [("north_1",)]
+        assert "south has no death table" in capsys.readouterr().out

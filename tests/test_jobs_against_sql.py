@@ -1,10 +1,12 @@
 """Every job that has a plain SQL statement must return exactly what that statement does."""
 
+import re
+
 import pytest
 
 from cohortspark.jobs import all_jobs, plain_sql
 from cohortspark.sources.extract import NoSiteLoaded
-from tests.support import assert_same_table, expected
+from tests.support import assert_same_table, expected, planned
 
 JOBS = all_jobs()
 WITH_SQL = [name for name in JOBS if plain_sql(name)]
@@ -13,10 +15,12 @@ pytestmark = pytest.mark.filterwarnings("ignore:.*no birth date")
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_agrees_with_sql(spark, data_dir, name):
+def test_job_agrees_with_sql_without_all_pairs_or_python(spark, data_dir, name):
     wanted = expected(data_dir, name)
     assert wanted.num_rows > 0
-    assert_same_table(JOBS[name](spark, data_dir), wanted)
+    result = JOBS[name](spark, data_dir)
+    assert_same_table(result, wanted)
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", planned(result))
 
 
 def test_extraction_fails_when_the_only_site_asked_is_one_that_is_awaited(spark, empty_dir):

@@ -103,7 +103,16 @@ def test_few_distinct_patients_make_few_clusters(spark, tmp_path):
     assert rows_of(clusters) == [("s_1", 1, 1, 0.0), ("s_2", 1, 1, 0.0), ("s_3", 1, 2, 0.0)]
 
 
-def test_topics_recover_planted_themes(spark, tmp_path, folder):
+def test_every_patient_with_a_post_acute_code_gets_a_mixture(spark, small_dir):
+    aligned = expected(small_dir, "align_to_index").to_pandas().dropna()
+    is_usable = aligned.days_from_index.between(31, 180) & aligned.dx.str.fullmatch(
+        r"[A-Z\d]{3}(\.\w+)?"
+    )
+    mixtures = models.diagnosis_topics(spark, small_dir).toPandas()
+    assert set(mixtures.syn_pt_id) == set(aligned.syn_pt_id[is_usable])
+
+
+def test_topics_find_planted_themes(spark, tmp_path, folder):
     chance, delivery = random.Random(3), Delivery().with_lookups()
     for number in range(300):
         theme = "ABC"[number % 3]

@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.jobs import all_jobs, plain_sql
+from cohortspark.jobs import all_jobs
 from cohortspark.operators import lookups, skew
 from cohortspark.operators.onsets import align_days
 from cohortspark.operators.ordering import number_in_order
 from cohortspark.plans.indications import indication_table
 from cohortspark.runtime import shared_folder
-from tests.support import assert_same_table, expected, rows_of
+from tests.support import assert_same_table, expected, planned, rows_of
 
 JOBS = all_jobs()
 NO_SHORTCUTS = {
@@ -20,12 +20,6 @@ NO_SHORTCUTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
-pytestmark = pytest.mark.filterwarnings("ignore:.*no birth date")
-
-
-def planned(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
 
 def final_plan(frame):
     """The plan that was run, after adaptive execution has had its say."""
@@ -38,14 +32,6 @@ def largest_task_share(frame):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize(
-    "name", [name for name in JOBS if plain_sql(name) and "stream" not in name]
-)
-def test_no_job_compares_all_pairs_or_runs_python_per_row(spark, small_dir, name):
-    plan = planned(JOBS[name](spark, small_dir))
-    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-
-
 @pytest.mark.parametrize(
     ("name", "scans"),
     [
