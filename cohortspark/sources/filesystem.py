@@ -41,8 +41,8 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.isDirectory(self._path)
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

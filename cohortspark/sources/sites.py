@@ -39,6 +39,8 @@ class SiteSource(ABC):
 
     def query(self, template: str, sites: Sequence[str]) -> DataFrame:
         """The template's rows at the sites: tagged, conformed and appended by column name."""
+        if not sites:
+            raise SiteUnavailable("No site was listed")
         template = _without_terminator(template)
         tagged = (_tagged(self.run(template, site), F.lit(site)) for site in sites)
         return append_by_name([conform(rows, self.registry) for rows in tagged])

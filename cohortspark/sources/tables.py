@@ -87,7 +87,7 @@ class Tables:
     def stream(self, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
         """A patient table as a stream of the files that arrive in it, with ``syn_pt_id``."""
         path = self._path(name)
-        if not Location(self.spark, path).is_folder():
+        if Location(self.spark, path).is_file():
             # A file stream accepts a single file only as a pattern.
             path = f"{self.folder}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**(options or {}))

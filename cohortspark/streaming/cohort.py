@@ -43,7 +43,7 @@ def stream_index_event(
             patients.write.format("noop").mode("append").save()
         table.merge(label, patients)
 
-    index = streaming_study(spark, data_dir, design, pace).index
+    index = streaming_study(spark, data_dir, design, pace, *design.index_tables).index
     run_stream(index, store, folder, name, pace, "update")
     return table.read()
 
@@ -83,7 +83,7 @@ def stream_incident_conditions(
         touched = materialize(firsts.lookup(arrived))
         findings.merge(label, onsets.new_onsets(touched), touched.filter(F.col("first_offset") < 0))
 
-    history = streaming_study(spark, data_dir, design, pace).history
+    history = streaming_study(spark, data_dir, design, pace, "diagnosis").history
     arriving = tag_categories(history, static.definition)
     run_stream(arriving.select(PATIENT, CATEGORY, "admit_date"), store, folder, name, pace)
     return findings.read()

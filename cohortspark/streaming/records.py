@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortspark.design import DEFAULT_DESIGN, StudyDesign
 from cohortspark.operators.indications import INDICATION_COLUMNS, INDICATION_SCHEMA
 from cohortspark.operators.ordering import latest_version
+from cohortspark.plans.study import EVENT_TABLES
 from cohortspark.runtime import output_folder
 from cohortspark.sources.filesystem import child_path
 from cohortspark.sources.stored_table import StoredTable
@@ -29,7 +30,7 @@ def stream_indications(
     folder, name = output_folder(spark, folder), "distinct_indications"
     path = child_path(folder, name)
     table = StoredTable(spark, path, INDICATION_SCHEMA, INDICATION_COLUMNS, partition_by=["site"])
-    arriving = streaming_study(spark, data_dir, design, pace).indications()
+    arriving = streaming_study(spark, data_dir, design, pace, *EVENT_TABLES).indications()
     run_stream(arriving, lambda rows, label: table.insert_new(label, rows), folder, name, pace)
     return table.read()
 
@@ -51,7 +52,7 @@ def stream_diagnosis_upsert(
         RECORD,
         combine=lambda versions: latest_version(versions, RECORD),
     )
-    arriving = streaming_study(spark, data_dir, design, pace).tables["diagnosis"]
+    arriving = streaming_study(spark, data_dir, design, pace, "diagnosis").tables["diagnosis"]
     versions = arriving.select(table.schema.names)
     run_stream(versions, lambda rows, label: table.merge(label, rows), folder, name, pace)
     return table.read()

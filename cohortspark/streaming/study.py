@@ -5,14 +5,16 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from cohortspark.design import StudyDesign
-from cohortspark.plans.study import EVENT_TABLES, Study
+from cohortspark.plans.study import Study
 from cohortspark.sources.tables import LOOKUPS, Tables
 from cohortspark.streaming.runner import Pace
 
 
-def streaming_study(spark: SparkSession, data_dir: str, design: StudyDesign, pace: Pace) -> Study:
-    """Labs, diagnoses and prescriptions as they arrive; the lookups stay static."""
+def streaming_study(
+    spark: SparkSession, data_dir: str, design: StudyDesign, pace: Pace, *names: str
+) -> Study:
+    """A study that takes the named tables' rows as they arrive; the lookups stay static."""
     tables = Tables(spark, data_dir)
-    streams = {name: tables.stream(name, pace.source_options) for name in EVENT_TABLES}
+    streams = {name: tables.stream(name, pace.source_options) for name in names}
     lookups = {name: path for name, path in design.inputs.items() if name in LOOKUPS}
     return Study(spark, data_dir, replace(design, inputs=lookups), **streams)

@@ -60,7 +60,7 @@ def stream_weekly_positivity(
         )
         weeks.merge(label, totals.withColumn("positivity", F.col("positives") / F.col("tests")))
 
-    tables = streaming_study(spark, data_dir, design, pace).tables
+    tables = streaming_study(spark, data_dir, design, pace, "lab_result_cm").tables
     tests = codes_of_tests(tables["covid_tests"], test_types)
     tallies = F.when(is_positive_result(), F.lit(TALLIES)).otherwise(F.lit(["tests"]))
     arriving = (
@@ -95,7 +95,8 @@ def stream_test_to_treatment(
         tests, treatments = history.filter(is_test), history.filter(~is_test)
         matches.insert_new(label, treatments_after_tests(tests, treatments, max_days))
 
-    indications = streaming_study(spark, data_dir, design, pace).indications([LAB, PAXLOVID])
+    study = streaming_study(spark, data_dir, design, pace, "lab_result_cm", "prescribing")
+    indications = study.indications([LAB, PAXLOVID])
     arriving = indications.filter(~is_negative_lab()).select(EVENT_KEYS).dropna()
     run_stream(arriving, store, folder, name, pace)
     return matches.read()

@@ -3,7 +3,7 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from cohortspark.jobs import all_jobs
 from cohortspark.plans.cohorts import covid_index_event
@@ -63,6 +63,12 @@ def test_a_stop_after_every_single_commit_loses_and_doubles_nothing(
     assert_same_table(stored, expected(data_dir, name))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_missing_table_is_an_error_rather_than_an_idle_stream(spark, tmp_path, name):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        STREAMS[name](spark, str(tmp_path))
+
+
 def test_tables_may_be_partitioned_by_site(spark, small_dir, tmp_path):
     for name in (*EVENT_TABLES, "covid_tests"):
         table = spark.read.parquet(f"{small_dir}/{name}.parquet")
