@@ -33,6 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cohortspark", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="say what every job does").set_defaults(command=_list)
+    _define_describe(commands.add_parser("describe", help="explain one job and its keywords"))
     _define_run(commands.add_parser("run", help="run one job on the pooled tables"))
     _define_extract(commands.add_parser("extract", help="run a SQL template at every site"))
     options = parser.parse_args(arguments)
@@ -47,6 +48,16 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _define_describe(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_describe)
+    parser.add_argument("job", choices=list(all_jobs()), metavar="job")
+
+
+def _describe(options: argparse.Namespace) -> None:
+    job = all_jobs()[options.job]
+    print(f"{inspect.getdoc(job)}\n\nKeywords: {', '.join(job.__kwdefaults__)}")
+
+
 def _define_run(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(command=_run)
     add = parser.add_argument

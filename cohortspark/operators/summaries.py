@@ -1,6 +1,6 @@
 """Small, mergeable summaries of large tables, for feasibility questions and site comparisons."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.codes import code_family
@@ -58,4 +58,12 @@ def frequent_codes(diagnosis: DataFrame, one_in: int) -> DataFrame:
     """
     counts = diagnosis.groupBy("site", "dx").agg(F.count("*").alias("rows_estimate"))
     totals = counts.groupBy("site").agg(F.sum("rows_estimate").alias("site_rows"))
-    return counts.join(totals, "site").filter(F.col("rows_estimate") * one_in >= F.col("site_rows"))
+    # No more than one_in codes can reach the share, so only that many per site need to be joined.
+    place = F.row_number().over(Window.partitionBy("site").orderBy(F.desc("rows_estimate"), "dx"))
+    return (
+        counts.withColumn("place", place)
+        .filter(F.col("place") <= one_in)
+        .join(totals, "site")
+        .filter(F.col("rows_estimate") * one_in >= F.col("site_rows"))
+        .drop("place")
+    )

@@ -20,7 +20,11 @@ def analytic_flat_file(
     design: StudyDesign = DEFAULT_DESIGN,
     folder: str | None = None,
 ) -> DataFrame:
-    """Save the analysis file: index date, cleaned demographics, ages and long-COVID outcome."""
+    """Save the analysis file: index date, cleaned demographics, ages and long-COVID outcome.
+
+    It has a row for each demographic row of a cohort patient, so count distinct patients in it. It
+    is saved as ``flat_file``, in place of an earlier one.
+    """
     rows = Study(spark, data_dir, design).flat_file
     return save_table(rows, output_folder(spark, folder), "flat_file")
 
@@ -28,7 +32,11 @@ def analytic_flat_file(
 def study_covariates(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Build one modelling row per patient: traits, comorbidity, exposures and outcome."""
+    """Build one modelling row per patient: traits, comorbidity, exposures and outcome.
+
+    Traits come from the latest demographic row; patients without one are left out. The windows
+    behind ``hospitalized``, ``treated`` and ``vaccinated`` are in ``operators.exposures``.
+    """
     return (
         Study(spark, data_dir, design)
         .covariates()
@@ -51,7 +59,10 @@ def study_covariates(
 def baseline_characteristics(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Describe the patients with and without long COVID side by side."""
+    """Describe the patients with and without long COVID side by side.
+
+    This is a paper's first table: per trait and value, each group's patients and their share.
+    """
     patients = Study(spark, data_dir, design).covariates()
     return tabulation.characteristics_by_outcome(patients, [*TRAITS, "cci_category", *EXPOSURES])
 
@@ -59,14 +70,21 @@ def baseline_characteristics(
 def outcome_crosstab(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN, by: str = "sex"
 ) -> DataFrame:
-    """Count patients by any column of the analysis file and long-COVID status, storing nothing."""
+    """Count patients by any column of the analysis file and long-COVID status, storing nothing.
+
+    Totals count distinct patients, so they can be below the sum of their cells.
+    """
     return tabulation.status_crosstab(Study(spark, data_dir, design).flat_file, by)
 
 
 def outcome_cube(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Tabulate long-COVID rates by site, sex, race and ethnicity, and age, with all subtotals."""
+    """Tabulate long-COVID rates by site, sex, race and ethnicity, and age, with all subtotals.
+
+    Null in a dimension means all of its values; patients of unrecorded sex are left out. Every
+    subtotal is an exact count of distinct patients.
+    """
     return tabulation.outcome_rates(Study(spark, data_dir, design).flat_file, TRAITS)
 
 
@@ -78,6 +96,9 @@ def chart_review_sample(
     size: int = 25,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw patients per site and status, so that the computed status can be checked in charts."""
+    """Draw patients per site and status, so that the computed status can be checked in charts.
+
+    The same seed draws the same patients. ``sampling_weight`` scales findings up to the stratum.
+    """
     patients = Study(spark, data_dir, design).outcomes
     return stratified_sample(patients, ["site", "pasc_yn"], size, seed)

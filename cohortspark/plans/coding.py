@@ -21,7 +21,11 @@ def outcome_definition(
     headers: DefinitionHeaders | None = None,
     stringent_only: bool = True,
 ) -> DataFrame:
-    """Load the outcome definition and label each code with its organ system and chart colour."""
+    """Load the outcome definition and label each code with its organ system and chart colour.
+
+    ``headers`` names the columns of a sheet that is laid out differently. Rows stay as they were
+    entered, gaps and repeats included, so that whoever keeps the sheet can see them.
+    """
     tables = Tables(spark, data_dir, given={"pasc_definition": definition})
     codes = load_definition(tables["pasc_definition"], headers, stringent_only=stringent_only)
     named = codes.select("i10_code", CATEGORY, "pasc_name_simple")
@@ -60,7 +64,11 @@ def prefix_categorize(
     mapping: TableInput = None,
     sites: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Assign each patient's distinct codes to comorbidity categories by first matching prefix."""
+    """Assign each patient's distinct codes to comorbidity categories by first matching prefix.
+
+    Dates and the cohort play no part. The winning prefix is shown, which explains any surprising
+    score.
+    """
     tables = Tables(spark, data_dir, sites, {"charlson_mapping": mapping})
     codes = tables["diagnosis"].select(PATIENT, "dx").dropna()
     return lookups.match_prefixes(codes, load_prefix_mapping(tables["charlson_mapping"])).distinct()
@@ -73,7 +81,10 @@ def ari_lookup(
     mapping: TableInput = None,
     sites: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Select the diagnoses of acute respiratory infections and add their descriptions."""
+    """Select the diagnoses of acute respiratory infections and add their descriptions.
+
+    A code that several vocabularies describe takes its ICD-10-CM name, and never doubles a row.
+    """
     tables = Tables(spark, data_dir, sites, {"ari_mapping": mapping})
     described = lookups.describe_codes(tables["diagnosis"], tables["ari_mapping"])
     return described.select(*DIAGNOSIS_COLUMNS, "vocabulary_id", "concept_name")

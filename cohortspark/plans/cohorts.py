@@ -57,7 +57,10 @@ def index_candidates(
 def cohort_definition(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """List the patients who meet the case definition, with a flag for each of its criteria."""
+    """List the patients who meet the case definition, with a flag for each of its criteria.
+
+    Only indications in the study period count. One true flag is enough.
+    """
     indications = Study(spark, data_dir, design).indications_in_period(design.index_kinds)
     return cohorts.criteria_met(indications, design.criteria)
 
@@ -132,7 +135,10 @@ def case_definition_overlap(
     design: StudyDesign = DEFAULT_DESIGN,
     criteria: tuple[Criterion, ...] = presets.ALL_CRITERIA,
 ) -> DataFrame:
-    """Count patients by the exact combination of criteria they meet, to compare definitions."""
+    """Count patients by the exact combination of criteria they meet, to compare definitions.
+
+    Each patient falls in one row, so the size of any proposed definition is a sum of rows.
+    """
     kinds = [criterion.kind for criterion in criteria]
     signs = Study(spark, data_dir, design).indications_in_period(kinds)
     flags = cohorts.criteria_met(signs, criteria)
@@ -142,7 +148,11 @@ def case_definition_overlap(
 def cohort_attrition(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Show, per site and overall, how many patients remain after each selection step."""
+    """Show, per site and overall, how many patients remain after each selection step.
+
+    The steps are: any indication, one in the study period, the case definition, a demographic row,
+    and long COVID. A null site marks the overall row.
+    """
     study = Study(spark, data_dir, design)
     study.keep_indications()
     indicated = (

@@ -39,7 +39,11 @@ def charlson_age_adjusted(
     design: StudyDesign = DEFAULT_DESIGN,
     mapping: TableInput = None,
 ) -> DataFrame:
-    """Add age points to the Charlson score, and warn about patients whose age is missing."""
+    """Add age points to the Charlson score, and warn about patients whose age is missing.
+
+    Each decade from age 50 at the index date adds a point, up to four. A missing birth date gives
+    -111 and no band, so that it cannot pass for a real score.
+    """
     study = Study(spark, data_dir, design, charlson_mapping=mapping)
     scored = (
         comorbidity.charlson_scores(study.comorbidities)

@@ -17,14 +17,22 @@ from cohortspark.vocabulary import CATEGORY, COVID_DX, LAB, PATIENT
 def negative_test_controls(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Select the patients who tested negative and never showed any sign of COVID-19."""
+    """Select the patients who tested negative and never showed any sign of COVID-19.
+
+    They sought care much as the cases did. Their first negative test in the study period serves as
+    index date.
+    """
     return Study(spark, data_dir, design).controls
 
 
 def ari_comparator_cohort(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Select the patients with a respiratory infection that was not near any sign of COVID-19."""
+    """Select the patients with a respiratory infection that was not near any sign of COVID-19.
+
+    They show what follows any such infection. An infection counts if no COVID-19 diagnosis or
+    positive test precedes it or follows within the horizon; the first one is the index event.
+    """
     study = Study(spark, data_dir, design)
     descriptions = study.tables["ari_mapping"]
     infections = keep_listed(study.tables["diagnosis"], "dx", descriptions.select("concept_code"))
@@ -38,7 +46,11 @@ def ari_comparator_cohort(
 def matched_controls(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN, seed: int = 0
 ) -> DataFrame:
-    """Pair each case with a test-negative control of the same site, sex, age band and month."""
+    """Pair each case with a test-negative control of the same site, sex, age band and month.
+
+    No control is used twice. A case stays in the result, with a null control, once its stratum has
+    run out.
+    """
     study = Study(spark, data_dir, design)
     arms = study.describe(study.arms())
     dated = arms.withColumn("index_month", F.trunc("index_date", "month"))
@@ -61,7 +73,11 @@ def matched_pair_odds(
 def excess_incidence(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Compare each outcome category's incidence between cases and test-negative controls."""
+    """Compare each outcome category's incidence between cases and test-negative controls.
+
+    People develop these conditions anyway; the risk ratio and its 95% limits show how much more
+    often they do after COVID-19.
+    """
     study = Study(spark, data_dir, design)
     arms = materialize(study.arms())
     tagged = tag_categories(study.history, study.definition)
@@ -74,7 +90,11 @@ def excess_incidence(
 def code_wide_scan(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Screen every code family for excess new diagnoses, to find what the definition lacks."""
+    """Screen every code family for excess new diagnoses, to find what the definition lacks.
+
+    A family is a code's first three characters. One with a high risk ratio that is not
+    ``in_definition`` is a candidate for it.
+    """
     study = Study(spark, data_dir, design)
     arms = materialize(study.arms())
     coded = study.history.select(PATIENT, "admit_date", code_family("dx").alias("code_family"))

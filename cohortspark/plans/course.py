@@ -17,14 +17,21 @@ from cohortspark.vocabulary import COVID_DX, INPATIENT_TYPES, LAB, OFFSET, PATIE
 def followup_time(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Give each patient the days until a new condition, death or the end of observation."""
+    """Give each patient the days until a new condition, death or the end of observation.
+
+    Late cases are followed for less than the horizon, which plain shares would ignore.
+    """
     return Study(spark, data_dir, design).followup
 
 
 def cumulative_incidence_curve(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Trace the cumulative risk of a new condition by comorbidity band, allowing for deaths."""
+    """Trace the cumulative risk of a new condition by comorbidity band, allowing for deaths.
+
+    The Aalen-Johansen estimator treats death as a competing event. Treating it as censoring would
+    overstate the risk in the sickest band.
+    """
     study = Study(spark, data_dir, design)
     return aalen_johansen(with_charlson(study.followup, study.comorbidities), "cci_category")
 
@@ -32,7 +39,11 @@ def cumulative_incidence_curve(
 def hospital_stays(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Merge overlapping inpatient encounters into stays, with days from index and to the next."""
+    """Merge overlapping inpatient encounters into stays, with days from index and to the next.
+
+    A transfer is recorded as several encounters, which would otherwise look like readmissions. All
+    patients are included; those outside the cohort have a null ``days_from_index``.
+    """
     study = Study(spark, data_dir, design)
     inpatient = study.tables["encounter"].filter(F.col("enc_type").isin(*INPATIENT_TYPES))
     return (
@@ -50,7 +61,11 @@ def infection_episodes(
     design: StudyDesign = DEFAULT_DESIGN,
     episode_days: int = 90,
 ) -> DataFrame:
-    """Split each patient's evidence of COVID-19 into a first infection and reinfections."""
+    """Split each patient's evidence of COVID-19 into a first infection and reinfections.
+
+    An episode lasts ``episode_days`` from its first day, and the next evidence opens a new one.
+    The study period does not apply.
+    """
     indications = Study(spark, data_dir, design).indications([LAB, COVID_DX])
     return timelines.split_episodes(indications.filter(is_infection()), episode_days)
 
@@ -58,7 +73,10 @@ def infection_episodes(
 def lab_change_after_index(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Pair each patient's last lab value before infection with the first post-acute one."""
+    """Pair each patient's last lab value before infection with the first post-acute one.
+
+    There is one row per patient and test that has both values, with the change between them.
+    """
     study = Study(spark, data_dir, design)
     labs = study.until_end("lab_result_cm", "result_date")
     return timelines.lab_changes(labs, study.index, design.window)
@@ -72,7 +90,11 @@ def utilization_around_index(
     period_days: int = 30,
     periods: int = 6,
 ) -> DataFrame:
-    """Compare visits before and after infection between patients with and without long COVID."""
+    """Compare visits before and after infection between patients with and without long COVID.
+
+    Period 0 starts on the index date. Rates are per 100 patients of the group, whether or not they
+    had any visit.
+    """
     study = Study(spark, data_dir, design)
     earliest = design.period.start - timedelta(days=period_days * periods)
     visits = study.until_end("encounter", "admit_date").filter(F.col("admit_date") >= earliest)

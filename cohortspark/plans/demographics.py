@@ -22,7 +22,11 @@ def demographic_cleanup(
     design: StudyDesign = DEFAULT_DESIGN,
     demographic: TableInput = None,
 ) -> DataFrame:
-    """Give every demographic row labels, an age on ``design.today`` and a race and ethnicity."""
+    """Give every demographic row labels, an age on ``design.today`` and a race and ethnicity.
+
+    Sites use different codes, and these columns are what pooled reports group by. Values that no
+    rule explains get a conspicuous label instead of being hidden among the unknowns.
+    """
     rows = Study(spark, data_dir, design, demographic=demographic).tables["demographic"]
     return demographics.clean(rows, design.today).select(
         "site", PATIENT, *demographics.DEMOGRAPHIC_COLUMNS, *AGE_TODAY, "race_ethnicity"
@@ -40,7 +44,10 @@ def demographic_recode(
 def age_groups(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Give every demographic row its age on ``design.today`` and one of ten age bands."""
+    """Give every demographic row its age on ``design.today`` and one of ten age bands.
+
+    Bands go by the nearest whole year, not by completed years: at 65.6 a patient is ``66+``.
+    """
     births = Study(spark, data_dir, design).tables["demographic"].select(PATIENT, "birth_date")
     return demographics.with_age(births, F.lit(design.today), "age_as_of_today")
 

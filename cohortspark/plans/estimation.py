@@ -29,7 +29,11 @@ PAXLOVID_AVAILABLE = date(2022, 1, 1)
 def site_standardized_rates(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Compare the sites' long-COVID rates, allowing for their mix of age, sex and comorbidity."""
+    """Compare the sites' long-COVID rates, allowing for their mix of age, sex and comorbidity.
+
+    ``expected`` applies the pooled rates to the site's own patients. A ``standardized_ratio``
+    above 1 means more long COVID than their mix explains.
+    """
     patients = Study(spark, data_dir, design).covariates(flags=())
     strata = ["sex", "age_as_of_index_group", "cci_category"]
     return association.standardized_rates(patients, "site", strata)
@@ -38,7 +42,11 @@ def site_standardized_rates(
 def stratified_odds_ratios(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Relate hospitalisation, treatment and vaccination to long COVID within similar patients."""
+    """Relate hospitalisation, treatment and vaccination to long COVID within similar patients.
+
+    The Mantel-Haenszel ratio pools strata of site, age band, comorbidity band and quarter. Its
+    distance from the crude ratio shows how much those confound.
+    """
     patients = Study(spark, data_dir, design).covariates()
     dated = patients.withColumn("index_quarter", F.trunc("index_date", "quarter"))
     strata = ["site", "age_as_of_index_group", "cci_category", "index_quarter"]
@@ -48,7 +56,11 @@ def stratified_odds_ratios(
 def adjusted_odds_ratios(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Estimate mutually adjusted odds of long COVID among patients with full follow-up."""
+    """Estimate mutually adjusted odds of long COVID among patients with full follow-up.
+
+    One logistic model holds all risk factors. ``std_error`` is that of the coefficient, and both
+    estimates are null if the data do not determine them.
+    """
     last_full_followup = design.period.end - timedelta(days=design.window.horizon)
     patients = _model_rows(Study(spark, data_dir, design).covariates())
     followed = patients.filter(F.col("index_date") <= last_full_followup)
@@ -58,7 +70,11 @@ def adjusted_odds_ratios(
 def onset_hazard_ratios(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Estimate what hastens the first new condition, by Cox regression stratified by site."""
+    """Estimate what hastens the first new condition, by Cox regression stratified by site.
+
+    Unlike the odds ratios, this can use patients with short follow-up. ``std_error`` is that of
+    the coefficient, and both estimates are null if the data do not determine them.
+    """
     study = Study(spark, data_dir, design)
     endings = study.followup.select(
         PATIENT, "followup_days", (F.col("end_reason") == ONSET).alias("has_onset")
@@ -95,7 +111,11 @@ def treatment_propensity_weights(
 def raking_weights(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN, sweeps: int = 25
 ) -> DataFrame:
-    """Weight the cohort so that its mix of site, sex and race matches that of all patients."""
+    """Weight the cohort so that its mix of site, sex and race matches that of all patients.
+
+    Who gets tested is not random; weighted results speak for the sites' whole population. The
+    weights add up to its size.
+    """
     study = Study(spark, data_dir, design)
     margins = ["site", "sex", "race_ethnicity"]
     population = (
@@ -114,7 +134,10 @@ def bootstrap_condition_burden(
     resamples: int = 1_000,
     seed: int = 0,
 ) -> DataFrame:
-    """Put a bootstrap interval around each site's mean number of new conditions per patient."""
+    """Put a bootstrap interval around each site's mean number of new conditions per patient.
+
+    Most patients have none and a few have many, so a normal interval would mislead at small sites.
+    """
     study = Study(spark, data_dir, design)
     counts = study.index.join(study.new_conditions.groupBy(PATIENT).count(), PATIENT, "left")
     burdens = counts.select("site", or_else("count", 0).alias("burden"))

@@ -103,7 +103,11 @@ def csv_extract(
     sites: Sequence[str] | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Save all sites' lab results as CSV and return them as read back with their schema."""
+    """Save all sites' lab results as CSV and return them as read back with their schema.
+
+    Free text survives with its quotes, line breaks and padding, and codes keep their leading
+    zeros. Only empty text changes: it comes back as null.
+    """
     return _extract(spark, data_dir, LAB_TEMPLATE, sites, folder, "lab_result_cm", "CSV")
 
 
@@ -127,7 +131,10 @@ def site_preview(
     sites: Sequence[str] | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Try an extraction on a few arbitrary demographic rows of each site before the full run."""
+    """Try an extraction on a few arbitrary demographic rows of each site before the full run.
+
+    The rows are saved as ``demographic_test``, so that conforming and writing are tried too.
+    """
     source = _source_for(spark, data_dir, template)
     sites = source.sites if sites is None else sites
     preview, folder = PreviewSites(source, rows), output_folder(spark, folder)
@@ -141,7 +148,11 @@ def cohort_demographics(
     design: StudyDesign = DEFAULT_DESIGN,
     folder: str | None = None,
 ) -> DataFrame:
-    """Save the demographic rows of everyone with any indication in the study period."""
+    """Save the demographic rows of everyone with any indication in the study period.
+
+    Negative tests count as indications here, so the extract can serve comparison cohorts too. It
+    is saved as ``demographic`` and keeps every version of a patient.
+    """
     rows = Study(spark, data_dir, design).demographic_extract()
     return save_table(rows, output_folder(spark, folder), "demographic")
 
@@ -153,7 +164,11 @@ def cohort_diagnoses(
     design: StudyDesign = DEFAULT_DESIGN,
     folder: str | None = None,
 ) -> DataFrame:
-    """Save the diagnosis history of everyone with any indication in the study period."""
+    """Save the diagnosis history of everyone with any indication in the study period.
+
+    History reaches back without limit, because only old rows can show that a condition is not new.
+    It is saved as ``diagnosis`` and ends with the study.
+    """
     rows = Study(spark, data_dir, design).diagnosis_extract()
     return save_table(rows, output_folder(spark, folder), "diagnosis")
 
@@ -166,7 +181,11 @@ def conform_schema(
     sites: Sequence[str] | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Save all patient tables in conformed types, and report what each column lost on the way."""
+    """Save all patient tables in conformed types, and report what each column lost on the way.
+
+    The report has one row per table and column, with its type, its filled rows and the values that
+    did not convert. No row is dropped.
+    """
     folder, tables = output_folder(spark, folder), Tables(spark, data_dir, sites)
 
     def deliver(name: str) -> DataFrame:
@@ -180,7 +199,10 @@ def conform_schema(
 def extract_profile(
     spark: SparkSession, data_dir: str, *, sites: Sequence[str] | None = None
 ) -> DataFrame:
-    """Count the rows, patients and sites of each patient table, per site and overall."""
+    """Count the rows, patients and sites of each patient table, per site and overall.
+
+    A null site marks a table's overall row. Rows without a patient number count as rows only.
+    """
     tables = Tables(spark, data_dir, sites)
     return profile_tables({name: tables[name] for name in PATIENT_TABLES})
 

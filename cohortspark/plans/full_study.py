@@ -39,7 +39,11 @@ def full_study_crosstab(
     folder: str | None = None,
     resume: bool = False,
 ) -> DataFrame:
-    """Run the study from extraction to the table of patients by sex and long-COVID status."""
+    """Run the study from extraction to the table of patients by sex and long-COVID status.
+
+    ``folder`` is the study's main folder, and ``resume`` continues a run that stopped there. See
+    ``run_study`` for sources other than the pooled tables.
+    """
     tables = Tables(spark, data_dir, given=design.inputs)
     source = PooledSites(tables, ["demographic", *EVENT_TABLES])
     sites = source.sites if design.sites is None else design.sites

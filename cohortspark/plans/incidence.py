@@ -18,7 +18,11 @@ from cohortspark.vocabulary import CATEGORY, PATIENT
 def incidence_by_category(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Report per category how many patients were at risk, how many developed it and how soon."""
+    """Report per category how many patients were at risk, how many developed it and how soon.
+
+    Patients who had the category before the blackout are not at risk. Categories that nobody
+    developed are listed too.
+    """
     study = Study(spark, data_dir, design)
     counts = incidence.category_incidence(study.first_occurrences, study.index, study.categories)
     measures = ("preexisting", "at_risk", "incident", "incidence", "median_onset_days")
@@ -38,7 +42,11 @@ def incidence_period(
 def monthly_incidence_by_system(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Chart new conditions by organ system and month, with a running count of patients."""
+    """Chart new conditions by organ system and month, with a running count of patients.
+
+    A patient is new to a system in the month of their first onset in it. Categories that the
+    crosswalk lacks share the null system.
+    """
     study = Study(spark, data_dir, design)
     labelled = label_systems(study.new_conditions, study.tables["system_crosswalk"])
     return incidence.monthly_onsets(labelled, "organ_system")
@@ -47,7 +55,10 @@ def monthly_incidence_by_system(
 def subphenotype_onset_table(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Tabulate patients by primary subphenotype and onset interval, labelled for charts."""
+    """Tabulate patients by primary subphenotype and onset interval, labelled for charts.
+
+    Every subphenotype gets all five intervals, so that its shares stack to 1.
+    """
     study = Study(spark, data_dir, design)
     counts = incidence.onset_interval_counts(primary_subphenotype(study.matrix_cells))
     labelled = label_systems(counts, study.tables["system_crosswalk"], "subphenotype_name")
@@ -63,7 +74,10 @@ def blackout_sensitivity(
     blackout_ends: Sequence[int] = (14, 30, 60, 90),
     horizons: Sequence[int] = (180, 365),
 ) -> DataFrame:
-    """Show how the counts of new conditions depend on the blackout's end and on the horizon."""
+    """Show how the counts of new conditions depend on the blackout's end and on the horizon.
+
+    Each setting has a row per category, and one with a null category for patients with any.
+    """
     days = Study(spark, data_dir, design).outcome_days
     return incidence.window_sensitivity(days, design.window.blackout_start, blackout_ends, horizons)
 
@@ -71,7 +85,11 @@ def blackout_sensitivity(
 def outcome_definition_agreement(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Count each site's patients by what four ways of defining long COVID say about them."""
+    """Count each site's patients by what four ways of defining long COVID say about them.
+
+    The flags stand for the matrix status, a new condition, a new condition under the whole
+    definition rather than its stringent part, and the explicit code after the blackout.
+    """
     study = Study(spark, data_dir, design)
     whole_definition = load_definition(study.tables["pasc_definition"], stringent_only=False)
     flags = incidence.definition_flags(study.history, whole_definition, study.index, design.window)
@@ -81,6 +99,10 @@ def outcome_definition_agreement(
 def condition_cooccurrence(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Find which new conditions occur in the same patients, and which tends to come first."""
+    """Find which new conditions occur in the same patients, and which tends to come first.
+
+    ``jaccard`` is the share of patients with either who have both, and ``lift`` compares the
+    overlap with what chance would give. Onsets on the same day count as neither first.
+    """
     study = Study(spark, data_dir, design)
     return category_pairs(study.new_conditions, study.category_names, study.index)

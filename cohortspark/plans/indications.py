@@ -46,7 +46,11 @@ def build_indications(
     kinds: Sequence[str] = ("diagnosis", "lab"),
     sites: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Build indications of the chosen kinds, picking tests by the fixed LOINC list."""
+    """Build indications of the chosen kinds, picking tests by the fixed LOINC list.
+
+    The kinds are ``diagnosis``, ``lab`` and ``paxlovid``. This suits extracts that come without
+    the test lookup.
+    """
     tables = Tables(spark, data_dir, sites)
     inputs = {name: tables[name] for kind, name in SOURCE_TABLES.items() if kind in kinds}
     return indications.build_indications(kinds, **inputs)
@@ -55,7 +59,11 @@ def build_indications(
 def extended_indications(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Build lab indications and one further kind for each of the design's code sets."""
+    """Build lab indications and one further kind for each of the design's code sets.
+
+    By default that adds complications, coded long COVID and remdesivir to the stored kinds, which
+    is what the remaining cohort criteria select on. Each source row gives one row.
+    """
     return Study(spark, data_dir, design).indications(design.all_kinds)
 
 

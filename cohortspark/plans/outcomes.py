@@ -42,7 +42,11 @@ def incident_conditions(
 def align_to_index(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Give the cohort's distinct diagnoses their distance from the index date, in both signs."""
+    """Give the cohort's distinct diagnoses their distance from the index date, in both signs.
+
+    ``days_from_index`` is negative before the index date, and ``index_to_admit`` is its opposite.
+    Saved once, the result feeds outcome and comorbidity steps without another join.
+    """
     study = Study(spark, data_dir, design)
     return _with_offsets(study.history, study.index).distinct()
 
@@ -78,7 +82,11 @@ def patient_outcome(
     diagnosis: TableInput = None,
     definition: TableInput = None,
 ) -> DataFrame:
-    """Give every cohort patient a long-COVID status and a primary subphenotype with its onset."""
+    """Give every cohort patient a long-COVID status and a primary subphenotype with its onset.
+
+    ``pasc_yn`` is 1 if some category first appeared after the blackout. The subphenotype is the
+    earliest category to appear, and is null for a patient without one.
+    """
     study = Study(
         spark, data_dir, design, index=index, diagnosis=diagnosis, pasc_definition=definition
     )
@@ -117,7 +125,11 @@ def first_offset_matrix(
     design: StudyDesign = DEFAULT_DESIGN,
     folder: str | None = None,
 ) -> DataFrame:
-    """Save the patient-by-category matrix of first offsets, and return its filled cells."""
+    """Save the patient-by-category matrix of first offsets, and return its filled cells.
+
+    A cell holds the days from the index date to the category's first diagnosis outside the
+    blackout, whose two edge days count here. Negative means pre-existing.
+    """
     study = Study(spark, data_dir, design)
     matrix = matrices.to_wide(study.matrix_cells, "first_offset", study.category_names)
     saved = save_table(matrix, output_folder(spark, folder), "first_offset_matrix")
@@ -151,7 +163,10 @@ def status_matrix(
     design: StudyDesign = DEFAULT_DESIGN,
     folder: str | None = None,
 ) -> DataFrame:
-    """Save the matrix that marks each category new, pre-existing or absent; return its cells."""
+    """Save the matrix that marks each category new, pre-existing or absent; return its cells.
+
+    The marks are 1, -1 and 0. Every patient of the first-offset matrix gets every category.
+    """
     study = Study(spark, data_dir, design)
     offsets = matrices.to_wide(study.matrix_cells, "first_offset", study.category_names)
     matrix = matrices.status_matrix(offsets, design.window)
@@ -162,7 +177,11 @@ def status_matrix(
 def new_medication_classes(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Find the drug classes that each patient was first prescribed after the acute period."""
+    """Find the drug classes that each patient was first prescribed after the acute period.
+
+    The rule is that for new conditions, applied to ATC classes; new drugs can reveal illness that
+    nobody coded. A prescription without a valid start takes its order date.
+    """
     study = Study(spark, data_dir, design)
     dated = study.tables["prescribing"].withColumn("day", prescription_date())
     prescriptions = dated.filter(F.col("day") <= design.period.end)

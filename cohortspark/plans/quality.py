@@ -25,7 +25,11 @@ EVENT_DATES = {
 def site_data_quality(
     spark: SparkSession, data_dir: str, *, sites: Sequence[str] | None = None
 ) -> DataFrame:
-    """Score each site on broken links, impossible dates, late rows and unusable codes."""
+    """Score each site on broken links, impossible dates, late rows and unusable codes.
+
+    There is one row per site and check, with the rows checked and those that failed. The checks
+    are in ``operators.quality``.
+    """
     tables = Tables(spark, data_dir, sites)
     checked = ("diagnosis", "demographic", "encounter", "prescribing", "death")
     return quality.delivery_scorecard(**{name: tables.raw(name) for name in checked})
@@ -87,14 +91,21 @@ def approx_patient_counts(
 def approx_lab_quantiles(
     spark: SparkSession, data_dir: str, *, sites: Sequence[str] | None = None
 ) -> DataFrame:
-    """Profile each lab test's values per site, to expose differences in unit before pooling."""
+    """Profile each lab test's values per site, to expose differences in unit before pooling.
+
+    It gives the 5th, 50th and 95th percentile; a null site marks the row for all sites.
+    """
     return summaries.lab_quantiles(Tables(spark, data_dir, sites).raw("lab_result_cm"))
 
 
 def approx_frequent_codes(
     spark: SparkSession, data_dir: str, *, one_in: int = 200, sites: Sequence[str] | None = None
 ) -> DataFrame:
-    """Find each site's most frequent diagnosis codes outside the outcome definition."""
+    """Find each site's most frequent diagnosis codes outside the outcome definition.
+
+    A code is listed if it makes up at least one in ``one_in`` of those rows. Misspellings stay
+    apart, so a frequent one shows up too.
+    """
     tables = Tables(spark, data_dir, sites)
     definition = load_definition(tables["pasc_definition"], stringent_only=False)
     listed = definition.select(F.col("i10_code").alias("dx"))

@@ -21,7 +21,12 @@ from cohortspark.sources.filesystem import Location, child_path
 from cohortspark.sources.tables import PATIENT_TABLES, Tables
 
 PLACEHOLDER = "SiteSchema"
+SITE_LITERAL = f"'{PLACEHOLDER}'"
 SITE_TABLE = re.compile(rf"\b{PLACEHOLDER}\.(\w+)")
+SELECT = re.compile(r"\bselect\b", re.IGNORECASE)
+ACROSS_ROWS = re.compile(
+    r"\b(distinct|group|having|over|order|limit|offset|pivot|tablesample)\b", re.IGNORECASE
+)
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 MAX_PREVIEW_ROWS = 10_000
 
@@ -74,7 +79,8 @@ class DatabaseSites(SiteSource):
         schemas: Site to schema name, for sites whose schema has another name.
         split_column: A date or number column. Every result that has it is read over
             ``splits`` connections, each taking one range of it. The outer ranges are open and
-            the first takes the nulls, so every row is read exactly once.
+            the first takes the nulls, so every row is read exactly once. A record number, or a hash
+            of it that the template selects, gives the most even ranges.
     """
 
     def __init__(
@@ -152,8 +158,10 @@ class FileSites(SiteSource):
 class PooledSites(SiteSource):
     """Each site's rows of the pooled tables are that site's source.
 
-    Filtering a pooled table once per site would scan it once per site. So the template is run
-    as a lateral subquery over the site list, which Spark turns into a single scan.
+    Filtering a pooled table once per site would scan it once per site. So a template that only
+    picks and computes columns and filters rows, and therefore cannot mix sites up, is run for all
+    of them in one scan. Any other is run site by site, which is cheap if the tables are
+    partitioned by site.
 
     Args:
         tables: The pooled delivery.
@@ -178,7 +186,7 @@ class PooledSites(SiteSource):
 
     def batches(self, sites: Sequence[str], template: str = "") -> list[list[str]]:
         present = [site for site in sites if site in self.sites]
-        if not present or not _can_share_a_scan(template):
+        if not present or (template and not _is_row_wise(template)):
             return super().batches(sites)
         return [present, *([site] for site in sites if site not in self.sites)]
 
@@ -186,17 +194,13 @@ class PooledSites(SiteSource):
         return conform(self._rows(name, sites), self.registry)
 
     def query(self, template: str, sites: Sequence[str]) -> DataFrame:
-        if len(sites) == 1 or (sites and not _can_share_a_scan(template)):
+        if len(sites) == 1 or not _is_row_wise(template):
             return super().query(template, sites)
+        with_site = SELECT.sub("SELECT site AS row_site,", _without_terminator(template))
+        statement = _over_frames(with_site.replace(SITE_LITERAL, "site"))
         frames = {name: self._rows(name, sites) for name in tables_in(template)}
-        body = _over_frames(_without_terminator(template), "site = roster.roster_site")
-        body = body.replace(f"'{PLACEHOLDER}'", "roster.roster_site")
-        rows = self.spark.sql(
-            f"SELECT * FROM {{roster}} roster, LATERAL ({body}\n)",
-            roster=local_table(self.spark, zip(sites), "roster_site string"),
-            **frames,
-        )
-        return conform(_tagged(rows, F.col("roster_site")).drop("roster_site"), self.registry)
+        rows = self.spark.sql(statement, **frames)
+        return conform(_tagged(rows, F.col("row_site")).drop("row_site"), self.registry)
 
     def run(self, template: str, site: str) -> DataFrame:
         return _run_on_frames(self.spark, template, site, lambda name: self._rows(name, [site]))
@@ -245,20 +249,19 @@ def _with_schema(template: str, schema: str) -> str:
     return template.replace(PLACEHOLDER, schema)
 
 
-def _can_share_a_scan(template: str) -> bool:
-    """False if the site is part of some other text, or if a row limit ends each read early."""
-    rest = SITE_TABLE.sub("", template).replace(f"'{PLACEHOLDER}'", "")
-    return PLACEHOLDER not in rest and not re.search(r"\blimit\b", rest, re.IGNORECASE)
+def _is_row_wise(template: str) -> bool:
+    """True for a plain SELECT from one site table. In doubt it says no, which is always safe."""
+    rest, tables = SITE_TABLE.subn("", template.replace(SITE_LITERAL, ""))
+    is_plain = tables == len(SELECT.findall(rest)) == 1 and not ACROSS_ROWS.search(rest)
+    return is_plain and PLACEHOLDER not in rest
 
 
-def _over_frames(template: str, condition: str) -> str:
+def _over_frames(template: str) -> str:
     """The template as a format string for ``spark.sql``, with one DataFrame per site table."""
-    views = [
-        f"{name} AS (SELECT * FROM {{{name}}} WHERE {condition})" for name in tables_in(template)
-    ]
-    body = SITE_TABLE.sub(r"\1", template).replace("{", "{{").replace("}", "}}")
+    views = [f"{name} AS (SELECT * FROM {{{name}}})" for name in tables_in(template)]
     if not views:
         raise ValueError(f"The template reads no {PLACEHOLDER}.<table>")
+    body = SITE_TABLE.sub(r"\1", template).replace("{", "{{").replace("}", "}}")
     return f"WITH {', '.join(views)} SELECT * FROM ({body}\n)"
 
 
@@ -266,4 +269,4 @@ def _run_on_frames(
     spark: SparkSession, template: str, site: str, open_table: Callable[[str], DataFrame]
 ) -> DataFrame:
     frames = {name: open_table(name) for name in tables_in(template)}
-    return spark.sql(_over_frames(template, "TRUE").replace(PLACEHOLDER, escaped(site)), **frames)
+    return spark.sql(_over_frames(template).replace(PLACEHOLDER, escaped(site)), **frames)

@@ -26,7 +26,11 @@ def stream_indications(
     folder: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Add each distinct indication to a table stored by site, once, as its source rows arrive."""
+    """Add each distinct indication to a table stored by site, once, as its source rows arrive.
+
+    A copy adds nothing, however late it comes. A correction adds its indication beside the old
+    one.
+    """
     folder, name = output_folder(spark, folder), "distinct_indications"
     path = child_path(folder, name)
     table = StoredTable(spark, path, INDICATION_SCHEMA, INDICATION_COLUMNS, partition_by=["site"])
@@ -43,7 +47,10 @@ def stream_diagnosis_upsert(
     folder: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep the latest version of every diagnosis record, in whatever order versions arrive."""
+    """Keep the latest version of every diagnosis record, in whatever order versions arrive.
+
+    A record is known by its site and number, and the version that was loaded last wins.
+    """
     folder, name = output_folder(spark, folder), "current_diagnosis"
     table = StoredTable(
         spark,

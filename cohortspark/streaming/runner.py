@@ -45,8 +45,14 @@ def run_stream(
     After a stop, Spark repeats the unfinished batch with the same rows and the same label. A
     stored table skips a label that it has already merged, so nothing is lost or doubled.
     """
+
+    def store_batch(rows: DataFrame, number: int) -> None:
+        # Numbers restart if the progress folder is lost, but the stream then gets a new id.
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store(rows, f"{stream_id}-{number}")
+
     writer = (
-        stream.writeStream.foreachBatch(lambda rows, number: store(rows, f"batch-{number}"))
+        stream.writeStream.foreachBatch(store_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", child_path(folder, f"{name}_progress"))
         .trigger(**pace.trigger)

@@ -19,6 +19,11 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_describe_names_a_jobs_keywords(capsys):
+    cli.main(["describe", "chart_review_sample"])
+    assert capsys.readouterr().out.endswith("Keywords: design, size, seed\n")
+
+
 def test_options_become_the_study_design(spark, tmp_path, folder):
     delivery = Delivery().with_lookups()
     for site, patid, offset in (("a", "1", 0), ("a", "2", 40), ("b", "1", 0)):

@@ -167,6 +167,8 @@ def test_results_cannot_be_saved_outside_their_folder(spark, folder, name):
         "SELECT 'SiteSchema' AS tag, dx FROM SiteSchema.diagnosis WHERE dx RLIKE '^R.{2}' -- note",
         "SELECT 'SiteSchema_' || patid AS syn_pt_id FROM SiteSchema.demographic;",
         "SELECT patid FROM SiteSchema.death ORDER BY patid LIMIT 2",
+        "SELECT patid, count(*) OVER () AS reports FROM SiteSchema.death",
+        "select *, 'elsewhere' as site, 'SiteSchema' as tag from SiteSchema.death",
         "SELECT count(*) AS deaths, max(death.death_date) AS last_date FROM SiteSchema.death",
         """SELECT patid, sex FROM SiteSchema.demographic
            WHERE patid IN (SELECT patid FROM SiteSchema.diagnosis WHERE dx = 'U07.1')""",

@@ -10,8 +10,11 @@ from cohortspark.jobs import all_jobs
 from cohortspark.operators import lookups, skew
 from cohortspark.operators.onsets import align_days
 from cohortspark.operators.ordering import number_in_order
+from cohortspark.plans.extraction import DIAGNOSIS_TEMPLATE
 from cohortspark.plans.indications import indication_table
 from cohortspark.runtime import shared_folder
+from cohortspark.sources.sites import PooledSites
+from cohortspark.sources.tables import Tables
 from tests.support import assert_same_table, expected, planned, rows_of
 
 JOBS = all_jobs()
@@ -60,6 +63,16 @@ def test_codes_dates_and_columns_reach_the_scan(spark, small_dir, configure):
     assert scan.endswith("struct<site:string,patid:string,admit_date:date,dx:string>")
 
 
+def test_a_template_runs_over_all_pooled_sites_in_one_scan_without_a_shuffle(
+    spark, small_dir, configure
+):
+    configure(NO_SHORTCUTS)
+    source = PooledSites(Tables(spark, small_dir))
+    plan = planned(source.query(DIAGNOSIS_TEMPLATE, source.sites))
+    assert plan.count("FileScan") == 1
+    assert "Exchange" not in plan
+
+
 def test_reading_one_site_of_an_extract_skips_the_other_folders(spark, small_dir):
     one_site = indication_table(spark, small_dir).filter("site = 'site2'")
     assert re.search(r"DataFilters: \[\].*PartitionFilters: \[[^\]]", planned(one_site))

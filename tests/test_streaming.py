@@ -1,5 +1,6 @@
 """Streams that are fed in pieces, out of order and with stops in between."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -69,6 +70,16 @@ def test_a_missing_table_is_an_error_rather_than_an_idle_stream(spark, tmp_path,
         STREAMS[name](spark, str(tmp_path))
 
 
+def test_a_stream_that_lost_its_progress_catches_up_again(spark, tmp_path, folder):
+    deliveries = deliver_in_pieces(tmp_path, 2)
+    stream_weekly_positivity(spark, next(deliveries), folder=folder)
+    restored = shutil.copytree(
+        folder, f"{folder}_restored", ignore=shutil.ignore_patterns("*_progress")
+    )
+    weeks = stream_weekly_positivity(spark, next(deliveries), folder=restored)
+    assert_same_table(weeks, expected(tmp_path, "stream_weekly_positivity"))
+
+
 def test_tables_may_be_partitioned_by_site(spark, small_dir, tmp_path):
     for name in (*EVENT_TABLES, "covid_tests"):
         table = spark.read.parquet(f"{small_dir}/{name}.parquet")
