@@ -5,6 +5,9 @@ of who *is coded* ranks patients as a model of who *is ill* would (Elkan and Not
 classifiers from only positive and unlabeled data", 2008).
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +19,8 @@ from cohortspark.learning.risk import log_count, trait_tokens
 from cohortspark.operators.indications import prescription_date
 from cohortspark.operators.onsets import align_days, align_rows, first_occurrences
 from cohortspark.operators.ordering import number_in_order
-from cohortspark.vocabulary import CODED_PASC_CODES, OFFSET, PATIENT
+from cohortspark.vocabulary import OFFSET, PATIENT
 
-LABEL_FAMILIES = "(?i)" + "|".join(code[:FAMILY_LENGTH] for code in CODED_PASC_CODES)
 TOKEN_SLOTS = 2**14
 COUNTS = (
     "new_families",
@@ -35,16 +37,17 @@ def post_acute_features(
     diagnosis: DataFrame,
     prescribing: DataFrame,
     encounter: DataFrame,
+    label_codes: Sequence[str],
     window: OnsetWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
     """Add ``features``: new code families and drug classes, use of care, sex and age band.
 
-    The long-COVID code's own family is left out in every spelling, as it would give the label away.
-
     Args:
         patients: The index, with ``sex`` and ``age_as_of_index_group``.
+        label_codes: Their families are left out in any spelling, as they give the label away.
     """
-    families = diagnosis.filter(~F.col("dx").rlike(LABEL_FAMILIES)).select(
+    telling = "|".join(re.escape(code[:FAMILY_LENGTH]) for code in label_codes)
+    families = diagnosis.filter(~F.col("dx").rlike(f"(?i){telling}")).select(
         PATIENT,
         F.concat(F.lit("dx:"), code_family("dx")).alias("item"),
         F.col("admit_date").alias("day"),

@@ -14,11 +14,13 @@ from cohortspark.sources.filesystem import Location, claim
 log = logging.getLogger(__name__)
 
 COMPLETE = "_complete"
-PRIOR_PRECISION = 10
 TOLERANCE = 1e-5
 UNINFORMED = 0.5
 SCORE_LEVELS = 100_000
 
+# The ridge penalty amounts to a normal prior on each coefficient, with a spread of about 0.3.
+PRIOR_PRECISION = 10
+
 
 def with_features(
     patients: DataFrame, numbers: Sequence[str], tokens: str, slots: int
@@ -61,6 +63,7 @@ def with_probability(patients: DataFrame, path: str, name: str) -> DataFrame:
     """Replace ``features`` by the saved model's probability; by 0.5 if there is no model."""
     if not is_trained(patients.sparkSession, path):
         return patients.withColumn(name, F.lit(UNINFORMED)).drop("features")
+    # A freshly fitted model holds on to its session, which cannot always be sent to executors.
     scored = LogisticRegressionModel.load(path).transform(patients)
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select(*patients.columns, probability.alias(name)).drop("features")

@@ -11,7 +11,7 @@ from cohortspark.functions.offsets import is_counted, is_post_acute
 from cohortspark.functions.values import or_else
 from cohortspark.operators.lookups import join_lookup
 from cohortspark.runtime import local_table
-from cohortspark.vocabulary import CATEGORY, CODED_PASC_CODES, OFFSET, PATIENT
+from cohortspark.vocabulary import CATEGORY, OFFSET, PATIENT
 
 DEFINITION_FLAGS = ("by_status", "by_incidence", "by_broad_definition", "by_code")
 
@@ -115,6 +115,7 @@ def window_sensitivity(
 def definition_flags(
     diagnosis: DataFrame,
     definition: DataFrame,
+    explicit_codes: Sequence[str],
     index: DataFrame,
     window: OnsetWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
@@ -122,9 +123,10 @@ def definition_flags(
 
     Args:
         definition: The whole definition, with ``is_stringent`` marking its strict part.
+        explicit_codes: The codes for long COVID itself. They travel as a null category.
     """
     listed = definition.select(F.col("i10_code").alias("dx"), CATEGORY, "is_stringent")
-    explicit = local_table(diagnosis.sparkSession, zip(CODED_PASC_CODES), "dx string")
+    explicit = local_table(diagnosis.sparkSession, zip(explicit_codes), "dx string")
     codes = listed.dropna().distinct().unionByName(explicit, allowMissingColumns=True)
     is_explicit = F.col(CATEGORY).isNull()
     days = (

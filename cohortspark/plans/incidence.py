@@ -12,7 +12,7 @@ from cohortspark.operators.lookups import label_systems
 from cohortspark.operators.onsets import primary_subphenotype
 from cohortspark.plans.study import Study
 from cohortspark.sources.code_lists import load_definition
-from cohortspark.vocabulary import CATEGORY, PATIENT
+from cohortspark.vocabulary import CATEGORY, CODED_PASC, PATIENT
 
 
 def incidence_by_category(
@@ -91,8 +91,9 @@ def outcome_definition_agreement(
     definition rather than its stringent part, and the explicit code after the blackout.
     """
     study = Study(spark, data_dir, design)
-    whole_definition = load_definition(study.tables["pasc_definition"], stringent_only=False)
-    flags = incidence.definition_flags(study.history, whole_definition, study.index, design.window)
+    definition = load_definition(study.tables["pasc_definition"], stringent_only=False)
+    codes = design.diagnosis_code_sets[CODED_PASC]
+    flags = incidence.definition_flags(study.history, definition, codes, study.index, design.window)
     return flags.groupBy("site", *incidence.DEFINITION_FLAGS).agg(F.count("*").alias("patients"))
 
 

@@ -91,7 +91,8 @@ def uncoded_pasc_finder(
         .fillna(0, ["is_coded"])
     )
     records = (study.tables[name] for name in ("diagnosis", "prescribing", "encounter"))
-    patients = materialize(case_finding.post_acute_features(cohort, *records, design.window))
+    codes = design.diagnosis_code_sets[CODED_PASC]
+    patients = materialize(case_finding.post_acute_features(cohort, *records, codes, design.window))
 
     path = child_path(folder, "case_finder")
     classifier.train(patients.filter(F.col("data_split") == TRAIN), "is_coded", path)

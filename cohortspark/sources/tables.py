@@ -69,7 +69,7 @@ class Tables:
         given: Mapping[str, TableInput] | None = None,
     ):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = str(folder).rstrip("/")
         self.sites = sites
         self.given = {name: table for name, table in (given or {}).items() if table is not None}
         self._opened: dict[str, DataFrame] = {}

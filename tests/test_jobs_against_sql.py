@@ -1,6 +1,7 @@
 """Every job that has a plain SQL statement must return exactly what that statement does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,22 +15,40 @@ WITH_SQL = [name for name in JOBS if plain_sql(name)]
 pytestmark = pytest.mark.filterwarnings("ignore:.*no birth date")
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_agrees_with_sql_without_all_pairs_or_python(spark, data_dir, name):
-    wanted = expected(data_dir, name)
-    assert wanted.num_rows > 0
-    result = JOBS[name](spark, data_dir)
-    assert_same_table(result, wanted)
-    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", planned(result))
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected tests' jobs, started side by side; one alone would leave most cores idle."""
 
+    def run(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        return result.toArrow(), planned(result)
 
-def test_extraction_fails_when_the_only_site_asked_is_one_that_is_awaited(spark, empty_dir):
-    with pytest.raises(NoSiteLoaded):
-        JOBS["multi_site_extract"](spark, empty_dir)
+    selected = (item.callspec.params for item in request.session.items if item.path == request.path)
+    cases = [(case["name"], case["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "multi_site_extract"])
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir).toArrow()
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_job_agrees_with_sql_without_all_pairs_or_python(request, runs, name, tables):
+    rows, plan = runs[name, tables].result()
+    assert rows.num_rows > 0
+    assert_same_table(rows, expected(request.getfixturevalue(tables), name))
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_copes_with_empty_tables(runs, empty_dir, name, tables):
+    if name == "multi_site_extract":
+        # The only site left to ask is one that is still awaited.
+        assert isinstance(runs[name, tables].exception(), NoSiteLoaded)
+        return
+    rows, _ = runs[name, tables].result()
     if name in WITH_SQL:
-        assert_same_table(result, expected(empty_dir, name))
+        assert_same_table(rows, expected(empty_dir, name))

@@ -6,9 +6,12 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from cohortspark.learning import classifier
 from cohortspark.plans import models
+from cohortspark.plans.estimation import adjusted_odds_ratios
 from tests.support import Delivery, assert_same_table, expected, rows_of
 
 
@@ -71,6 +74,12 @@ def test_case_finder_ranks_exactly_the_uncoded_patients(spark, awkward_dir):
     assert ranked.score.is_monotonic_decreasing
 
 
+@pytest.mark.parametrize("job", [models.pasc_risk_model, adjusted_odds_ratios])
+def test_models_work_in_a_session_that_has_observed_metrics(spark, awkward_dir, job):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert job(spark, awkward_dir).dropna().count() > 0
+
+
 def test_clusters_are_stable_and_better_than_any_single_split(spark, data_dir, folder):
     onsets = expected(data_dir, "incident_conditions").to_pandas()
     vectors = pd.crosstab(onsets.syn_pt_id.rename("patient"), onsets.ccsr_category)
