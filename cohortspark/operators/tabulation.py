@@ -106,17 +106,16 @@ def characteristics_by_outcome(patients: DataFrame, characteristics: Sequence[st
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct patients and sites of each table, per site and (null site) overall."""
-    rows = union_all(
-        table.select(F.lit(name).alias("table_name"), "site", PATIENT)
+    charts = union_all(
+        table.groupBy("site", PATIENT).count().withColumn("table_name", F.lit(name))
         for name, table in tables.items()
     )
-    counts = (
-        rows.groupBy("table_name", "site", PATIENT)
-        .count()
-        .groupingSets([["table_name", "site"], ["table_name"]], "table_name", "site")
-        .agg(F.sum("count").alias("row_count"), F.count_distinct(PATIENT).alias("patient_count"))
-    )
-    names = local_table(rows.sparkSession, zip(tables), "table_name string")
+    # A key with a single underscore can stem from one site only, so it needs no distinct count.
+    may_recur = F.col(PATIENT).like(r"%\_%\_%")
+    patients = F.count_if(~may_recur) + F.count_distinct(F.when(may_recur, F.col(PATIENT)))
+    levels = charts.groupingSets([["table_name", "site"], ["table_name"]], "table_name", "site")
+    counts = levels.agg(F.sum("count").alias("row_count"), patients.alias("patient_count"))
+    names = local_table(charts.sparkSession, zip(tables), "table_name string")
     sites = F.count("site").over(Window.partitionBy("table_name"))
     return (
         names.join(counts, "table_name", "left")

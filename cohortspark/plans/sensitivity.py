@@ -1,4 +1,4 @@
-"""Jobs that show how far the findings rest on thin or misspelt records."""
+"""Jobs that show how far the findings rest on thin, misspelt or superseded records."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,11 +7,19 @@ from cohortspark.design import DEFAULT_DESIGN, StudyDesign
 from cohortspark.functions.codes import respelled_code
 from cohortspark.operators.changes import changed_findings
 from cohortspark.operators.onsets import persistence
+from cohortspark.operators.ordering import latest_version
 from cohortspark.operators.quality import PLACEHOLDER_DATE
 from cohortspark.operators.timelines import with_observation
 from cohortspark.plans.study import Study
 from cohortspark.vocabulary import PATIENT
 
+RECORD_NUMBERS = {
+    "diagnosis": "diagnosisid",
+    "lab_result_cm": "lab_result_cm_id",
+    "prescribing": "prescribingid",
+}
+UNUSED_COLUMNS = ("patid", "encounterid", "dx_type", "dx_source", "raw_result")
+
 
 def confirmed_conditions(
     spark: SparkSession,
@@ -49,3 +57,21 @@ def code_spelling_changes(
     respelled = exact.tables["diagnosis"].withColumn("dx", respelled_code("dx"))
     lenient = Study(spark, data_dir, design, diagnosis=respelled)
     return changed_findings(exact.new_conditions, lenient.new_conditions)
+
+
+def record_correction_changes(
+    spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
+    """List the findings that would change if only the latest version of each record counted.
+
+    The study counts every delivered version, so even a test whose result was later reversed
+    makes a case.
+    """
+    delivered = Study(spark, data_dir, design)
+    current = {
+        name: latest_version(delivered.tables[name].drop(*UNUSED_COLUMNS), ["site", number])
+        for name, number in RECORD_NUMBERS.items()
+        if name in design.index_tables
+    }
+    corrected = Study(spark, data_dir, design, **current)
+    return changed_findings(delivered.new_conditions, corrected.new_conditions)

@@ -6,10 +6,12 @@ from cohortspark import OnsetWindow, StudyDesign
 from cohortspark.operators import matrices, onsets
 from cohortspark.plans import outcomes
 from cohortspark.plans.coding import outcome_definition
+from cohortspark.plans.sensitivity import RECORD_NUMBERS, record_correction_changes
 from cohortspark.plans.study import Study
 from cohortspark.runtime import local_table
 from cohortspark.sources.code_lists import DefinitionHeaders, load_definition
 from cohortspark.sources.files import save_table
+from tests.awkward_data import awkward_delivery
 from tests.support import Delivery, assert_same_table, day, expected, rows_of
 
 # Offsets of one patient's fever diagnoses: onset day, matrix cell, status, interval.
@@ -163,3 +165,28 @@ def test_definition_with_its_own_headers_and_no_stringent_flag(spark, two_patien
         load_definition(sheet, headers)
     with pytest.raises(ValueError, match="short"):
         load_definition(sheet.drop("short"), headers, stringent_only=False)
+
+
+def test_correction_changes_lead_to_the_findings_from_latest_versions(spark, tmp_path):
+    delivery = awkward_delivery().with_lookups().test("redated")
+    for offset in (-50, 50):
+        delivery.diagnose("redated", offset, diagnosisid=1)
+    rows = {table: list(versions) for table, versions in delivery.rows.items()}
+    delivered_dir = delivery.write(tmp_path / "delivered")
+    delivery.rows = rows
+    for table, number in RECORD_NUMBERS.items():
+        oldest_first = sorted(delivery.rows[table], key=lambda row: row["loaded_at"])
+        delivery.rows[table] = list(
+            {(row["site"], row[number]): row for row in oldest_first}.values()
+        )
+    old, new = (
+        {row[:2]: row[2:4] for row in rows_of(expected(data_dir, "incident_conditions"))}
+        for data_dir in (delivered_dir, delivery.write(tmp_path / "latest"))
+    )
+    absent = (None, None)
+    pairs = {key: (old.get(key, absent), new.get(key, absent)) for key in old | new}
+    changes = rows_of(record_correction_changes(spark, delivered_dir))
+    assert {row[2] for row in changes} == {"insert", "update", "delete"}
+    assert {row[:2]: (row[3:5], row[5:]) for row in changes} == {
+        key: pair for key, pair in pairs.items() if pair[0] != pair[1]
+    }
