@@ -28,16 +28,16 @@ def patient_cube(rows: DataFrame, dimensions: Sequence[str], patient: str = PATI
         .agg(F.sort_array(F.collect_list(F.struct(*dimensions))).alias("cells"))
         .groupBy("cells")
         .count()
+        # A digest names the profile, so that a long list of cells is not repeated in every row.
+        .withColumn("profile", F.sha2(F.to_json("cells"), 256))
     )
-    sizes = range(len(dimensions) + 1)
-    subsets = [["cells", "count", *subset] for n in sizes for subset in combinations(dimensions, n)]
-    return (
-        profiles.select("cells", "count", F.inline("cells"))
-        .groupingSets(subsets, "cells", "count", *dimensions)
-        .agg(F.grouping_id())
-        .groupBy(*dimensions)
-        .agg(F.sum("count").alias("patients"))
+    subsets = (subset for n in range(len(dimensions) + 1) for subset in combinations(dimensions, n))
+    subtotals_touched = (
+        profiles.select("profile", "count", F.inline("cells"))
+        .groupingSets([["profile", *subset] for subset in subsets], "profile", *dimensions)
+        .agg(F.max("count").alias("count"))
     )
+    return subtotals_touched.groupBy(*dimensions).agg(F.sum("count").alias("patients"))
 
 
 def crosstab(
