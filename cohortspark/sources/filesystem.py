@@ -16,7 +16,7 @@ def child_path(folder: str, name: str) -> str:
     """The path of ``name`` inside ``folder``; a name that could lead anywhere else is refused."""
     if not folder or not PLAIN_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a plain name inside folder {folder!r}")
-    return f"{folder.rstrip('/')}/{name}"
+    return f"{str(folder).rstrip('/')}/{name}"
 
 
 class Location:

@@ -111,7 +111,8 @@ class Tables:
     def _open(self, name: str) -> DataFrame:
         if name in self.given:
             given = self.given[name]
-            return given if isinstance(given, DataFrame) else conform(load_table(self.spark, given))
+            is_loaded = isinstance(given, DataFrame)
+            return given if is_loaded else conform(load_table(self.spark, str(given)))
         table = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         if name in LOOKUPS and Location(self.spark, self._path(name)).size() <= SMALL_LOOKUP_BYTES:
             return table.coalesce(1)

@@ -41,6 +41,7 @@ def raking_weights(
 
 
 def _fit_in_memory(cells: list[Row], margins: Sequence[str], sweeps: int) -> list[tuple]:
+    """Arrays run over the cells; ``bincount(value, x)[value]`` sums x over cells of equal value."""
     members = np.array([row.members for row in cells], float)
     people = np.array([row.people for row in cells], float)
     values = [_numbered([row.cell[margin] for row in cells]) for margin in margins]
@@ -60,6 +61,7 @@ def _numbered(values: list) -> np.ndarray:
 
 
 def _fit_on_cluster(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
+    """The same steps as windows, with the lineage cut after every sweep."""
     same_value = {margin: Window.partitionBy(F.col("cell")[margin]) for margin in margins}
     for window in same_value.values():
         is_represented = F.sum("members").over(window) > 0

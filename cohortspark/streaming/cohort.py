@@ -69,19 +69,15 @@ def stream_incident_conditions(
     cohort.merge("start", static.index)
     findings = StoredTable(spark, child_path(folder, name), FINDING_SCHEMA, FINDING_KEYS)
     firsts = StoredTable(
-        spark,
-        child_path(folder, f"{name}_firsts"),
-        FIRST_OCCURRENCE_SCHEMA,
-        FINDING_KEYS,
-        combine=_earliest,
+        spark, child_path(folder, f"{name}_firsts"), FIRST_OCCURRENCE_SCHEMA, FINDING_KEYS
     )
 
     def store(diagnoses: DataFrame, label: str) -> None:
         aligned = onsets.align_days(diagnoses, cohort.read(), CATEGORY)
         arrived = materialize(onsets.first_occurrences(aligned, window=design.window))
-        firsts.merge(label, arrived)
-        touched = materialize(firsts.lookup(arrived))
+        touched = materialize(_earliest(arrived.unionByName(firsts.lookup(arrived))))
         findings.merge(label, onsets.new_onsets(touched), touched.filter(F.col("first_offset") < 0))
+        firsts.merge(label, touched)
 
     history = streaming_study(spark, data_dir, design, pace, "diagnosis").history
     arriving = tag_categories(history, static.definition)

@@ -83,17 +83,19 @@ def stream_test_to_treatment(
 ) -> DataFrame:
     """Match positive tests with Paxlovid prescriptions that start soon after, in any arrival order.
 
-    Test and treatment days are stored, and only patients who gained one are matched again.
+    Test and treatment days are stored, and only a batch's own patients are matched again.
     """
     folder, name = output_folder(spark, folder), "test_to_treatment"
     matches = StoredTable(spark, child_path(folder, name), MATCH_SCHEMA, MATCH_KEYS)
     events = StoredTable(spark, child_path(folder, f"{name}_days"), EVENT_SCHEMA, EVENT_KEYS)
 
-    def store(arrived: DataFrame, label: str) -> None:
-        history = events.lookup(events.insert_new(label, arrived).select(PATIENT))
+    def store(rows: DataFrame, label: str) -> None:
+        arrived = materialize(rows.distinct())
+        history = arrived.unionByName(events.lookup(arrived.select(PATIENT)))
         is_test = F.col("index_type") == LAB
         tests, treatments = history.filter(is_test), history.filter(~is_test)
         matches.insert_new(label, treatments_after_tests(tests, treatments, max_days))
+        events.insert_new(label, arrived)
 
     study = streaming_study(spark, data_dir, design, pace, "lab_result_cm", "prescribing")
     indications = study.indications([LAB, PAXLOVID])

@@ -56,6 +56,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["large_dir", "awkward_dir"])
+def big_or_awkward_dir(request):
+    """The same for tests that need many patients to mean something."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(tmp_path):
     """Where a job under test stores its results."""

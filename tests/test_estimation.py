@@ -144,10 +144,10 @@ def test_raking_on_the_cluster_equals_raking_in_memory(spark):
     assert_same_table(*results)
 
 
-def test_bootstrap_intervals(spark, large_dir):
-    burdens = Counter(expected(large_dir, "incident_conditions")["syn_pt_id"].to_pylist())
-    cohort = expected(large_dir, "covid_index_event").to_pandas()
-    result = rows_of(estimation.bootstrap_condition_burden(spark, large_dir))
+def test_bootstrap_intervals(spark, big_or_awkward_dir):
+    burdens = Counter(expected(big_or_awkward_dir, "incident_conditions")["syn_pt_id"].to_pylist())
+    cohort = expected(big_or_awkward_dir, "covid_index_event").to_pandas()
+    result = rows_of(estimation.bootstrap_condition_burden(spark, big_or_awkward_dir))
     assert [row[0] for row in result] == sorted(set(cohort.site))
     for site, patients, mean, *bounds in result:
         values = np.array([burdens[each] for each in cohort.syn_pt_id[cohort.site == site]])

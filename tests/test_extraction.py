@@ -10,7 +10,9 @@ import pytest
 
 from cohortspark import StudyDesign
 from cohortspark.plans import extraction
+from cohortspark.plans.analysis import outcome_crosstab
 from cohortspark.plans.full_study import full_study_crosstab, run_study
+from cohortspark.plans.study import EVENT_TABLES
 from cohortspark.runtime import local_table
 from cohortspark.sources.conform import conform
 from cohortspark.sources.extract import NoSiteLoaded, extract_per_site, extract_pooled
@@ -325,3 +327,16 @@ def test_a_site_that_fails_one_extract_is_left_out_of_the_study(spark, small_dir
         ("site1", "loaded"),
         ("site2", "failed"),
     ]
+
+
+def test_the_study_runs_from_the_sites_own_files(spark, small_dir, tmp_path, folder):
+    sites = ("site1", "site2")
+    for site in sites:
+        for name in ("demographic", *EVENT_TABLES):
+            own_rows = run_sql(
+                small_dir, f"SELECT * EXCLUDE (site) FROM {name} WHERE site = '{site}'"
+            )
+            (tmp_path / site).mkdir(exist_ok=True)
+            pq.write_table(own_rows, tmp_path / site / f"{name}.parquet")
+    crosstab = run_study(FileSites.under(spark, tmp_path), sites, small_dir, folder)
+    assert_same_table(crosstab, outcome_crosstab(spark, small_dir, design=StudyDesign(sites=sites)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortspark.learning import classifier
 from cohortspark.plans import models
 from cohortspark.plans.estimation import adjusted_odds_ratios
-from tests.support import Delivery, assert_same_table, expected, rows_of
+from tests.support import Delivery, assert_same_table, day, expected, rows_of
 
 
 def roc_auc(labels, scores):
@@ -40,6 +40,22 @@ def test_risk_model_is_calibrated_and_beats_comorbidity_alone(spark, large_dir,
     assert reported_auc(spark, f"{folder}/risk_model_metrics") == pytest.approx(auc, abs=1e-4)
 
 
+def test_risk_model_learns_only_from_the_earlier_patients(spark, tmp_path, folder):
+    delivery = Delivery().with_lookups()
+    for number in range(200):
+        patid, is_late, is_admitted = str(number), number >= 60, number % 2 == 0
+        start = 250 if is_late else 0
+        delivery.test(patid, start).add("demographic", patid=patid)
+        delivery.add(
+            "encounter", patid=patid, enc_type="IP" if is_admitted else None, admit_date=day(start)
+        )
+        if is_admitted != is_late:
+            delivery.diagnose(patid, start + 60)
+    models.pasc_risk_model(spark, delivery.write(tmp_path), folder=folder)
+    metrics = spark.read.parquet(f"{folder}/risk_model_metrics")
+    assert rows_of(metrics, "data_split", "roc_auc") == [("test", 0.0), ("train", 1.0)]
+
+
 def test_a_saved_risk_model_ignores_what_happens_after_day_30(
     spark, awkward_dir, tmp_path, folder, monkeypatch
 ):
@@ -65,6 +81,21 @@ def test_case_finder_ranks_unseen_cases_highly(spark, large_dir, folder):
     assert patients.pasc_yn[patients.likely_pasc].mean() > 0.9
 
 
+def test_case_finder_puts_the_uncoded_with_the_planted_signs_first(spark, tmp_path):
+    delivery = Delivery().with_lookups()
+    for number in range(150):
+        kind = ("coded", "missed", "well")[number % 3]
+        patid = f"{kind}{number}"
+        delivery.test(patid, 300).diagnose(patid, None, "R53.83").diagnose(patid, 350, None)
+        delivery.diagnose(patid, 360, "Z00.00" if kind == "well" else "R53.83")
+        if kind == "coded":
+            delivery.diagnose(patid, 360, "U09.9")
+    ranked = rows_of(
+        models.uncoded_pasc_finder(spark, delivery.write(tmp_path)), "rank", "syn_pt_id"
+    )
+    assert ["missed" in patient for _, patient in ranked] == [True] * 50 + [False] * 50
+
+
 def test_case_finder_ranks_exactly_the_uncoded_patients(spark, awkward_dir):
     ranked = models.uncoded_pasc_finder(spark, awkward_dir).toPandas().sort_values("rank")
     coded = expected(awkward_dir, "extended_indications").to_pandas().query("index_type == 'pasc'")

@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 
 from cohortspark.design import STUDY_PERIOD
 from cohortspark.operators.sampling import stratified_sample
@@ -32,11 +31,6 @@ SORTED_RESULTS = """
 """
 
 
-@pytest.fixture(params=["large_dir", "awkward_dir"])
-def big_or_awkward_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_matching_makes_as_many_pairs_as_each_stratum_allows(spark, big_or_awkward_dir, configure):
     people = {
         row["syn_pt_id"]: row for row in expected(big_or_awkward_dir, "matching_strata").to_pylist()
