@@ -231,6 +231,7 @@ def test_sites_in_a_database(spark, folder, split_column):
     template = "SELECT * FROM SiteSchema.visit;"
     extract = extract_pooled(source, template, ["North 1", "south", "west"], folder, "visit")
     assert (extract.loaded, list(extract.failures)) == (["North 1", "south"], ["west"])
+    assert "'WEST' does not exist" in extract.failures["west"]
     wanted = sorted((f"North 1_{patid}", *rest) for patid, *rest in rows)
     assert rows_of(extract.read(), "syn_pt_id", "admit_date", "visit_no") == wanted
     assert source.query(template, ["North 1"]).rdd.getNumPartitions() == (3 if split_column else 1)
