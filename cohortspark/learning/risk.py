@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortspark.design import DEFAULT_WINDOW, OnsetWindow
 from cohortspark.functions.values import or_else
 from cohortspark.learning.classifier import with_features
+from cohortspark.operators.demographics import TRAITS
 from cohortspark.operators.onsets import align_days
 from cohortspark.vocabulary import CATEGORY, OFFSET, PATIENT
 
@@ -14,7 +15,6 @@ TOKEN_SLOTS = 2048
 
 COUNTS = ("cci_score", "earlier_days", "recent_days", "acute_days", "preexisting", "acute_onsets")
 FLAGS = ("hospitalized", "treated", "vaccinated")
-TRAITS = ("site", "sex", "race_ethnicity", "age_as_of_index_group")
 
 
 def early_history(

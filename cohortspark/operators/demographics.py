@@ -19,6 +19,9 @@ from cohortspark.vocabulary import PATIENT
 
 DEMOGRAPHIC_COLUMNS = ("birth_date", "sex", "race", "hispanic")
 
+# What reports and models tell patients apart by.
+TRAITS = ("site", "sex", "race_ethnicity", "age_as_of_index_group")
+
 
 def recode(
     demographic: DataFrame, *, sex: str = "sex", race: str = "race", ethnicity: str = "hispanic"

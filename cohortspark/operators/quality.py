@@ -12,10 +12,10 @@ from cohortspark.functions.demographics import RACE_ETHNICITY_ISSUE, race_ethnic
 from cohortspark.functions.values import or_else
 from cohortspark.operators.demographics import recode
 from cohortspark.runtime import union_all
+from cohortspark.vocabulary import CHART
 
 PLACEHOLDER_DATE = date(1900, 1, 1)
 LATE_AFTER_DAYS = 30
-CHART = ["site", "patid"]
 
 
 def rejection_reason() -> Column:

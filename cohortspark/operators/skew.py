@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
 HEAVY_KEY_ROWS = 5_000
+# A key that is not among this many heaviest holds at most 0.2% of the rows.
 MAX_HEAVY_KEYS = 500
+SALTS_PER_PARTITION = 4
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -29,7 +31,8 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner
     if not heavy:
         return rows.join(per_key, key, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.isnull(key) | F.col(key).isin(heavy), 4 * partitions).otherwise(1)
+    is_heavy = F.isnull(key) | F.col(key).isin(heavy)
+    salts = F.when(is_heavy, SALTS_PER_PARTITION * partitions).otherwise(1)
     spread = rows.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     replicated = per_key.dropna(subset=key).withColumn("salt", every_salt)

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.design import DEFAULT_DESIGN, StudyDesign
 from cohortspark.operators import tabulation
+from cohortspark.operators.demographics import TRAITS
 from cohortspark.operators.sampling import stratified_sample
 from cohortspark.plans.study import EXPOSURES, Study
 from cohortspark.runtime import output_folder
 from cohortspark.sources.files import save_table
 from cohortspark.vocabulary import PATIENT
 
-TRAITS = ("site", "sex", "race_ethnicity", "age_as_of_index_group")
-
 
 def analytic_flat_file(
     spark: SparkSession,

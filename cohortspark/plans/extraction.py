@@ -76,24 +76,23 @@ def per_site_extract(
     *,
     template: str = PRESCRIBING_TEMPLATE,
     sites: Sequence[str] | None = None,
-    refresh: Sequence[str] | None = None,
     folder: str | None = None,
     name: str = "prescribing",
     file_format: str = PARQUET,
     resume: bool = False,
 ) -> DataFrame:
-    """Save prescriptions in one folder per site, refresh some sites, and return all folders.
+    """Save prescriptions in one folder per site, and return the rows of all folders.
 
-    Only the listed sites are replaced, and with ``resume`` only those not yet finished. The
-    sites in ``refresh`` are then pulled again; by default that is the first one.
+    Only the listed ``sites`` are replaced, and with ``resume`` only those not yet finished.
+    Without a list, every site is saved and the first is then refreshed on its own, so that a
+    new set-up has been through both kinds of run.
     """
     folder = output_folder(spark, folder)
     source = _source_for(spark, data_dir, template)
-    sites = source.sites if sites is None else sites
-    extract = extract_per_site(source, template, sites, folder, name, file_format, resume=resume)
-    if again := extract.loaded[:1] if refresh is None else refresh:
-        extract_per_site(source, template, again, folder, name, file_format)
-    return extract.dataset.read()
+    runs = [source.sites, source.sites[:1]] if sites is None else [sites]
+    for listed in runs:
+        saved = extract_per_site(source, template, listed, folder, name, file_format, resume=resume)
+    return saved.dataset.read()
 
 
 def csv_extract(

@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 TRAIN, TEST, INCOMPLETE = "train", "test", "incomplete"
 PASC_CODE_INTRODUCED = date(2021, 10, 1)
+HOLD_OUT_ONE_IN = 5
 
 
 def pasc_risk_model(
@@ -80,7 +81,7 @@ def uncoded_pasc_finder(
     first_codable = PASC_CODE_INTRODUCED - timedelta(days=design.window.horizon)
     split = (
         F.when(F.col("index_date") < first_codable, "before_code")
-        .when(F.pmod(F.xxhash64(F.lit(seed), PATIENT), F.lit(5)) == 0, TEST)
+        .when(F.pmod(F.xxhash64(F.lit(seed), PATIENT), F.lit(HOLD_OUT_ONE_IN)) == 0, TEST)
         .otherwise(TRAIN)
     )
     cohort = materialize(

@@ -17,12 +17,11 @@ from cohortspark.sources.files import save_table
 from cohortspark.sources.filesystem import child_path
 from cohortspark.sources.stored_table import StoredTable
 from cohortspark.sources.tables import Tables
-from cohortspark.vocabulary import PATIENT
+from cohortspark.vocabulary import CHART, PATIENT
 
 CURRENT_DEMOGRAPHIC_SCHEMA = """
     site string, patid string, birth_date date, sex string, race string, hispanic string,
     first_loaded_at timestamp, loaded_at timestamp"""
-CHART = ["site", "patid"]
 
 
 def demographic_upsert(

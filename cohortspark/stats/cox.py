@@ -16,6 +16,7 @@ MAX_EVALUATIONS = 30
 TOLERANCE = 1e-8
 # A long step that promises less log-likelihood than this is heading for an infinite coefficient.
 NEGLIGIBLE_GAIN = 1e-6
+LONG_STEP = 0.1
 MAX_CONDITION_NUMBER = 1e12
 
 
@@ -117,6 +118,6 @@ def _maximize(
         step = covariance @ trial.gradient
         if np.abs(step).max() < TOLERANCE:
             return best + step, np.sqrt(np.diag(covariance))
-        if np.abs(step).max() > 0.1 and step @ trial.gradient < NEGLIGIBLE_GAIN:
+        if np.abs(step).max() > LONG_STEP and step @ trial.gradient < NEGLIGIBLE_GAIN:
             break
     return None, None

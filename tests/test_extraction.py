@@ -204,6 +204,24 @@ def test_one_bad_site_among_pooled_ones_is_singled_out(spark, tmp_path, folder):
     ]
 
 
+def test_the_per_site_job_touches_only_the_listed_sites(spark, tmp_path, folder):
+    def files_of(site):
+        return set(Path(folder).glob(f"prescribing/site={site}/*.csv"))
+
+    def extract(**keywords):
+        data_dir = Delivery().prescribe(
+            "1", 0, site="a"
+        ).prescribe("1", 0, site="b").write(tmp_path)
+        return extraction.per_site_extract(
+            spark, data_dir, folder=folder, file_format="csv", **keywords
+        )
+
+    assert rows_of(extract(), "site") == [("a",), ("b",)]
+    untouched = files_of("a")
+    assert rows_of(extract(sites=["b"]), "site") == [("a",), ("b",), ("b",)]
+    assert files_of("a") == untouched != set()
+
+
 def test_sites_in_sparks_catalog(spark, folder):
     spark.sql("CREATE SCHEMA north")
     spark.sql("CREATE VIEW north.visit AS SELECT '1' AS patid")
