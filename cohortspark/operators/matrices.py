@@ -55,9 +55,10 @@ def to_long(
 ) -> DataFrame:
     """One row per cell of a matrix, empty ones included; by default its columns name the cells."""
     names = [name for name in matrix.columns if name != patient]
-    cells = F.map_from_arrays(F.lit(list(categories or names)), F.array(*map(quoted, names)))
-    cells = cells if names else cells.cast("map<string,int>")
-    return matrix.select(patient, F.explode(cells).alias(category, value))
+    labels = F.lit(list(categories or names)).cast("array<string>")
+    values = F.array(*map(quoted, names)) if names else F.array().cast("array<int>")
+    cells = matrix.select(patient, F.posexplode(values).alias("position", value))
+    return cells.select(patient, labels[F.col("position")].alias(category), value)
 
 
 def mark_earliest(firsts: DataFrame, category: str = CATEGORY, patient: str = PATIENT) -> DataFrame:

@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.sources.filesystem import child_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that is never forgotten belongs on disk, and each batch should save only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -57,7 +62,7 @@ def run_stream(
         .option("checkpointLocation", child_path(folder, f"{name}_progress"))
         .trigger(**pace.trigger)
     )
-    with _state_on_disk(stream.sparkSession):
+    with _with_defaults(stream.sparkSession, STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -66,13 +71,13 @@ def run_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB rather than on the heap, unless the session has made its choice."""
-    if spark.conf.get(STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(STATE_STORE, ROCKSDB)
+def _with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings on which the session has made no choice, and then take them back."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

@@ -99,7 +99,7 @@ def test_a_patient_qualifies_across_batches(spark, tmp_path, folder):
     assert after_visit_on(10) == []
     assert after_visit_on(20) == [(day(10),)]
     assert after_visit_on(-300) == [(day(-300),)]
-    assert list(Path(folder).glob("index_events_progress/state/**/*.zip")), "state is in RocksDB"
+    assert list(Path(folder).glob("index_events_progress/state/**/*.changelog")), "RocksDB is used"
 
 
 def test_late_history_moves_and_then_withdraws_a_finding(spark, tmp_path, folder):
