@@ -1,6 +1,6 @@
 """The hand-kept code lists: the outcome definition and the comorbidity mapping."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,15 @@ from cohortspark.vocabulary import CATEGORY
 
 @dataclass(frozen=True)
 class DefinitionHeaders:
-    """What an outcome definition calls its columns."""
+    """What an outcome definition calls its columns. Without a stringent flag, all rows count."""
 
     code: str = "icd_10_cm_code_clean"
     category: str = "pasc"
     simple_name: str = "pasc_name_simple"
-    stringent: str = "selected_stringent"
+    stringent: str | None = "selected_stringent"
+
+    def missing_from(self, columns: list[str]) -> list[str]:
+        return [name for name in astuple(self) if name is not None and name not in columns]
 
 
 # Headers of the delivered table, of the spreadsheet behind it, and of a loaded definition.
@@ -24,6 +27,7 @@ KNOWN_HEADERS = (
     DefinitionHeaders(),
     DefinitionHeaders("ICD-10-CM Code_clean", "pasc", "PASC Name Simple", "selected stringent"),
     DefinitionHeaders("i10_code", CATEGORY, "pasc_name_simple", "is_stringent"),
+    DefinitionHeaders("i10_code", CATEGORY, "pasc_name_simple", None),
 )
 
 
@@ -34,7 +38,7 @@ def load_definition(
 
     Args:
         sheet: One row per code and category.
-        headers: The sheet's column names; by default the known ones that it has.
+        headers: The sheet's column names; by default the known ones that fit it best.
         stringent_only: Keep only the rows flagged 1.
 
     Returns:
@@ -45,16 +49,15 @@ def load_definition(
         ValueError: If a column that is needed is missing.
     """
     columns = sheet.columns
-    recognised = (known for known in KNOWN_HEADERS if known.code in columns)
-    headers = headers or next(recognised, DefinitionHeaders())
+    headers = headers or min(KNOWN_HEADERS, key=lambda known: len(known.missing_from(columns)))
     sources = {
         "i10_code": headers.code,
         CATEGORY: headers.category,
         "pasc_name_simple": headers.simple_name,
     }
-    needed = [*sources.values(), *([headers.stringent] if stringent_only else [])]
-    _require(sheet, needed, "outcome definition")
-    flagged = _number(headers.stringent) == 1 if headers.stringent in columns else F.lit(True)
+    flag = [headers.stringent] if stringent_only and headers.stringent else []
+    _require(sheet, [*sources.values(), *flag], "outcome definition")
+    flagged = _is_set(headers.stringent) if headers.stringent in columns else F.lit(True)
     replaced = {*sources, *sources.values(), headers.stringent, "is_stringent"}
     definition = sheet.select(
         *(quoted(header).alias(name) for name, header in sources.items()),
@@ -85,6 +88,10 @@ def _number(name: str) -> Column:
     return quoted(name).try_cast("double")
 
 
+def _is_set(name: str) -> Column:
+    return (_number(name) == 1) | (quoted(name).cast("string") == "true")
+
+
 def _require(sheet: DataFrame, names: list[str], what: str) -> None:
     missing = [name for name in names if name not in sheet.columns]
     if missing:

@@ -102,8 +102,7 @@ class DatabaseSites(SiteSource):
 
     def run(self, template: str, site: str) -> DataFrame:
         statement = _with_schema(template, self.schemas.get(site, site))
-        rows = self._read(statement, **self._ranges(statement))
-        return rows.toDF(*(name.lower() for name in rows.columns))
+        return self._read(statement, **self._ranges(statement))
 
     def _read(self, statement: str, **options) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(**self.connection, **options)
@@ -236,7 +235,9 @@ def tables_in(template: str) -> list[str]:
 
 
 def _tagged(rows: DataFrame, site: Column) -> DataFrame:
-    return rows.drop("site").select(site.alias("site"), "*")
+    """Put the site first, and the names in lower case; some sources give them in capitals."""
+    renamed = rows.toDF(*(name.lower() for name in rows.columns))
+    return renamed.drop("site").select(site.alias("site"), "*")
 
 
 def _without_terminator(template: str) -> str:

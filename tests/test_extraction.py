@@ -126,7 +126,7 @@ def test_columns_are_appended_by_name(spark, files, folder, file_format, runs):
         "a", patid=["01"], admit_date=[date(2021, 2, 3)], ward=[7], beds=pa.array([2], pa.int8())
     )
     files.deliver(
-        "b", beds=[300], ward=["east"], dx=["042"], admit_date=["2021-02-30"], patid=[None]
+        "b", BEDS=[300], ward=["east"], dx=["042"], admit_date=["2021-02-30"], patid=[None]
     )
     for sites in runs:
         extract_per_site(files.source, TEMPLATE, sites, folder, "visit", file_format)

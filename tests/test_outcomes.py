@@ -190,3 +190,15 @@ def test_correction_changes_lead_to_the_findings_from_latest_versions(spark, tmp
     assert {row[:2]: (row[3:5], row[5:]) for row in changes} == {
         key: pair for key, pair in pairs.items() if pair[0] != pair[1]
     }
+
+
+def test_a_loaded_definition_can_be_saved_and_given_again(spark, small_dir, folder):
+    sheet = spark.read.parquet(f"{small_dir}/pasc_definition.parquet")
+    forms = {
+        "flagged": load_definition(sheet, stringent_only=False),
+        "filtered": outcome_definition(spark, small_dir),
+    }
+    for name, definition in forms.items():
+        save_table(definition, folder, name, "csv")
+        again = outcome_definition(spark, small_dir, definition=f"{folder}/{name}")
+        assert_same_table(again, expected(small_dir, "outcome_definition"))
