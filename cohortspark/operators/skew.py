@@ -35,5 +35,5 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner
     salts = F.when(is_heavy, SALTS_PER_PARTITION * partitions).otherwise(1)
     spread = rows.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    replicated = per_key.dropna(subset=key).withColumn("salt", every_salt)
+    replicated = per_key.filter(F.isnotnull(key)).withColumn("salt", every_salt)
     return spread.join(replicated, [key, "salt"], how).drop("salt")

@@ -45,11 +45,15 @@ def largest_task_share(frame):
         ("blackout_sensitivity", 2),
         ("outcome_definition_agreement", 2),
         ("followup_time", 2),
+        ("outcome_cube", 2),
         ("study_covariates", 3),
     ],
 )
-def test_the_index_is_built_once_however_often_it_is_used(spark, small_dir, configure, name, scans):
+def test_the_index_is_built_once_however_often_it_is_used(
+    spark, small_dir, configure, monkeypatch, name, scans
+):
     configure(NO_SHORTCUTS)
+    monkeypatch.setattr(skew, "heavy_keys", lambda rows, key: ["site1_1"])
     plan = final_plan(JOBS[name](spark, small_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*admit_date#\d+,dx#", plan)) == scans
 
