@@ -1,12 +1,14 @@
 """Connected components of a graph of links between integer ids."""
 
 from collections.abc import Iterable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.tasks import map_rows
 from cohortspark.runtime import materialize
+from cohortspark.sources.filesystem import Location, child_path
 
 LINKS = "node long, root long"
 # About 50 MB of Python objects in the task that finishes a graph.
@@ -17,15 +19,26 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
     """Give each linked ``node`` the smallest id of its component as ``root``; roots get no row.
 
     ``links`` holds pairs of a ``node`` and a smaller ``root``. Large-star and small-star steps
-    (Kiveris et al., 2014) take turns until only stars are left, each time from a checkpoint. As
-    soon as a count shows at most ``max_task_links`` links, one task finishes them instead.
+    (Kiveris et al., 2014) take turns until only stars are left, each saved in the shared scratch
+    space. As soon as a count shows at most ``max_task_links`` links, one task finishes them instead.
     """
-    links = materialize(links.distinct())
-    while links.count() > max_task_links:
-        if _are_stars(links):
-            return links
-        links = materialize(_small_star(materialize(_large_star(links))).distinct())
-    return materialize(map_rows(links.coalesce(1), stars, LINKS))
+    spark, links = links.sparkSession, materialize(links.distinct())
+    with Location.scratch(spark) as folder:
+        paths = (child_path(folder, str(number)) for number in count())
+
+        def saved(frame: DataFrame) -> DataFrame:
+            """Unlike a checkpoint, a table resets the size estimate, which every join squares."""
+            frame.write.parquet(path := next(paths))
+            return spark.read.schema(frame.schema).parquet(path)
+
+        while links.count() > max_task_links:
+            if _are_stars(links):
+                return materialize(links)
+            for step in (_large_star, _small_star):
+                # As a table of its own, this side lets adaptive execution split the join on a hub.
+                least = links.groupBy(F.col("node").alias("id")).agg(F.min("root").alias("least"))
+                links = saved(step(links, saved(least)).distinct())
+        return materialize(map_rows(links.coalesce(1), stars, LINKS))
 
 
 def stars(links: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -45,20 +58,15 @@ def stars(links: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(node, root_of(node)) for node in parent]
 
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    """Saved apart, so that adaptive execution can split the joins with it on a hub."""
-    return materialize(links.groupBy(F.col("node").alias("id")).agg(F.min("root").alias("least")))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Move each link's smaller end to that end's smallest neighbour."""
-    moved = links.join(_smallest_neighbours(links), F.col("root") == F.col("id"), "left")
+    moved = links.join(least, F.col("root") == F.col("id"), "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of them."""
-    joined = links.join(_smallest_neighbours(links), F.col("node") == F.col("id"))
+    joined = links.join(least, F.col("node") == F.col("id"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("least").alias("root"))
 
