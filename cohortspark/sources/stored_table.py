@@ -1,31 +1,38 @@
 """A keyed Parquet table that is kept current by merges, each of them atomic and repeatable."""
 
-import re
+import json
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import pairwise
+from os.path import commonprefix
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortspark.functions.values import any_of
 from cohortspark.runtime import MAX_BROADCAST_KEYS, as_struct, local_table, materialize
 from cohortspark.sources import formats
 from cohortspark.sources.filesystem import Location
 
 LOG = "_commits"
-SNAPSHOT, INSERTS, CHANGES = "snapshot", "inserts", "changes"
 COMMIT, DELETED = "commit_id", "is_deleted"
-LABEL = re.compile(r"[\w-]+")
 
-# A merge writes a new snapshot once this many commits lie on top of the last one.
-MAX_OPEN_COMMITS = 100
+# Once this many commits are in use, the next write first folds the recent ones into one.
+MAX_OPEN_COMMITS = 16
+# A lookup scans at most this many ranges of the sort key, chosen from up to this many values.
+MAX_RANGES = 64
+MAX_LISTED_VALUES = 10_000
 
 
 class Commit(NamedTuple):
+    """One write. It takes the place of all commits in use from position ``depth`` on."""
+
     id: str
-    kind: str
     label: str
+    depth: int
+    has_updates: bool
 
 
 class StoredTable:
@@ -33,9 +40,9 @@ class StoredTable:
 
     A merge writes its own rows to a new folder and then adds a marker to the log, so it costs
     what the delivery weighs rather than what the table weighs, and a stop in between leaves the
-    previous state readable. Readers settle conflicts per key. When the merges outweigh the
-    snapshot, the next one writes a fresh snapshot instead. No file is ever changed or removed;
-    folders older than the latest snapshot can be expired by the storage's own retention rules.
+    previous state readable. Readers settle only the keys that were changed. Recent merges are
+    folded together from time to time, and into an older commit only once they outweigh it. No file
+    is ever changed or removed; ``superseded`` names the folders that may be expired.
 
     Every merge has a label, such as a batch number, and a label that is already in the log is
     skipped. A table takes one writer at a time. Null is a key value like any other.
@@ -46,6 +53,8 @@ class StoredTable:
         combine: Reduces rows that share a key to one, whatever their order. By default the
             latest merge wins, which is also the only rule that allows deletes.
         partition_by: Key columns to store in separate folders.
+        sort_by: The key whose ranges make up the files; by default the first that makes no
+            folders. Choose one of which a delivery touches few values, such as the event's date.
     """
 
     def __init__(
@@ -57,6 +66,7 @@ class StoredTable:
         *,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
+        sort_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -64,25 +74,46 @@ class StoredTable:
         self.keys = list(keys)
         self.combine = combine
         self.partition_by = list(partition_by)
+        self.sort_by = sort_by or next(key for key in keys if key not in partition_by)
+        self._log: list[Commit] = []
+        self._in_use: list[Commit] = []
+
+    def labels(self) -> list[str]:
+        """The labels of the completed merges, oldest first."""
+        self._open_commits()
+        return [commit.label for commit in self._log if commit.label]
 
     def version(self) -> int:
-        """How many commits the table has."""
-        return len(self._log())
+        """How many merges the table has taken."""
+        return len(self.labels())
 
     def has(self, label: str) -> bool:
         """Whether the merge with this label was completed."""
-        return any(commit.label == label for commit in self._log())
+        return label in self.labels()
 
     def read(self) -> DataFrame:
-        """The current rows. Later merges do not change a frame that was returned earlier."""
+        """The current rows. Later merges do not change a frame that was returned earlier.
+
+        The snapshot is not shuffled, unless more keys have changed than can be broadcast.
+        """
         commits = self._open_commits()
-        return self._current(self._scan(commits), commits)
+        if not _have_conflicts(commits):
+            return self._current(self._scan(commits), commits)
+        snapshot, later = self._scan(commits[:1]), self._scan(commits[1:])
+        if later.count() > MAX_BROADCAST_KEYS:
+            return self._current(self._scan(commits), commits)
+        changed = F.broadcast(later.select(self.keys))
+        contested = later.unionByName(_match(snapshot, changed, self.keys, "left_semi"))
+        untouched = _match(snapshot, changed, self.keys, "left_anti")
+        settled = self._current(contested if self.combine else later, commits)
+        return untouched.select(self.schema.names).unionByName(settled)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted`` on the key columns that it has.
 
-        Folders and row groups outside the keys' ranges are skipped. Unless the keys are too
-        many to broadcast, the table is not shuffled either. ``wanted`` is computed twice.
+        Only the folders, files and pages near the wanted values of the sort key are read. Unless
+        the keys are too many to broadcast, nothing is shuffled either. ``wanted`` is computed
+        three times.
         """
         commits = self._open_commits()
         if not commits:
@@ -93,6 +124,8 @@ class StoredTable:
         rows = self._scan(commits)
         for key, (lowest, highest) in zip(on, bounds, strict=True):
             rows = rows.filter(F.col(key).isNull() | F.col(key).between(lowest, highest))
+        if self.sort_by in on:
+            rows = rows.filter(_near_values_of(wanted, self.sort_by))
         keys = F.broadcast(wanted.select(on)) if size <= MAX_BROADCAST_KEYS else wanted
         return self._current(_match(rows, keys, on, "left_semi"), commits)
 
@@ -106,62 +139,71 @@ class StoredTable:
         if self.has(label):
             return
         rows = self._stamped(self.combine(upserts) if self.combine else upserts)
-        if deletes is not None:
-            rows = rows.unionByName(self._stamped(self.lookup(deletes), deleted=True))
-        commits = self._open_commits()
-        if not commits:
-            self._commit(SNAPSHOT, label, rows)
-        elif self._is_due_for_snapshot(commits):
-            newest = rows.withColumn(COMMIT, F.lit(self._next_id()))
-            merged = self._settle(self._scan(commits).unionByName(newest))
-            self._commit(SNAPSHOT, label, self._stamped(merged))
-        else:
-            self._commit(CHANGES, label, rows)
+        if deletes is not None and self._open_commits():
+            rows = rows.unionByName(self._stamped(deletes.select(self.keys).to(self.schema), True))
+        self._append(label, rows, has_updates=True)
 
     def insert_new(self, label: str, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet and return them, on a replay as well."""
         if not self.has(label):
-            commits, unseen = self._open_commits(), rows.dropDuplicates(self.keys)
-            if len(commits) >= MAX_OPEN_COMMITS:
-                self.compact()
-            if commits:
+            unseen = rows.dropDuplicates(self.keys)
+            if self._open_commits():
                 unseen = materialize(unseen)
                 unseen = _match(unseen, self.lookup(unseen), self.keys, "left_anti")
-            self._commit(INSERTS, label, self._stamped(unseen))
-        own = [commit for commit in self._log() if commit.label == label]
+            self._append(label, self._stamped(unseen), has_updates=False)
+        own = [commit for commit in self._log if commit.label == label]
         return self._scan(own).select(self.schema.names)
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot, after which reading needs no shuffle."""
-        self._commit(SNAPSHOT, f"compaction-{uuid.uuid4().hex}", self._stamped(self.read()))
+        """Write the current rows as one snapshot."""
+        self._fold(0)
 
-    def _log(self) -> list[Commit]:
-        names = Location(self.spark, f"{self.path}/{LOG}").names()
-        return [Commit(*name.split(".")) for name in names if not name.startswith(".")]
+    def superseded(self) -> list[str]:
+        """The folders that no new reader or replay needs, for the storage's retention job."""
+        in_use = set(self._open_commits())
+        latest_merge = [commit for commit in self._log if commit.label][-1:]
+        return [self._folder(each) for each in self._log if each not in {*in_use, *latest_merge}]
 
     def _open_commits(self) -> list[Commit]:
-        """The latest snapshot and all that follows it."""
-        log = self._log()
-        snapshots = [position for position, commit in enumerate(log) if commit.kind == SNAPSHOT]
-        return log[max(snapshots, default=0) :]
+        """The snapshot and the commits on top of it. Only markers not seen before are read."""
+        while (marker := self._next_marker()).exists():
+            commit = Commit(**json.loads(marker.read_text()))
+            self._log.append(commit)
+            self._in_use = [*self._in_use[: commit.depth], commit]
+        return self._in_use
 
-    def _next_id(self) -> str:
-        """Sorts after all earlier ids, and never meets the folder of an unfinished merge."""
-        return f"{self.version():010d}-{uuid.uuid4().hex[:12]}"
+    def _next_marker(self) -> Location:
+        return Location(self.spark, f"{self.path}/{LOG}/{len(self._log):010d}.json")
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/{COMMIT}={commit.id}"
 
-    def _commit(self, kind: str, label: str, rows: DataFrame) -> None:
-        if not LABEL.fullmatch(label):
-            raise ValueError(f"A label holds only letters, digits, '_' and '-', unlike {label!r}")
-        commit = Commit(self._next_id(), kind, label)
-        formats.writer(rows).save(self._folder(commit), partitionBy=self.partition_by)
-        Location(self.spark, f"{self.path}/{LOG}/{'.'.join(commit)}").create()
-
-    def _is_due_for_snapshot(self, commits: list[Commit]) -> bool:
-        oldest, *later = (Location(self.spark, self._folder(commit)).size() for commit in commits)
-        return len(commits) >= MAX_OPEN_COMMITS or sum(later) > oldest
+    def _append(self, label: str, rows: DataFrame, has_updates: bool) -> None:
+        if not label:
+            raise ValueError("A merge needs a label")
+        commits = self._open_commits()
+        if len(commits) >= MAX_OPEN_COMMITS:
+            sizes = [Location(self.spark, self._folder(commit)).size() for commit in commits]
+            outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            self._fold(next(outweighed, len(commits) - 2))
+        self._commit(label, len(self._open_commits()), has_updates, rows)
+
+    def _fold(self, depth: int) -> None:
+        """Rewrite the commits from ``depth`` on as one. Deletes matter while older ones remain."""
+        folded = self._open_commits()[depth:]
+        rows = self._scan(folded)
+        rows = self._settle(rows) if _have_conflicts(folded) else rows.drop(COMMIT)
+        has_updates = any(commit.has_updates for commit in folded)
+        self._commit("", depth, has_updates, rows if depth else rows.filter(~F.col(DELETED)))
+
+    def _commit(self, label: str, depth: int, has_updates: bool, rows: DataFrame) -> None:
+        # The id sorts after all earlier ones, and never meets the folder of an unfinished merge.
+        commit = Commit(f"{len(self._log):010d}-{uuid.uuid4().hex[:12]}", label, depth, has_updates)
+        order = list(dict.fromkeys([*self.partition_by, self.sort_by, *self.keys]))
+        in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(order)
+        formats.writer(in_ranges).save(self._folder(commit), partitionBy=self.partition_by)
+        self._next_marker().create(json.dumps(commit._asdict()))
+        self._open_commits()
 
     def _stamped(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema).withColumn(DELETED, F.lit(deleted))
@@ -175,19 +217,37 @@ class StoredTable:
         return formats.restore_site(rows) if "site" in self.partition_by else rows
 
     def _current(self, rows: DataFrame, commits: list[Commit]) -> DataFrame:
-        has_conflicts = any(commit.kind == CHANGES for commit in commits)
-        return (self._settle(rows) if has_conflicts else rows).select(self.schema.names)
+        if _have_conflicts(commits):
+            rows = self._settle(rows).filter(~F.col(DELETED))
+        return rows.select(self.schema.names)
 
     def _settle(self, rows: DataFrame) -> DataFrame:
+        """One row per key, which may be a delete."""
         if self.combine:
-            return self.combine(rows.select(self.schema.names))
+            return self._stamped(self.combine(rows.select(self.schema.names)))
         values = [name for name in self.schema.names if name not in self.keys]
-        return (
-            rows.groupBy(self.keys)
-            .agg(F.max_by(F.struct(*values, DELETED), COMMIT).alias("latest"))
-            .select(*self.keys, "latest.*")
-            .filter(~F.col(DELETED))
-        )
+        latest = F.max_by(F.struct(*values, DELETED), COMMIT).alias("latest")
+        return rows.groupBy(self.keys).agg(latest).select(*self.keys, "latest.*")
+
+
+def _have_conflicts(commits: list[Commit]) -> bool:
+    return any(commit.has_updates for commit in commits[1:])
+
+
+def _near_values_of(wanted: DataFrame, key: str) -> Column:
+    """A filter for the scan: null, or a few ranges that hold all wanted values of the key."""
+    listed = wanted.select(key).dropna().distinct().take(MAX_LISTED_VALUES + 1)
+    if len(listed) > MAX_LISTED_VALUES:
+        return F.lit(True)
+    values = sorted(value for (value,) in listed)
+    by_gap = sorted(range(1, len(values)), key=lambda at: _gap(values[at - 1], values[at]))
+    cuts = sorted({0, *by_gap[1 - MAX_RANGES :], len(values)})
+    ranges = (F.col(key).between(values[first], values[stop - 1]) for first, stop in pairwise(cuts))
+    return any_of([F.col(key).isNull(), *ranges])
+
+
+def _gap(lower, upper):
+    return -len(commonprefix([lower, upper])) if isinstance(lower, str) else upper - lower
 
 
 def _match(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -38,10 +38,8 @@ def stream_index_event(
     table = StoredTable(spark, child_path(folder, name), INDICATION_SCHEMA, [PATIENT])
 
     def store(patients: DataFrame, label: str) -> None:
-        if table.has(label):
-            # Spark saves a batch's state only by computing it, so a replay has to run as well.
-            patients.write.format("noop").mode("append").save()
-        table.merge(label, patients)
+        # Spark saves a batch's state by computing it, so that must happen once, on a replay too.
+        table.merge(label, materialize(patients))
 
     index = streaming_study(spark, data_dir, design, pace, *design.index_tables).index
     run_stream(index, store, folder, name, pace, "update")
@@ -73,7 +71,8 @@ def stream_incident_conditions(
     )
 
     def store(diagnoses: DataFrame, label: str) -> None:
-        aligned = onsets.align_days(diagnoses, cohort.read(), CATEGORY)
+        days = materialize(onsets.event_days(diagnoses, CATEGORY))
+        aligned = onsets.align_days(days, cohort.lookup(days.select(PATIENT).distinct()), CATEGORY)
         arrived = materialize(onsets.first_occurrences(aligned, window=design.window))
         touched = materialize(_earliest(arrived.unionByName(firsts.lookup(arrived))))
         findings.merge(label, onsets.new_onsets(touched), touched.filter(F.col("first_offset") < 0))

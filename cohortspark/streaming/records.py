@@ -32,8 +32,14 @@ def stream_indications(
     one.
     """
     folder, name = output_folder(spark, folder), "distinct_indications"
-    path = child_path(folder, name)
-    table = StoredTable(spark, path, INDICATION_SCHEMA, INDICATION_COLUMNS, partition_by=["site"])
+    table = StoredTable(
+        spark,
+        child_path(folder, name),
+        INDICATION_SCHEMA,
+        INDICATION_COLUMNS,
+        partition_by=["site"],
+        sort_by="index_date",
+    )
     arriving = streaming_study(spark, data_dir, design, pace, *EVENT_TABLES).indications()
     run_stream(arriving, lambda rows, label: table.insert_new(label, rows), folder, name, pace)
     return table.read()
@@ -58,6 +64,7 @@ def stream_diagnosis_upsert(
         CURRENT_DIAGNOSIS_SCHEMA,
         RECORD,
         combine=lambda versions: latest_version(versions, RECORD),
+        sort_by="diagnosisid",
     )
     arriving = streaming_study(spark, data_dir, design, pace, "diagnosis").tables["diagnosis"]
     versions = arriving.select(table.schema.names)

@@ -18,15 +18,16 @@ from cohortspark.streaming.runner import CATCH_UP, Pace, run_stream
 from cohortspark.streaming.study import streaming_study
 from cohortspark.vocabulary import LAB, PATIENT, PAXLOVID
 
-WEEK = ["site", "week_start"]
+# Dates lead the keys, so that a batch finds its recent days in a few stored ranges.
+WEEK = ["week_start", "site"]
 TALLIES = ["tests", "positives"]
 WEEK_SCHEMA = "site string, week_start date, tests bigint, positives bigint, positivity double"
 COUNTED_KEYS = [*WEEK, "lab_result_cm_id", "tally"]
 COUNTED_SCHEMA = "site string, week_start date, lab_result_cm_id bigint, tally string"
 
-EVENT_KEYS = [PATIENT, "index_type", "index_date"]
+EVENT_KEYS = ["index_date", PATIENT, "index_type"]
 EVENT_SCHEMA = f"{PATIENT} string, index_type string, index_date date"
-MATCH_KEYS = [PATIENT, "test_date", "treatment_date"]
+MATCH_KEYS = ["test_date", PATIENT, "treatment_date"]
 MATCH_SCHEMA = f"{PATIENT} string, test_date date, treatment_date date, days_to_treatment int"
 
 
@@ -83,7 +84,7 @@ def stream_test_to_treatment(
 ) -> DataFrame:
     """Match positive tests with Paxlovid prescriptions that start soon after, in any arrival order.
 
-    Test and treatment days are stored, and only a batch's own patients are matched again.
+    Test and treatment days are stored, and only those near a batch's own are matched again.
     """
     folder, name = output_folder(spark, folder), "test_to_treatment"
     matches = StoredTable(spark, child_path(folder, name), MATCH_SCHEMA, MATCH_KEYS)
@@ -91,7 +92,11 @@ def stream_test_to_treatment(
 
     def store(rows: DataFrame, label: str) -> None:
         arrived = materialize(rows.distinct())
-        history = arrived.unionByName(events.lookup(arrived.select(PATIENT)))
+        shift = F.explode(F.sequence(F.lit(-max_days), F.lit(max_days)))
+        nearby = arrived.withColumn("shift", shift).select(
+            PATIENT, F.date_add("index_date", "shift").alias("index_date")
+        )
+        history = arrived.unionByName(events.lookup(nearby))
         is_test = F.col("index_type") == LAB
         tests, treatments = history.filter(is_test), history.filter(~is_test)
         matches.insert_new(label, treatments_after_tests(tests, treatments, max_days))

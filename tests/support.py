@@ -108,6 +108,22 @@ def planned(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_moved(frame, operator):
+    """How many rows the operators of this name passed on when the frame was last collected."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        metric = "shuffleRecordsWritten" if operator == "Exchange" else "numOutputRows"
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(operator) else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def rows_of(result, *columns):
     """A DataFrame's or Arrow table's rows as sorted tuples."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
