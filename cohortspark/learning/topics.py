@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.codes import code_family
 from cohortspark.operators.lookups import join_lookup
-from cohortspark.runtime import distinct_values, local_table, materialize
+from cohortspark.runtime import local_table, materialize
 from cohortspark.vocabulary import PATIENT
 
-# The model holds a weight per topic and term. A term is a code or, for the rarer codes, a family.
-MAX_OWN_TERMS = 20_000
-MAX_FAMILIES = 36**3
 ITERATIONS = 30
-MIN_BATCH_PATIENTS = 20_000
 TERMS_PER_TOPIC = 10
 
 MIXTURE_SCHEMA = f"{PATIENT} string, topic_no int, topic_weight double, topic_codes string"
@@ -27,8 +23,11 @@ def learn_topics(
 ) -> tuple[DataFrame, DataFrame]:
     """Learn ``count`` topics. A code with under ``min_patients`` patients counts as its family.
 
+    Every step of the fit runs over all patients. The model holds a weight for each topic and each
+    term in use, so its size follows the coding systems and not the number of patients.
+
     Args:
-        patient_codes: One row per patient and well-formed ``dx``.
+        patient_codes: One row per patient and ``dx`` of at least three characters.
 
     Returns:
         One row per patient and topic, with weights that add up to 1 for each patient; and the
@@ -37,17 +36,14 @@ def learn_topics(
     spark = patient_codes.sparkSession
     bags = _bags_of_terms(materialize(patient_codes), min_patients)
     terms = bags.select(F.explode("terms").alias("term"))
-    vocabulary = distinct_values(terms, "term", MAX_OWN_TERMS + MAX_FAMILIES)
+    vocabulary = sorted(term for (term,) in terms.distinct().collect())
     if not vocabulary:
         return local_table(spark, [], MIXTURE_SCHEMA), local_table(spark, [], TOPIC_SCHEMA)
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     documents = vectorizer.transform(bags).withMetadata("features", {})
-    # The online optimiser takes a share of the patients per step, and all of them about twice.
-    batch_share = min(1.0, max(2 / ITERATIONS, MIN_BATCH_PATIENTS / bags.count()))
-    model = LDA(
-        k=count, maxIter=ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
-    ).fit(documents)
+    learner = LDA(k=count, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+    model = learner.fit(documents)
 
     topics = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
     captions = [" ".join(vocabulary[term] for term in topic.termIndices) for topic in topics]
@@ -73,10 +69,9 @@ def learn_topics(
 def _bags_of_terms(patient_codes: DataFrame, min_patients: int) -> DataFrame:
     """Each patient's distinct terms, spread over all cores in an order that repeats."""
     common = patient_codes.groupBy("dx").count().filter(F.col("count") >= min_patients)
-    own_terms = common.orderBy(F.desc("count"), "dx").limit(MAX_OWN_TERMS)
     term = F.when(F.col("count").isNull(), code_family("dx")).otherwise(F.col("dx"))
     return materialize(
-        join_lookup(patient_codes, own_terms, "dx", "left")
+        join_lookup(patient_codes, common, "dx", "left")
         .select(PATIENT, term.alias("term"))
         .distinct()
         .repartition(patient_codes.sparkSession.sparkContext.defaultParallelism, PATIENT)

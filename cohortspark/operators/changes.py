@@ -1,8 +1,9 @@
 """Differences between two runs of the same result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.values import quoted
 from cohortspark.vocabulary import CATEGORY, PATIENT
 
 FINDING_KEYS = [PATIENT, CATEGORY]
@@ -10,6 +11,13 @@ FINDING_SCHEMA = f"{PATIENT} string, {CATEGORY} string, days_incidence int, date
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 
+def content_digest(rows: DataFrame) -> Column:
+    """An aggregate that changes with any value, null or repeat in the rows, but not their order."""
+    values = [part for name in rows.columns for part in (quoted(name).isNull(), quoted(name))]
+    total = F.sum(F.xxhash64(*values).cast("decimal(38, 0)"))
+    return F.md5(F.concat_ws(" ", F.count("*"), total))
+
+
 def changed_findings(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one set of new conditions into another."""
 

@@ -35,10 +35,12 @@ def select_cohort(
     return criteria_met(indications, criteria, patient).select(patient)
 
 
-def rows_of_cohort(rows: DataFrame, cohort: DataFrame, patient: str = PATIENT) -> DataFrame:
+def rows_of_cohort(
+    rows: DataFrame, cohort: DataFrame, patient: str = PATIENT, heavy: Sequence | None = None
+) -> DataFrame:
     """All rows, repeats included, of the patients who appear in ``cohort``."""
     members = cohort.select(patient).distinct()
-    return salted_join(rows, members, patient, "left_semi").select(rows.columns)
+    return salted_join(rows, members, patient, "left_semi", heavy).select(rows.columns)
 
 
 def index_candidates(

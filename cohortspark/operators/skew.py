@@ -1,8 +1,12 @@
-"""A join for event rows that cannot be aggregated first."""
+"""Joins for event rows that cannot be aggregated first."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.runtime import MAX_BROADCAST_KEYS
+
 SAMPLE_FRACTION = 0.01
 HEAVY_KEY_ROWS = 5_000
 # A key that is not among this many heaviest holds at most 0.2% of the rows.
@@ -18,22 +22,36 @@ def heavy_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in heavy.orderBy(F.desc("count"), key).take(MAX_HEAVY_KEYS)]
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    how: str = "inner",
+    heavy: Sequence | None = None,
+) -> DataFrame:
     """``rows.join(per_key, key, how)``, with the rows of heavy keys spread over all tasks.
 
     Only the heavy keys' rows of ``per_key`` are replicated. The salt hashes a row together with
     the partition that it was read from, which splits exact copies as well and comes out the
-    same when a lost task is run again.
+    same when a lost task is run again. Unless the ``heavy`` keys are given, a scan finds them.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"A salted join is one of {JOIN_TYPES}, not {how!r}")
-    heavy = [] if rows.isStreaming else heavy_keys(rows, key)
+    if heavy is None:
+        heavy = [] if rows.isStreaming else heavy_keys(rows, key)
     if not heavy:
         return rows.join(per_key, key, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_heavy = F.isnull(key) | F.col(key).isin(heavy)
+    is_heavy = F.isnull(key) | F.col(key).isin(list(heavy))
     salts = F.when(is_heavy, SALTS_PER_PARTITION * partitions).otherwise(1)
     spread = rows.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     replicated = per_key.filter(F.isnotnull(key)).withColumn("salt", every_salt)
     return spread.join(replicated, [key, "salt"], how).drop("salt")
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among saved distinct ``keys``; their number only picks the join."""
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return salted_join(rows, keys, key, "left_semi")

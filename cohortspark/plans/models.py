@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.design import DEFAULT_DESIGN, StudyDesign
-from cohortspark.functions.codes import is_dotted_code
+from cohortspark.functions.codes import code_family, respelled_code
 from cohortspark.functions.offsets import is_post_acute
 from cohortspark.learning import case_finding, classifier, risk
 from cohortspark.learning.clusters import cluster_patients
@@ -133,13 +133,15 @@ def diagnosis_topics(
 ) -> DataFrame:
     """Learn themes of post-acute diagnosis codes, and each patient's mixture of them.
 
-    The outcome definition plays no part. Each theme's leading codes are saved as ``topic_codes``.
+    The outcome definition plays no part. Misspelt codes are respelled, and only text too short to
+    name a code family is no diagnosis. Each theme's leading codes are saved as ``topic_codes``.
     """
     study = Study(spark, data_dir, design)
     recent = within(study.tables["diagnosis"], design.period, day="admit_date")
     aligned = align_rows(recent.select(PATIENT, "admit_date", "dx"), study.index)
-    post_acute = aligned.filter(is_post_acute(OFFSET, design.window) & is_dotted_code("dx"))
-    patient_codes = post_acute.select(PATIENT, "dx").distinct()
+    post_acute = aligned.filter(is_post_acute(OFFSET, design.window))
+    respelled = post_acute.select(PATIENT, respelled_code("dx").alias("dx"))
+    patient_codes = respelled.filter(code_family("dx").isNotNull()).distinct()
     mixtures, codes = learn_topics(patient_codes, topics, min_patients, seed)
     save_table(codes, output_folder(spark, folder), "topic_codes")
     return mixtures

@@ -1,18 +1,27 @@
 """Jobs that keep stored tables current as further deliveries come in."""
 
 from collections.abc import Callable
-from datetime import MAXYEAR, datetime, timezone
+from dataclasses import replace
+from datetime import MAXYEAR, date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.design import DEFAULT_DESIGN, StudyDesign
 from cohortspark.functions.dates import utc_date
-from cohortspark.operators.changes import DELETE, FINDING_KEYS, FINDING_SCHEMA, changed_findings
+from cohortspark.operators.changes import (
+    DELETE,
+    FINDING_KEYS,
+    FINDING_SCHEMA,
+    changed_findings,
+    content_digest,
+)
 from cohortspark.operators.demographics import DEMOGRAPHIC_COLUMNS
 from cohortspark.operators.lookups import keep_listed
+from cohortspark.operators.skew import rows_with_keys
 from cohortspark.plans.study import Study
-from cohortspark.runtime import MAX_BROADCAST_KEYS, collect_at_most, materialize, output_folder
+from cohortspark.runtime import collect_at_most, materialize, output_folder
+from cohortspark.sources.extract import run_label
 from cohortspark.sources.files import save_table
 from cohortspark.sources.filesystem import child_path
 from cohortspark.sources.stored_table import StoredTable
@@ -30,15 +39,15 @@ def demographic_upsert(
     """Merge each year's delivery into the stored current demographics, and return them.
 
     A run on the same folder skips the deliveries that are already in, so it resumes after a
-    stop. A year that has gained rows since is merged again, which is harmless.
+    stop. A delivery is known by a digest of its rows; a year that differs in any is merged again.
     """
     table = current_demographic_table(spark, output_folder(spark, folder))
     versions = Tables(spark, data_dir).raw("demographic")
-    sizes = versions.groupBy(F.year(utc_date("loaded_at")).alias("year")).count()
-    for year, size in sorted(collect_at_most(sizes, MAXYEAR, "years")):
+    digests = versions.groupBy(F.year(utc_date("loaded_at"))).agg(content_digest(versions))
+    for year, digest in sorted(collect_at_most(digests, MAXYEAR, "years")):
         start, end = (datetime(first, 1, 1, tzinfo=timezone.utc) for first in (year, year + 1))
         delivery = versions.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-        table.merge(f"{year}-{size}", delivery.withColumn("first_loaded_at", F.col("loaded_at")))
+        table.merge(f"{year}-{digest}", delivery.withColumn("first_loaded_at", F.col("loaded_at")))
     return table.read()
 
 
@@ -53,7 +62,8 @@ def incidence_refresh_changes(
     """Bring the stored new conditions up to date, and list what appeared, moved or was withdrawn.
 
     The stored table must reflect at least all rows loaded before ``since``; if there is none
-    yet, it is first built from exactly those. Only patients with later rows are computed again.
+    yet, it is first built from exactly those. Only patients with later rows are computed again,
+    unless the design or a code list has changed since the table was last written: then all are.
     Each refresh's list is kept beside the table as ``changes-<version>``.
     """
     folder = output_folder(spark, folder)
@@ -65,24 +75,27 @@ def incidence_refresh_changes(
         selected = {name: select(tables[name]) for name in design.index_tables}
         return Study(spark, data_dir, design, **selected)
 
-    is_later = F.col("loaded_at") >= since
-    table.merge("baseline", study_of(lambda rows: rows.filter(~is_later)).new_conditions)
+    is_later, rules = F.col("loaded_at") >= since, _rules_label(tables, design)
+    if not table.version():
+        baseline = study_of(lambda rows: rows.filter(~is_later)).new_conditions
+        table.merge(f"baseline-{rules}", baseline)
 
-    affected = materialize(_patients_with_evidence(study_of(lambda rows: rows.filter(is_later))))
-    are_few = affected.count() <= MAX_BROADCAST_KEYS
+    affected = None
+    if table.labels()[-1].endswith(rules):
+        later = study_of(lambda rows: rows.filter(is_later))
+        affected = materialize(_patients_with_evidence(later))
 
     def of_affected(rows: DataFrame) -> DataFrame:
-        """Picking many patients out would cost a shuffle, which is more than it saves."""
-        return rows.join(F.broadcast(affected), PATIENT, "left_semi") if are_few else rows
+        return rows if affected is None else rows_with_keys(rows, affected, PATIENT)
 
     recomputed = study_of(of_affected).new_conditions
-    label = f"changes-{table.version()}"
-    changes = save_table(changed_findings(of_affected(table.read()), recomputed), folder, label)
+    name = f"changes-{table.version()}"
+    changes = save_table(changed_findings(of_affected(table.read()), recomputed), folder, name)
     if not changes.isEmpty():
         is_delete = F.col("change_type") == DELETE
         renamed = {"new_days": "days_incidence", "new_date": "date_incidence"}
         upserts = changes.filter(~is_delete).withColumnsRenamed(renamed)
-        table.merge(label, upserts, changes.filter(is_delete))
+        table.merge(f"{name}-{rules}", upserts, changes.filter(is_delete))
     return changes
 
 
@@ -98,6 +111,13 @@ def _latest_since_first(versions: DataFrame) -> DataFrame:
     return versions.groupBy(CHART).agg(latest, first).select(*CHART, "first_loaded_at", "latest.*")
 
 
+def _rules_label(tables: Tables, design: StudyDesign) -> str:
+    """Stands for everything besides patients' rows that the findings depend on."""
+    lookups = (tables[name] for name in ("covid_tests", "pasc_definition"))
+    digests = [lookup.agg(content_digest(lookup)).first()[0] for lookup in lookups]
+    return run_label(replace(design, today=date.min), *digests)
+
+
 def _patients_with_evidence(study: Study) -> DataFrame:
     """The patients with any row that bears on an index date or on an outcome."""
     indications = study.indications_in_period(study.design.index_kinds)

@@ -10,6 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cohortspark.learning import classifier
+from cohortspark.learning import topics
 from cohortspark.plans import models
 from cohortspark.plans.estimation import adjusted_odds_ratios
 from tests.support import Delivery, assert_same_table, day, expected, rows_of
@@ -145,9 +146,7 @@ def test_few_distinct_patients_make_few_clusters(spark, tmp_path):
 
 def test_every_patient_with_a_post_acute_code_gets_a_mixture(spark, small_dir):
     aligned = expected(small_dir, "align_to_index").to_pandas().dropna()
-    is_usable = aligned.days_from_index.between(31, 180) & aligned.dx.str.fullmatch(
-        r"[A-Z\d]{3}(\.\w+)?"
-    )
+    is_usable = aligned.days_from_index.between(31, 180) & (aligned.dx.str.len() >= 3)
     mixtures = models.diagnosis_topics(spark, small_dir).toPandas()
     assert set(mixtures.syn_pt_id) == set(aligned.syn_pt_id[is_usable])
 
@@ -167,3 +166,22 @@ def test_topics_find_planted_themes(spark, tmp_path, folder):
     for patient, codes in zip(main_topics.syn_pt_id, main_topics.topic_codes, strict=True):
         assert {code[0] for code in codes.split()} == {patient.removeprefix("s_")[0]}
     assert spark.read.parquet(f"{folder}/topic_codes").count() == 30
+
+
+def test_topics_respell_codes_and_keep_a_vocabulary_of_any_size(spark, tmp_path, monkeypatch):
+    codes = [f"A{number // 1_000:02}.{number % 1_000}" for number in range(21_000)]
+    delivery, fits = Delivery().with_lookups().diagnose("0", 60, " a001 "), []
+    for number, code in enumerate(codes):
+        delivery.test(str(number)).diagnose(str(number), 60, code)
+    fit = topics.LDA.fit
+
+    def noted_fit(learner, documents):
+        model = fit(learner, documents)
+        terms = sum(row.features.numNonzeros() for row in documents.select("features").collect())
+        fits.append((learner.getSubsamplingRate(), model.vocabSize(), terms))
+        return model
+
+    monkeypatch.setattr(topics.LDA, "fit", noted_fit)
+    monkeypatch.setattr(topics, "ITERATIONS", 1)
+    models.diagnosis_topics(spark, delivery.write(tmp_path), topics=2, min_patients=1)
+    assert fits == [(1.0, 21_000, 21_001)]

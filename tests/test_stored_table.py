@@ -1,20 +1,25 @@
 """Stored tables and the jobs that refresh them."""
 
 import random
+import shutil
+import uuid
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cohortspark.operators import skew
 from cohortspark.operators.changes import FINDING_KEYS, FINDING_SCHEMA
+from cohortspark.operators.ordering import latest_version
 from cohortspark.plans import refresh
 from cohortspark.runtime import local_table
 from cohortspark.sources import stored_table
 from cohortspark.sources.filesystem import Location
 from cohortspark.sources.stored_table import StoredTable
-from tests.support import Delivery, assert_same_table, expected, rows_of
+from tests.support import Delivery, assert_same_table, expected, rows_moved, rows_of
 
 SCHEMA = "site string, id int, value string"
 
@@ -101,10 +106,68 @@ def test_older_demographics_never_overwrite_newer_ones(spark, tmp_path, folder):
 def test_refresh_brings_the_stored_conditions_up_to_date(
     spark, awkward_dir, folder, monkeypatch, broadcast_limit
 ):
-    monkeypatch.setattr(refresh, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_limit)
     changes = refresh.incidence_refresh_changes(spark, awkward_dir, folder=folder)
     assert_same_table(changes, expected(awkward_dir, "incidence_refresh_changes"))
     assert refresh.incidence_refresh_changes(spark, awkward_dir, folder=folder).isEmpty()
     stored = StoredTable(spark, f"{folder}/incident_conditions", FINDING_SCHEMA, FINDING_KEYS)
     assert stored.version() == 2
     assert_same_table(stored.read(), expected(awkward_dir, "stream_incident_conditions"))
+
+
+def test_a_delivery_of_the_same_size_with_other_rows_is_merged(spark, tmp_path, folder):
+    for patid in ("1", "2", "2"):
+        data_dir = Delivery().add("demographic", patid=patid).write(tmp_path / uuid.uuid4().hex)
+        current = refresh.demographic_upsert(spark, data_dir, folder=folder)
+    assert rows_of(current, "patid") == [("1",), ("2",)]
+    assert refresh.current_demographic_table(spark, folder).version() == 2
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 500_000])
+def test_a_changed_definition_reaches_patients_without_new_rows(
+    spark, tmp_path, folder, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_limit)
+    early = {"loaded_at": datetime(2021, 9, 1, tzinfo=timezone.utc)}
+    delivery = Delivery().with_lookups().test("1", **early).diagnose("1", 50, "K30", **early)
+
+    def changes():
+        found = refresh.incidence_refresh_changes(spark, delivery.write(tmp_path), folder=folder)
+        return rows_of(found, "syn_pt_id", "ccsr_category", "change_type")
+
+    delivery.test("2").diagnose("2", 50)
+    assert changes() == [("s_2", "Fever", "insert")]
+    delivery.define("K30", "Dyspepsia")
+    assert changes() == [("s_1", "Dyspepsia", "insert")]
+
+
+@pytest.mark.parametrize("has_own_rule", [False, True])
+def test_small_batches_neither_scan_nor_shuffle_a_large_table(spark, rows, folder, has_own_rule):
+    combine = partial(latest_version, keys=["id"], version="value") if has_own_rule else None
+    table = StoredTable(spark, folder, SCHEMA, ["id"], combine=combine)
+    table.merge("first", spark.range(600_000).selectExpr("'a' site", "int(id) id", "'1' value"))
+    table.merge("second", rows(("a", 7, "2")))
+    found = table.lookup(rows(("a", 7, None), ("a", 599_000, None)))
+    assert sorted(found.collect()) == [("a", 7, "2"), ("a", 599_000, "1")]
+    assert rows_moved(found, "Scan parquet") < 60_000
+    totals = table.read().agg(F.count("*"), F.count_if(F.col("value") == "2"))
+    assert totals.collect() == [(600_000, 1)]
+    assert rows_moved(totals, "Exchange") < 100
+
+
+def test_folding_spares_the_snapshot_and_frees_older_folders(
+    spark, table, rows, folder, monkeypatch
+):
+    monkeypatch.setattr(stored_table, "MAX_OPEN_COMMITS", 3)
+    table.merge("first", spark.range(9_000).selectExpr("'a' site", "int(id) id", "md5(string(id)) value"))
+    (snapshot,) = Path(folder).glob("commit_id=*")
+    for number in range(4):
+        table.merge(str(number), rows(("b", number, "new")), rows(("a", number, None)))
+    expired = [Path(path).name for path in table.superseded()]
+    assert len(expired) >= 3 and snapshot.name not in expired
+    rest = shutil.copytree(folder, f"{folder}_kept", ignore=shutil.ignore_patterns(*expired))
+    kept = StoredTable(spark, rest, SCHEMA, ["site", "id"], partition_by=["site"]).read()
+    assert rows_of(kept.groupBy("site").agg(F.count("*"), F.min("id"))) == [
+        ("a", 8_996, 4),
+        ("b", 4, 0),
+    ]
