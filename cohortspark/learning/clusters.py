@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.runtime import local_table, materialize
+from cohortspark.stats.fit import warn_unsettled
 from cohortspark.vocabulary import CATEGORY, PATIENT
 
 MAX_PASSES = 100
@@ -93,6 +94,8 @@ def _fit(sets: DataFrame, width: int, count: int) -> list[Cluster]:
         if not moved or np.array_equal(moved, centres):
             break
         centres = moved
+    else:
+        warn_unsettled("The clustering", MAX_PASSES)
     return clusters
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.values import total_of
 from cohortspark.runtime import materialize
-from cohortspark.stats.fit import Fit
+from cohortspark.stats.fit import Fit, warn_unsettled
 
 MAX_EVALUATIONS = 30
 TOLERANCE = 1e-8
@@ -120,4 +120,6 @@ def _maximize(
             return best + step, np.sqrt(np.diag(covariance))
         if np.abs(step).max() > LONG_STEP and step @ trial.gradient < NEGLIGIBLE_GAIN:
             break
+    else:
+        warn_unsettled("The Cox regression, which gives no estimates,", MAX_EVALUATIONS)
     return None, None

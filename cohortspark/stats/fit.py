@@ -1,5 +1,6 @@
 """The result of a regression."""
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,15 @@ from pyspark.sql import functions as F
 from cohortspark.runtime import local_table
 
 
+class ConvergenceWarning(UserWarning):
+    """An iterative fit used up its steps before it had settled."""
+
+
+def warn_unsettled(what: str, steps: int) -> None:
+    """Say that a fit stopped because of its step limit."""
+    warnings.warn(f"{what} had not settled after {steps} steps", ConvergenceWarning, stacklevel=3)
+
+
 @dataclass(frozen=True)
 class Fit:
     """Coefficients by term. They are None if the likelihood has no unique finite maximum."""

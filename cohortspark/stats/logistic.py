@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.values import total_of
 from cohortspark.runtime import materialize
-from cohortspark.stats.fit import Fit
+from cohortspark.stats.fit import Fit, warn_unsettled
 
 # When an outcome is separated, some coefficient keeps growing and the fit never settles.
 MAX_ITERATIONS = 30
@@ -44,6 +44,7 @@ def fit_logistic(patients: DataFrame, outcome: str, predictors: Sequence[str]) -
         tol=TOLERANCE,
     ).fit(assembler.transform(patterns))
     if model.summary.numIterations >= MAX_ITERATIONS:
+        warn_unsettled("The logistic regression, which gives no estimates,", MAX_ITERATIONS)
         return undetermined
     # Spark lists the intercept's standard error last.
     std_errors = np.roll(model.summary.coefficientStandardErrors, 1)
