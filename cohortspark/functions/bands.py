@@ -1,10 +1,12 @@
 """Numbers sorted into labelled bands."""
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortspark.design import DEFAULT_WINDOW, OnsetWindow
 from cohortspark.functions.values import ColumnOrName, as_column, or_else
 
 # Each table gives the lowest value of a band and that band's label.
@@ -20,10 +22,10 @@ AGE_BANDS = {
     56: "56-65",
     66: "66+",
 }
-ONSET_INTERVALS = {30: "30-59", 60: "60-89", 90: "90-119", 120: "120-149", 150: "150+"}
 CHARLSON_BANDS = {0: "0", 1: "1-3", 4: "4+"}
 CHARLSON_AGE_POINTS = {float("-inf"): 0, 50: 1, 60: 2, 70: 3, 80: 4}
 
+ONSET_INTERVAL_DAYS = 30
 UNKNOWN_AGE = "unknown"
 MISSING_AGE_POINTS = -111
 
@@ -43,9 +45,17 @@ def age_band(age: ColumnOrName) -> Column:
     return or_else(band(F.rint(_null_for_nan(age)), AGE_BANDS), UNKNOWN_AGE)
 
 
-def onset_interval(days: ColumnOrName) -> Column:
-    """The 30-day interval in which an onset falls; null before day 30."""
-    return band(days, ONSET_INTERVALS)
+def onset_intervals(window: OnsetWindow = DEFAULT_WINDOW) -> dict[int, str]:
+    """Bands from the blackout's last day to the horizon, cut at every multiple of 30 days."""
+    cuts = range(0, window.horizon, ONSET_INTERVAL_DAYS)
+    starts = [window.blackout_end, *(day for day in cuts if day > window.blackout_end)]
+    closed = {start: f"{start}-{after - 1}" for start, after in pairwise(starts)}
+    return closed | {starts[-1]: f"{starts[-1]}+"}
+
+
+def onset_interval(days: ColumnOrName, window: OnsetWindow = DEFAULT_WINDOW) -> Column:
+    """The interval in which an onset falls; null before the blackout's last day."""
+    return band(days, onset_intervals(window))
 
 
 def charlson_band(score: ColumnOrName) -> Column:

@@ -1,52 +1,34 @@
 """How often two categories appear in the same patient."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.operators.incidence import size_of
 from cohortspark.vocabulary import CATEGORY, PATIENT
 
-PARTNERS = "array<struct<partner:string,together:bigint,earlier:bigint>>"
-
 
-def category_pairs(onsets: DataFrame, categories: Sequence[str], cohort: DataFrame) -> DataFrame:
+def category_pairs(onsets: DataFrame, cohort: DataFrame) -> DataFrame:
     """Per pair of categories with a common patient: overlap, order of onset, Jaccard and lift.
 
-    No patient's pairs are ever listed. Each onset is set beside its patient's row of the onset
-    matrix and summed by category, so the rows stay as many as the onsets, and only the summed
-    category-by-category table is unfolded into pairs.
+    Each patient's own few onsets are paired and summed before the shuffle. An onset is paired with
+    itself too, which counts the patients of its category in the same pass.
     """
-    onset_days = F.map_from_entries(F.collect_list(F.struct(CATEGORY, "days_incidence")))
-    partner_columns = {name: f"partner_{position}" for position, name in enumerate(categories)}
-    beside = (
+    onset = F.struct(F.col(CATEGORY).alias("name"), F.col("days_incidence").alias("day"))
+    pairs = (
         onsets.groupBy(PATIENT)
-        .agg(onset_days.alias("onsets"))
-        .select(
-            *(F.col("onsets")[name].alias(column) for name, column in partner_columns.items()),
-            F.explode("onsets").alias("own", "day"),
+        .agg(F.sort_array(F.collect_list(onset)).alias("onsets"))
+        .select("onsets", F.posexplode("onsets").alias("position", "a"))
+        .select("a", F.explode(F.slice("onsets", F.col("position") + 1, F.size("onsets"))).alias("b"))
+        .groupBy(F.col("a.name").alias("category_a"), F.col("b.name").alias("category_b"))
+        .agg(
+            F.count("*").alias("patients"),
+            F.count_if(F.col("a.day") < F.col("b.day")).alias("a_first"),
+            F.count_if(F.col("b.day") < F.col("a.day")).alias("b_first"),
         )
     )
-    partners = [
-        F.struct(F.lit(name), F.count(column), F.count_if(F.col("day") < F.col(column)))
-        for name, column in partner_columns.items()
-    ]
-    directed = (
-        beside.groupBy("own")
-        .agg(F.count("*").alias("size"), F.array(*partners).cast(PARTNERS).alias("partners"))
-        .select("own", "size", F.inline("partners"))
-        .filter((F.col("own") != F.col("partner")) & (F.col("together") > 0))
-    )
-    pairs = directed.groupBy(
-        F.least("own", "partner").alias("category_a"),
-        F.greatest("own", "partner").alias("category_b"),
-    ).agg(
-        F.max("together").alias("patients"),
-        F.min_by("earlier", "own").alias("a_first"),
-        F.max_by("earlier", "own").alias("b_first"),
-        (F.max("together") / (F.sum("size") - F.max("together"))).alias("jaccard"),
-        F.product("size").alias("size_product"),
-    )
-    lift = F.col("patients").cast("double") * size_of(cohort) / F.col("size_product")
-    return pairs.withColumn("lift", lift).drop("size_product")
+    # No pair of a category has more patients than the one with itself.
+    size_a, size_b = (F.max("patients").over(Window.partitionBy(name)) for name in pairs.columns[:2])
+    both = F.col("patients").cast("double")
+    return pairs.withColumns(
+        {"jaccard": both / (size_a + size_b - both), "lift": both * size_of(cohort) / size_a / size_b}
+    ).filter(F.col("category_a") != F.col("category_b"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.design import DEFAULT_WINDOW, OnsetWindow
-from cohortspark.functions.bands import ONSET_INTERVALS
+from cohortspark.functions.bands import onset_intervals
 from cohortspark.functions.offsets import is_counted, is_post_acute
 from cohortspark.functions.values import or_else
 from cohortspark.operators.lookups import join_lookup
@@ -57,9 +57,11 @@ def monthly_onsets(onsets: DataFrame, group: str) -> DataFrame:
     )
 
 
-def onset_interval_counts(subphenotypes: DataFrame) -> DataFrame:
+def onset_interval_counts(
+    subphenotypes: DataFrame, window: OnsetWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Patients per subphenotype in each onset interval, empty intervals included."""
-    intervals = list(ONSET_INTERVALS.values())
+    intervals = list(onset_intervals(window).values())
     counts = [F.count_if(F.col("subphenotype_interval") == interval) for interval in intervals]
     return (
         subphenotypes.groupBy("subphenotype_name")

@@ -57,6 +57,11 @@ def align_days(
     return dated.withColumn(OFFSET, F.datediff(day, "index_date"))
 
 
+def with_saved_offset(events: DataFrame, patient: str = PATIENT) -> DataFrame:
+    """Give patients' events that carry ``index_to_admit`` their ``days_from_index``."""
+    return events.dropna(subset=patient).withColumn(OFFSET, -F.col(REVERSED_OFFSET).cast("int"))
+
+
 def first_occurrences(
     aligned: DataFrame,
     category: str = CATEGORY,
@@ -137,8 +142,7 @@ def incident_conditions(
         raise ValueError(f"Give exactly one of an index table and an {REVERSED_OFFSET} column")
     tagged = tag_categories(diagnosis, definition, category)
     if index is None:
-        offset = -F.col(REVERSED_OFFSET).cast("int")
-        aligned = tagged.dropna(subset=patient).withColumn(OFFSET, offset)
+        aligned = with_saved_offset(tagged, patient)
     else:
         aligned = align_days(tagged, index, category, patient=patient)
     firsts = first_occurrences(aligned, category, window, patient=patient)
@@ -146,10 +150,13 @@ def incident_conditions(
 
 
 def primary_subphenotype(
-    firsts: DataFrame, category: str = CATEGORY, patient: str = PATIENT
+    firsts: DataFrame,
+    category: str = CATEGORY,
+    patient: str = PATIENT,
+    window: OnsetWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
     """The earliest new category of each patient who has one; ties go to the first name."""
-    return _summarize_onsets(firsts, category, DEFAULT_WINDOW, patient).drop("has_new")
+    return _summarize_onsets(firsts, category, window, patient).drop("has_new")
 
 
 def patient_outcomes(
@@ -191,6 +198,6 @@ def _summarize_onsets(
             "has_new",
             F.col("earliest.name").alias("subphenotype_name"),
             F.col("earliest.days").alias("subphenotype_days"),
-            onset_interval("earliest.days").alias("subphenotype_interval"),
+            onset_interval("earliest.days", window).alias("subphenotype_interval"),
         )
     )

@@ -55,10 +55,13 @@ def age_groups(
 def age_years(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Give each cohort patient their age at infection and today, by their latest birth date."""
+    """Give each cohort patient their age at infection and today, by their latest birth date.
+
+    Both are null for a patient without a demographic row or a birth date.
+    """
     study = Study(spark, data_dir, design)
     columns = (PATIENT, "birth_date", "index_date", "age_as_of_index", "age_as_of_today")
-    return study.describe(study.index).select(*columns)
+    return study.describe(study.index, "left").select(*columns)
 
 
 def clean_sex(

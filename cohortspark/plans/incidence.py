@@ -57,10 +57,11 @@ def subphenotype_onset_table(
 ) -> DataFrame:
     """Tabulate patients by primary subphenotype and onset interval, labelled for charts.
 
-    Every subphenotype gets all five intervals, so that its shares stack to 1.
+    Every subphenotype gets all intervals, so that its shares stack to 1.
     """
     study = Study(spark, data_dir, design)
-    counts = incidence.onset_interval_counts(primary_subphenotype(study.matrix_cells))
+    subphenotypes = primary_subphenotype(study.matrix_cells, window=design.window)
+    counts = incidence.onset_interval_counts(subphenotypes, design.window)
     labelled = label_systems(counts, study.tables["system_crosswalk"], "subphenotype_name")
     keys = ("subphenotype_name", "subphenotype_interval")
     return labelled.select(*keys, "organ_system", "color", "patients", "patient_share")
@@ -106,4 +107,4 @@ def condition_cooccurrence(
     overlap with what chance would give. Onsets on the same day count as neither first.
     """
     study = Study(spark, data_dir, design)
-    return category_pairs(study.new_conditions, study.category_names, study.index)
+    return category_pairs(study.new_conditions, study.index)

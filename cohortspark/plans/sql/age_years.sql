@@ -2,4 +2,4 @@
 SELECT syn_pt_id, birth_date, index_date,
        (index_date - birth_date) / 365.2425::DOUBLE AS age_as_of_index, age_as_of_today
 FROM covid_index_event
-JOIN latest_demographics USING (syn_pt_id)
+LEFT JOIN latest_demographics USING (syn_pt_id)
