@@ -9,7 +9,14 @@ from dataclasses import replace
 from datetime import date, datetime, timezone
 from pathlib import Path
 
-from cohortspark.design import ALL_CRITERIA, DEFAULT_DESIGN, Period, StudyDesign
+from cohortspark.design import (
+    ALL_CRITERIA,
+    DEFAULT_DESIGN,
+    DIAGNOSIS_CODE_SETS,
+    DRUG_CODE_SETS,
+    Period,
+    StudyDesign,
+)
 from cohortspark.jobs import all_jobs
 from cohortspark.session import build_session
 from cohortspark.sources.extract import extract_per_site, extract_pooled
@@ -69,7 +76,8 @@ def _define_run(parser: argparse.ArgumentParser) -> None:
     add("--sites", nargs="+", help="sites that take part (default: all)")
     add("--start", type=date.fromisoformat, default=DEFAULT_DESIGN.period.start)
     add("--end", type=date.fromisoformat, default=DEFAULT_DESIGN.period.end)
-    add("--today", type=date.fromisoformat, default=DEFAULT_DESIGN.today)
+    add("--today", type=date.fromisoformat, default=date.today(), help="the day for current ages")
+    add("--codes", action="append", default=[], metavar="KIND=A,B", help="an indication's codes")
     add("--criteria", nargs="+", choices=list(CRITERIA), help="the case definition")
     add("--input", action="append", default=[], metavar="TABLE=PATH", help="a saved table to use")
     add("--set", action="append", default=[], metavar="KEYWORD=VALUE", help="any other job keyword")
@@ -126,10 +134,15 @@ def _source(options: argparse.Namespace) -> SiteSource:
 
 def _design(options: argparse.Namespace) -> StudyDesign:
     criteria = tuple(CRITERIA[name] for name in options.criteria or ())
+    codes = {kind: tuple(text.split(",")) for kind, text in _pairs(options.codes).items()}
+    if unknown := codes.keys() - {*DIAGNOSIS_CODE_SETS, *DRUG_CODE_SETS}:
+        raise ValueError(f"No kind of indication is called {sorted(unknown)}")
     return StudyDesign(
         period=Period(options.start, options.end),
         sites=options.sites and tuple(options.sites),
         criteria=criteria or DEFAULT_DESIGN.criteria,
+        diagnosis_code_sets={kind: codes.get(kind, own) for kind, own in DIAGNOSIS_CODE_SETS.items()},
+        drug_code_sets={kind: codes.get(kind, own) for kind, own in DRUG_CODE_SETS.items()},
         today=options.today,
         inputs=_pairs(options.input),
     )
@@ -141,7 +154,8 @@ def _keywords(job: Callable, options: argparse.Namespace) -> dict[str, object]:
     keywords = {key: _parsed(text, defaults.get(key)) for key, text in _pairs(options.set).items()}
     if options.folder:
         keywords["folder"] = options.folder
-    if "design" in defaults or replace(design, sites=None) != DEFAULT_DESIGN:
+    is_usual = replace(design, sites=None) == replace(DEFAULT_DESIGN, today=design.today)
+    if "design" in defaults or not is_usual:
         keywords["design"] = design
     elif design.sites:
         keywords["sites"] = design.sites
@@ -163,13 +177,14 @@ def _parsed(text: str, default: object) -> object:
             return BOOLEANS[text.lower()]
         case bool():
             raise ValueError(f"Expected true or false, not {text!r}")
-        case int():
-            return int(text)
+        case int() | float():
+            return type(default)(text)
         case datetime():
             instant = datetime.fromisoformat(text)
             return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
         case date():
             return date.fromisoformat(text)
         case tuple():
-            return tuple(_parsed(part, default[0]) for part in text.split(",") if part)
+            like = default[0] if default else ""
+            return tuple(_parsed(part, like) for part in text.split(",") if part)
     return text

@@ -106,8 +106,8 @@ class StudyDesign:
         drug_code_sets: Indication kind to the drug codes that signal it.
         today: The day on which current ages are taken, fixed so that reruns agree.
         inputs: Table name to the path of Parquet or CSV data to use in its place. Naming a saved
-            ``index`` or ``indications`` table spares every job the work of deriving it. Saved
-            indications must hold every kind that the job uses.
+            ``index`` or ``indications`` table spares every job the work of deriving it. Kinds that
+            saved indications lack are built from the raw tables.
     """
 
     period: Period = STUDY_PERIOD

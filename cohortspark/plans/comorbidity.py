@@ -19,13 +19,15 @@ def charlson_score(
     *,
     design: StudyDesign = DEFAULT_DESIGN,
     mapping: TableInput = None,
+    aligned: TableInput = None,
     folder: str | None = None,
 ) -> DataFrame:
     """Give each patient with any comorbidity their categories, Charlson score and its band.
 
     The wide table, with one weight column per category, is saved as ``charlson_weights``.
+    With ``aligned``, a saved result of ``align_to_index``, no other patient table is read.
     """
-    study = Study(spark, data_dir, design, charlson_mapping=mapping)
+    study = Study(spark, data_dir, design, charlson_mapping=mapping, aligned=aligned)
     conditions = materialize(study.comorbidities)
     weights = comorbidity.weight_matrix(conditions, distinct_values(study.mapping, "category"))
     save_table(weights, output_folder(spark, folder), "charlson_weights")

@@ -1,4 +1,8 @@
-"""Jobs that pull tables from the sites, conform them and save them."""
+"""Jobs that pull tables from the sites, conform them and save them.
+
+A job with a ``skip_failed`` keyword saves the sound sites and a report of all, and then raises
+``SitesFailed`` if any site is missing from its result, unless that keyword is set.
+"""
 
 from collections.abc import Sequence
 
@@ -10,7 +14,7 @@ from cohortspark.operators.tabulation import profile_tables
 from cohortspark.plans.study import Study
 from cohortspark.runtime import output_folder, run_concurrently, union_all
 from cohortspark.sources.conform import COLUMN_TYPES, Registry, conform, conversion_report
-from cohortspark.sources.extract import extract_per_site, extract_pooled
+from cohortspark.sources.extract import Extract, extract_per_site, extract_pooled
 from cohortspark.sources.files import save_table
 from cohortspark.sources.formats import PARQUET
 from cohortspark.sources.sites import PooledSites, PreviewSites, tables_in
@@ -51,7 +55,7 @@ def multi_site_extract(
     *,
     template: str = DIAGNOSIS_TEMPLATE,
     sites: Sequence[str] | None = None,
-    awaited_sites: Sequence[str] = ("site_missing",),
+    awaited_sites: Sequence[str] = (),
     folder: str | None = None,
     name: str = "diagnosis",
     file_format: str = PARQUET,
@@ -83,16 +87,14 @@ def per_site_extract(
 ) -> DataFrame:
     """Save prescriptions in one folder per site, and return the rows of all folders.
 
-    Only the listed ``sites`` are replaced, and with ``resume`` only those not yet finished.
-    Without a list, every site is saved and the first is then refreshed on its own, so that a
-    new set-up has been through both kinds of run.
+    Only the listed ``sites`` are replaced, by default all, and with ``resume`` only those not yet
+    finished. A site that fails is skipped; each site's status is saved as ``<name>_report``.
     """
     folder = output_folder(spark, folder)
     source = _source_for(spark, data_dir, template)
-    runs = [source.sites, source.sites[:1]] if sites is None else [sites]
-    for listed in runs:
-        saved = extract_per_site(source, template, listed, folder, name, file_format, resume=resume)
-    return saved.dataset.read()
+    sites = source.sites if sites is None else sites
+    extract = extract_per_site(source, template, sites, folder, name, file_format, resume=resume)
+    return extract.conclude(skip_failed=True).dataset.read()
 
 
 def csv_extract(
@@ -101,13 +103,15 @@ def csv_extract(
     *,
     sites: Sequence[str] | None = None,
     folder: str | None = None,
+    skip_failed: bool = False,
 ) -> DataFrame:
     """Save all sites' lab results as CSV and return them as read back with their schema.
 
     Free text survives with its quotes, line breaks and padding, and codes keep their leading
     zeros. Only empty text changes: it comes back as null.
     """
-    return _extract(spark, data_dir, LAB_TEMPLATE, sites, folder, "lab_result_cm", "CSV")
+    saved = _extract(spark, data_dir, LAB_TEMPLATE, sites, folder, "lab_result_cm", "CSV")
+    return saved.conclude(skip_failed).read()
 
 
 def parquet_roundtrip(
@@ -116,9 +120,11 @@ def parquet_roundtrip(
     *,
     sites: Sequence[str] | None = None,
     folder: str | None = None,
+    skip_failed: bool = False,
 ) -> DataFrame:
     """Save all sites' vaccine doses as compressed Parquet and return them as read back."""
-    return _extract(spark, data_dir, IMMUNIZATION_TEMPLATE, sites, folder, "immunization", PARQUET)
+    saved = _extract(spark, data_dir, IMMUNIZATION_TEMPLATE, sites, folder, "immunization", PARQUET)
+    return saved.conclude(skip_failed).read()
 
 
 def site_preview(
@@ -129,6 +135,7 @@ def site_preview(
     rows: int = 100,
     sites: Sequence[str] | None = None,
     folder: str | None = None,
+    skip_failed: bool = False,
 ) -> DataFrame:
     """Try an extraction on a few arbitrary demographic rows of each site before the full run.
 
@@ -137,7 +144,8 @@ def site_preview(
     source = _source_for(spark, data_dir, template)
     sites = source.sites if sites is None else sites
     preview, folder = PreviewSites(source, rows), output_folder(spark, folder)
-    return extract_pooled(preview, template, sites, folder, "demographic_test").read()
+    saved = extract_pooled(preview, template, sites, folder, "demographic_test")
+    return saved.conclude(skip_failed).read()
 
 
 def cohort_demographics(
@@ -227,8 +235,8 @@ def _extract(
     folder: str | None,
     name: str,
     file_format: str,
-) -> DataFrame:
+) -> Extract:
     source = _source_for(spark, data_dir, template)
     sites = source.sites if sites is None else sites
     folder = output_folder(spark, folder)
-    return extract_pooled(source, template, sites, folder, name, file_format).read()
+    return extract_pooled(source, template, sites, folder, name, file_format)

@@ -74,14 +74,15 @@ def run_study(
         for target in targets.values():
             target.reopen(sites)
     indications = store_indications(source, sites, lookup_dir, design, main_folder, resume)
+    kinds = indications.dataset.contents
 
     def save_extract(name: str) -> Extract:
         tables, build = EXTRACTS[name]
 
         def rows_of(batch: Sequence[str]) -> DataFrame:
             inputs = {table: source.table(table, batch) for table in tables}
-            stored = indications.dataset.read(batch)
-            return build(Study(spark, lookup_dir, design, indications=stored, **inputs))
+            study = Study(spark, lookup_dir, design, **inputs)
+            return build(study.use_indications(indications.dataset.read(batch), kinds))
 
         batches, label = source.batches(indications.loaded), design_label(design)
         return refresh_sites(targets[name], batches, rows_of, label=label, resume=resume)
@@ -93,7 +94,8 @@ def run_study(
         raise NoSiteLoaded(failures)
 
     saved = {name: target.read(complete) for name, target in targets.items()}
-    study = Study(spark, lookup_dir, design, indications=saved.pop("index_all"), **saved)
+    in_period = saved.pop("index_all")
+    study = Study(spark, lookup_dir, design, **saved).use_indications(in_period, kinds)
     results = child_path(main_folder, "result")
     save_table(site_statuses(spark, complete, failures), results, "site_report")
     flat_file = save_table(study.flat_file, results, "flat_file")

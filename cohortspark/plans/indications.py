@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.design import DEFAULT_DESIGN, StudyDesign
 from cohortspark.operators import indications
-from cohortspark.plans.study import EVENT_TABLES, Study
+from cohortspark.plans.study import EVENT_TABLES, Study, stored_kinds
 from cohortspark.runtime import output_folder
 from cohortspark.sources.extract import Extract, refresh_sites, run_label
 from cohortspark.sources.filesystem import child_path
@@ -27,16 +28,19 @@ def indication_table(
     design: StudyDesign = DEFAULT_DESIGN,
     folder: str | None = None,
     resume: bool = False,
+    skip_failed: bool = False,
 ) -> DataFrame:
     """Rebuild the stored indications of the design's sites, and return the whole stored table.
 
     Other sites' rows stay as they are. With ``resume``, sites that a stopped run finished are
-    not rebuilt.
+    not rebuilt. Each site's status is saved as ``indications_report``. A site that fails keeps its
+    older rows, so the job then raises ``SitesFailed``, unless ``skip_failed`` is set.
     """
     source = PooledSites(Tables(spark, data_dir, given=design.inputs), EVENT_TABLES)
     sites = source.sites if design.sites is None else design.sites
     folder = output_folder(spark, folder)
-    return store_indications(source, sites, data_dir, design, folder, resume).dataset.read()
+    stored = store_indications(source, sites, data_dir, design, folder, resume)
+    return stored.conclude(skip_failed).dataset.read()
 
 
 def build_indications(
@@ -103,19 +107,23 @@ def store_indications(
     folder: str,
     resume: bool = False,
 ) -> Extract:
-    """Rebuild the sites' folders of ``folder/indications`` from any kind of source."""
+    """Rebuild the sites' folders of ``folder/indications`` from any kind of source.
+
+    They hold tests, COVID-19 diagnoses, Paxlovid and every further kind in the case definition.
+    """
+    kinds = stored_kinds(design)
 
     def rows_of(batch: Sequence[str]) -> DataFrame:
         raw = {name: source.table(name, batch) for name in EVENT_TABLES}
         study = Study(source.spark, lookup_dir, replace(design, sites=tuple(batch)), **raw)
         # Few raw rows are indications; unless gathered, they would make a host of tiny files.
-        return study.indications().hint("rebalance")
+        return study.indications(kinds).hint("rebalance")
 
-    target = SiteDataset(source.spark, child_path(folder, "indications"))
+    target = SiteDataset(source.spark, child_path(folder, "indications"), contents=kinds)
     label = design_label(design)
     return refresh_sites(target, source.batches(sites), rows_of, label=label, resume=resume)
 
 
 def design_label(design: StudyDesign) -> str:
-    """Stands for all that shapes a site's rows, which the list of other sites does not."""
-    return run_label(replace(design, sites=None))
+    """Stands for all that shapes a site's rows, which other sites and the date do not."""
+    return run_label(replace(design, sites=None, today=date.min))

@@ -1,4 +1,8 @@
-"""Jobs that find what each patient newly developed after infection."""
+"""Jobs that find what each patient newly developed after infection.
+
+Where a job takes them, ``category`` is the definition's column to group codes by, and ``aligned``
+is a saved result of ``align_to_index`` to read in place of all patient tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,24 +85,30 @@ def patient_outcome(
     index: TableInput = None,
     diagnosis: TableInput = None,
     definition: TableInput = None,
+    category: str = CATEGORY,
 ) -> DataFrame:
     """Give every cohort patient a long-COVID status and a primary subphenotype with its onset.
 
     ``pasc_yn`` is 1 if some category first appeared after the blackout. The subphenotype is the
     earliest category to appear, and is null for a patient without one.
     """
-    study = Study(
-        spark, data_dir, design, index=index, diagnosis=diagnosis, pasc_definition=definition
-    )
+    given = {"index": index, "diagnosis": diagnosis, "pasc_definition": definition}
+    study = Study(spark, data_dir, design, category, **given)
     patients = study.index.select(PATIENT, "index_date")
     return onsets.patient_outcomes(patients, study.matrix_cells, window=design.window)
 
 
 def primary_subphenotype(
-    spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    design: StudyDesign = DEFAULT_DESIGN,
+    category: str = CATEGORY,
+    aligned: TableInput = None,
 ) -> DataFrame:
     """Name the first new category of each patient who has one, with its day and interval."""
-    return onsets.primary_subphenotype(Study(spark, data_dir, design).matrix_cells)
+    cells = Study(spark, data_dir, design, category, aligned=aligned).matrix_cells
+    return onsets.primary_subphenotype(cells, window=design.window)
 
 
 def distinct_events(
@@ -113,7 +123,7 @@ def onset_interval(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Place every new condition, not only the primary one, in its 30-day onset interval."""
-    interval = bands.onset_interval("days_incidence").alias("onset_interval")
+    interval = bands.onset_interval("days_incidence", design.window).alias("onset_interval")
     conditions = Study(spark, data_dir, design).new_conditions
     return conditions.select(PATIENT, CATEGORY, "days_incidence", interval)
 
@@ -123,6 +133,9 @@ def first_offset_matrix(
     data_dir: str,
     *,
     design: StudyDesign = DEFAULT_DESIGN,
+    category: str = CATEGORY,
+    aligned: TableInput = None,
+    definition: TableInput = None,
     folder: str | None = None,
 ) -> DataFrame:
     """Save the patient-by-category matrix of first offsets, and return its filled cells.
@@ -130,10 +143,10 @@ def first_offset_matrix(
     A cell holds the days from the index date to the category's first diagnosis outside the
     blackout, whose two edge days count here. Negative means pre-existing.
     """
-    study = Study(spark, data_dir, design)
+    study = Study(spark, data_dir, design, category, aligned=aligned, pasc_definition=definition)
     matrix = matrices.to_wide(study.matrix_cells, "first_offset", study.category_names)
     saved = save_table(matrix, output_folder(spark, folder), "first_offset_matrix")
-    return matrices.to_long(saved, "first_offset", study.category_names).dropna()
+    return matrices.to_long(saved, "first_offset", study.category_names, category=category).dropna()
 
 
 def first_date_matrix(
@@ -142,18 +155,21 @@ def first_date_matrix(
     *,
     design: StudyDesign = DEFAULT_DESIGN,
     every_category: bool = False,
+    category: str = CATEGORY,
+    aligned: TableInput = None,
+    definition: TableInput = None,
     folder: str | None = None,
 ) -> DataFrame:
     """Save the matrix of first diagnosis dates, and return all dates with the earliest marked.
 
     The saved matrix holds only each patient's earliest date, unless ``every_category`` is set.
     """
-    study = Study(spark, data_dir, design)
+    study = Study(spark, data_dir, design, category, aligned=aligned, pasc_definition=definition)
     cells = materialize(matrices.mark_earliest(study.matrix_cells.drop("first_offset")))
     shown = cells if every_category else cells.filter("is_earliest")
     matrix = matrices.to_wide(shown, "first_date", study.category_names)
     save_table(matrix, output_folder(spark, folder), "first_date_matrix")
-    return cells
+    return cells.withColumnRenamed(CATEGORY, category)
 
 
 def status_matrix(
@@ -161,17 +177,20 @@ def status_matrix(
     data_dir: str,
     *,
     design: StudyDesign = DEFAULT_DESIGN,
+    category: str = CATEGORY,
+    aligned: TableInput = None,
+    definition: TableInput = None,
     folder: str | None = None,
 ) -> DataFrame:
     """Save the matrix that marks each category new, pre-existing or absent; return its cells.
 
     The marks are 1, -1 and 0. Every patient of the first-offset matrix gets every category.
     """
-    study = Study(spark, data_dir, design)
+    study = Study(spark, data_dir, design, category, aligned=aligned, pasc_definition=definition)
     offsets = matrices.to_wide(study.matrix_cells, "first_offset", study.category_names)
     matrix = matrices.status_matrix(offsets, design.window)
     saved = save_table(matrix, output_folder(spark, folder), "status_matrix")
-    return matrices.to_long(saved, "status", study.category_names)
+    return matrices.to_long(saved, "status", study.category_names, category=category)
 
 
 def new_medication_classes(

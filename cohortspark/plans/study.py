@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.design import DEFAULT_DESIGN, StudyDesign
+from cohortspark.functions.values import quoted
 from cohortspark.operators import cohorts, comorbidity, comparators, demographics, exposures, onsets
 from cohortspark.operators.indications import (
     INDICATION_COLUMNS,
@@ -19,22 +20,32 @@ from cohortspark.operators.indications import (
 )
 from cohortspark.operators.lookups import tag_categories
 from cohortspark.operators.ordering import latest_version
+from cohortspark.operators.skew import heavy_keys
 from cohortspark.runtime import distinct_values, materialize, union_all
 from cohortspark.sources.code_lists import load_definition, load_prefix_mapping
+from cohortspark.sources.site_dataset import SiteDataset
 from cohortspark.sources.tables import TableInput, Tables
 from cohortspark.stats import survival
-from cohortspark.vocabulary import CATEGORY, LAB, PATIENT, PAXLOVID
+from cohortspark.vocabulary import CATEGORY, LAB, OFFSET, PATIENT, PAXLOVID
 
 EVENT_TABLES = ("diagnosis", "lab_result_cm", "prescribing")
 EXPOSURES = ("hospitalized", "treated", "vaccinated")
 
 
+def stored_kinds(design: StudyDesign) -> tuple[str, ...]:
+    """The kinds of indication that a study stores: the usual ones and those of its criteria."""
+    return tuple(dict.fromkeys((*STORED_KINDS, *design.index_kinds)))
+
+
 class Study:
     """A study's tables as DataFrames, each made on first use. A job pays only for those it uses.
 
     Args:
+        category: The definition's column to group codes by. It goes by the usual name in all
+            of the study's tables.
         given: Tables to use instead of those in ``data_dir`` or in the design's inputs. Besides
-            delivered tables, ``indications`` and ``index`` can be given, and are then not derived.
+            delivered tables, ``indications``, ``index`` and ``aligned`` diagnoses can be given, and
+            are then not derived.
     """
 
     def __init__(
@@ -42,26 +53,58 @@ class Study:
         spark: SparkSession,
         data_dir: str,
         design: StudyDesign = DEFAULT_DESIGN,
+        category: str = CATEGORY,
         **given: TableInput,
     ):
         self.design = design
+        self.category = category
         passed = {name: table for name, table in given.items() if table is not None}
         self.tables = Tables(spark, data_dir, design.sites, {**design.inputs, **passed})
 
     def keep_indications(self) -> None:
         """Build all indications now, so that several later steps need not each scan for them."""
         if "indications" not in self.tables.given:
-            self.tables.given["indications"] = materialize(self.indications(self.design.all_kinds))
+            kinds = self.design.all_kinds
+            self.use_indications(materialize(self.indications(kinds)), kinds)
+
+    def use_indications(self, indications: DataFrame, kinds: Sequence[str]) -> "Study":
+        """Take a table that is known to hold all indications of these kinds, even if it has none."""
+        self.tables.given["indications"] = indications
+        self._saved_kinds = set(kinds)
+        return self
 
     def until_end(self, table: str, day: str) -> DataFrame:
         """A table's rows up to the end of the study, however early."""
         return self.tables[table].filter(F.col(day) <= self.design.period.end)
 
-    def indications(self, kinds: Sequence[str] = STORED_KINDS) -> DataFrame:
-        """All indications of these kinds, on any date. Only the tables behind them are read."""
-        if "indications" in self.tables.given:
-            stored = self.tables["indications"].select(INDICATION_COLUMNS)
-            return stored.filter(F.col("index_type").isin(list(kinds)))
+    def indications(self, kinds: Sequence[str] | None = None) -> DataFrame:
+        """All indications of these kinds, by default the stored ones, on any date.
+
+        Only the tables behind them are read. Kinds that saved indications lack are built from the
+        raw tables, for the sites that were saved.
+        """
+        kinds = kinds or stored_kinds(self.design)
+        if "indications" not in self.tables.given:
+            return self._build_indications(kinds)
+        saved = self.tables["indications"].select(INDICATION_COLUMNS)
+        lacking = [kind for kind in kinds if kind not in self._saved_kinds]
+        held = saved.filter(F.col("index_type").isin([kind for kind in kinds if kind not in lacking]))
+        if not lacking:
+            return held
+        is_saved_site = F.col("site").isin(distinct_values(saved, "site"))
+        return held.unionByName(self._build_indications(lacking).filter(is_saved_site))
+
+    @cached_property
+    def _saved_kinds(self) -> set[str]:
+        """The kinds that every site's receipt vouches for or, without receipts, those that occur."""
+        given = self.tables.given["indications"]
+        if not isinstance(given, DataFrame):
+            contents = SiteDataset(self.tables.spark, str(given)).saved_contents().values()
+            if any(contents):
+                return set.intersection(*map(set, contents))
+        return set(distinct_values(self.tables["indications"], "index_type"))
+
+    def _build_indications(self, kinds: Sequence[str]) -> DataFrame:
         design, parts = self.design, []
         if LAB in kinds:
             tests = codes_of_tests(self.tables["covid_tests"], design.test_types)
@@ -76,7 +119,7 @@ class Study:
             raise ValueError(f"The design has no code set for any of {list(kinds)}")
         return union_all(parts)
 
-    def indications_in_period(self, kinds: Sequence[str] = STORED_KINDS) -> DataFrame:
+    def indications_in_period(self, kinds: Sequence[str] | None = None) -> DataFrame:
         """The indications that belong to a patient and fall in the study period."""
         return within(self.indications(kinds), self.design.period)
 
@@ -84,12 +127,19 @@ class Study:
         """The demographic rows of everyone with any indication in the period, even a negative."""
         columns = ("site", PATIENT, "birth_date", "race", "hispanic", "sex")
         rows = self.tables["demographic"].select(*columns)
-        return cohorts.rows_of_cohort(rows, self.indications_in_period())
+        return self._of_indicated_patients(rows)
 
     def diagnosis_extract(self) -> DataFrame:
         """The diagnosis history of everyone with any indication in the period."""
         rows = self.history.select("site", PATIENT, "admit_date", "dx")
-        return cohorts.rows_of_cohort(rows, self.indications_in_period())
+        return self._of_indicated_patients(rows)
+
+    def _of_indicated_patients(self, rows: DataFrame) -> DataFrame:
+        indications, heavy = self.indications_in_period(), None
+        if "indications" in self.tables.given:
+            # Catch-all charts stand out there too, which spares the source a second scan.
+            heavy = [None, *heavy_keys(indications, PATIENT)]
+        return cohorts.rows_of_cohort(rows, indications, heavy=heavy)
 
     @cached_property
     def index(self) -> DataFrame:
@@ -118,7 +168,8 @@ class Study:
     @cached_property
     def definition(self) -> DataFrame:
         """The stringent outcome definition."""
-        return load_definition(self.tables["pasc_definition"])
+        definition = load_definition(self.tables["pasc_definition"])
+        return definition.withColumn(CATEGORY, quoted(self.category))
 
     @cached_property
     def categories(self) -> DataFrame:
@@ -133,6 +184,9 @@ class Study:
     @cached_property
     def outcome_days(self) -> DataFrame:
         """The cohort's diagnosis days by outcome category, aligned to the index date."""
+        if "aligned" in self.tables.given:
+            tagged = tag_categories(self.tables["aligned"], self.definition)
+            return onsets.event_days(onsets.with_saved_offset(tagged), CATEGORY, OFFSET)
         tagged = tag_categories(self.history, self.definition)
         return onsets.align_days(tagged, self.index, CATEGORY)
 
@@ -174,6 +228,8 @@ class Study:
     @cached_property
     def comorbidities(self) -> DataFrame:
         """The cohort's comorbidity categories at the index date."""
+        if "aligned" in self.tables.given:
+            return comorbidity.comorbidities(self.tables["aligned"], self.mapping)
         return comorbidity.comorbidities(self.history, self.mapping, self.index)
 
     @cached_property

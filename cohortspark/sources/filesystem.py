@@ -3,13 +3,16 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.runtime import output_folder
 
 PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w .-]*")
+PARTITION_FOLDER = re.compile(r"/(\w+)=")
+FIELD_NAME = re.compile(r"^  (?:required|optional) \S+ (\w+)", re.MULTILINE)
+MAX_INSPECTED_FILES = 32
 
 
 def child_path(folder: str, name: str) -> str:
@@ -73,6 +76,23 @@ class Location:
             raise FileExistsError(self._path.toString())
 
 
+def parquet_columns(table: DataFrame) -> dict[str, set[str]]:
+    """The columns, in lower case, in an even spread of a table's files and their folder names.
+
+    Only their footers are read, which takes no Spark job.
+    """
+    spark, files, found = table.sparkSession, table._jdf.inputFiles(), {}
+    hadoop, parquet = spark._jvm.org.apache.hadoop.fs, spark._jvm.org.apache.parquet.hadoop
+    for position in range(0, len(files), len(files) // MAX_INSPECTED_FILES + 1):
+        path = hadoop.Path(spark._jvm.java.net.URI(files[position]))
+        file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            names = FIELD_NAME.findall(reader.getFileMetaData().getSchema().toString())
+        names += PARTITION_FOLDER.findall(files[position])
+        found[files[position]] = {name.lower() for name in names}
+    return found
+
+
 def claim(spark: SparkSession, path: str) -> None:
     """Mark a path as one of this library's results, which later runs may replace.
 

@@ -5,7 +5,7 @@ import time
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,23 +29,31 @@ class Receipt:
     file_format: str
     schema: str
     label: str | None
+    contents: list[str] = field(default_factory=list)
 
 
 class SiteDataset:
     """Parquet or CSV files under ``path/site=<name>``, plus a receipt for every finished write.
 
-    The receipts tell a stopped run which sites are done, and give CSV its declared schema.
+    The receipts tell a stopped run which sites are done, and give CSV its declared schema. They
+    also record ``contents``: the kinds of rows that the writer looked for, found or not.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = formats.PARQUET):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = formats.PARQUET,
+        contents: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.file_format = formats.choose_format(file_format)
+        self.contents = list(contents)
 
-    def exists(self) -> bool:
-        """Whether any earlier write has left data or a receipt here."""
-        names = Location(self.spark, self.path).names()
-        return any(name == RECEIPTS or name.startswith(SITE_FOLDER_PREFIX) for name in names)
+    def saved_contents(self) -> dict[str, list[str]]:
+        """The ``contents`` that each saved site was last written with."""
+        return {site: each.contents for site, each in _latest_by_site(self._receipts()).items()}
 
     def finished_sites(self, label: str) -> set[str]:
         """The sites whose latest complete write carried this label."""
@@ -69,18 +77,15 @@ class SiteDataset:
         """
         folders = self._folders_of(sites)
         earlier_files = [Location(self.spark, folder).names() for folder in folders]
-        self._overwrite(rows, "dynamic")
+        claim(self.spark, self.path)
+        writer = formats.writer(rows, self.file_format).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path, mode="overwrite", partitionBy="site")
         for folder, files in zip(folders, earlier_files, strict=True):
             # Spark passes over a site that now has no rows, so its empty result is written here.
             if Location(self.spark, folder).names() == files:
                 no_rows = formats.writer(rows.drop("site").limit(0), self.file_format)
                 no_rows.save(folder, mode="overwrite")
-        self._add(Receipt(list(sites), self.file_format, rows.schema.json(), label))
-
-    def replace_all(self, rows: DataFrame, sites: Sequence[str], label: str = "") -> None:
-        """Make ``rows`` the whole data set."""
-        self._overwrite(rows, "static")
-        self._add(Receipt(list(sites), self.file_format, rows.schema.json(), label))
+        self._add(Receipt(list(sites), self.file_format, rows.schema.json(), label, self.contents))
 
     def read(self, sites: Sequence[str] | None = None) -> DataFrame:
         """The rows of all finished sites, or of those listed, appended by column name."""
@@ -99,11 +104,6 @@ class SiteDataset:
         rows = formats.reader(self.spark, file_format).schema(schema).load(self.path)
         return formats.restore_site(rows).filter(F.col("site").isin(sites)).to(schema)
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        claim(self.spark, self.path)
-        writer = formats.writer(rows, self.file_format).option("partitionOverwriteMode", scope)
-        writer.save(self.path, mode="overwrite", partitionBy="site")
-
     def _folders_of(self, sites: Sequence[str]) -> list[str]:
         """The folders that these sites have so far."""
         wanted = {SITE_FOLDER_PREFIX + (site or EMPTY_SITE_FOLDER) for site in sites}

@@ -3,9 +3,14 @@
 In a template, ``SiteSchema`` stands for the site::
 
     SELECT CONCAT('SiteSchema', '_', patid) AS syn_pt_id, dx FROM SiteSchema.diagnosis;
+
+Once a source has been given the stored indications, a template can also read the site's own as
+``SiteSchema.index_all`` or, under any schema, as ``SiteSchema_index_all``.
 """
 
 import re
+import uuid
+import warnings
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
@@ -18,16 +23,22 @@ from cohortspark.runtime import distinct_values, local_table, union_all
 from cohortspark.sources.conform import COLUMN_TYPES, Registry, append_by_name, conform
 from cohortspark.sources.files import load_table
 from cohortspark.sources.filesystem import Location, child_path
-from cohortspark.sources.tables import PATIENT_TABLES, Tables
+from cohortspark.sources.site_dataset import SiteDataset
+from cohortspark.sources.tables import PATIENT_TABLES, SCHEMAS, Tables
+from cohortspark.vocabulary import PATIENT
 
 PLACEHOLDER = "SiteSchema"
 SITE_LITERAL = f"'{PLACEHOLDER}'"
 SITE_TABLE = re.compile(rf"\b{PLACEHOLDER}\.(\w+)")
+INDICATIONS = "index_all"
+INDICATION_TABLE = re.compile(rf"\b(?:\w+\.)?{PLACEHOLDER}[._]{INDICATIONS}\b")
 SELECT = re.compile(r"\bselect\b", re.IGNORECASE)
 ACROSS_ROWS = re.compile(
     r"\b(distinct|group|having|over|order|limit|offset|pivot|tablesample)\b", re.IGNORECASE
 )
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+CASE_PROBE = f"SELECT 1 AS probe FROM {PLACEHOLDER}.diagnosis"
+SHORT_TEXT = "VARCHAR(255)"
 MAX_PREVIEW_ROWS = 10_000
 
 
@@ -58,6 +69,20 @@ class SiteSource(ABC):
         """The groups of sites that are best read by one job. Separate sources are read apart."""
         return [[site] for site in sites]
 
+    def with_indications(self, stored: SiteDataset) -> "SiteSource":
+        """This source, with each site's stored indications as one more table for its templates."""
+        return _WithIndications(self, stored)
+
+    def run_with(self, indications: DataFrame, template: str, site: str) -> DataFrame:
+        """``run`` for a template that reads the site's indications; Spark joins the two sides."""
+
+        def open_table(name: str) -> DataFrame:
+            whole_table = f"SELECT * FROM {PLACEHOLDER}.{name}"
+            return indications if name == INDICATIONS else self.run(whole_table, site)
+
+        qualified = INDICATION_TABLE.sub(f"{PLACEHOLDER}.{INDICATIONS}", template)
+        return _run_on_frames(self.spark, qualified, site, open_table)
+
     @abstractmethod
     def run(self, template: str, site: str) -> DataFrame:
         """The template's rows at one site, as the source gives them."""
@@ -80,7 +105,11 @@ class DatabaseSites(SiteSource):
         split_column: A date or number column. Every result that has it is read over
             ``splits`` connections, each taking one range of it. The outer ranges are open and
             the first takes the nulls, so every row is read exactly once. A record number, or a hash
-            of it that the template selects, gives the most even ranges.
+            of it that the template selects, gives the most even ranges. A result without it is
+            read over one connection, with a warning.
+        work_schema: A schema in which the connection may create tables. A template that reads the
+            stored indications then runs inside the database, on a copy of them in a new table
+            there, and only the rows that it selects leave the site.
     """
 
     def __init__(
@@ -92,6 +121,7 @@ class DatabaseSites(SiteSource):
         schemas: Mapping[str, str] | None = None,
         split_column: str | None = None,
         splits: int = 8,
+        work_schema: str | None = None,
         registry: Registry = COLUMN_TYPES,
     ):
         super().__init__(spark, registry)
@@ -99,11 +129,23 @@ class DatabaseSites(SiteSource):
         self.schemas = schemas or {}
         self.split_column = split_column
         self.splits = splits
+        self.work_schema = work_schema
 
     def run(self, template: str, site: str) -> DataFrame:
         statement = _with_schema(template, self.schemas.get(site, site))
         return self._read(statement, **self._ranges(statement))
 
+    def run_with(self, indications: DataFrame, template: str, site: str) -> DataFrame:
+        if self.work_schema is None:
+            return super().run_with(indications, template, site)
+        copy = f"{self.work_schema}.{INDICATIONS}_{uuid.uuid4().hex[:12]}"
+        # Spark quotes new columns, so they need the case into which this database folds names.
+        probe = _with_schema(CASE_PROBE, self.schemas.get(site, site))
+        fold = str.upper if self._read(probe).columns[0].isupper() else str.lower
+        rows = indications.toDF(*map(fold, indications.columns))
+        write_to_database(rows, copy, {**self.connection, "numPartitions": self.splits})
+        return self.run(INDICATION_TABLE.sub(copy, template), site)
+
     def _read(self, statement: str, **options) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(**self.connection, **options)
         return reader.load(dbtable=f"({statement}\n) site_rows")
@@ -114,6 +156,8 @@ class DatabaseSites(SiteSource):
         spellings = {name.lower(): name for name in self._read(statement).columns}
         column = spellings.get(self.split_column.lower())
         if column is None:
+            message = f"No column {self.split_column!r} among {list(spellings)} to split a site by"
+            warnings.warn(message, stacklevel=2)
             return {}
         bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM ({statement}\n) bounded"
         lowest, highest = self._read(bounds).first()
@@ -176,18 +220,21 @@ class PooledSites(SiteSource):
         super().__init__(tables.spark, registry)
         self.tables = tables
         self.names = names
+        self._has_delivered: dict[str, bool] = {}
 
     @cached_property
     def sites(self) -> list[str]:
         """The sites that have delivered, by code point."""
-        deliveries = union_all(self.tables.raw(name).select("site") for name in self.names)
-        return distinct_values(deliveries, "site")
+        sites = distinct_values(self._deliveries(), "site")
+        self._has_delivered |= dict.fromkeys(sites, True)
+        return sites
 
     def batches(self, sites: Sequence[str], template: str = "") -> list[list[str]]:
-        present = [site for site in sites if site in self.sites]
+        absent = self._absent(sites)
+        present = [site for site in sites if site not in absent]
         if not present or (template and not _is_row_wise(template)):
             return super().batches(sites)
-        return [present, *([site] for site in sites if site not in self.sites)]
+        return [present, *([site] for site in absent)]
 
     def table(self, name: str, sites: Sequence[str]) -> DataFrame:
         return conform(self._rows(name, sites), self.registry)
@@ -205,11 +252,22 @@ class PooledSites(SiteSource):
         return _run_on_frames(self.spark, template, site, lambda name: self._rows(name, [site]))
 
     def _rows(self, name: str, sites: Sequence[str]) -> DataFrame:
-        absent = [site for site in sites if site not in self.sites]
-        if absent:
+        if name not in SCHEMAS and name not in self.tables.given:
+            raise ValueError(f"The pooled delivery has no table {name!r}")
+        if absent := self._absent(sites):
             raise SiteUnavailable(f"No delivery from {', '.join(absent)}")
         return self.tables.raw(name).filter(F.col("site").isin(list(sites)))
 
+    def _absent(self, sites: Sequence[str]) -> list[str]:
+        """The listed sites without rows. Only those not met before are looked for."""
+        if unknown := [site for site in sites if site not in self._has_delivered]:
+            found = distinct_values(self._deliveries().filter(F.col("site").isin(unknown)), "site")
+            self._has_delivered |= {site: site in found for site in unknown}
+        return [site for site in sites if not self._has_delivered[site]]
+
+    def _deliveries(self) -> DataFrame:
+        return union_all(self.tables.raw(name).select("site") for name in self.names)
+
 
 class PreviewSites(SiteSource):
     """Another source cut to a few rows per site. Reading stops as soon as they are found."""
@@ -229,11 +287,34 @@ class PreviewSites(SiteSource):
         return local_table(self.spark, whole.take(self.rows), whole.schema).coalesce(1)
 
 
+class _WithIndications(SiteSource):
+    def __init__(self, source: SiteSource, stored: SiteDataset):
+        super().__init__(source.spark, source.registry)
+        self.source = source
+        self.sites = stored.saved_contents().keys()
+        patid = F.substr(PATIENT, F.length("site") + 2)
+        self.indications = stored.read().withColumn("patid", patid)
+
+    def run(self, template: str, site: str) -> DataFrame:
+        if not INDICATION_TABLE.search(template):
+            return self.source.run(template, site)
+        if site not in self.sites:
+            raise SiteUnavailable(f"{site} has no stored indications")
+        own = self.indications.filter(F.col("site") == site).drop("site", PATIENT)
+        return self.source.run_with(own, template, site)
+
+
 def tables_in(template: str) -> list[str]:
     """The site tables that a template names."""
     return list(dict.fromkeys(name.lower() for name in SITE_TABLE.findall(template)))
 
 
+def write_to_database(rows: DataFrame, table: str, options: Mapping[str, object]) -> None:
+    """Create a table whose texts can be compared, unlike Spark's default type in some databases."""
+    texts = ", ".join(f"{name} {SHORT_TEXT}" for name, kind in rows.dtypes if kind == "string")
+    rows.write.format("jdbc").save(dbtable=table, createTableColumnTypes=texts, **options)
+
+
 def _tagged(rows: DataFrame, site: Column) -> DataFrame:
     """Put the site first, and the names in lower case; some sources give them in capitals."""
     renamed = rows.toDF(*(name.lower() for name in rows.columns))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cohortspark.sources.conform import conform, with_patient_key
 from cohortspark.sources.files import load_table
-from cohortspark.sources.filesystem import Location
+from cohortspark.sources.filesystem import Location, parquet_columns
 
 PATIENT_TABLES = {
     "demographic": """
@@ -46,6 +46,15 @@ LOOKUPS = {
 }
 SCHEMAS = PATIENT_TABLES | LOOKUPS
 
+# The column that numbers a site's records in each table of events.
+RECORD_NUMBERS = {
+    "encounter": "encounterid",
+    "diagnosis": "diagnosisid",
+    "lab_result_cm": "lab_result_cm_id",
+    "prescribing": "prescribingid",
+    "immunization": "immunizationid",
+}
+
 # A code list up to this size is kept in one partition, where tidying it takes no shuffles.
 SMALL_LOOKUP_BYTES = 1024 * 1024
 
@@ -55,6 +64,9 @@ TableInput = DataFrame | str | None
 class Tables:
     """The tables in ``folder``, read with their declared schemas.
 
+    Opening a table whose files lack a declared column raises ``ValueError``, since Spark would
+    read the column as null and a study would silently lose patients.
+
     Args:
         sites: Restricts every patient table to these sites; None keeps all.
         given: Tables to use in place of the folder's, by name. Each is a DataFrame or the path
@@ -87,6 +99,7 @@ class Tables:
     def stream(self, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
         """A patient table as a stream of the files that arrive in it, with ``syn_pt_id``."""
         path = self._path(name)
+        self._read_declared(name)
         if Location(self.spark, path).is_file():
             # A file stream accepts a single file only as a pattern.
             path = f"{self.folder}/{{{name}.parquet}}"
@@ -113,11 +126,18 @@ class Tables:
             given = self.given[name]
             is_loaded = isinstance(given, DataFrame)
             return given if is_loaded else conform(load_table(self.spark, str(given)))
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        table = self._read_declared(name)
         if name in LOOKUPS and Location(self.spark, self._path(name)).size() <= SMALL_LOOKUP_BYTES:
             return table.coalesce(1)
         return table
 
+    def _read_declared(self, name: str) -> DataFrame:
+        table = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        for file, present in parquet_columns(table).items():
+            if missing := [column for column in table.columns if column not in present]:
+                raise ValueError(f"{file} lacks the columns {missing} of the {name} table")
+        return table
+
     def _of_sites(self, table: DataFrame) -> DataFrame:
         if self.sites is None or "site" not in table.columns:
             return table

@@ -45,7 +45,8 @@ PAXLOVID_CODES = tuple(
     """.split()
 )
 
-# Drug codes under which the sites deliver remdesivir.
+# Local codes under which the sites deliver remdesivir. They are not RxNorm codes, so another
+# network names its own in StudyDesign.drug_code_sets.
 REMDESIVIR_CODES = ("9900101", "9900102")
 
 # Every COVID-19 vaccine code starts with this.

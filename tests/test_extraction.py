@@ -192,7 +192,7 @@ def test_one_bad_site_among_pooled_ones_is_singled_out(spark, tmp_path, folder):
         delivery.add("death", site=site, patid=patid)
     template = "SELECT CAST(patid AS INT) AS number FROM SiteSchema.death"
     saved = extraction.multi_site_extract(
-        spark, delivery.write(tmp_path), template=template, folder=folder
+        spark, delivery.write(tmp_path), template=template, awaited_sites=["new"], folder=folder
     )
     assert rows_of(saved) == [("a", 1), ("c", 3)]
     report = spark.read.parquet(f"{folder}/diagnosis_report")
@@ -200,7 +200,7 @@ def test_one_bad_site_among_pooled_ones_is_singled_out(spark, tmp_path, folder):
         ("a", "loaded", 1),
         ("b", "failed", 0),
         ("c", "loaded", 1),
-        ("site_missing", "failed", 0),
+        ("new", "failed", 0),
     ]
 
 
