@@ -1,25 +1,23 @@
 """Jobs that show how far the findings rest on thin, misspelt or superseded records."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.design import DEFAULT_DESIGN, StudyDesign
 from cohortspark.functions.codes import respelled_code
 from cohortspark.operators.changes import changed_findings
+from cohortspark.operators.indications import codes_of_tests
+from cohortspark.operators.lookups import join_lookup, keep_listed
 from cohortspark.operators.onsets import persistence
-from cohortspark.operators.ordering import latest_version
 from cohortspark.operators.quality import PLACEHOLDER_DATE
 from cohortspark.operators.timelines import with_observation
 from cohortspark.plans.study import Study
+from cohortspark.runtime import MAX_BROADCAST_KEYS, local_table, materialize
+from cohortspark.sources.tables import RECORD_NUMBERS, SCHEMAS
 from cohortspark.vocabulary import PATIENT
 
-RECORD_NUMBERS = {
-    "diagnosis": "diagnosisid",
-    "lab_result_cm": "lab_result_cm_id",
-    "prescribing": "prescribingid",
-}
-UNUSED_COLUMNS = ("patid", "encounterid", "dx_type", "dx_source", "raw_result")
-
 
 def confirmed_conditions(
     spark: SparkSession,
@@ -52,10 +50,21 @@ def patient_observation(
 def code_spelling_changes(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """List the findings that would change if padded, lower-case and undotted codes counted too."""
+    """List the findings that would change if padded, lower-case and undotted codes counted too.
+
+    Codes are respelled in the outcome definition as well as in the diagnoses. Each distinct
+    spelling is respelled once, and only those that the study needs are then read.
+    """
     exact = Study(spark, data_dir, design)
-    respelled = exact.tables["diagnosis"].withColumn("dx", respelled_code("dx"))
-    lenient = Study(spark, data_dir, design, diagnosis=respelled)
+    definition = exact.definition.withColumn("i10_code", respelled_code("i10_code"))
+    diagnosis = exact.tables["diagnosis"]
+    spellings = materialize(diagnosis.select("dx").distinct())
+    respelled = spellings.withColumn("code", respelled_code("dx"))
+    needed = keep_listed(respelled, "code", _diagnosis_codes(definition, design))
+    recoded = join_lookup(diagnosis, needed, "dx").drop("dx").withColumnRenamed("code", "dx")
+    lenient = Study(
+        spark, data_dir, _from_raw_tables(design), diagnosis=recoded, pasc_definition=definition
+    )
     return changed_findings(exact.new_conditions, lenient.new_conditions)
 
 
@@ -68,10 +77,45 @@ def record_correction_changes(
     makes a case.
     """
     delivered = Study(spark, data_dir, design)
+    tables = delivered.tables
+    relevant_codes = {
+        "diagnosis": ("dx", _diagnosis_codes(delivered.definition, design)),
+        "lab_result_cm": ("lab_loinc", codes_of_tests(tables["covid_tests"], design.test_types)),
+        "prescribing": ("rxnorm_cui", sorted(set().union(*design.drug_code_sets.values()))),
+    }
     current = {
-        name: latest_version(delivered.tables[name].drop(*UNUSED_COLUMNS), ["site", number])
-        for name, number in RECORD_NUMBERS.items()
-        if name in design.index_tables
+        name: _not_superseded(keep_listed(tables[name], *relevant_codes[name]), tables[name], name)
+        for name in design.index_tables
     }
-    corrected = Study(spark, data_dir, design, **current)
+    corrected = Study(spark, data_dir, _from_raw_tables(design), **current)
     return changed_findings(delivered.new_conditions, corrected.new_conditions)
+
+
+def _not_superseded(relevant: DataFrame, table: DataFrame, name: str) -> DataFrame:
+    """The relevant rows of a table whose record has no later version, relevant or not."""
+    record = ["site", RECORD_NUMBERS[name]]
+    wanted = materialize(relevant.select(record).distinct())
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    versions = table.select(*record, "loaded_at").join(wanted, record, "left_semi")
+    resent = (
+        versions.groupBy(record)
+        .agg(F.min("loaded_at").alias("first_sent"), F.max("loaded_at").alias("last_sent"))
+        .filter(F.col("first_sent") < F.col("last_sent"))
+    )
+    is_current = F.col("last_sent").isNull() | (F.col("loaded_at") == F.col("last_sent"))
+    marked = relevant.join(materialize(resent), record, "left")
+    return marked.filter(is_current).select(relevant.columns)
+
+
+def _diagnosis_codes(definition: DataFrame, design: StudyDesign) -> DataFrame:
+    """Every code that can signal an infection or an outcome."""
+    signs = sorted(set().union(*design.diagnosis_code_sets.values()))
+    listed = local_table(definition.sparkSession, zip(signs), "i10_code string")
+    return definition.select("i10_code").union(listed)
+
+
+def _from_raw_tables(design: StudyDesign) -> StudyDesign:
+    """The design without saved intermediate tables, which would hide what the records change."""
+    inputs = {name: path for name, path in design.inputs.items() if name in SCHEMAS}
+    return replace(design, inputs=inputs)

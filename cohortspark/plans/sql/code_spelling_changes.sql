@@ -1,12 +1,17 @@
 -- uses: outcome_definition, lab_indications, incident_conditions
-WITH respelled AS (
-    SELECT site || '_' || patid AS syn_pt_id, admit_date, enc_type,
-           upper(trim(dx, ' ' || chr(9) || chr(10) || chr(13) || chr(160))) AS bare,
+WITH spellings AS (
+    SELECT dx, upper(trim(dx, ' ' || chr(9) || chr(10) || chr(13) || chr(160))) AS bare,
            if(length(bare) > 3 AND '.' NOT IN bare, bare[:3] || '.' || bare[4:], bare) AS dotted,
            if(regexp_full_match(dotted, '[A-Z0-9][0-9][A-Z0-9](\.[A-Z0-9]{1,4})?'), dotted, dx)
                AS code
+    FROM (SELECT dx FROM diagnosis UNION SELECT i10_code FROM outcome_definition)
+), respelled AS (
+    SELECT site || '_' || patid AS syn_pt_id, admit_date, enc_type, code
     FROM diagnosis
+    JOIN spellings USING (dx)
     WHERE admit_date <= DATE '2022-07-30'
+), respelled_definition AS (
+    SELECT code, ccsr_category FROM outcome_definition JOIN spellings ON dx = i10_code
 ), signs AS (
     SELECT syn_pt_id, admit_date AS sign_date, enc_type, enc_type IN ('IP', 'EI') AS suffices
     FROM respelled
@@ -25,7 +30,7 @@ WITH respelled AS (
            min(admit_date) AS new_date
     FROM respelled
     JOIN cohort USING (syn_pt_id)
-    JOIN outcome_definition ON i10_code = code
+    JOIN respelled_definition USING (code)
     WHERE ccsr_category IS NOT NULL
       AND (admit_date - index_date <= -8 OR admit_date - index_date BETWEEN 31 AND 180)
     GROUP BY syn_pt_id, ccsr_category

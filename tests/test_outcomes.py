@@ -6,11 +6,12 @@ from cohortspark import OnsetWindow, StudyDesign
 from cohortspark.operators import matrices, onsets
 from cohortspark.plans import outcomes
 from cohortspark.plans.coding import outcome_definition
-from cohortspark.plans.sensitivity import RECORD_NUMBERS, record_correction_changes
+from cohortspark.plans.sensitivity import record_correction_changes
 from cohortspark.plans.study import Study
 from cohortspark.runtime import local_table
 from cohortspark.sources.code_lists import DefinitionHeaders, load_definition
 from cohortspark.sources.files import save_table
+from cohortspark.sources.tables import RECORD_NUMBERS
 from tests.awkward_data import awkward_delivery
 from tests.support import Delivery, assert_same_table, day, expected, rows_of
 
