@@ -9,9 +9,10 @@ from cohortspark.operators import comparators, onsets
 from cohortspark.operators.incidence import incidence_by_arm
 from cohortspark.operators.lookups import describe_codes, keep_listed, tag_categories
 from cohortspark.plans.study import Study
-from cohortspark.runtime import materialize
-from cohortspark.stats import association
-from cohortspark.vocabulary import CATEGORY, COVID_DX, LAB, PATIENT
+from cohortspark.runtime import materialize, output_folder
+from cohortspark.sources.files import save_table
+from cohortspark.stats import association, overlap
+from cohortspark.vocabulary import CATEGORY, COVID_DX, LAB, OFFSET, PATIENT
 
 
 def negative_test_controls(
@@ -110,3 +111,48 @@ def code_wide_scan(
         .join(defined.distinct(), "code_family", "left")
         .fillna(False, ["in_definition"])
     )
+
+
+def history_balanced_risk(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    design: StudyDesign = DEFAULT_DESIGN,
+    penalty: float = 5.0,
+    folder: str | None = None,
+) -> DataFrame:
+    """Compare each category's risk between cases and controls who are weighted to look alike.
+
+    The weights balance site, sex, age band, index month and every code family diagnosed before the
+    blackout. They are saved as ``overlap_weights``, and each predictor's balance before and after
+    as ``history_balance``. Patients without demographics are left out.
+    """
+    folder, study = output_folder(spark, folder), Study(spark, data_dir, design)
+    patients = materialize(_with_history_flags(study))
+    weighted = materialize(overlap.overlap_weights(patients, penalty))
+    save_table(overlap.flag_balance(weighted), folder, "history_balance")
+    weights = save_table(weighted.drop("flags"), folder, "overlap_weights")
+    tagged, carried = tag_categories(study.history, study.definition), ["is_case", "weight"]
+    days = onsets.align_days(tagged, weights, CATEGORY, carry=carried)
+    firsts = onsets.first_occurrences(days, CATEGORY, design.window, carry=carried)
+    return overlap.weighted_risks(firsts, weights, study.categories)
+
+
+def _with_history_flags(study: Study) -> DataFrame:
+    """Cases and controls, each with the ``flags`` of their traits and earlier code families."""
+    month = F.concat_ws("-", F.year("index_date"), F.month("index_date"))
+    described = study.describe(study.arms()).withColumn("index_month", month)
+    # A null trait gives the bare name, which is a flag of its own.
+    traits = ("site", "sex", "age_as_of_index_group", "index_month")
+    flags = F.array(*(F.concat_ws("=", F.lit(name), name) for name in traits))
+    arms = materialize(described.select(PATIENT, "index_date", "is_case", flags.alias("flags")))
+    coded = study.history.select(PATIENT, "admit_date", code_family("dx").alias("family")).dropna()
+    earliest = coded.groupBy(PATIENT, "family").agg(F.min("admit_date").alias("admit_date"))
+    histories = (
+        onsets.align_days(earliest, arms, "family")
+        .filter(F.col(OFFSET) < study.design.window.blackout_start)
+        .groupBy(PATIENT)
+        .agg(F.collect_list(F.concat(F.lit("family="), "family")).alias("families"))
+    )
+    all_flags = F.coalesce(F.concat("flags", "families"), "flags")
+    return arms.join(histories, PATIENT, "left").withColumn("flags", all_flags).drop("families")
