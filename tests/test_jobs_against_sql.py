@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cohortspark.jobs import all_jobs, plain_sql
+from cohortspark.sources import formats
 from cohortspark.sources.extract import NoSiteLoaded
 from tests.support import assert_same_table, expected, planned
 
@@ -15,13 +16,36 @@ WITH_SQL = [name for name in JOBS if plain_sql(name)]
 pytestmark = pytest.mark.filterwarnings("ignore:.*no birth date")
 
 
+def assert_sound_plan(frame):
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", planned(frame))
+
+
+@pytest.fixture(scope="module")
+def checked_saves(spark):
+    """Checks the plan of every frame that a job saves or checkpoints on its way."""
+
+    def checked(save):
+        def check_and_save(frame, *arguments):
+            assert_sound_plan(frame)
+            return save(frame, *arguments)
+
+        return check_and_save
+
+    frame_type = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", checked(frame_type.checkpoint))
+        patch.setattr(formats, "writer", checked(formats.writer))
+        yield
+
+
 @pytest.fixture(scope="module")
-def runs(request, spark):
+def runs(request, spark, checked_saves):
     """The selected tests' jobs, started side by side; one alone would leave most cores idle."""
 
     def run(name, data_dir):
         result = JOBS[name](spark, data_dir)
-        return result.toArrow(), planned(result)
+        assert_sound_plan(result)
+        return result.toArrow()
 
     selected = (item.callspec.params for item in request.session.items if item.path == request.path)
     cases = [(case["name"], case["tables"]) for case in selected]
@@ -36,19 +60,17 @@ def runs(request, spark):
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_job_agrees_with_sql_without_all_pairs_or_python(request, runs, name, tables):
-    rows, plan = runs[name, tables].result()
+    rows = runs[name, tables].result()
     assert rows.num_rows > 0
     assert_same_table(rows, expected(request.getfixturevalue(tables), name))
-    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_tables(runs, empty_dir, name, tables):
-    if name == "multi_site_extract":
-        # The only site left to ask is one that is still awaited.
+    if name == "cohort_source_extract":
         assert isinstance(runs[name, tables].exception(), NoSiteLoaded)
         return
-    rows, _ = runs[name, tables].result()
+    rows = runs[name, tables].result()
     if name in WITH_SQL:
         assert_same_table(rows, expected(empty_dir, name))
