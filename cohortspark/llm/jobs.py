@@ -98,13 +98,16 @@ def sequence_packing(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Per piece of a document, its place in a sequence of 1,024 tokens and its ids' checksum."""
-    return packing_manifest(_texts(spark, data_dir), tokenizer_dir)
+    return packed_pieces(_texts(spark, data_dir), tokenizer_dir).drop("ids")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of packed documents, with a checksum in place of their ids."""
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of packed documents, each with a checksum of its ids."""
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def domain_classifier(

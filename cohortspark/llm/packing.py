@@ -16,8 +16,8 @@ from cohortspark.llm.expressions import text_or_empty
 from cohortspark.llm.tasks import map_rows, share
 
 DOCUMENTS_PER_GROUP = 512
-# A group with more pieces than this, such as one of repeated rows, is packed in several rounds.
-PIECES_PER_ROUND = 1024
+# A group with more pieces than this, such as one of repeated rows, is packed in several batches.
+PIECES_PER_BATCH = 1024
 SEQUENCE_BITS = 32
 
 
@@ -148,7 +148,7 @@ def _sequences(
                 yield [piece]
             else:
                 waiting.append(piece)
-        if len(waiting) >= PIECES_PER_ROUND:
+        if len(waiting) >= PIECES_PER_BATCH:
             yield from _shared_sequences(waiting, capacity)
             waiting = []
     yield from _shared_sequences(waiting, capacity)
