@@ -52,7 +52,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place every token of every row in a sequence of 1,024; a null text is its end mark alone."""
-    return jobs.packing_manifest(docs)
+    return jobs.packed_pieces(docs)
 
 
 STAGES = [
