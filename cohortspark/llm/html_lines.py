@@ -2,9 +2,8 @@
 
 import re
 from collections import Counter
-from functools import reduce
 from html.parser import HTMLParser
-from operator import or_
+from typing import NamedTuple
 
 # What the markup says about a line, as bits.
 IN_MAIN, IN_ARTICLE, IN_LINK, HEADLINE, FURNITURE, HIDDEN = 1, 2, 4, 8, 16, 32
@@ -14,7 +13,9 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
     p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# The blocks that group others into a part of the page.
+BOX_TAGS = frozenset("article center div main section td".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # A new one of these ends an open one of its kind.
 SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
 HIDDEN_TAGS = frozenset(
@@ -36,13 +37,37 @@ NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNOREC
 TAG_MARKS = {"main": IN_MAIN, "article": IN_ARTICLE, "a": IN_LINK, "h1": HEADLINE}
 
 
-def read_lines(html: str) -> tuple[str, list[str], bytes]:
-    """A page's title, its non-empty lines in order, and one byte of marks for each line."""
+class Content(NamedTuple):
+    """A page's non-empty lines in order, and for each its ``marks`` and the box around its block.
+
+    Boxes that are reached through the same tags and classes have the same kind. Boxes and kinds are
+    numbered as they appear, from 0 for the whole page.
+    """
+
+    title: str
+    lines: list[str]
+    marks: bytes
+    boxes: list[int]
+    kind_of_box: list[int]
+    outer_kind: list[int]
+
+
+class _Element(NamedTuple):
+    tag: str
+    marks: int
+    box: int
+    box_around_block: int
+
+
+def read_content(html: str) -> Content:
+    """Read any text as HTML, however broken."""
     reader = _LineReader()
     reader.feed(html)
     reader.close()
     reader.end_line()
-    return " ".join(reader.title), reader.lines, bytes(reader.marks)
+    title, outer_kind = " ".join(reader.title), [0, *(outer for outer, _, _ in reader.kinds)]
+    lines = reader.lines, bytes(reader.marks), reader.boxes
+    return Content(title, *lines, reader.kind_of_box, outer_kind)
 
 
 class _LineReader(HTMLParser):
@@ -51,7 +76,10 @@ class _LineReader(HTMLParser):
         self.title: list[str] = []
         self.lines: list[str] = []
         self.marks = bytearray()
-        self._open = [("", 0)]
+        self.boxes: list[int] = []
+        self.kind_of_box = [0]
+        self.kinds: dict[tuple[int, str, str | None], int] = {}
+        self._open = [_Element("", 0, 0, 0)]
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._line_marks = -1
@@ -63,9 +91,16 @@ class _LineReader(HTMLParser):
             return
         if tag in BLOCK_TAGS:
             self._close("p")
-        if tag in SELF_ENDING_TAGS and self._open[-1][0] == tag:
+        if tag in SELF_ENDING_TAGS and self._open[-1].tag == tag:
             self._close(tag)
-        self._open.append((tag, _marks(tag, dict(attrs), self._open[-1][1])))
+        attributes, (_, marks, box, around) = dict(attrs), self._open[-1]
+        if tag in BLOCK_TAGS:
+            around = box
+        if tag in BOX_TAGS:
+            kind = self.kind_of_box[box], tag, attributes.get("class")
+            box = len(self.kind_of_box)
+            self.kind_of_box.append(self.kinds.setdefault(kind, len(self.kinds) + 1))
+        self._open.append(_Element(tag, _marks(tag, attributes, marks), box, around))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -74,7 +109,7 @@ class _LineReader(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        tag, marks = self._open[-1]
+        tag, marks, _, _ = self._open[-1]
         if tag == "title":
             self.title += data.split()
         elif not marks & HIDDEN:
@@ -92,32 +127,38 @@ class _LineReader(HTMLParser):
             if line := " ".join("".join(self._parts).split()):
                 self.lines.append(line)
                 self.marks.append(self._line_marks)
+                self.boxes.append(self._open[-1].box_around_block)
             self._parts, self._line_marks = [], -1
 
     def _close(self, tag: str) -> None:
         """End an open element together with any that were left open inside it."""
         remaining = self._open_tags[tag] - 1
         while 0 <= remaining < self._open_tags[tag]:
-            self._open_tags[self._open.pop()[0]] -= 1
+            self._open_tags[self._open.pop().tag] -= 1
 
 
 def _marks(tag: str, attributes: dict[str, str | None], outer: int) -> int:
     """The marks of an element inside one that has the marks ``outer``."""
-    role = attributes.get("role")
+    if tag in ("html", "body"):
+        return outer
+    role, style = attributes.get("role"), attributes.get("style") or ""
+    if tag in HIDDEN_TAGS or "hidden" in attributes or NOT_SHOWN.search(style):
+        return outer | HIDDEN
     own = TAG_MARKS.get(role if role in ("main", "article") else tag, 0)
-    if tag in HIDDEN_TAGS or "hidden" in attributes or NOT_SHOWN.search(attributes.get("style") or ""):
-        return outer if tag in ("html", "body") else outer | HIDDEN
     if own == IN_MAIN:
         return outer & ~FURNITURE | own
     names = {tag} & FURNITURE_TAGS
-    if attributes and tag in BLOCK_TAGS and tag not in ("html", "body"):
+    if attributes and tag in BLOCK_TAGS:
         names |= _name_words(attributes) & FURNITURE_NAMES
     if outer & (IN_ARTICLE | IN_MAIN):
         names -= {"header"}
-    return outer | own | FURNITURE * bool(names)
+    return outer | own | (FURNITURE if names else 0)
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
-    split = ([word.lower() for word in NAME_WORD.findall(name)] for name in names)
-    return reduce(or_, (set(words) for words in split if not DESCRIBING_NAMES & {*words[:1]}), set())
+    found = set()
+    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+        words = [word.lower() for word in NAME_WORD.findall(name)]
+        if DESCRIBING_NAMES.isdisjoint(words[:1]):
+            found.update(words)
+    return found

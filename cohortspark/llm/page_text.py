@@ -1,6 +1,6 @@
 """The main text of web pages, by differencing each against the nearest URL of its host."""
 
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby, repeat
 from operator import itemgetter
@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.expressions import text_or_empty
-from cohortspark.llm.html_lines import FURNITURE, HEADLINE, IN_ARTICLE, IN_LINK, IN_MAIN, read_lines
+from cohortspark.llm.html_lines import (
+    FURNITURE,
+    HEADLINE,
+    IN_ARTICLE,
+    IN_LINK,
+    IN_MAIN,
+    Content,
+    read_content,
+)
 from cohortspark.llm.key_ranges import into_key_ranges
 from cohortspark.llm.tasks import map_rows
 
@@ -20,6 +28,9 @@ from cohortspark.llm.tasks import map_rows
 URL_PARTS = r"(?s)^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 # How many pages on either side in URL order may serve as the partner, if nearer ones are copies.
 REACH = 4
+# Prose inside an article is template only if all other articles nearby hold it, and at least these.
+MIN_WITNESSES = 3
+HEADLINE_FAVOUR = 3
 
 
 class Page(NamedTuple):
@@ -27,9 +38,7 @@ class Page(NamedTuple):
     url: str | None
     host: str
     place: str
-    title: str
-    lines: list[str]
-    marks: bytes
+    content: Content
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -38,9 +47,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Pages are sorted by host and path. A page's partner is the neighbour with the longest common
     path that is not a copy of the same article. Their lines are aligned by a longest common
     subsequence, and the aligned ones are the site's template. The markup then corrects what
-    differencing cannot know. Prose inside ``<article>`` stays even if the partner quotes it.
-    Unshared lines go if they are marked as furniture, like a rotating advert or a reader's comment,
-    or lie outside a marked article. A page without a partner has only its markup to go by.
+    differencing cannot know. Prose inside ``<article>`` stays if only some neighbours quote it.
+    Unshared lines, such as a rotating advert or a reader's comment, go if they are marked as
+    furniture or lie outside the article's part of the page. A page without a partner has only its
+    markup to go by.
 
     Returns one row per row of ``page_id``, ``url`` and ``html``: ``page_id``, ``url``, ``text``
     (one line per block, references decoded, white space collapsed), ``n_chars``, ``partner_id``,
@@ -56,14 +66,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     html = F.make_valid_utf8(text_or_empty("html"))
     parsed = map_rows(
         pages.select(page_id, F.make_valid_utf8("url"), host, place, html),
-        lambda rows: ((*identity, *read_lines(markup)) for *identity, markup in rows),
-        "page_id long, url string, host string, place string, title string,"
-        " lines array<string>, marks binary",
+        lambda rows: ((*identity, *read_content(markup)) for *identity, markup in rows),
+        "page_id long, url string, host string, place string, title string, lines array<string>,"
+        " marks binary, boxes array<int>, kind_of_box array<int>, outer_kind array<int>",
     )
     ordered = (
         into_key_ranges(parsed, pages.select(place), "place", REACH)
         .sortWithinPartitions("key_range", "place", "lines", "marks")
-        .select("key_range", "is_borrowed", *Page._fields)
+        .select("key_range", "is_borrowed", *parsed.columns)
     )
     return map_rows(
         ordered,
@@ -107,19 +117,18 @@ def _prefix_scores(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 def _difference_ranges(rows: Iterator[tuple]) -> Iterator[tuple]:
     for _, members in groupby(rows, itemgetter(0)):
         for page, neighbours in _with_neighbours(members):
-            partner, shared = _nearest_partner(page, neighbours)
-            template = {at for at in shared if not _is_article_prose(page.marks[at])}
-            left = [at for at in range(len(page.lines)) if at not in template]
-            kept = _inside_content(left, page.marks)
-            text = "\n".join(page.lines[at] for at in kept)
+            partner_id, template = _template(page, neighbours)
+            left = [at for at in range(len(page.content.lines)) if at not in template]
+            kept = _article(left, page.content)
+            text = "\n".join(page.content.lines[at] for at in kept)
             counts = len(template), len(left) - len(kept)
-            yield page.page_id, page.url, text, len(text), partner and partner.page_id, *counts
+            yield page.page_id, page.url, text, len(text), partner_id, *counts
 
 
 def _with_neighbours(rows: Iterable[tuple]) -> Iterator[tuple[Page, list[Page]]]:
     """Each of a range's own pages with those around it on its host, nearest first."""
     window = deque([None] * REACH, maxlen=2 * REACH + 1)
-    pages = ((is_borrowed, Page(*fields)) for _, is_borrowed, *fields in rows)
+    pages = ((is_borrowed, Page(*row[:4], Content(*row[4:]))) for _, is_borrowed, *row in rows)
     for entry in chain(pages, repeat(None, REACH)):
         window.append(entry)
         if len(window) == window.maxlen and not window[REACH][0]:
@@ -129,37 +138,83 @@ def _with_neighbours(rows: Iterable[tuple]) -> Iterator[tuple[Page, list[Page]]]
             yield page, [other for other in others if page.host and other.host == page.host]
 
 
-def _nearest_partner(page: Page, neighbours: list[Page]) -> tuple[Page | None, list[int]]:
+def _template(page: Page, neighbours: list[Page]) -> tuple[int | None, set[int]]:
+    """The id of a page's partner, and the lines that go because the two share them."""
+    alignments = _alignments(page, neighbours)
+    partner_id, shared = next(alignments, (None, set()))
+    marks = page.content.marks
+    quoted = {at for at in shared if marks[at] & (IN_ARTICLE | FURNITURE | IN_LINK) == IN_ARTICLE}
+    if quoted and len(further := [lines for _, lines in alignments]) + 1 >= MIN_WITNESSES:
+        quoted -= set.intersection(*further)
+    return partner_id, shared - quoted
+
+
+def _alignments(page: Page, neighbours: list[Page]) -> Iterator[tuple[int | None, set[int]]]:
+    """The lines that a page shares with each neighbour that is no copy, nearest path first."""
     for other in sorted(neighbours, key=lambda each: -len(commonprefix([each.place, page.place]))):
-        shared = common_subsequence(page.lines, other.lines)
-        if not _is_copy(page, other, set(shared)):
-            return other, shared
-    return None, []
+        shared = set(common_subsequence(page.content.lines, other.content.lines))
+        if not _is_copy(page.content, other.content, shared):
+            yield other.page_id, shared
 
 
-def _is_copy(page: Page, other: Page, shared: set[int]) -> bool:
+def _is_copy(own: Content, other: Content, shared: set[int]) -> bool:
     """Whether ``other`` holds all of a page's prose, or most of it under the same heading."""
-    prose = [at for at, marks in enumerate(page.marks) if not marks & (FURNITURE | IN_LINK)]
-    total = sum(len(page.lines[at]) for at in prose)
-    own = sum(len(page.lines[at]) for at in prose if at not in shared)
-    heading = _heading(page)
-    return own == 0 or (2 * own < total and any(heading) and heading == _heading(other))
+    prose = [at for at, marks in enumerate(own.marks) if not marks & (FURNITURE | IN_LINK)]
+    total, unshared = _chars(own, prose), _chars(own, set(prose) - shared)
+    heading = _heading(own)
+    return unshared == 0 or (2 * unshared < total and any(heading) and heading == _heading(other))
 
 
-def _heading(page: Page) -> list[str]:
-    return [page.title, *(line for line, marks in zip(page.lines, page.marks) if marks & HEADLINE)]
+def _heading(content: Content) -> list[str]:
+    headlines = (line for line, marks in zip(content.lines, content.marks) if marks & HEADLINE)
+    return [content.title, *headlines]
 
 
-def _is_article_prose(marks: int) -> bool:
-    return marks & (IN_ARTICLE | FURNITURE | IN_LINK) == IN_ARTICLE
+def _article(positions: list[int], content: Content) -> list[int]:
+    """Of a page's own lines, those in the article's part of the page, and the headline above it."""
+    marks = content.marks
+    plain = [at for at in positions if not marks[at] & FURNITURE]
+    inside = (
+        [at for at in plain if marks[at] & IN_ARTICLE]
+        or _fullest_part([at for at in plain if marks[at] & IN_MAIN], content)
+        or _fullest_part(plain, content)
+    )
+    if not inside or any(marks[at] & HEADLINE for at in inside):
+        return inside
+    return [at for at in plain if at < inside[0] and marks[at] & HEADLINE][-1:] + inside
 
 
-def _inside_content(positions: list[int], marks: bytes) -> list[int]:
-    """The lines that are no furniture and lie in the narrowest marked content, or head it."""
-    plain = [at for at in positions if not marks[at] & FURNITURE]
-    for zone in (IN_ARTICLE, IN_MAIN):
-        if inside := [at for at in plain if marks[at] & zone]:
-            is_headed = any(marks[at] & HEADLINE for at in inside)
-            above = [at for at in plain if at < inside[0] and marks[at] & HEADLINE]
-            return inside if is_headed else above[-1:] + inside
-    return plain
+def _fullest_part(positions: list[int], content: Content) -> list[int]:
+    """The lines in boxes like the one with the most prose, less the links before and after it.
+
+    The box that follows the headline is favoured. A part without the headline is widened until it
+    holds half of the prose, since an article may be spread over boxes of several kinds.
+    """
+    prose = [at for at in positions if content.marks[at] & (IN_LINK | HEADLINE) != IN_LINK]
+    if not prose:
+        return []
+    weights = Counter()
+    for at in prose:
+        weights[content.boxes[at]] += len(content.lines[at])
+    headline = next((at for at in prose if content.marks[at] & HEADLINE), None)
+    if headline not in (None, prose[-1]):
+        weights[content.boxes[prose[prose.index(headline) + 1]]] *= HEADLINE_FAVOUR
+    kind_of_line = [content.kind_of_box[box] for box in content.boxes]
+    held, total = Counter(), _chars(content, prose)
+    for at in prose:
+        held[kind_of_line[at]] += total if at == headline else len(content.lines[at])
+    for inner in range(len(content.outer_kind) - 1, 0, -1):
+        held[content.outer_kind[inner]] += held[inner]
+    kind = content.kind_of_box[max(weights, key=weights.get)]
+    while 2 * held[kind] <= total:
+        kind = content.outer_kind[kind]
+    kinds = {kind}
+    for inner, outer in enumerate(content.outer_kind):
+        if outer in kinds:
+            kinds.add(inner)
+    part = [at for at in prose if kind_of_line[at] in kinds]
+    return [at for at in positions if kind_of_line[at] in kinds and part[0] <= at <= part[-1]]
+
+
+def _chars(content: Content, positions: Iterable[int]) -> int:
+    return sum(len(content.lines[at]) for at in positions)

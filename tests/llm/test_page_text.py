@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortspark.llm import jobs
-from cohortspark.llm.html_lines import read_lines
+from cohortspark.llm.html_lines import read_content
 from cohortspark.llm.key_ranges import into_key_ranges
 from cohortspark.llm.page_text import common_subsequence, extract_main_text
 from cohortspark.runtime import local_table
@@ -46,8 +46,8 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
 
 @given(st.lists(st.sampled_from("< > </ <! <![ <? -- & &# x ; p script a= ' ]".split())))
 def test_broken_markup_is_read_without_error(parts):
-    _, lines, marks = read_lines("".join(parts))
-    assert len(lines) == len(marks)
+    content = read_content("".join(parts))
+    assert len(content.lines) == len(content.marks) == len(content.boxes)
 
 
 def test_differencing_alone_strips_the_template_of_a_large_host(spark):
@@ -87,6 +87,27 @@ def test_markup_corrects_what_differencing_cannot_know(spark):
     assert found == {at: f"Head {at}\nA & B! boldly\nQuoted by both." for at in (1, 2)}
 
 
+def test_unmarked_comments_adverts_and_links_of_a_single_page_go_too(spark):
+    def page(number):
+        comments = (f'<div class="k"><p>{prose(number * 9 + at, 30)}</div>' for at in range(4))
+        return f"""<div class="q"><a href="/">Home</a></div><div class="z">Buy {number}</div>
+            <div class="w"><div class="b"><h1>Head {number}</h1><p>{prose(number, 20)}</p>
+            <div>Advertisement</div><p><a href="/x">Source {number}</a><ul><li>Item {number}</ul>
+            <p><a href="/y">Next {number}</a></div><div class="c">{"".join(comments)}</div></div>"""
+
+    found = texts_of(spark, [(at, f"http://a.test/{at}", page(at)) for at in (1, 2)])
+    assert found == {at: f"Head {at}\n{prose(at, 20)}\nSource {at}\nItem {at}" for at in (1, 2)}
+
+
+def test_a_notice_inside_every_article_of_a_host_is_template(spark):
+    def page(number):
+        quote = "<p>A famous line." if number < 3 else ""
+        return f"<article><p>Story {number}{quote}<p>Please subscribe.</article>"
+
+    found = texts_of(spark, [(at, f"http://a.test/{at}", page(at)) for at in range(5)])
+    assert found == {at: f"Story {at}" + "\nA famous line." * (at < 3) for at in range(5)}
+
+
 def test_odd_rows_and_very_long_pages(spark):
     long = [f"line {number}" for number in range(30_000)]
     rows = [
