@@ -78,8 +78,10 @@ def _smoothed(own: list[float], common: list[float]) -> tuple[float, ...]:
 
 
 def _look_up_and_add(buckets: Column, table: tuple[float, ...]) -> Column:
-    values = array_literal(table, "double")
-    return F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + values[bucket])
+    return let(
+        array_literal(table, "double"),
+        lambda values: F.aggregate(buckets, F.lit(0.0), lambda total, at: total + values[at]),
+    )
 
 
 def _softmax(scores: Column) -> Column:
