@@ -1,8 +1,8 @@
 """Chat formatting by prefix-target expansion, in built-in functions.
 
-A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Wherever a role or a text holds ``<``,
-any backslashes and then ``|``, one more backslash goes between them. No control string can thus be
-forged, all other text stays as it is, and the escape can be undone.
+A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Wherever a role or a text holds
+``<``, any backslashes and then ``|``, one more backslash goes between them. No control string can
+thus be forged, all other text stays as it is, and the escape can be undone.
 """
 
 import re
@@ -62,7 +62,8 @@ def parse_turns(formatted: Column) -> Column:
 
     def parse(turn: Column) -> Column:
         header = F.substring_index(turn, "\n", 1)
-        role = F.replace(F.substr(header, F.lit(len(TURN_START) + 1)), F.lit(ROLE_BREAK), F.lit("\n"))
+        name = F.substr(header, F.lit(len(TURN_START) + 1))
+        role = F.replace(name, F.lit(ROLE_BREAK), F.lit("\n"))
         text = F.substr(turn, F.length(header) + 2)
         return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
 

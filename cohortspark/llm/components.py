@@ -20,7 +20,7 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
 
     ``links`` holds pairs of a ``node`` and a smaller ``root``. Large-star and small-star steps
     (Kiveris et al., 2014) take turns until only stars are left, each saved in the shared scratch
-    space. As soon as a count shows at most ``max_task_links`` links, one task finishes them instead.
+    space. Once a count shows at most ``max_task_links`` links, one task finishes them instead.
     """
     spark, links = links.sparkSession, materialize(links.distinct())
     with Location.scratch(spark) as folder:

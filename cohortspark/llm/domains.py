@@ -1,4 +1,4 @@
-"""A naive Bayes classifier of domains over hashed words, fitted and applied in built-in functions."""
+"""A naive Bayes classifier of domains over hashed words, in built-in functions."""
 
 import math
 from collections import defaultdict
@@ -58,7 +58,8 @@ class DomainClassifier:
         def scores(buckets: Column) -> Column:
             damping = F.sqrt(F.greatest(F.size(buckets), F.lit(1)))
             evidence = (_look_up_and_add(buckets, table) for table in self.log_shares)
-            return F.array(*(prior + own / damping for prior, own in zip(self.log_priors, evidence)))
+            weighed = (prior + own / damping for prior, own in zip(self.log_priors, evidence))
+            return F.array(*weighed)
 
         return let(let(F.transform(words, _bucket), scores), _softmax)
 

@@ -10,6 +10,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.values import or_else
 from cohortspark.llm.domains import DomainClassifier
 from cohortspark.llm.lines import drop_shared_lines
 from cohortspark.llm.mixing import fit_mixture
@@ -65,7 +66,7 @@ def domain_mixing(
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     classifier = domain_classifier(spark, data_dir, weights)
     drawn = fit_mixture(docs, classifier, weights).assign(docs)
-    posteriors = {f"p_{name}": F.coalesce(F.col("posteriors")[name], F.lit(0.0)) for name in weights}
+    posteriors = {f"p_{name}": or_else(F.col("posteriors")[name], 0.0) for name in weights}
     return drawn.withColumns(posteriors).drop("text", "posteriors")
 
 

@@ -86,8 +86,10 @@ def fit_mixture(
         token_share: The size of the mix relative to the corpus.
         tolerance: Stop when no domain's total moves by more than this share of the corpus.
     """
-    if min(weights.values(), default=0) < 0 or min(sum(weights.values()), token_share, max_rate) <= 0:
-        raise ValueError("No weight may be negative; their sum, token_share and max_rate positive")
+    if not any(weights.values()) or min(weights.values()) < 0:
+        raise ValueError("No weight may be negative, and at least one must be positive")
+    if min(token_share, max_rate) <= 0:
+        raise ValueError("token_share and max_rate must be positive")
     domains, first_rate = classifier.domains, float(min(token_share, max_rate))
     known_weight = sum(weights.get(domain, 0) for domain in domains)
     if unknown := sorted(domain for domain in weights.keys() - domains if weights[domain]):
@@ -105,7 +107,7 @@ def fit_mixture(
         if len(steps) == max_steps:
             warnings.warn(f"The rates were still moving after {max_steps} steps", stacklevel=2)
             break
-        # Scaled by supply and by tokens, the objective's curvature is at most 1: a full step is safe.
+        # Scaled by supply and by tokens, the curvature is at most 1, so a full step is safe.
         gaps = zip(totals, targets, supply)
         steps.append(tuple((total - target) / max(held, 1.0) for total, target, held in gaps))
         unsaved.append(steps[-1])

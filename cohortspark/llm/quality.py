@@ -113,10 +113,10 @@ def _repeated_words(words: Column) -> Column:
 
     def count_covered(ordered: Column) -> Column:
         def repeats(plain: Column) -> Column:
-            return F.filter(
-                ordered,
-                lambda _, at: (plain[at] == F.get(plain, at + 1)) | (plain[at] == F.get(plain, at - 1)),
-            )
+            def equals_neighbour(_: Column, at: Column) -> Column:
+                return (plain[at] == F.get(plain, at + 1)) | (plain[at] == F.get(plain, at - 1))
+
+            return F.filter(ordered, equals_neighbour)
 
         untagged = F.transform(ordered, lambda each: F.substring_index(each, " ", REPEAT_WORDS))
         return F.size(F.array_distinct(F.flatten(F.transform(let(untagged, repeats), covered))))

@@ -120,7 +120,7 @@ def _close_links(distinct: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _verified_pairs(members: list[Member], max_distance: int) -> Iterator[tuple[int, int]]:
-    """The nodes of all close pairs; a crowd is first split by blocks of the bits that vary in it."""
+    """The nodes of all close pairs; a crowd is first split by blocks of its varying bits."""
     if len(members) <= max(MAX_COMPARED, 1 << max_distance):
         for (bits, node), (other_bits, other) in combinations(members, 2):
             if (bits ^ other_bits).bit_count() <= max_distance:

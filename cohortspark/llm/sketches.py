@@ -33,7 +33,7 @@ Screened = Iterator[tuple[int, int, bytes, np.ndarray]]
 
 @dataclass(frozen=True)
 class Sketch:
-    """The layout of a sketch: ``shards`` of ``width`` cells, with all cells of a key in one shard."""
+    """A sketch's layout: ``shards`` of ``width`` cells, with all cells of a key in one shard."""
 
     shards: int
     width: int
@@ -149,7 +149,9 @@ def screen(
     for shard, repeated in shards.collect():
         bitmap[shard] = np.frombuffer(repeated, np.uint8)
     shared = texts.sparkSession.sparkContext.broadcast(bitmap.ravel())
-    return map_rows(texts, lambda rows: examine(_probed(rows, keys_of, sketch, shared.value)), schema)
+    return map_rows(
+        texts, lambda rows: examine(_probed(rows, keys_of, sketch, shared.value)), schema
+    )
 
 
 def _merged_shards(texts: DataFrame, sketch: Sketch, keys_of: KeysOf) -> DataFrame:
@@ -190,7 +192,8 @@ def _suspects_per_text(
     lists = materialize(map_rows(texts, list_keys, "doc_id long, text_hash long, keys array<long>"))
     held = lists.select(*ROW_KEY, F.explode("keys").alias("key"))
     asked = held.select("key").distinct().withColumn("shard", F.pmod("key", F.lit(sketch.shards)))
-    suspects = asked.groupBy("shard").cogroup(shards.groupBy("shard")).applyInArrow(answer, "key long")
+    at_shards = asked.groupBy("shard").cogroup(shards.groupBy("shard"))
+    suspects = at_shards.applyInArrow(answer, "key long")
     found = held.join(suspects, "key", "left_semi")
     return found.groupBy(*ROW_KEY).agg(F.collect_set("key").alias("suspects"))
 

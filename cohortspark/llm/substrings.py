@@ -47,7 +47,8 @@ def remove_repeated_passages(
         marked,
         partial(map, partial(_cut, window=window)),
         [text_or_empty().cast("binary"), F.col(starts)],
-        "text string, n_words long, n_removed long, removed_spans array<struct<start int, stop int>>",
+        "text string, n_words long, n_removed long,"
+        " removed_spans array<struct<start int, stop int>>",
         drop=[starts],
     )
 

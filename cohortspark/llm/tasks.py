@@ -20,7 +20,7 @@ VALUE_BYTES = 40
 def map_rows(
     frame: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Stream each partition's rows through ``transform``, as tuples that travel in Arrow batches."""
+    """Stream each partition's rows through ``transform`` as tuples, sent in Arrow batches."""
     struct = as_struct(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -77,7 +77,7 @@ def in_batches(rows: Iterable[tuple], max_bytes: int = BATCH_BYTES) -> Iterator[
 
 
 def share(spark: SparkSession, helper: object) -> Broadcast:
-    """Broadcast a helper of fixed size; each Python worker keeps it, and its caches, across tasks."""
+    """Broadcast a helper of fixed size; each Python worker keeps it and its caches."""
     return spark.sparkContext.broadcast(_WithCode(helper))
 
 

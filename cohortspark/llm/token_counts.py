@@ -50,7 +50,7 @@ def scan_counts(
     entries, exits, counts = chunks.state_maps()
     # A map's entry leads to an entry of the next chunk's map; a text's end leads to an idle one.
     numbers, idle = entries >> STATE_BITS, len(entries)
-    onward = np.searchsorted(entries, numbers + 1 << STATE_BITS | exits)
+    onward = np.searchsorted(entries, (numbers + 1) << STATE_BITS | exits)
     onward = np.append(np.where(chunks.is_last[numbers], idle, onward), idle)
     counts = np.append(counts, 0)
     while (onward != idle).any():
@@ -75,7 +75,7 @@ class _Chunks:
         self.is_last = self._before + size >= lengths[owner]
 
     def state_maps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted entries with their exit states and counts; every exit is the next chunk's entry."""
+        """Sorted entries with their exits and counts; every exit is an entry of the next chunk."""
         seen = np.minimum(self._before, LOOK_BACK)
         guesses, _ = self._run(self._starts - seen, seen, np.full(len(seen), START))
         entries = exits = counts = np.empty(0, np.int64)
@@ -84,8 +84,9 @@ class _Chunks:
             numbers, states = divmod(wanted, 1 << STATE_BITS)
             found = wanted, *self._run(self._starts[numbers], self._lengths[numbers], states)
             entries, exits, counts = map(np.concatenate, zip((entries, exits, counts), found))
-            reached = (numbers + 1 << STATE_BITS | found[1])[~self.is_last[numbers]]
-            wanted = np.setdiff1d(_for_like_chunks(np.setdiff1d(reached, entries), guesses), entries)
+            reached = ((numbers + 1) << STATE_BITS | found[1])[~self.is_last[numbers]]
+            surprises = np.setdiff1d(reached, entries)
+            wanted = np.setdiff1d(_for_like_chunks(surprises, guesses), entries)
         order = np.argsort(entries)
         return entries[order], exits[order], counts[order]
 

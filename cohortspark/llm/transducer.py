@@ -1,10 +1,11 @@
 """A SentencePiece BPE vocabulary, compiled into a deterministic transducer that counts tokens.
 
 A sequence of tokens is a text's BPE encoding exactly if no merge would cross the border between any
-two neighbours, were they encoded alone (Berglund and van der Merwe, 2023). That defines an automaton
-with one accepting path per text, which the subset construction makes deterministic: a state holds
-the token that ends the text so far, and the unfinished tokens that could still take its place. Each
-transition carries the change in the number of tokens, so a text's count is the sum along its path.
+two neighbours, were they encoded alone (Berglund and van der Merwe, 2023). That defines an
+automaton with one accepting path per text, which the subset construction makes deterministic: a
+state holds the token that ends the text so far, and the unfinished tokens that could still take its
+place. Each transition carries the change in the number of tokens, so a text's count is the sum
+along its path.
 
 The complete table would have a column for every character of every script. Transitions are instead
 compiled when a text first needs them.
@@ -50,7 +51,8 @@ class Vocabulary:
         self._crossings = defaultdict(list)
         for left, right, rank in merges:
             first, _ = self.starting_with(right)
-            broken = sum(1 << number - first for until, number in left_edges[right] if rank <= until)
+            exposed = (number for until, number in left_edges[right] if rank <= until)
+            broken = sum(1 << (number - first) for number in exposed)
             self._crossings[left, right[0]].append((rank, first, broken))
 
     def starting_with(self, prefix: str) -> tuple[int, int]:
@@ -60,11 +62,11 @@ class Vocabulary:
     def followers(self, token: str | None, char: str) -> int:
         """Those of the tokens starting with ``char`` that may stand after ``token``."""
         first, stop = self.starting_with(char)
-        allowed = (1 << stop - first) - 1
+        allowed = (1 << (stop - first)) - 1
         for piece, merged_at in self._right_edges.get(token, ()):
             for rank, offset, broken in self._crossings.get((piece, char), ()):
                 if rank < merged_at:
-                    allowed &= ~(broken << offset - first)
+                    allowed &= ~(broken << (offset - first))
         return allowed
 
 
@@ -141,7 +143,7 @@ class CountingTransducer:
             longer = prefix + char
             first, stop = vocabulary.starting_with(longer)
             skipped = first - vocabulary.starting_with(prefix or char)[0]
-            allowed = allowed >> skipped & (1 << stop - first) - 1
+            allowed = (allowed >> skipped) & ((1 << (stop - first)) - 1)
             if allowed & 1 and vocabulary.tokens[first] == longer:
                 ended, change, allowed = vocabulary.tokens[first], before + 1, allowed - 1
             if allowed:
@@ -150,7 +152,7 @@ class CountingTransducer:
 
 
 def _edges(token: str, ranks: Mapping[str, float]) -> tuple[list, list]:
-    """The pieces at a token's left and right end while it forms, each with the rank that ends it."""
+    """The pieces at a token's two ends while it forms, each with the rank that merges it away."""
     pieces, left, right, previous = list(token), [], [], -inf
     while len(pieces) > 1:
         pairs = enumerate(zip(pieces, pieces[1:]))

@@ -10,16 +10,18 @@ from tests.llm.corpora import ODD_TEXTS, assert_no_python, with_extras
 
 
 def turns(spark, rows):
-    return local_table(spark, rows, "conv_id long, turn int, role string, text string").repartition(3)
+    schema = "conv_id long, turn int, role string, text string"
+    return local_table(spark, rows, schema).repartition(3)
 
 
 def read_back(examples):
     parsed = examples.sort("conv_id", "n_turns")
-    return parsed.select("conv_id", chat.parse_turns(F.col("text")), chat.trainable_text()).collect()
+    columns = "conv_id", chat.parse_turns(F.col("text")), chat.trainable_text()
+    return parsed.select(*columns).collect()
 
 
 def test_every_reply_becomes_an_example_with_its_own_mask(spark):
-    said = [("user", "Hi"), ("assistant", "Hé😀"), ("user", "And?"), ("assistant", "No"), ("user", "?")]
+    said = zip(["user", "assistant"] * 3, ["Hi", "Hé😀", "And?", "No", "?"])
     examples = chat.expand_replies(turns(spark, [(1, at, *turn) for at, turn in enumerate(said)]))
     assert_no_python(examples)
     first, second = examples.sort("n_turns").collect()

@@ -15,7 +15,8 @@ def shingles(text):
 def exact(first, second):
     own, other = shingles(first), shingles(second)
     shared = len(own & other)
-    return shared / len(own | other) if own | other else 1, shared / len(own) if own else 1, len(own)
+    resemblance = shared / len(own | other) if own | other else 1
+    return resemblance, shared / len(own) if own else 1, len(own)
 
 
 def estimates(spark, pairs, k):
@@ -39,7 +40,8 @@ def test_estimates_are_exact_for_short_and_odd_texts(spark):
 def test_estimates_are_close_for_very_long_texts(spark):
     words = prose(1, 60_000).split()
     whole = " ".join(words)
-    pairs = [(" ".join(words[:size]) + " " + prose(2, 10_000), whole) for size in (0, 20_000, 60_000)]
+    added = prose(2, 10_000)
+    pairs = [(" ".join([*words[:size], added]), whole) for size in (0, 20_000, 60_000)]
     for pair, found in zip(pairs, estimates(spark, pairs, 1024)):
         assert found[:2] == pytest.approx(exact(*pair)[:2], abs=0.06)
         assert found[2] == pytest.approx(exact(*pair)[2], rel=0.1)

@@ -28,7 +28,8 @@ def brute_force(rows, keeper):
 
 
 def test_a_shared_line_stays_in_the_largest_id_only(spark):
-    rows = [(1, f"a\n{NOTICE}\n\n{NOTICE}"), (2, f"\t{NOTICE.upper()} \r"), (3, f"{NOTICE}\n{NOTICE}")]
+    texts = f"a\n{NOTICE}\n\n{NOTICE}", f"\t{NOTICE.upper()} \r", f"{NOTICE}\n{NOTICE}"
+    rows = enumerate(texts, start=1)
     assert bag(drop_shared_lines(documents(spark, rows)).collect()) == [
         (1, "a\n", 4, 2),
         (2, "", 1, 1),

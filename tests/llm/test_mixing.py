@@ -8,7 +8,14 @@ from cohortspark.llm import jobs
 from cohortspark.llm.domains import DomainClassifier
 from cohortspark.llm.mixing import fit_mixture
 from cohortspark.runtime import local_table
-from tests.llm.corpora import ODD_TEXTS, assert_no_python, documents, prose, stored_rows, with_extras
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_no_python,
+    documents,
+    prose,
+    stored_rows,
+    with_extras,
+)
 
 LETTERS = {"news": "ab", "code": "xy"}
 
@@ -96,10 +103,12 @@ def test_an_empty_table_gives_no_rows(spark, classifier):
 def test_the_job_meets_its_weights_and_knows_unlabelled_languages(spark, medium_dir):
     result = jobs.domain_mixing(spark, medium_dir)
     tokens = F.col("rate") * F.col("n_tokens")
-    shares = (F.sum(tokens * F.col(f"p_{name}")) / F.sum("n_tokens") for name in jobs.DOMAIN_WEIGHTS)
-    assert result.agg(*shares).first() == pytest.approx(tuple(jobs.DOMAIN_WEIGHTS.values()), abs=0.01)
+    weights = jobs.DOMAIN_WEIGHTS
+    shares = (F.sum(tokens * F.col(f"p_{name}")) / F.sum("n_tokens") for name in weights)
+    assert result.agg(*shares).first() == pytest.approx(tuple(weights.values()), abs=0.01)
     labelled = {doc_id for (doc_id,) in stored_rows(medium_dir, "labels", "doc_id")}
     languages = dict(stored_rows(medium_dir, "documents", "doc_id", "lang"))
     prose_rows = result.where("n_tokens >= 20 AND p_low_quality < 0.5").collect()
-    held_out = [row[f"p_{languages[row.doc_id]}"] for row in prose_rows if row.doc_id not in labelled]
+    unseen = (row for row in prose_rows if row.doc_id not in labelled)
+    held_out = [row[f"p_{languages[row.doc_id]}"] for row in unseen]
     assert len(held_out) > 400 and np.mean(np.array(held_out) > 0.5) > 0.97

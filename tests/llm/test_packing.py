@@ -106,7 +106,8 @@ def test_an_empty_table_gives_no_rows(spark, path):
 def test_the_job_places_every_id_once_with_little_padding(spark, medium_dir, ids_of):
     rows = stored_rows(medium_dir, "documents", "doc_id", "text")
     ids = {doc_id: np.array([*ids_of(text), 0], "<u4") for doc_id, text in rows}
-    pieces, placed = jobs.sequence_packing(spark, medium_dir).sort("start").collect(), defaultdict(int)
+    pieces = jobs.sequence_packing(spark, medium_dir).sort("start").collect()
+    placed = defaultdict(int)
     for piece in pieces:
         own = ids[piece.doc_id]
         assert (piece.start, piece.doc_tokens) == (placed[piece.doc_id], len(own))

@@ -52,7 +52,7 @@ def test_broken_markup_is_read_without_error(parts):
 
 def test_differencing_alone_strips_the_template_of_a_large_host(spark):
     articles = {number: [f"Title {number}", prose(number, 20)] for number in range(700)}
-    rows = [(at, f"http://big.test/a/{at}", unmarked_page(*lines)) for at, lines in articles.items()]
+    rows = [(at, f"http://big.test/{at}", unmarked_page(*lines)) for at, lines in articles.items()]
     assert texts_of(spark, rows) == {at: "\n".join(lines) for at, lines in articles.items()}
 
 
@@ -78,7 +78,8 @@ def test_markup_corrects_what_differencing_cannot_know(spark):
         return f"""<html><head><style>p {{}}</style><script>x = "</p><p>no";</script></head>
             <body class="has-sidebar"><header>Site</header><div>Teaser {number}</div>
             <article class="tag-social"><header><h1>Head {number}</h1></header>
-            <p>A &amp; B&#33;\n <b>bold</b>ly<p>Quoted by both.<div class="ad-slot">Buy {number}</div>
+            <p>A &amp; B&#33;\n <b>bold</b>ly<p>Quoted by both.
+            <div class="ad-slot">Buy {number}</div>
             <form><label>Mail {number}</label></form><p><a href="/">Print this</a></p>
             <section id="comments"><article>First {number}!</article></section></article>
             <!-- <p>hidden</p> --><footer>Page {number}</footer></body></html>"""

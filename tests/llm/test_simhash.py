@@ -13,7 +13,8 @@ from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, stored_rows, wit
 
 def plain_fingerprint(text):
     words = words_in((text or "").encode().lower().decode())
-    shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, min(len(words), 1)))]
+    starts = range(max(len(words) - 2, min(len(words), 1)))
+    shingles = [" ".join(words[at : at + 3]) for at in starts]
     hashes = [xxhash.xxh64(each.encode(), seed=42).intdigest() for each in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
@@ -73,7 +74,8 @@ def test_star_steps_resolve_a_long_path_and_a_hub(spark):
 
 def test_odd_rows_and_a_very_long_text(spark):
     long = prose(1, 40_000)
-    rows = [*enumerate(ODD_TEXTS), (20, long), (21, f"{long.upper()} end"), (3, "one"), (None, "one")]
+    rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]
+    rows += [(20, long), (21, f"{long.upper()} end")]
     docs = with_extras(documents(spark, rows), "fingerprint", "component_id", "node", "root")
     groups = near_duplicate_groups(docs)
     components = {1: 0, 2: 0, 21: 20}

@@ -25,7 +25,8 @@ def brute_force(rows, window):
         for _, passage in windows(text):
             earliest.setdefault(passage, doc_id)
     for doc_id, text in rows:
-        starts = [at for at, each in windows(text) if doc_id is not None and earliest[each] < doc_id]
+        judged = [] if doc_id is None else windows(text)
+        starts = [at for at, each in judged if earliest[each] < doc_id]
         gone = {at + step for at in starts for step in range(window)}
         words = words_in(text)
         kept = " ".join(word for at, word in enumerate(words) if at not in gone)
@@ -81,7 +82,8 @@ def test_odd_rows_copies_and_a_very_long_text(spark, max_broadcast_bytes):
 def test_other_columns_are_carried_or_replaced(spark):
     docs = documents(spark, [(1, "a b c"), (2, "a b d")])
     extras = ("starts", "row_key", "text_hash", "argument0", "digest")
-    row = remove_repeated_passages(with_extras(docs, "N_WORDS", *extras), 2).sort("doc_id").tail(1)[0]
+    result = remove_repeated_passages(with_extras(docs, "N_WORDS", *extras), 2)
+    row = result.where("doc_id = 2").first()
     assert (row.text, row.n_words) == ("d", 3)
     assert {row[name] for name in (*extras, "a.b c")} == {"extra"}
 

@@ -46,7 +46,8 @@ def test_every_token_of_the_vocabulary_beside_random_others(machine, library):
 
 
 def test_long_runs_that_no_look_back_can_predict(machine, library):
-    texts = [lead + unit * 30_001 for lead in ("", "x", "xyz") for unit in ("a", " ", "-", "=", "ab")]
+    units = "a", " ", "-", "=", "ab"
+    texts = [lead + unit * 30_001 for lead in ("", "x", "xyz") for unit in units]
     assert_same_counts(machine, library, texts, 250)
 
 
