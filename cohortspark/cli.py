@@ -141,7 +141,9 @@ def _design(options: argparse.Namespace) -> StudyDesign:
         period=Period(options.start, options.end),
         sites=options.sites and tuple(options.sites),
         criteria=criteria or DEFAULT_DESIGN.criteria,
-        diagnosis_code_sets={kind: codes.get(kind, own) for kind, own in DIAGNOSIS_CODE_SETS.items()},
+        diagnosis_code_sets={
+            kind: codes.get(kind, own) for kind, own in DIAGNOSIS_CODE_SETS.items()
+        },
         drug_code_sets={kind: codes.get(kind, own) for kind, own in DRUG_CODE_SETS.items()},
         today=options.today,
         inputs=_pairs(options.input),

@@ -14,11 +14,12 @@ def category_pairs(onsets: DataFrame, cohort: DataFrame) -> DataFrame:
     itself too, which counts the patients of its category in the same pass.
     """
     onset = F.struct(F.col(CATEGORY).alias("name"), F.col("days_incidence").alias("day"))
+    from_there_on = F.slice("onsets", F.col("position") + 1, F.size("onsets"))
     pairs = (
         onsets.groupBy(PATIENT)
         .agg(F.sort_array(F.collect_list(onset)).alias("onsets"))
         .select("onsets", F.posexplode("onsets").alias("position", "a"))
-        .select("a", F.explode(F.slice("onsets", F.col("position") + 1, F.size("onsets"))).alias("b"))
+        .select("a", F.explode(from_there_on).alias("b"))
         .groupBy(F.col("a.name").alias("category_a"), F.col("b.name").alias("category_b"))
         .agg(
             F.count("*").alias("patients"),
@@ -27,8 +28,13 @@ def category_pairs(onsets: DataFrame, cohort: DataFrame) -> DataFrame:
         )
     )
     # No pair of a category has more patients than the one with itself.
-    size_a, size_b = (F.max("patients").over(Window.partitionBy(name)) for name in pairs.columns[:2])
+    size_a = F.max("patients").over(Window.partitionBy("category_a"))
+    size_b = F.max("patients").over(Window.partitionBy("category_b"))
     both = F.col("patients").cast("double")
-    return pairs.withColumns(
-        {"jaccard": both / (size_a + size_b - both), "lift": both * size_of(cohort) / size_a / size_b}
-    ).filter(F.col("category_a") != F.col("category_b"))
+    return (
+        pairs.withColumns({"size_sum": size_a + size_b, "size_product": size_a * 1.0 * size_b})
+        .withColumn("jaccard", both / (F.col("size_sum") - both))
+        .withColumn("lift", both * size_of(cohort) / F.col("size_product"))
+        .drop("size_sum", "size_product")
+        .filter(F.col("category_a") != F.col("category_b"))
+    )

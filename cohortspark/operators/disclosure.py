@@ -101,14 +101,14 @@ def _are_proportional(first: dict[int, int], second: dict[int, int]) -> bool:
     if first.keys() != second.keys():
         return False
     base = next(iter(first))
-    return all((first[each] * second[base] - second[each] * first[base]) % PRIME == 0 for each in first)
+    crossed = (first[each] * second[base] - second[each] * first[base] for each in first)
+    return all(difference % PRIME == 0 for difference in crossed)
 
 
 def _keyed_hash(secret: bytes, purpose: str) -> Column:
     """The HMAC-SHA256 (RFC 2104) of ``purpose:patient``, in hex."""
     key = secret if len(secret) <= HMAC_BLOCK_BYTES else hashlib.sha256(secret).digest()
-    inner, outer = (
-        F.lit(bytes(byte ^ pad for byte in key.ljust(HMAC_BLOCK_BYTES, b"\0"))) for pad in b"\x36\x5c"
-    )
+    padded = key.ljust(HMAC_BLOCK_BYTES, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in padded)) for pad in (0x36, 0x5C))
     message = F.concat(F.lit(f"{purpose}:"), F.col(PATIENT)).cast("binary")
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)

@@ -85,7 +85,7 @@ def diagnosis_trajectories(
     coded = study.history.select(PATIENT, "admit_date", code_family("dx").alias("family"))
     aligned = onsets.align_rows(coded.dropna(), index)
     new = onsets.new_onsets(onsets.first_occurrences(aligned, "family", design.window))
-    events = new.select(PATIENT, F.col("family").alias("item"), F.col("days_incidence").alias("day"))
+    events = new.withColumnsRenamed({"family": "item", "days_incidence": "day"})
     sequences = frequent_sequences(events, max(min_patients, -(-index.count() // one_in)))
     return sequences.select(
         F.array_join("items", ">").alias("trajectory"),

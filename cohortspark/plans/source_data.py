@@ -83,7 +83,8 @@ def extract_source_data(
     if not sites:
         raise NoSiteLoaded({})
     stored = store_indications(source, sites, lookup_dir, design, folder).conclude(skip_failed=True)
-    indexed, source_data = source.with_indications(stored.dataset), child_path(folder, "source_data")
+    indexed = source.with_indications(stored.dataset)
+    source_data = child_path(folder, "source_data")
 
     def extract(name: str, template: str) -> Extract:
         start, end = design.period.start.isoformat(), design.period.end.isoformat()

@@ -68,7 +68,7 @@ class Study:
             self.use_indications(materialize(self.indications(kinds)), kinds)
 
     def use_indications(self, indications: DataFrame, kinds: Sequence[str]) -> "Study":
-        """Take a table that is known to hold all indications of these kinds, even if it has none."""
+        """Take a table that is known to hold all indications of these kinds, even if empty."""
         self.tables.given["indications"] = indications
         self._saved_kinds = set(kinds)
         return self
@@ -88,7 +88,7 @@ class Study:
             return self._build_indications(kinds)
         saved = self.tables["indications"].select(INDICATION_COLUMNS)
         lacking = [kind for kind in kinds if kind not in self._saved_kinds]
-        held = saved.filter(F.col("index_type").isin([kind for kind in kinds if kind not in lacking]))
+        held = saved.filter(F.col("index_type").isin(sorted(self._saved_kinds & set(kinds))))
         if not lacking:
             return held
         is_saved_site = F.col("site").isin(distinct_values(saved, "site"))
@@ -96,7 +96,7 @@ class Study:
 
     @cached_property
     def _saved_kinds(self) -> set[str]:
-        """The kinds that every site's receipt vouches for or, without receipts, those that occur."""
+        """The kinds that every site's receipt vouches for or, without any, those that occur."""
         given = self.tables.given["indications"]
         if not isinstance(given, DataFrame):
             contents = SiteDataset(self.tables.spark, str(given)).saved_contents().values()

@@ -25,8 +25,9 @@ def overlap_weights(patients: DataFrame, penalty: float) -> DataFrame:
     """
     size, cases = patients.agg(F.count("*"), F.count_if("is_case")).first()
     if not 0 < cases < size:
-        return patients.withColumns(dict.fromkeys(("propensity", "weight"), F.lit(None).cast("double")))
-    encoder = CountVectorizer(inputCol="flags", outputCol="features", vocabSize=EVERY_FLAG, binary=True)
+        unknown = F.lit(None).cast("double")
+        return patients.withColumns({"propensity": unknown, "weight": unknown})
+    encoder = CountVectorizer(inputCol="flags", outputCol="features", vocabSize=EVERY_FLAG)
     encoded = encoder.fit(patients).transform(patients).withMetadata("features", {})
     model = LogisticRegression(
         regParam=2 * penalty / size, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
@@ -49,7 +50,8 @@ def flag_balance(weighted: DataFrame) -> DataFrame:
         for stage, amount in (("before", "count"), ("after", "weight"))
         for arm in ARMS
     }
-    spread = F.sqrt(sum(shares[f"{arm}_before"] * (1 - shares[f"{arm}_before"]) for arm in ARMS) / 2)
+    unweighted = [shares[f"{arm}_before"] for arm in ARMS]
+    spread = F.sqrt(sum(share * (1 - share) for share in unweighted) / 2)
     for stage in ("before", "after"):
         gap = shares[f"case_{stage}"] - shares[f"control_{stage}"]
         shares[f"difference_{stage}"] = F.try_divide(gap, spread)
@@ -81,5 +83,6 @@ def _sums(among: Column | bool = True, prefix: str = "") -> list[Column]:
     for arm, is_case in ARMS.items():
         member = (F.col("is_case") == is_case) & among
         weight = or_else(F.sum(F.when(member, F.col("weight"))), 0.0)
-        sums += [F.count_if(member).alias(f"{prefix}{arm}_count"), weight.alias(f"{prefix}{arm}_weight")]
+        sums.append(F.count_if(member).alias(f"{prefix}{arm}_count"))
+        sums.append(weight.alias(f"{prefix}{arm}_weight"))
     return sums

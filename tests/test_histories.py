@@ -88,7 +88,8 @@ def test_balanced_risks_agree_with_newtons_method(spark, small_dir, folder):
 
     tagged = f"FROM ({plain_sql('tag_category')}) WHERE admit_date <= '2022-07-30'"
     firsts = {}
-    for admitted, *key in rows_of(run_sql(small_dir, tagged), "admit_date", "syn_pt_id", "ccsr_category"):
+    columns = "admit_date", "syn_pt_id", "ccsr_category"
+    for admitted, *key in rows_of(run_sql(small_dir, tagged), *columns):
         offset = (admitted - index[key[0]]).days if key[0] in index else 0
         if offset <= -8 or 31 <= offset <= 180:
             firsts.setdefault(tuple(key), offset)

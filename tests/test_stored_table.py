@@ -159,7 +159,8 @@ def test_folding_spares_the_snapshot_and_frees_older_folders(
     spark, table, rows, folder, monkeypatch
 ):
     monkeypatch.setattr(stored_table, "MAX_OPEN_COMMITS", 3)
-    table.merge("first", spark.range(9_000).selectExpr("'a' site", "int(id) id", "md5(string(id)) value"))
+    many = spark.range(9_000).selectExpr("'a' site", "int(id) id", "md5(string(id)) value")
+    table.merge("first", many)
     (snapshot,) = Path(folder).glob("commit_id=*")
     for number in range(4):
         table.merge(str(number), rows(("b", number, "new")), rows(("a", number, None)))

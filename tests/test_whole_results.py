@@ -128,8 +128,9 @@ def test_templates_select_the_cohort_from_stored_indications(
                 write_to_derby(frame, f"{site}.{name}", {"url": url})
     database = DatabaseSites(spark, url, work_schema="study" if "work" in kind else None)
     source = FileSites.under(spark, tmp_path) if kind == "files" else database
-    template = COHORT_TEMPLATES["diagnosis"].replace("SiteSchema.index_all", "x.SiteSchema_index_all")
-    saved = extract_source_data(source, [*sites, "gone"], small_dir, folder, templates={"d": template})
+    template = COHORT_TEMPLATES["diagnosis"].replace("Schema.index_all", "Schema_index_all")
+    templates = {"d": template.replace("SiteSchema_", "work.SiteSchema_")}
+    saved = extract_source_data(source, [*sites, "gone"], small_dir, folder, templates=templates)
     wanted = expected(small_dir, "cohort_diagnoses").filter(pc.field("site").isin(sites))
     assert wanted.num_rows > 0
     assert_same_table(saved["d"].read().select(wanted.column_names), wanted)

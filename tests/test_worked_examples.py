@@ -1,4 +1,4 @@
-"""Small deliveries whose results were worked out by hand, with a case on each side of each bound."""
+"""Small deliveries with results worked out by hand, and a case on each side of each bound."""
 
 from datetime import date, datetime, timezone
 from math import exp, sqrt
@@ -184,7 +184,8 @@ def test_quality_checks_compare_dates_strictly(delivery, run):
 
 
 def test_co_occurrence_counts_same_day_onsets_as_neither_first(delivery, run):
-    onsets = [(40, 50), (60, 50), (70, 50), (50, 50), (50, None), (None, 50), (None, 50), (None, None)]
+    onsets = [(40, 50), (60, 50), (70, 50), (50, 50)]
+    onsets += [(50, None), (None, 50), (None, 50), (None, None)]
     for number, (anemia, fever) in enumerate(onsets):
         patid = str(number)
         delivery.test(patid).diagnose(patid, anemia, "D64.9").diagnose(patid, fever)
