@@ -12,12 +12,13 @@ from cohortspark.llm.expressions import text_or_empty, unused_name
 ROW_KEY = ("doc_id", "text_hash")
 
 
-def identified_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the UTF-8 bytes ``text`` of every row that has an id."""
-    return docs.where(F.col("doc_id").isNotNull()).select(
+def keyed_texts(docs: DataFrame, *carried: str) -> DataFrame:
+    """Each row's ``doc_id``, ``text_hash`` and the UTF-8 bytes ``text``."""
+    return docs.select(
         F.col("doc_id").cast("long"),
         _text_hash().alias("text_hash"),
         text_or_empty().cast("binary").alias("text"),
+        *carried,
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cohortspark.llm.documents import ROW_KEY, identified_texts, with_finding
+from cohortspark.llm.documents import ROW_KEY, with_finding
 from cohortspark.llm.expressions import let, text_or_empty, with_fields
 from cohortspark.llm.sketches import MAX_BROADCAST_BYTES, BloomPair, Screened, screen
 from cohortspark.runtime import materialize
@@ -44,7 +44,7 @@ def drop_shared_lines(
     lines = F.split(text_or_empty(), "\n")
     line_count = docs.agg(F.sum(F.size(lines))).first()[0] or 0
     suspects = screen(
-        identified_texts(docs),
+        docs,
         BloomPair.sized(docs.sparkSession, line_count),
         partial(_key_hashes, min_chars=min_chars),
         partial(_suspected_keys, min_chars=min_chars),

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm.documents import ROW_KEY
+from cohortspark.llm.documents import ROW_KEY, keyed_texts, with_finding
 from cohortspark.llm.tasks import in_batches, map_rows, rows_of
 from cohortspark.runtime import materialize
 
@@ -123,27 +123,29 @@ class BloomPair(Sketch):
 
 
 def screen(
-    texts: DataFrame,
+    docs: DataFrame,
     sketch: Sketch,
     keys_of: KeysOf,
     examine: Callable[[Screened], Iterable[tuple]],
     schema: str,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Sketch the keys of all texts, then pass over the texts again to examine the suspects.
+    """Sketch the keys of all texts with an id, then pass over them again to examine suspects.
 
     Args:
-        texts: Rows of ``documents.identified_texts``.
         keys_of: Gives a text's keys as int64 hashes; a key counts once per text.
         examine: Takes ``(doc_id, text_hash, text, positions of its suspected keys)`` for every text
             that has any, and yields rows of ``schema``.
         max_broadcast_bytes: A merged sketch up to this size goes to the texts. A larger one stays
             in its shards and the keys go to it, with the same result.
     """
+    texts = keyed_texts(docs.where(F.col("doc_id").isNotNull()))
     shards = _merged_shards(texts, sketch, keys_of)
     if sketch.bitmap_bytes > max_broadcast_bytes:
-        flagged = texts.join(_suspects_per_text(texts, sketch, keys_of, shards), list(ROW_KEY))
-        flagged = flagged.select(*ROW_KEY, "text", "suspects")
+        suspects = _suspects_per_text(texts, sketch, keys_of, shards)
+        # A caller that brings its findings back by the same join reuses this shuffle of the texts.
+        marked, name = with_finding(docs, suspects, "suspects")
+        flagged = keyed_texts(marked.where(F.col(name).isNotNull()), name)
         return map_rows(flagged, lambda rows: examine(_listed(rows, keys_of)), schema)
     bitmap = np.zeros((sketch.shards, sketch.width // 8), np.uint8)
     for shard, repeated in shards.collect():

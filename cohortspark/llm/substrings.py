@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cohortspark.llm.documents import ROW_KEY, identified_texts, with_finding
+from cohortspark.llm.documents import ROW_KEY, with_finding
 from cohortspark.llm.expressions import text_or_empty
 from cohortspark.llm.sketches import MAX_BROADCAST_BYTES, MULTIPLIERS, CountMin, Screened, screen
 from cohortspark.llm.tasks import in_batches, with_computed
@@ -41,7 +41,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    repeats = _repeated_starts(identified_texts(docs), window, max_broadcast_bytes)
+    repeats = _repeated_starts(docs, window, max_broadcast_bytes)
     marked, starts = with_finding(docs, repeats, "starts")
     return with_computed(
         marked,
@@ -81,13 +81,13 @@ def _run_words(window: int) -> int:
     return 1 << max(window.bit_length() - 2, 0)
 
 
-def _repeated_starts(texts: DataFrame, window: int, max_broadcast_bytes: int) -> DataFrame:
+def _repeated_starts(docs: DataFrame, window: int, max_broadcast_bytes: int) -> DataFrame:
     """For each text, the ``starts`` of its windows that a smaller doc_id holds."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     windows_per_key = (window - _run_words(window) + 2) / 2
     suspects = screen(
-        texts,
-        CountMin.sized(texts.sparkSession, int(size / BYTES_PER_WORD / windows_per_key)),
+        docs,
+        CountMin.sized(docs.sparkSession, int(size / BYTES_PER_WORD / windows_per_key)),
         partial(window_keys, window=window),
         partial(_digest_suspects, window=window),
         "doc_id long, text_hash long, settled array<int>, digests array<binary>, starts array<int>",

@@ -1,7 +1,6 @@
 import numpy as np
 import pytest
 
-from cohortspark.llm.documents import identified_texts
 from cohortspark.llm.sketches import BloomPair, CountMin, screen
 from tests.llm.corpora import documents
 
@@ -14,7 +13,7 @@ def test_every_repeat_is_suspected_and_few_other_keys(spark, kind, max_broadcast
     keys[:, 6] = keys[:, 7]
     docs = documents(spark, ((row, " ".join(map(str, own))) for row, own in enumerate(keys)), 4)
     found = screen(
-        identified_texts(docs),
+        docs,
         kind.sized(spark, keys.size),
         lambda text: np.array(list(map(int, text.split())), np.int64),
         lambda rows: ((doc_id, int(at)) for doc_id, _, _, suspects in rows for at in suspects),

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.llm.corpora import (
     ODD_TEXTS,
     bag,
     documents,
+    plan_of,
     prose,
     run_on_documents,
     with_extras,
@@ -88,6 +90,14 @@ def test_other_columns_are_carried_or_replaced(spark):
     assert {row[name] for name in (*extras, "a.b c")} == {"extra"}
 
 
+def test_texts_are_shuffled_once_if_the_sketch_stays_in_its_shards(spark, small_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = jobs.read_table(spark, small_dir, "documents").select("doc_id", "text")
+    result = remove_repeated_passages(docs, max_broadcast_bytes=0)
+    assert len(result.collect()) == docs.count()
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text#", plan_of(result))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
