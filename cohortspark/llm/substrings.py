@@ -4,7 +4,6 @@ from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
 from itertools import compress
-from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -14,7 +13,7 @@ from xxhash import xxh3_64_intdigest
 from cohortspark.llm.documents import ROW_KEY, with_finding
 from cohortspark.llm.expressions import text_or_empty
 from cohortspark.llm.sketches import MAX_BROADCAST_BYTES, MULTIPLIERS, CountMin, Screened, screen
-from cohortspark.llm.tasks import in_batches, with_computed
+from cohortspark.llm.tasks import with_computed
 
 DIGEST_BYTES = 16
 # How many windows a task remembers, so that it can settle their later copies without a shuffle.
@@ -86,7 +85,8 @@ def _repeated_starts(docs: DataFrame, window: int, max_broadcast_bytes: int) ->
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     windows_per_key = (window - _run_words(window) + 2) / 2
     suspects = screen(
-        docs,
+        # In this order a task meets first copies first, and a retry settles the same windows.
+        docs.sortWithinPartitions("doc_id", "text"),
         CountMin.sized(docs.sparkSession, int(size / BYTES_PER_WORD / windows_per_key)),
         partial(window_keys, window=window),
         partial(_digest_suspects, window=window),
@@ -118,19 +118,18 @@ def _digest_suspects(screened: Screened, window: int) -> Iterator[tuple]:
     However common a passage is, a task thus sends it to the shuffle about once.
     """
     earliest: dict[bytes, int] = {}
-    for batch in in_batches(screened):
-        for doc_id, text_hash, text, suspects in sorted(batch, key=itemgetter(0)):
-            if len(earliest) > REMEMBERED_WINDOWS:
-                earliest.clear()
-            settled, digests, starts = [], [], []
-            for start, digest in zip(suspects.tolist(), _digests(text, suspects, window)):
-                if earliest.get(digest, doc_id) < doc_id:
-                    settled.append(start)
-                else:
-                    earliest[digest] = doc_id
-                    digests.append(digest)
-                    starts.append(start)
-            yield doc_id, text_hash, settled, digests, starts
+    for doc_id, text_hash, text, suspects in screened:
+        if len(earliest) > REMEMBERED_WINDOWS:
+            earliest.clear()
+        settled, digests, starts = [], [], []
+        for start, digest in zip(suspects.tolist(), _digests(text, suspects, window)):
+            if earliest.get(digest, doc_id) < doc_id:
+                settled.append(start)
+            else:
+                earliest[digest] = doc_id
+                digests.append(digest)
+                starts.append(start)
+        yield doc_id, text_hash, settled, digests, starts
 
 
 def _digests(text: bytes, starts: np.ndarray, window: int) -> list[bytes]:
