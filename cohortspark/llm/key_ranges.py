@@ -63,12 +63,10 @@ def _rank_among(value: Column, cuts: list, kind: str) -> Column:
 
 def _margins(homed: DataFrame, key: str, reach: int) -> DataFrame:
     """Each range's ``reach``-th key from either end."""
-
-    def outermost(order: Column, name: str) -> DataFrame:
-        rank = F.dense_rank().over(Window.partitionBy("home").orderBy(order))
-        outer = homed.withColumn("rank", rank).where(F.col("rank") <= reach)
-        return outer.select("home", F.col(key).alias(name))
-
-    lowest, highest = outermost(F.asc(key), "low"), outermost(F.desc(key), "high")
-    ends = lowest.unionByName(highest, allowMissingColumns=True).groupBy("home")
-    return ends.agg(F.max("low").alias("low_margin"), F.min("high").alias("high_margin"))
+    whole_range = Window.partitionBy("home")
+    ranked = homed.withColumn("rank", F.dense_rank().over(whole_range.orderBy(key)))
+    ranked = ranked.withColumn("keys_after", F.max("rank").over(whole_range) - F.col("rank"))
+    return ranked.groupBy("home").agg(
+        F.max(F.when(F.col("rank") <= reach, F.col(key))).alias("low_margin"),
+        F.min(F.when(F.col("keys_after") < reach, F.col(key))).alias("high_margin"),
+    )
