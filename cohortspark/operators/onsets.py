@@ -23,12 +23,14 @@ def align_rows(
     carry: Sequence[str] = (),
     day: str = "admit_date",
     patient: str = PATIENT,
+    heavy: Sequence | None = None,
 ) -> DataFrame:
     """Every event of the indexed patients, with ``index_date`` and ``days_from_index``.
 
     ``carry`` names further columns of the index to bring along, here and in the steps below.
+    Giving the ``heavy`` patients saves the scan that would find them.
     """
-    dated = salted_join(events, index.select(patient, "index_date", *carry), patient)
+    dated = salted_join(events, index.select(patient, "index_date", *carry), patient, heavy=heavy)
     return dated.withColumn(OFFSET, F.datediff(day, "index_date"))
 
 

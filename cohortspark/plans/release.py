@@ -11,6 +11,7 @@ from cohortspark.operators.disclosure import mask_small_cells, with_pseudonyms
 from cohortspark.operators.onsets import align_rows
 from cohortspark.operators.ordering import latest_version
 from cohortspark.operators.quality import PLACEHOLDER_DATE
+from cohortspark.operators.skew import heavy_keys
 from cohortspark.plans.analysis import outcome_cube
 from cohortspark.plans.study import Study
 from cohortspark.runtime import materialize, output_folder
@@ -79,10 +80,11 @@ def deidentified_release(
     is_dated = (F.col("event_date") > PLACEHOLDER_DATE) & (F.col("event_date") <= design.period.end)
     current = append_by_name([_current_records(study.tables, name) for name in RELEASED_COLUMNS])
     aligned = align_rows(
-        materialize(current.filter(is_dated)),
+        current.filter(is_dated),
         index,
         carry=["release_id", "shift_days"],
         day="event_date",
+        heavy=heavy_keys(study.tables["diagnosis"], PATIENT),
     )
     shifted = F.date_sub("event_date", "shift_days").alias("shifted_date")
     audit = materialize(aligned.select(*current.columns, OFFSET, "release_id", shifted))

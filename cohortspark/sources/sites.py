@@ -13,6 +13,7 @@ import uuid
 import warnings
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,10 @@ SITE_LITERAL = f"'{PLACEHOLDER}'"
 SITE_TABLE = re.compile(rf"\b{PLACEHOLDER}\.(\w+)")
 INDICATIONS = "index_all"
 INDICATION_TABLE = re.compile(rf"\b(?:\w+\.)?{PLACEHOLDER}[._]{INDICATIONS}\b")
+MEMBERSHIP = re.compile(
+    rf"(?i:\b(?:\w+\.)?patid\s+in\s*\(\s*select\s+patid\s+from\s+){INDICATION_TABLE.pattern}"
+)
+POOLED_MEMBERSHIP = f"(site, patid) IN (SELECT site, patid FROM {PLACEHOLDER}.{INDICATIONS}"
 SELECT = re.compile(r"\bselect\b", re.IGNORECASE)
 ACROSS_ROWS = re.compile(
     r"\b(distinct|group|having|over|order|limit|offset|pivot|tablesample)\b", re.IGNORECASE
@@ -80,8 +85,7 @@ class SiteSource(ABC):
             whole_table = f"SELECT * FROM {PLACEHOLDER}.{name}"
             return indications if name == INDICATIONS else self.run(whole_table, site)
 
-        qualified = INDICATION_TABLE.sub(f"{PLACEHOLDER}.{INDICATIONS}", template)
-        return _run_on_frames(self.spark, qualified, site, open_table)
+        return _run_on_frames(self.spark, template, site, open_table)
 
     @abstractmethod
     def run(self, template: str, site: str) -> DataFrame:
@@ -203,8 +207,8 @@ class PooledSites(SiteSource):
 
     Filtering a pooled table once per site would scan it once per site. So a template that only
     picks and computes columns and filters rows, and therefore cannot mix sites up, is run for all
-    of them in one scan. Any other is run site by site, which is cheap if the tables are
-    partitioned by site.
+    of them in one scan. So is one that also asks for ``patid IN (SELECT patid FROM`` the stored
+    indications. Any other is run site by site, which is cheap if tables are partitioned by site.
 
     Args:
         tables: The pooled delivery.
@@ -225,9 +229,13 @@ class PooledSites(SiteSource):
     @cached_property
     def sites(self) -> list[str]:
         """The sites that have delivered, by code point."""
-        sites = distinct_values(self._deliveries(), "site")
-        self._has_delivered |= dict.fromkeys(sites, True)
-        return sites
+        return distinct_values(self._deliveries(), "site")
+
+    def with_indications(self, stored: SiteDataset) -> "PooledSites":
+        extended, tables = copy(self), self.tables
+        given = {**tables.given, INDICATIONS: _with_patid(stored.read())}
+        extended.tables = Tables(self.spark, tables.folder, tables.sites, given)
+        return extended
 
     def batches(self, sites: Sequence[str], template: str = "") -> list[list[str]]:
         absent = self._absent(sites)
@@ -242,8 +250,9 @@ class PooledSites(SiteSource):
     def query(self, template: str, sites: Sequence[str]) -> DataFrame:
         if len(sites) == 1 or not _is_row_wise(template):
             return super().query(template, sites)
-        with_site = SELECT.sub("SELECT site AS row_site,", _without_terminator(template))
-        statement = _over_frames(with_site.replace(SITE_LITERAL, "site"))
+        with_site = SELECT.sub("SELECT site AS row_site,", _without_terminator(template), count=1)
+        pooled = MEMBERSHIP.sub(POOLED_MEMBERSHIP, with_site)
+        statement = _over_frames(pooled.replace(SITE_LITERAL, "site"))
         frames = {name: self._rows(name, sites) for name in tables_in(template)}
         rows = self.spark.sql(statement, **frames)
         return conform(_tagged(rows, F.col("row_site")).drop("row_site"), self.registry)
@@ -260,6 +269,8 @@ class PooledSites(SiteSource):
 
     def _absent(self, sites: Sequence[str]) -> list[str]:
         """The listed sites without rows. Only those not met before are looked for."""
+        if "sites" in vars(self):
+            return [site for site in sites if site not in self.sites]
         if unknown := [site for site in sites if site not in self._has_delivered]:
             found = distinct_values(self._deliveries().filter(F.col("site").isin(unknown)), "site")
             self._has_delivered |= {site: site in found for site in unknown}
@@ -292,21 +303,20 @@ class _WithIndications(SiteSource):
         super().__init__(source.spark, source.registry)
         self.source = source
         self.sites = stored.saved_contents().keys()
-        patid = F.substr(PATIENT, F.length("site") + 2)
-        self.indications = stored.read().withColumn("patid", patid)
+        self.indications = _with_patid(stored.read())
 
     def run(self, template: str, site: str) -> DataFrame:
         if not INDICATION_TABLE.search(template):
             return self.source.run(template, site)
         if site not in self.sites:
             raise SiteUnavailable(f"{site} has no stored indications")
-        own = self.indications.filter(F.col("site") == site).drop("site", PATIENT)
+        own = self.indications.filter(F.col("site") == site).drop("site")
         return self.source.run_with(own, template, site)
 
 
 def tables_in(template: str) -> list[str]:
     """The site tables that a template names."""
-    return list(dict.fromkeys(name.lower() for name in SITE_TABLE.findall(template)))
+    return list(dict.fromkeys(name.lower() for name in SITE_TABLE.findall(_qualified(template))))
 
 
 def write_to_database(rows: DataFrame, table: str, options: Mapping[str, object]) -> None:
@@ -321,6 +331,15 @@ def _tagged(rows: DataFrame, site: Column) -> DataFrame:
     return renamed.drop("site").select(site.alias("site"), "*")
 
 
+def _with_patid(indications: DataFrame) -> DataFrame:
+    return indications.withColumn("patid", F.substr(PATIENT, F.length("site") + 2)).drop(PATIENT)
+
+
+def _qualified(template: str) -> str:
+    """The template with the stored indications named like any other table of the site."""
+    return INDICATION_TABLE.sub(f"{PLACEHOLDER}.{INDICATIONS}", template)
+
+
 def _without_terminator(template: str) -> str:
     return template.strip().rstrip(";")
 
@@ -333,7 +352,8 @@ def _with_schema(template: str, schema: str) -> str:
 
 def _is_row_wise(template: str) -> bool:
     """True for a plain SELECT from one site table. In doubt it says no, which is always safe."""
-    rest, tables = SITE_TABLE.subn("", template.replace(SITE_LITERAL, ""))
+    outer = _qualified(MEMBERSHIP.sub("", template))
+    rest, tables = SITE_TABLE.subn("", outer.replace(SITE_LITERAL, ""))
     is_plain = tables == len(SELECT.findall(rest)) == 1 and not ACROSS_ROWS.search(rest)
     return is_plain and PLACEHOLDER not in rest
 
@@ -343,7 +363,7 @@ def _over_frames(template: str) -> str:
     views = [f"{name} AS (SELECT * FROM {{{name}}})" for name in tables_in(template)]
     if not views:
         raise ValueError(f"The template reads no {PLACEHOLDER}.<table>")
-    body = SITE_TABLE.sub(r"\1", template).replace("{", "{{").replace("}", "}}")
+    body = SITE_TABLE.sub(r"\1", _qualified(template)).replace("{", "{{").replace("}", "}}")
     return f"WITH {', '.join(views)} SELECT * FROM ({body}\n)"
 
 

@@ -12,7 +12,9 @@ from cohortspark.operators.onsets import align_days
 from cohortspark.operators.ordering import number_in_order
 from cohortspark.plans.extraction import DIAGNOSIS_TEMPLATE
 from cohortspark.plans.indications import indication_table
+from cohortspark.plans.source_data import COHORT_TEMPLATES
 from cohortspark.runtime import shared_folder
+from cohortspark.sources.site_dataset import SiteDataset
 from cohortspark.sources.sites import PooledSites
 from cohortspark.sources.tables import Tables
 from tests.support import assert_same_table, expected, planned, rows_of
@@ -77,6 +79,18 @@ def test_a_template_runs_over_all_pooled_sites_in_one_scan_without_a_shuffle(
     assert "Exchange" not in plan
 
 
+def test_a_cohort_template_scans_the_pooled_table_once_for_all_sites(spark, small_dir, folder):
+    indication_table(spark, small_dir, folder=folder)
+    stored = SiteDataset(spark, f"{folder}/indications")
+    source = PooledSites(Tables(spark, small_dir)).with_indications(stored)
+    template = COHORT_TEMPLATES["diagnosis"].replace("SiteSchema.index", "work.SiteSchema_index")
+    template = template.replace("StudyStart", "2020-03-01").replace("StudyEnd", "2022-07-30")
+    assert source.batches(source.sites, template) == [source.sites]
+    rows = source.query(template, source.sites).select("site", "syn_pt_id", "admit_date", "dx")
+    assert len(re.findall(r"FileScan parquet \[[^\]]*dx#", final_plan(rows))) == 1
+    assert_same_table(rows, expected(small_dir, "cohort_diagnoses"))
+
+
 def test_reading_one_site_of_an_extract_skips_the_other_folders(spark, small_dir):
     one_site = indication_table(spark, small_dir).filter("site = 'site2'")
     assert re.search(r"DataFilters: \[\].*PartitionFilters: \[[^\]]", planned(one_site))
