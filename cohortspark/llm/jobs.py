@@ -63,11 +63,10 @@ def domain_mixing(
     spark: SparkSession, data_dir: str, *, weights: Mapping[str, float] = DOMAIN_WEIGHTS
 ) -> DataFrame:
     """Per document, its domain posteriors and how often a mix as large as the corpus holds it."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     classifier = domain_classifier(spark, data_dir, weights)
-    drawn = fit_mixture(docs, classifier, weights).assign(docs)
+    drawn = fit_mixture(_texts(spark, data_dir), classifier, weights).rates()
     posteriors = {f"p_{name}": or_else(F.col("posteriors")[name], 0.0) for name in weights}
-    return drawn.withColumns(posteriors).drop("text", "posteriors")
+    return drawn.withColumns(posteriors).drop("posteriors")
 
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

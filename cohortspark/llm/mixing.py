@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.domains import DomainClassifier
-from cohortspark.llm.expressions import array_literal, let, unused_name, with_fields, words_of
+from cohortspark.llm.expressions import array_literal, let, words_of
 from cohortspark.runtime import materialize
 
 # After this many steps the rates are saved, so that no pass has to replay more of them.
@@ -23,45 +23,43 @@ STEPS_PER_CHECKPOINT = 16
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted sampling rates, kept as the gradient steps that lead any document to its rate."""
+    """Fitted sampling rates, kept as the gradient steps that lead any document to its rate.
+
+    A document gets as many copies as the whole part of its rate and, with the rest as probability,
+    one more. The draw depends only on the seed, the id and the text, so repeated rows get the same.
+    A null text has no tokens and the priors as its posteriors. A text of any length is read whole,
+    and an empty table gives no rows.
+    """
 
     classifier: DomainClassifier
+    members: DataFrame
     first_rate: float
     max_rate: float
     steps: tuple[tuple[float, ...], ...]
     target_tokens: Mapping[str, float]
     expected_tokens: Mapping[str, float]
 
-    def assign(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Add ``n_tokens``, ``posteriors`` (by domain), ``rate`` and the ``copies`` drawn from it.
+    def rates(self, seed: int = 0) -> DataFrame:
+        """Each fitted row's ``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and ``copies``."""
+        member, domains = F.col("member"), array_literal(self.classifier.domains, "string")
+        return self.members.withColumn("rate", self._rate(member)).select(
+            "member.doc_id",
+            "member.n_tokens",
+            F.map_from_arrays(domains, "member.posteriors").alias("posteriors"),
+            "rate",
+            _copies(member, F.col("rate"), seed).alias("copies"),
+        )
+
+    def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
+        """The mixed corpus: each row of ``docs``, unchanged, as often as it is drawn.
 
-        These replace columns of the same names. A document gets the whole part of its rate and,
-        with the rest as probability, one copy more. The draw depends only on the seed, the id and
-        the text, so repeated rows get the same. A null text has no tokens and the prior as its
-        posteriors. A text of any length is read whole, and an empty table gives no rows.
+        Texts are classified again, which costs less than shuffling them to meet their rates.
         """
-        lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
-        domains = array_literal(self.classifier.domains, "string")
-
-        def decide(own: Column) -> Column:
-            rate = _descend(F.lit(self.first_rate), own["posteriors"], self.steps, self.max_rate)
-            return let(
-                rate,
-                lambda fitted: F.struct(
-                    own["n_tokens"].alias("n_tokens"),
-                    F.map_from_arrays(domains, own["posteriors"]).alias("posteriors"),
-                    fitted.alias("rate"),
-                    F.floor(fitted + lot).cast("int").alias("copies"),
-                ),
-            )
-
-        return with_fields(docs, let(_membership(self.classifier), decide))
+        copies = let(_member(self.classifier), lambda own: _copies(own, self._rate(own), seed))
+        return docs.select(F.inline(F.array_repeat(F.struct("*"), copies)))
 
-    def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """The mixed corpus: each row of ``docs``, unchanged, as often as ``assign`` draws it."""
-        row = unused_name(docs, "row")
-        drawn = self.assign(docs.select("doc_id", "text", F.struct("*").alias(row)), seed)
-        return drawn.select(F.inline(F.array_repeat(row, "copies")))
+    def _rate(self, member: Column) -> Column:
+        return _descend(F.lit(self.first_rate), member["posteriors"], self.steps, self.max_rate)
 
 
 def fit_mixture(
@@ -94,11 +92,11 @@ def fit_mixture(
     known_weight = sum(weights.get(domain, 0) for domain in domains)
     if unknown := sorted(domain for domain in weights.keys() - domains if weights[domain]):
         warnings.warn(f"No labelled text belongs to the domains {unknown}", stacklevel=2)
+    members = materialize(docs.select(_member(classifier).alias("member")))
     if not known_weight:
-        return Mixture(classifier, first_rate, max_rate, (), {}, {})
+        return Mixture(classifier, members, first_rate, max_rate, (), {}, {})
 
-    members = with_fields(docs.select("text"), _membership(classifier)).drop("text")
-    rated = materialize(members.withColumn("rate", F.lit(first_rate)))
+    rated = members.select("member.n_tokens", "member.posteriors", F.lit(first_rate).alias("rate"))
     totals = _domain_totals(rated, len(domains))
     supply = [total / first_rate for total in totals]
     targets = [token_share * sum(supply) * weights.get(name, 0) / known_weight for name in domains]
@@ -119,19 +117,27 @@ def fit_mixture(
         before, totals = totals, _domain_totals(stepped, len(domains))
         moved = max(abs(new - old) for new, old in zip(totals, before))
     by_domain = dict(zip(domains, targets)), dict(zip(domains, totals))
-    return Mixture(classifier, first_rate, max_rate, tuple(steps), *by_domain)
+    return Mixture(classifier, members, first_rate, max_rate, tuple(steps), *by_domain)
 
 
-def _membership(classifier: DomainClassifier) -> Column:
+def _member(classifier: DomainClassifier) -> Column:
+    """All that the mix needs to know of a document."""
     return let(
         words_of("text"),
         lambda words: F.struct(
+            F.col("doc_id").alias("doc_id"),
+            F.xxhash64("text").alias("text_hash"),
             F.size(words).cast("long").alias("n_tokens"),
             classifier.posteriors(words).alias("posteriors"),
         ),
     )
 
 
+def _copies(member: Column, rate: Column, seed: int) -> Column:
+    lot = F.xxhash64(F.lit(seed), member["doc_id"], member["text_hash"])
+    return F.floor(rate + F.shiftrightunsigned(lot, 32) / 2.0**32).cast("int")
+
+
 def _descend(
     rate: Column, posteriors: Column, steps: Sequence[Sequence[float]], max_rate: float
 ) -> Column:

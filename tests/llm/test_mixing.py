@@ -44,7 +44,7 @@ def expected_tokens(rows, domain):
 def test_expected_tokens_meet_the_targets_and_copies_follow_the_rates(classifier, docs):
     mixture = fit_mixture(docs, classifier, {"news": 3, "code": 1})
     assert_no_python(mixture.sample(docs))
-    rows = mixture.assign(docs).collect()
+    rows = mixture.rates().collect()
     assert expected_tokens(rows, "code") == pytest.approx(5_000, rel=1e-3)
     assert expected_tokens(rows, "news") == pytest.approx(15_000, rel=1e-3)
     assert all(abs(row.copies - row.rate) < 1 for row in rows)
@@ -55,7 +55,7 @@ def test_expected_tokens_meet_the_targets_and_copies_follow_the_rates(classifier
 
 def test_rates_stay_in_range_when_a_target_is_out_of_reach(classifier, docs):
     mixture = fit_mixture(docs, classifier, {"code": 1}, max_rate=2)
-    rates = {(row.doc_id % 10 == 0, round(row.rate, 2)) for row in mixture.assign(docs).collect()}
+    rates = {(row.doc_id % 10 == 0, round(row.rate, 2)) for row in mixture.rates().collect()}
     assert rates == {(True, 2), (False, 0)}
 
 
@@ -64,7 +64,7 @@ def test_soft_memberships_give_the_same_rates_as_a_descent_in_memory(spark, clas
     docs = documents(spark, enumerate(texts))
     with pytest.warns(UserWarning, match="still moving after 18 steps"):
         mixture = fit_mixture(docs, classifier, {"news": 1, "code": 60}, tolerance=0, max_steps=18)
-    rows = mixture.assign(docs).collect()
+    rows = mixture.rates().collect()
     shares = np.array([[row.posteriors[name] for name in ("news", "code")] for row in rows])
     tokens, rates = np.array([row.n_tokens for row in rows]), np.ones(len(rows))
     assert ((shares > 0.2) & (shares < 0.8)).any()
@@ -77,13 +77,13 @@ def test_soft_memberships_give_the_same_rates_as_a_descent_in_memory(spark, clas
 
 def test_odd_rows_and_clashing_columns(spark, classifier):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 100_000, "xy")]), (None, "aab abb"), (3, "one")]
-    docs = with_extras(documents(spark, rows), "rate", "copies", "row", "fields", "posteriors")
+    docs = with_extras(documents(spark, rows), "rate", "copies", "member", "posteriors")
     mixture = fit_mixture(docs, classifier, {"news": 1, "code": 1})
-    assigned = mixture.assign(docs).collect()
+    assigned = mixture.rates().collect()
     assert len(assigned) == len(rows)
     assert all(sum(row.posteriors.values()) == pytest.approx(1) for row in assigned)
     assert all(0 <= row.rate <= 4 for row in assigned)
-    assert [row.posteriors for row in assigned if row.text is None] == [{"code": 0.5, "news": 0.5}]
+    assert [row.posteriors for row in assigned if row.doc_id == 0] == [{"code": 0.5, "news": 0.5}]
     sampled = mixture.sample(docs)
     assert sampled.columns == docs.columns
     assert {row.rate for row in sampled.collect()} == {"extra"}
@@ -92,7 +92,7 @@ def test_odd_rows_and_clashing_columns(spark, classifier):
 def test_without_labels_every_document_keeps_the_same_rate(spark, docs):
     with pytest.warns(UserWarning, match="No labelled text"):
         mixture = fit_mixture(docs, classifier_of(spark, []), {"news": 1}, token_share=0.5)
-    assert {row.rate for row in mixture.assign(docs).collect()} == {0.5}
+    assert {row.rate for row in mixture.rates().collect()} == {0.5}
 
 
 def test_an_empty_table_gives_no_rows(spark, classifier):
