@@ -6,7 +6,7 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # What the markup says about a line, as bits.
-IN_MAIN, IN_ARTICLE, IN_LINK, HEADLINE, FURNITURE, HIDDEN = 1, 2, 4, 8, 16, 32
+IN_MAIN, IN_ARTICLE, IN_LINK, HEADLINE, FURNITURE, INNER_FURNITURE, HIDDEN = 1, 2, 4, 8, 16, 32, 64
 
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
@@ -146,13 +146,15 @@ def _marks(tag: str, attributes: dict[str, str | None], outer: int) -> int:
         return outer | HIDDEN
     own = TAG_MARKS.get(role if role in ("main", "article") else tag, 0)
     if own == IN_MAIN:
-        return outer & ~FURNITURE | own
+        return outer & ~(FURNITURE | INNER_FURNITURE) | own
     names = {tag} & FURNITURE_TAGS
     if attributes and tag in BLOCK_TAGS:
         names |= _name_words(attributes) & FURNITURE_NAMES
     if outer & (IN_ARTICLE | IN_MAIN):
         names -= {"header"}
-    return outer | own | (FURNITURE if names else 0)
+    if names:
+        own |= INNER_FURNITURE if outer & FURNITURE else FURNITURE
+    return outer | own
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:

@@ -18,6 +18,7 @@ from cohortspark.llm.html_lines import (
     IN_ARTICLE,
     IN_LINK,
     IN_MAIN,
+    INNER_FURNITURE,
     Content,
     read_content,
 )
@@ -31,6 +32,8 @@ REACH = 4
 # Prose inside an article is template only if all other articles nearby hold it, and at least these.
 MIN_WITNESSES = 3
 HEADLINE_FAVOUR = 3
+# Furniture with the headline and this many times the other text is a wrapper of the whole page.
+WRAPPER_RATIO = 10
 
 
 class Page(NamedTuple):
@@ -173,7 +176,7 @@ def _heading(content: Content) -> list[str]:
 def _article(positions: list[int], content: Content) -> list[int]:
     """Of a page's own lines, those in the article's part of the page, and the headline above it."""
     marks = content.marks
-    plain = [at for at in positions if not marks[at] & FURNITURE]
+    plain = _without_furniture(positions, content)
     inside = (
         [at for at in plain if marks[at] & IN_ARTICLE]
         or _fullest_part([at for at in plain if marks[at] & IN_MAIN], content)
@@ -184,6 +187,19 @@ def _article(positions: list[int], content: Content) -> list[int]:
     return [at for at in plain if at < inside[0] and marks[at] & HEADLINE][-1:] + inside
 
 
+def _without_furniture(positions: list[int], content: Content) -> list[int]:
+    """Drop marked furniture, except a wrapper around the article or the header that titles it."""
+    marks = content.marks
+    plain = [at for at in positions if not marks[at] & FURNITURE]
+    outer = [at for at in positions if marks[at] & (FURNITURE | INNER_FURNITURE) == FURNITURE]
+    headlines = [at for at in outer if marks[at] & HEADLINE]
+    if not headlines or any(marks[at] & HEADLINE for at in plain):
+        return plain
+    if _chars(content, outer) > WRAPPER_RATIO * _chars(content, plain):
+        return sorted(plain + outer)
+    return sorted(plain + [at for at in headlines if content.title.startswith(content.lines[at])])
+
+
 def _fullest_part(positions: list[int], content: Content) -> list[int]:
     """The lines in boxes like the one with the most prose, less the links before and after it.
 

@@ -100,6 +100,13 @@ def test_unmarked_comments_adverts_and_links_of_a_single_page_go_too(spark):
     assert found == {at: f"Head {at}\n{prose(at, 20)}\nSource {at}\nItem {at}" for at in (1, 2)}
 
 
+def test_furniture_that_wraps_or_titles_the_article_is_not_dropped(spark):
+    wrapped = """<form><nav>Menu</nav><h1>Head</h1><p>Story</p><p class="comment">First!</form>"""
+    titled = "<title>Head | Site</title><header><h1>Head</h1>Menu</header><p>The whole story"
+    found = texts_of(spark, [(1, "http://a.test", wrapped), (2, "http://b.test", titled)])
+    assert found == {1: "Head\nStory", 2: "Head\nThe whole story"}
+
+
 def test_a_notice_inside_every_article_of_a_host_is_template(spark):
     def page(number):
         quote = "<p>A famous line." if number < 3 else ""
