@@ -67,7 +67,7 @@ def merge_parts(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE) ->
 def resemblance(first: Column, second: Column, k: int = SKETCH_SIZE) -> Column:
     """The estimated share of two texts' shingles that both hold; 1 if neither has any."""
     either = _seen_by_both(F.array_union(first, second), first, second, k)
-    return _share(F.size(F.array_intersect(first, second)), either)
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(first, second)), either), F.lit(1.0))
 
 
 def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
@@ -99,7 +99,3 @@ def _seen_by_both(hashes: Column, first: Column, second: Column, k: int) -> Colu
     """How many hashes lie in the range in which both sketches list all that their texts hold."""
     limit = F.least(F.get(first, k - 1), F.get(second, k - 1), F.lit(LARGEST_HASH))
     return let(limit, lambda own: F.size(F.filter(hashes, lambda each: each <= own)))
-
-
-def _share(part: Column, whole: Column) -> Column:
-    return F.when(whole == 0, 1.0).otherwise(F.try_divide(part, whole))

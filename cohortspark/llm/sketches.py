@@ -6,6 +6,7 @@ and sends the cells it touched to their shards, where executors merge them.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import ClassVar
@@ -32,7 +33,7 @@ Screened = Iterator[tuple[int, int, bytes, np.ndarray]]
 
 
 @dataclass(frozen=True)
-class Sketch:
+class Sketch(ABC):
     """A sketch's layout: ``shards`` of ``width`` cells, with all cells of a key in one shard."""
 
     shards: int
@@ -57,16 +58,17 @@ class Sketch:
         hashes = (MULTIPLIERS[:, None] * keys.view(np.uint64) >> np.uint64(32)).view(np.int64)
         return keys % self.shards * self.width + self._place(hashes)
 
+    @abstractmethod
     def part(self, keys: np.ndarray) -> pa.RecordBatch:
         """The sketch of some keys in sparse form, as one row per shard that they touch."""
-        raise NotImplementedError
 
+    @abstractmethod
     def merge(self, parts: Iterable[pa.RecordBatch]) -> np.ndarray:
         """Merge the parts of one shard and mark its cells that were hit more than once."""
-        raise NotImplementedError
 
+    @abstractmethod
     def _place(self, hashes: np.ndarray) -> np.ndarray:
-        raise NotImplementedError
+        """The cells within a shard for 32-bit hashes, with one row per hash function."""
 
     def _per_shard(self, shards: np.ndarray, cells: np.ndarray, values: np.ndarray) -> pa.Array:
         offsets = np.append(np.searchsorted(cells, shards * self.width), len(cells))

@@ -76,7 +76,11 @@ class CountingTransducer:
     def __init__(self, ranks: Mapping[str, float], adds_space: bool = True):
         self._vocabulary = Vocabulary(ranks)
         self._prefix = " " * adds_space
+        self._states: list[State] = []
+        self._numbers: dict[State, int] = {}
         self._transitions: dict[int, int] = {}
+        # The table is made by the first batch, so that it is not broadcast.
+        self._table_keys = self._table_values = np.empty(0)
 
     @classmethod
     def from_model(cls, path: str) -> "CountingTransducer":
@@ -106,7 +110,7 @@ class CountingTransducer:
     def begin_batch(self) -> None:
         """Make room for more transitions. No state number stays valid across this call."""
         if not 0 < len(self._transitions) <= MAX_TRANSITIONS:
-            self._states: list[State] = [(None, ())]
+            self._states = [(None, ())]
             self._numbers = {self._states[START]: START}
             self._transitions = {}
             self._table_keys = np.full(1 << TABLE_BITS, -1, np.int64)
