@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import date
+
 import pytest
 
 from cohortspark import cli
@@ -34,6 +36,15 @@ def test_options_become_the_study_design(spark, tmp_path, folder):
     assert rows_of(saved, "syn_pt_id", "index_date") == [("a_1", "2021-03-01")]
 
 
+def test_a_network_names_its_own_codes_and_ages_are_taken_today(spark, tmp_path, folder):
+    delivery = Delivery().prescribe("1", 0, "local-7").add("demographic", birth_date=date.today())
+    options = [delivery.write(tmp_path), "--output", folder, "--codes", "remdesivir=local-7"]
+    for job in ("cohort_remdesivir", "age_groups"):
+        cli.main(["run", job, *options])
+    assert rows_of(spark.read.parquet(f"{folder}/cohort_remdesivir_result")) == [("s_1",)]
+    assert 0 <= spark.read.parquet(f"{folder}/age_groups_result").first().age_as_of_today < 0.01
+
+
 def test_other_keywords_take_the_type_of_their_default(spark, small_dir, folder, capsys):
     cli.main(
         [

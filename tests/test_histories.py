@@ -4,16 +4,37 @@ import statistics
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from cohortspark.jobs import plain_sql
 from cohortspark.plans.comparison import history_balanced_risk
-from cohortspark.plans.profiles import diagnosis_trajectories
-from tests.support import Delivery, expected, rows_of, run_sql
+from cohortspark.plans.profiles import aligned_patient_profile, diagnosis_trajectories
+from tests.support import Delivery, assert_same_table, expected, rows_of, run_sql
 
 AGE_BAND_STARTS = (0, 1, 5, 10, 16, 21, 36, 46, 56, 66)
 
 
+def test_profiles_need_nothing_but_aligned_diagnoses_and_code_lists(
+    spark, small_dir, tmp_path, folder
+):
+    pq.write_table(expected(small_dir, "align_to_index"), tmp_path / "aligned.parquet")
+    profiles = aligned_patient_profile(
+        spark,
+        str(tmp_path),
+        aligned=f"{tmp_path}/aligned.parquet",
+        definition=f"{small_dir}/pasc_definition.parquet",
+        mapping=f"{small_dir}/charlson_mapping.parquet",
+        folder=folder,
+    )
+    assert_same_table(profiles, expected(small_dir, "aligned_patient_profile"))
+    names = expected(small_dir, "outcome_definition")["pasc_name_simple"].drop_null().to_pylist()
+    for matrix in ("first_offset_matrix", "first_date_matrix", "status_matrix"):
+        assert spark.read.parquet(f"{folder}/{matrix}").columns[1:] == sorted(set(names))
+    scores = rows_of(spark.read.parquet(f"{folder}/charlson_weights"), "syn_pt_id", "cci_score")
+    assert scores == rows_of(expected(small_dir, "charlson_score"), "syn_pt_id", "cci_score")
+
+
 def test_trajectories_by_hand(spark, tmp_path):
     delivery = Delivery().with_lookups()
     for patid, days in {"1": (31, 40, 180), "2": (40, 50, 61), "3": (40, 40, 181)}.items():
