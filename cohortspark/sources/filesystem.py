@@ -82,14 +82,14 @@ def parquet_columns(table: DataFrame) -> dict[str, set[str]]:
     Only their footers are read, which takes no Spark job.
     """
     spark, files, found = table.sparkSession, table._jdf.inputFiles(), {}
-    hadoop, parquet = spark._jvm.org.apache.hadoop.fs, spark._jvm.org.apache.parquet.hadoop
-    for position in range(0, len(files), len(files) // MAX_INSPECTED_FILES + 1):
-        path = hadoop.Path(spark._jvm.java.net.URI(files[position]))
-        file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
+    settings, count = spark._jsc.hadoopConfiguration(), len(files)
+    uri = getattr(spark._jvm, "java.net.URI")
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    for file in (files[at] for at in range(0, count, count // MAX_INSPECTED_FILES + 1)):
+        with closing(parquet.open(settings, path(uri(file)))) as reader:
             names = FIELD_NAME.findall(reader.getFileMetaData().getSchema().toString())
-        names += PARTITION_FOLDER.findall(files[position])
-        found[files[position]] = {name.lower() for name in names}
+        found[file] = {name.lower() for name in names + PARTITION_FOLDER.findall(file)}
     return found
 
 
