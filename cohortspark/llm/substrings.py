@@ -1,5 +1,6 @@
 """Removing passages that an earlier document already holds, behind a count-min prefilter."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
@@ -90,46 +91,42 @@ def _repeated_starts(docs: DataFrame, window: int, max_broadcast_bytes: int) ->
         CountMin.sized(docs.sparkSession, int(size / BYTES_PER_WORD / windows_per_key)),
         partial(window_keys, window=window),
         partial(_digest_suspects, window=window),
-        "doc_id long, text_hash long, settled array<int>, digests array<binary>, starts array<int>",
+        "doc_id long, text_hash long,"
+        " digest array<binary>, start array<int>, more array<array<int>>",
         max_broadcast_bytes,
     )
-    # Position -1 carries a text's settled windows, under a key that is the text's own.
-    places = suspects.select(
-        "*", F.explode(F.sequence(F.lit(-1), F.size("starts") - 1)).alias("place")
-    ).select(
-        *ROW_KEY,
-        F.get("digests", "place").alias("digest"),
-        F.get("starts", "place").alias("start"),
-        F.when(F.col("place") < 0, F.col("settled")).alias("settled"),
-    )
+    places = suspects.select(*ROW_KEY, F.inline(F.arrays_zip("digest", "start", "more")))
     is_settled = F.col("digest").isNull()
     same_words = Window.partitionBy("digest", F.when(is_settled, F.col("doc_id")))
     return (
         places.withColumn("earliest", F.min("doc_id").over(same_words))
         .where(is_settled | (F.col("earliest") < F.col("doc_id")))
         .groupBy(*ROW_KEY)
-        .agg(F.concat(F.collect_set("start"), F.flatten(F.collect_set("settled"))).alias("starts"))
+        .agg(F.concat(F.collect_set("start"), F.flatten(F.collect_set("more"))).alias("starts"))
     )
 
 
 def _digest_suspects(screened: Screened, window: int) -> Iterator[tuple]:
     """Digest the suspected windows, and settle those that this task saw under a smaller doc_id.
 
-    However common a passage is, a task thus sends it to the shuffle about once.
+    However common a passage is, a task thus sends it to the shuffle about once. Each text gives
+    three parallel lists: its distinct digests, their first starts and any further starts. The
+    settled starts come first, as the further starts of a null digest.
     """
     earliest: dict[bytes, int] = {}
     for doc_id, text_hash, text, suspects in screened:
         if len(earliest) > REMEMBERED_WINDOWS:
             earliest.clear()
-        settled, digests, starts = [], [], []
+        first_start, more = {None: None}, defaultdict(list)
         for start, digest in zip(suspects.tolist(), _digests(text, suspects, window)):
             if earliest.get(digest, doc_id) < doc_id:
-                settled.append(start)
-            else:
+                more[None].append(start)
+            elif first_start.setdefault(digest, start) == start:
                 earliest[digest] = doc_id
-                digests.append(digest)
-                starts.append(start)
-        yield doc_id, text_hash, settled, digests, starts
+            else:
+                more[digest].append(start)
+        digests = list(first_start)
+        yield doc_id, text_hash, digests, list(first_start.values()), list(map(more.get, digests))
 
 
 def _digests(text: bytes, starts: np.ndarray, window: int) -> list[bytes]:
