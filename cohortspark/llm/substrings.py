@@ -4,7 +4,8 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
-from itertools import compress
+from itertools import compress, groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -109,12 +110,13 @@ def _repeated_starts(docs: DataFrame, window: int, max_broadcast_bytes: int) ->
 def _digest_suspects(screened: Screened, window: int) -> Iterator[tuple]:
     """Digest the suspected windows, and settle those that this task saw under a smaller doc_id.
 
-    However common a passage is, a task thus sends it to the shuffle about once. Each text gives
-    three parallel lists: its distinct digests, their first starts and any further starts. The
-    settled starts come first, as the further starts of a null digest.
+    However common a passage or a whole row is, a task thus sends it to the shuffle about once.
+    Each text gives three parallel lists: its distinct digests, their first starts and any further
+    starts. The settled starts come first, as the further starts of a null digest.
     """
     earliest: dict[bytes, int] = {}
-    for doc_id, text_hash, text, suspects in screened:
+    for _, equal_rows in groupby(screened, itemgetter(0, 1)):
+        doc_id, text_hash, text, suspects = next(equal_rows)
         if len(earliest) > REMEMBERED_WINDOWS:
             earliest.clear()
         first_start, more = {None: None}, defaultdict(list)

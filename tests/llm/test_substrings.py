@@ -15,6 +15,7 @@ from tests.llm.corpora import (
     with_extras,
     words_in,
 )
+from tests.support import rows_moved
 
 
 def brute_force(rows, window):
@@ -81,6 +82,13 @@ def test_odd_rows_copies_and_a_very_long_text(spark, max_broadcast_bytes):
     assert_as_brute_force(spark, rows, 50, max_broadcast_bytes=max_broadcast_bytes)
 
 
+def test_a_task_sends_the_windows_of_a_repeated_row_once(spark):
+    text = prose(7, 150)
+    result = remove_repeated_passages(documents(spark, [(1, text)] * 300 + [(2, text)]))
+    assert sorted(row.n_removed for row in result.collect()) == [0] * 300 + [150]
+    assert rows_moved(result, "Exchange") < 10 * 300
+
+
 def test_other_columns_are_carried_or_replaced(spark):
     docs = documents(spark, [(1, "a b c"), (2, "a b d")])
     extras = ("starts", "row_key", "text_hash", "argument0", "digest")
