@@ -12,9 +12,11 @@ from cohortspark.llm.lines import drop_shared_lines
 from cohortspark.llm.mixing import fit_mixture
 from cohortspark.llm.quality import assess_quality
 from cohortspark.llm.simhash import keep_one_per_group, near_duplicate_groups
-from cohortspark.runtime import output_folder
+from cohortspark.operators.changes import content_digest
+from cohortspark.runtime import output_folder, union_all
 from cohortspark.sources.filesystem import Location, child_path
 
+INPUT_TABLES = ("documents", "labels")
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # No document is repeated after deduplication, so raising the rarer languages costs some tokens.
 MIXED_TOKEN_SHARE = 0.8
@@ -70,7 +72,12 @@ def run(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataF
     Every stage is saved under its name in ``folder``, by default a new one in the shared scratch
     space. Given the same folder again, the run goes on after the last stage that was finished. All
     stages ignore further columns, read texts of any length whole and pass an empty table on.
+
+    Raises:
+        ValueError: If ``folder`` holds stages that were made from other input files.
     """
+    if folder:
+        _tie_to_input(spark, folder, sf_dir)
     folder = output_folder(spark, folder)
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
@@ -82,3 +89,18 @@ def run(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataF
             stage(spark, docs, sf_dir).write.parquet(path, compression="zstd")
         docs = spark.read.parquet(path)
     return docs
+
+
+def _tie_to_input(spark: SparkSession, folder: str, data_dir: str) -> None:
+    """Note the input files' paths, sizes and times in a folder, or compare them with its note."""
+    tables = (jobs.read_table(spark, data_dir, name) for name in INPUT_TABLES)
+    files = (
+        union_all(table.select(table.metadataColumn("_metadata").alias("file")) for table in tables)
+        .select("file.file_path", "file.file_size", "file.file_modification_time")
+        .distinct()
+    )
+    digest, note = files.agg(content_digest(files)).first()[0], Location(spark, f"{folder}/_input")
+    if not note.exists():
+        note.create(digest)
+    elif note.read_text() != digest:
+        raise ValueError(f"The stages in {folder} were made from other input; choose a new folder")
