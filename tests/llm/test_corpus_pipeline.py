@@ -34,6 +34,18 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, medium_dir, fo
     assert [len(list(Path(folder, name).iterdir())) for name in STAGES] == [1, 1, 1, 1, 2]
 
 
+def test_stages_of_other_input_are_not_taken_for_finished(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, data_dir: docs)])
+    delivery = with_extras(spark.range(1, numPartitions=1).toDF("doc_id"), "_metadata")
+    for table in corpus_pipeline.INPUT_TABLES:
+        delivery.write.parquet(f"{tmp_path}/{table}.parquet")
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, str(tmp_path), folder=folder).count() == 1
+    delivery.write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, str(tmp_path), folder=folder)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, small_dir, name):
     good = " the ".join(prose(seed, 9) for seed in range(3_000))
