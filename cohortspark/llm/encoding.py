@@ -9,8 +9,14 @@ import tiktoken
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-# How the ByteLevel pre-tokenizer splits a text, and the bytes that it writes as themselves.
-BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# The ByteLevel pre-tokenizer splits by this pattern, and also before the last character of a run of
+# white space inside the text. Making that cut beforehand spares the pattern a look-ahead, whose
+# backtracking is slow and overflows on long runs.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+BEFORE_LAST_SPACE = re.compile(f"[{WHITE_SPACE}](?=[{WHITE_SPACE}][^{WHITE_SPACE}])")
+# The bytes that it writes as themselves.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 BEYOND_LATIN = re.compile("[^\x00-ɏ]")
 
@@ -18,7 +24,7 @@ BEYOND_LATIN = re.compile("[^\x00-ɏ]")
 class TextEncoder:
     """Encodes with a ``tokenizers`` file, adding no special tokens and truncating nothing.
 
-    A plain byte-level BPE is handed to ``tiktoken``, which gives the same ids seven times faster.
+    A plain byte-level BPE is handed to ``tiktoken``, which gives the same ids many times faster.
     Texts on which the two could differ stay with ``tokenizers``: those with an added token's
     string, and those with characters that their Unicode versions may class differently.
     """
@@ -33,10 +39,16 @@ class TextEncoder:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         if self._fast and not any(map(text.__contains__, self._added)) and _is_settled(text):
-            return self._fast.encode_to_numpy(text, disallowed_special=()).astype(ID_TYPE)
+            ids = [self._fast.encode_to_numpy(part, disallowed_special=()) for part in _parts(text)]
+            return np.concatenate(ids, dtype=ID_TYPE)
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
 
+def _parts(text: str) -> list[str]:
+    cuts = [0, *(space.end() for space in BEFORE_LAST_SPACE.finditer(text)), len(text)]
+    return [text[start:stop] for start, stop in zip(cuts, cuts[1:])]
+
+
 def _as_tiktoken(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
     """The same tokenizer by ranks, if merging by rank provably follows its list of merges."""
     spec = json.loads(tokenizer.to_str())
@@ -57,13 +69,17 @@ def _as_tiktoken(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
     if not (in_order and all_form and byte_of.keys() <= ids.keys()) or model["ignore_merges"]:
         return None
     ranks = {bytes(map(byte_of.get, token)): ids[token] for token in (*byte_of, *merged)}
+    # This token is never emitted. Without any, the search for them would stop at every character.
+    unused = {"<|unused|>": max(ranks.values()) + 1}
     return tiktoken.Encoding(
-        "byte_level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        "byte_level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=unused
     )
 
 
 def _is_settled(text: str) -> bool:
     """Whether every Unicode version since 3.2 agrees on the text's letters, digits and spaces."""
+    if text.isascii():
+        return True
     for char in set(BEYOND_LATIN.findall(text)):
         then, now = unicodedata.ucd_3_2_0.category(char), unicodedata.category(char)
         if now == "Cn" or then[0] != now[0] and {then[0], now[0]} & set("LNZ"):

@@ -1,6 +1,8 @@
+import json
 import sys
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -69,6 +71,25 @@ def test_the_encoder_classes_characters_of_all_planes_like_the_library(encoder,
         assert encoder.encode(text).tolist() == ids_of(text), hex(code_point)
 
 
+def test_runs_of_white_space_are_split_like_the_library_where_they_can_merge(path, tmp_path):
+    # Made up for the test: merges of spaces and tabs, as vocabularies for source code have them.
+    spec = json.loads(Tokenizer.from_file(path).to_str())
+    model = spec["model"]
+    for pair in (["Ġ", "Ġ"], ["Ċ", "Ġ"], ["Ġ", "ĉ"], ["ĠĠ", "Ġ"]):
+        model["vocab"]["".join(pair)] = len(model["vocab"])
+        model["merges"].append(pair)
+    library, own_path = Tokenizer.from_str(json.dumps(spec)), str(tmp_path / "tokenizer.json")
+    library.save(own_path)
+    encoder = TextEncoder(own_path)
+    for text in map("".join, product(" \n\t\x1c\u3000a", repeat=5)):
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_a_million_spaces_in_a_row_are_encoded(encoder, ids_of):
+    spaces = 1_100_000
+    assert encoder.encode(" " * spaces + " end").tolist() == ids_of(" ") * spaces + ids_of(" end")
+
+
 def test_other_kinds_of_tokenizer_are_left_to_the_library():
     path, text = tokenizer_file("word_bpe_49k.json"), "Mixed CASE  and spaces"
     wanted = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
