@@ -8,12 +8,13 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.encoding import ID_TYPE, TextEncoder
 from cohortspark.llm.expressions import text_or_empty
 from cohortspark.llm.tasks import map_rows, share
+from cohortspark.operators.skew import heavy_keys
 
 DOCUMENTS_PER_GROUP = 512
 # A group with more pieces than this, such as one of repeated rows, is packed in several batches.
@@ -49,8 +50,9 @@ def pack_documents(
     Returns one row per piece: ``doc_id``, ``start``, ``length``, ``ids`` (little-endian unsigned
     32-bit), ``doc_tokens``, ``sequence_id`` (unique, not consecutive) and ``offset`` (gapless from
     0). Other columns are ignored. A null or empty text is ``end_id`` alone. Every row is packed,
-    also one with a null or repeated id. A text of any length is packed whole, and an empty table
-    gives no rows.
+    also one with a null or repeated id. Only where thousands of rows share an id does their input
+    partition help to deal them, so that they do not meet in one task. A text of any length is
+    packed whole, and an empty table gives no rows.
     """
     longest = math.ceil(capacity / 2) if max_shared_piece is None else max_shared_piece
     if not 1 <= longest <= capacity:
@@ -69,11 +71,9 @@ def pack_documents(
                     yield *piece, sequence_id, offset
                     offset += piece.length
 
-    groups = max(math.ceil(docs.count() / DOCUMENTS_PER_GROUP), 1)
-    doc_id = F.col("doc_id").cast("long")
     dealt = docs.select(
-        F.pmod(F.xxhash64(doc_id, text_or_empty()), F.lit(groups)).alias("group"),
-        doc_id,
+        _group(docs).alias("group"),
+        F.col("doc_id").cast("long"),
         F.make_valid_utf8(text_or_empty()).alias("text"),
     )
     return map_rows(
@@ -117,6 +117,15 @@ def balanced_windows(sizes: Sequence[int], capacity: int) -> list[tuple[int, ...
             return [items for _, items in partition]
 
 
+def _group(docs: DataFrame) -> Column:
+    doc_id = F.col("doc_id").cast("long")
+    identity = [doc_id, text_or_empty()]
+    if heavy := heavy_keys(docs, "doc_id"):
+        identity.append(F.when(doc_id.isNull() | doc_id.isin(heavy), F.spark_partition_id()))
+    groups = max(math.ceil(docs.count() / DOCUMENTS_PER_GROUP), 1)
+    return F.pmod(F.xxhash64(*identity), F.lit(groups))
+
+
 def _differencing(sizes: Sequence[int], windows: int) -> list[tuple[int, tuple[int, ...]]]:
     """Merge the two most uneven partial partitions, fullest window to emptiest, until one is left.
 

@@ -1,13 +1,14 @@
 import json
 import sys
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortspark.llm import jobs
@@ -120,6 +121,17 @@ def test_repeated_rows_are_all_packed_however_they_are_partitioned(spark, path,
     assert sum(sequence_lengths(one)) == sum(len(ids_of(text)) + 1 for _, text in rows)
 
 
+@pytest.mark.parametrize("hot_id", ["0", "NULL"])
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread(spark, path, configure, hot_id):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(30_000, numPartitions=40).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "'word' AS text"
+    )
+    pieces = pack_documents(docs, path).withColumn("task", F.spark_partition_id()).collect()
+    assert sum(sequence_lengths(pieces)) == 2 * 30_000
+    assert max(Counter(piece.task for piece in pieces).values()) < 30_000 / 4
+
+
 def test_an_empty_table_gives_no_rows(spark, path):
     assert assemble_sequences(pack_documents(documents(spark, []), path)).collect() == []
 
