@@ -2,9 +2,10 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from cohortspark.llm.html_tokens import END_TAG, START_TAG, tokens
+
 # What the markup says about a line, as bits.
 IN_MAIN, IN_ARTICLE, IN_LINK, HEADLINE, FURNITURE, INNER_FURNITURE, HIDDEN = 1, 2, 4, 8, 16, 32, 64
 
@@ -62,17 +63,21 @@ class _Element(NamedTuple):
 def read_content(html: str) -> Content:
     """Read any text as HTML, however broken."""
     reader = _LineReader()
-    reader.feed(html)
-    reader.close()
+    for kind, value, attributes in tokens(html):
+        if kind == START_TAG:
+            reader.start_tag(value, attributes)
+        elif kind == END_TAG:
+            reader.end_tag(value)
+        else:
+            reader.add_text(value)
     reader.end_line()
     title, outer_kind = " ".join(reader.title), [0, *(outer for outer, _, _ in reader.kinds)]
     lines = reader.lines, bytes(reader.marks), reader.boxes
     return Content(title, *lines, reader.kind_of_box, outer_kind)
 
 
-class _LineReader(HTMLParser):
+class _LineReader:
     def __init__(self):
-        super().__init__()
         self.title: list[str] = []
         self.lines: list[str] = []
         self.marks = bytearray()
@@ -84,7 +89,7 @@ class _LineReader(HTMLParser):
         self._parts: list[str] = []
         self._line_marks = -1
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCK_TAGS:
             self.end_line()
         if tag in VOID_TAGS:
@@ -93,7 +98,7 @@ class _LineReader(HTMLParser):
             self._close("p")
         if tag in SELF_ENDING_TAGS and self._open[-1].tag == tag:
             self._close(tag)
-        attributes, (_, marks, box, around) = dict(attrs), self._open[-1]
+        _, marks, box, around = self._open[-1]
         if tag in BLOCK_TAGS:
             around = box
         if tag in BOX_TAGS:
@@ -103,12 +108,12 @@ class _LineReader(HTMLParser):
         self._open.append(_Element(tag, _marks(tag, attributes, marks), box, around))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_line()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         tag, marks, _, _ = self._open[-1]
         if tag == "title":
             self.title += data.split()
@@ -117,10 +122,6 @@ class _LineReader(HTMLParser):
             if not data.isspace():
                 self._line_marks &= marks
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, like a browser; the base class raises on unknown kinds."""
-        return self.parse_bogus_comment(start, report)
-
     def end_line(self) -> None:
         """Finish a line, which has the marks that all its text has."""
         if self._parts:
@@ -137,11 +138,11 @@ class _LineReader(HTMLParser):
             self._open_tags[self._open.pop().tag] -= 1
 
 
-def _marks(tag: str, attributes: dict[str, str | None], outer: int) -> int:
+def _marks(tag: str, attributes: dict[str, str], outer: int) -> int:
     """The marks of an element inside one that has the marks ``outer``."""
     if tag in ("html", "body"):
         return outer
-    role, style = attributes.get("role"), attributes.get("style") or ""
+    role, style = attributes.get("role"), attributes.get("style", "")
     if tag in HIDDEN_TAGS or "hidden" in attributes or NOT_SHOWN.search(style):
         return outer | HIDDEN
     own = TAG_MARKS.get(role if role in ("main", "article") else tag, 0)
@@ -157,9 +158,9 @@ def _marks(tag: str, attributes: dict[str, str | None], outer: int) -> int:
     return outer | own
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
+def _name_words(attributes: dict[str, str]) -> set[str]:
     found = set()
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         words = [word.lower() for word in NAME_WORD.findall(name)]
         if DESCRIBING_NAMES.isdisjoint(words[:1]):
             found.update(words)
