@@ -59,8 +59,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     (one line per block, references decoded, white space collapsed), ``n_chars``, ``partner_id``,
     ``n_shared_lines`` (deleted by differencing) and ``n_marked_lines`` (deleted after it). Other
     columns are ignored. Null html gives the empty text, and a URL without a host no partner.
-    Repeated rows are copies, and ties go to the earlier path. A page of any length is read whole,
-    and an empty table gives no rows.
+    Repeated rows are copies, and ties go to the earlier path. A page of any length is read whole;
+    a tag or comment that is never ended hides the rest of it. An empty table gives no rows.
     """
     url = F.make_valid_utf8(text_or_empty("url"))
     host = F.lower(F.regexp_extract(url, URL_PARTS, 1))
@@ -94,7 +94,11 @@ def common_subsequence(own: Sequence[str], other: Sequence[str]) -> list[int]:
     second = [numbers[line] for line in other if line in numbers]
     if first == second:
         return positions
-    return [positions[at] for at in _align(np.array(first), np.array(second), 0)]
+    head = len(commonprefix([first, second]))
+    tail = len(commonprefix([first[head:][::-1], second[head:][::-1]]))
+    middles = (np.array(each[head : len(each) - tail], np.int32) for each in (first, second))
+    aligned = chain(range(head), _align(*middles, head), range(len(first) - tail, len(first)))
+    return [positions[at] for at in aligned]
 
 
 def _align(first: np.ndarray, second: np.ndarray, offset: int) -> Iterator[int]:
@@ -111,10 +115,15 @@ def _align(first: np.ndarray, second: np.ndarray, offset: int) -> Iterator[int]:
 
 
 def _prefix_scores(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    scores = np.zeros(len(second) + 1, np.int32)
+    """How many items each prefix of ``second`` can align with ``first``.
+
+    One bit per prefix says that it aligns no more than the one before (Crochemore et al., 2001).
+    """
+    level = every_bit = (1 << len(second)) - 1
     for item in first:
-        scores[1:] = np.maximum.accumulate(np.maximum(scores[1:], scores[:-1] + (second == item)))
-    return scores
+        matches = level & int.from_bytes(np.packbits(second == item, bitorder="little"), "little")
+        level = ((level + matches) | (level - matches)) & every_bit
+    return np.cumsum([0, *(bit == "0" for bit in reversed(f"{level:0{len(second)}b}"))])
 
 
 def _difference_ranges(rows: Iterator[tuple]) -> Iterator[tuple]:

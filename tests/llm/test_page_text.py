@@ -4,6 +4,7 @@ import html
 import re
 from functools import cache
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -50,6 +51,38 @@ def test_broken_markup_is_read_without_error(parts):
     assert len(content.lines) == len(content.marks) == len(content.boxes)
 
 
+@pytest.mark.parametrize(
+    ("markup", "lines"),
+    [
+        ("<P TITLE='a > b' lang = \"<i>\">x</P>y", ["x", "y"]),
+        ("1 < 2 <3 &lt;p&gt; &amp;lt;", ["1 < 2 <3 <p> &lt;"]),
+        ("<!DOCTYPE html><?xml?>a<!-->b<!-- <p> -- > -->c<![CDATA[d]]>", ["abc"]),
+        ("<script><!-- </scripts> </SCRIPT >a<svg/>b<script src='x'/>c", ["abc"]),
+        ("<p hidden title=/a/>no</p><p STYLE=display:none>no</p>yes", ["yes"]),
+    ],
+)
+def test_tags_comments_and_scripts_end_where_they_should(markup, lines):
+    assert read_content(markup).lines == lines
+
+
+def test_character_numbers_of_any_length_are_decoded():
+    zeros = "0" * 5_000
+    markup = f'<p title="&#1{zeros};">&#{zeros}65; &#1{zeros}; &#x{zeros}42;'
+    assert read_content(markup).lines == ["A \N{REPLACEMENT CHARACTER} B"]
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<!--", '<a b="', "</", "<?", "<!doctype", "<script>"])
+def test_markup_that_is_never_ended_is_scanned_once(opening):
+    assert read_content("<p>Story</p>" + opening * 200_000).lines == ["Story"]
+
+
+def test_long_near_copies_are_aligned():
+    table = [f"cell {number % 50}" for number in range(200_000)]
+    assert len(common_subsequence(table, [*table[:90_000], "cell 7", *table[90_000:]])) == 200_000
+    rows = [f"row {number}" for number in range(10_000)]
+    assert common_subsequence(rows, rows[100:] + rows[:100]) == list(range(100, 10_000))
+
+
 def test_differencing_alone_strips_the_template_of_a_large_host(spark):
     articles = {number: [f"Title {number}", prose(number, 20)] for number in range(700)}
     rows = [(at, f"http://big.test/{at}", unmarked_page(*lines)) for at, lines in articles.items()]
