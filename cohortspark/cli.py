@@ -80,6 +80,7 @@ def _define_run(parser: argparse.ArgumentParser) -> None:
     add("--codes", action="append", default=[], metavar="KIND=A,B", help="an indication's codes")
     add("--criteria", nargs="+", choices=list(CRITERIA), help="the case definition")
     add("--input", action="append", default=[], metavar="TABLE=PATH", help="a saved table to use")
+    add("--heavy-patients", nargs="*", help="all catch-all charts (default: sample for them)")
     add("--set", action="append", default=[], metavar="KEYWORD=VALUE", help="any other job keyword")
 
 
@@ -147,6 +148,7 @@ def _design(options: argparse.Namespace) -> StudyDesign:
         drug_code_sets={kind: codes.get(kind, own) for kind, own in DRUG_CODE_SETS.items()},
         today=options.today,
         inputs=_pairs(options.input),
+        heavy_patients=None if options.heavy_patients is None else tuple(options.heavy_patients),
     )
 
 

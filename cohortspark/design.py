@@ -108,6 +108,9 @@ class StudyDesign:
         inputs: Table name to the path of Parquet or CSV data to use in its place. Naming a saved
             ``index`` or ``indications`` table spares every job the work of deriving it. Kinds that
             saved indications lack are built from the raw tables.
+        heavy_patients: Charts with so many rows that joins must spread them, as found once by
+            ``operators.skew.heavy_keys``. With None, each such join samples its input for them.
+            They change no result, so they are no part of the label under which a run resumes.
     """
 
     period: Period = STUDY_PERIOD
@@ -121,6 +124,7 @@ class StudyDesign:
     drug_code_sets: Mapping[str, tuple[str, ...]] = field(default_factory=DRUG_CODE_SETS.copy)
     today: date = date(2023, 3, 1)
     inputs: Mapping[str, str] = field(default_factory=dict)
+    heavy_patients: tuple[str, ...] | None = field(default=None, repr=False)
 
     def __post_init__(self):
         if not self.criteria:

@@ -39,6 +39,7 @@ def post_acute_features(
     encounter: DataFrame,
     label_codes: Sequence[str],
     window: OnsetWindow = DEFAULT_WINDOW,
+    heavy: Sequence | None = None,
 ) -> DataFrame:
     """Add ``features``: new code families and drug classes, use of care, sex and age band.
 
@@ -55,7 +56,8 @@ def post_acute_features(
     drug_classes = prescribing.select(
         PATIENT, F.concat(F.lit("rx:"), "atc_code").alias("item"), prescription_date().alias("day")
     )
-    aligned = align_rows(families.unionByName(drug_classes).dropna(), patients, day="day")
+    events = families.unionByName(drug_classes).dropna()
+    aligned = align_rows(events, patients, day="day", heavy=heavy)
     item, is_new = F.col("item"), F.col("first_offset") >= 0
     items = (
         first_occurrences(aligned, "item", window, day="day")

@@ -44,10 +44,10 @@ def rows_of_cohort(
 
 
 def index_candidates(
-    indications: DataFrame, cohort: DataFrame, patient: str = PATIENT
+    indications: DataFrame, cohort: DataFrame, patient: str = PATIENT, heavy: Sequence | None = None
 ) -> DataFrame:
     """The cohort's indications that can date an infection."""
-    return rows_of_cohort(indications.filter(_can_date_infection()), cohort, patient)
+    return rows_of_cohort(indications.filter(_can_date_infection()), cohort, patient, heavy)
 
 
 def first_event(

@@ -1,5 +1,6 @@
 """Harmonised demographics, and the patient-level analysis file built on them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -50,15 +51,21 @@ def describe_at_index(patients: DataFrame, today: date | None = None) -> DataFra
 
 
 def flat_file(
-    outcomes: DataFrame, demographic: DataFrame, today: date | None = None, patient: str = PATIENT
+    outcomes: DataFrame,
+    demographic: DataFrame,
+    today: date | None = None,
+    patient: str = PATIENT,
+    heavy: Sequence | None = None,
 ) -> DataFrame:
     """The analysis file: every demographic row of a cohort patient, beside their outcome.
 
     Args:
         outcomes: The index with its outcome columns; see ``onsets.patient_outcomes``.
         demographic: Raw or already cleaned rows. Patients without one are left out.
+        heavy: The patients with very many rows, which a scan finds unless they are given.
     """
-    rows = salted_join(demographic.select(patient, *DEMOGRAPHIC_COLUMNS), outcomes, patient)
+    versions = demographic.select(patient, *DEMOGRAPHIC_COLUMNS)
+    rows = salted_join(versions, outcomes, patient, heavy=heavy)
     return describe_at_index(rows, today).select(
         "site",
         patient,

@@ -1,5 +1,7 @@
 """Steps that follow a patient through time: stays, episodes, lab changes and use of care."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,7 +88,10 @@ def split_episodes(evidence: DataFrame, episode_days: int, day: str = "index_dat
 
 
 def lab_changes(
-    labs: DataFrame, index: DataFrame, window: OnsetWindow = DEFAULT_WINDOW
+    labs: DataFrame,
+    index: DataFrame,
+    window: OnsetWindow = DEFAULT_WINDOW,
+    heavy: Sequence | None = None,
 ) -> DataFrame:
     """Per patient and test, the last value before the blackout and the first one after it.
 
@@ -98,7 +103,7 @@ def lab_changes(
     before = F.when(F.col(OFFSET) < window.blackout_start, F.struct("day", "value"))
     after = F.when(is_post_acute(OFFSET, window), F.struct(-F.col(OFFSET), "value", "day"))
     return (
-        align_rows(measured.dropna(), index, day="day")
+        align_rows(measured.dropna(), index, day="day", heavy=heavy)
         .filter(is_counted(OFFSET, window))
         .groupBy(PATIENT, "lab_loinc")
         .agg(F.max(before).alias("baseline"), F.max(after).alias("followup"))

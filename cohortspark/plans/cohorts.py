@@ -50,8 +50,10 @@ def index_candidates(
     spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """List every indication from which a cohort patient's index event is chosen."""
-    signs = materialize(Study(spark, data_dir, design).indications_in_period(design.index_kinds))
-    return cohorts.index_candidates(signs, cohorts.select_cohort(signs, *design.criteria))
+    study = Study(spark, data_dir, design)
+    signs = materialize(study.indications_in_period(design.index_kinds))
+    members = cohorts.select_cohort(signs, *design.criteria)
+    return cohorts.index_candidates(signs, members, heavy=study.heavy)
 
 
 def cohort_definition(

@@ -99,7 +99,7 @@ def code_wide_scan(
     study = Study(spark, data_dir, design)
     arms = materialize(study.arms())
     coded = study.history.select(PATIENT, "admit_date", code_family("dx").alias("code_family"))
-    aligned = onsets.align_rows(coded.dropna(), arms, carry=["is_case"])
+    aligned = onsets.align_rows(coded.dropna(), arms, carry=["is_case"], heavy=study.heavy)
     firsts = onsets.first_occurrences(aligned, "code_family", design.window, carry=["is_case"])
     counts = incidence_by_arm(firsts, arms, "code_family")
     defined = study.definition.select(

@@ -79,7 +79,7 @@ def lab_change_after_index(
     """
     study = Study(spark, data_dir, design)
     labs = study.until_end("lab_result_cm", "result_date")
-    return timelines.lab_changes(labs, study.index, design.window)
+    return timelines.lab_changes(labs, study.index, design.window, study.heavy)
 
 
 def utilization_around_index(

@@ -93,7 +93,9 @@ def uncoded_pasc_finder(
     )
     records = (study.tables[name] for name in ("diagnosis", "prescribing", "encounter"))
     codes = design.diagnosis_code_sets[CODED_PASC]
-    patients = materialize(case_finding.post_acute_features(cohort, *records, codes, design.window))
+    patients = materialize(
+        case_finding.post_acute_features(cohort, *records, codes, design.window, study.heavy)
+    )
 
     path = child_path(folder, "case_finder")
     classifier.train(patients.filter(F.col("data_split") == TRAIN), "is_coded", path)
@@ -138,7 +140,7 @@ def diagnosis_topics(
     """
     study = Study(spark, data_dir, design)
     recent = within(study.tables["diagnosis"], design.period, day="admit_date")
-    aligned = align_rows(recent.select(PATIENT, "admit_date", "dx"), study.index)
+    aligned = align_rows(recent.select(PATIENT, "admit_date", "dx"), study.index, heavy=study.heavy)
     post_acute = aligned.filter(is_post_acute(OFFSET, design.window))
     respelled = post_acute.select(PATIENT, respelled_code("dx").alias("dx"))
     patient_codes = respelled.filter(code_family("dx").isNotNull()).distinct()

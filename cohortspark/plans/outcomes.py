@@ -52,7 +52,7 @@ def align_to_index(
     Saved once, the result feeds outcome and comorbidity steps without another join.
     """
     study = Study(spark, data_dir, design)
-    return _with_offsets(study.history, study.index).distinct()
+    return _with_offsets(study.history, study).distinct()
 
 
 def incident_conditions_prealigned(
@@ -69,7 +69,7 @@ def incident_conditions_prealigned(
     study = Study(spark, data_dir, design, aligned=aligned)
     if aligned is None:
         listed = keep_listed(study.history, "dx", study.definition.select("i10_code"))
-        rows = _with_offsets(listed, study.index)
+        rows = _with_offsets(listed, study)
     else:
         rows = study.tables["aligned"]
     return onsets.incident_conditions(
@@ -209,6 +209,7 @@ def new_medication_classes(
     return onsets.new_onsets(firsts)
 
 
-def _with_offsets(diagnosis: DataFrame, index: DataFrame) -> DataFrame:
-    aligned = onsets.align_rows(diagnosis.select(PATIENT, "admit_date", "dx"), index)
+def _with_offsets(diagnosis: DataFrame, study: Study) -> DataFrame:
+    events = diagnosis.select(PATIENT, "admit_date", "dx")
+    aligned = onsets.align_rows(events, study.index, heavy=study.heavy)
     return aligned.withColumn(onsets.REVERSED_OFFSET, -F.col(OFFSET))

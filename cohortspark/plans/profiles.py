@@ -83,7 +83,7 @@ def diagnosis_trajectories(
     study = Study(spark, data_dir, design)
     index = materialize(study.index.select(PATIENT, "index_date"))
     coded = study.history.select(PATIENT, "admit_date", code_family("dx").alias("family"))
-    aligned = onsets.align_rows(coded.dropna(), index)
+    aligned = onsets.align_rows(coded.dropna(), index, heavy=study.heavy)
     new = onsets.new_onsets(onsets.first_occurrences(aligned, "family", design.window))
     events = new.withColumnsRenamed({"family": "item", "days_incidence": "day"})
     sequences = frequent_sequences(events, max(min_patients, -(-index.count() // one_in)))

@@ -84,7 +84,7 @@ def deidentified_release(
         index,
         carry=["release_id", "shift_days"],
         day="event_date",
-        heavy=heavy_keys(study.tables["diagnosis"], PATIENT),
+        heavy=study.heavy or heavy_keys(study.tables["diagnosis"], PATIENT),
     )
     shifted = F.date_sub("event_date", "shift_days").alias("shifted_date")
     audit = materialize(aligned.select(*current.columns, OFFSET, "release_id", shifted))

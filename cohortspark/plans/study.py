@@ -73,6 +73,12 @@ class Study:
         self._saved_kinds = set(kinds)
         return self
 
+    @property
+    def heavy(self) -> list | None:
+        """The design's heavy patients and the null key; None if joins have to look for them."""
+        named = self.design.heavy_patients
+        return None if named is None else [None, *named]
+
     def until_end(self, table: str, day: str) -> DataFrame:
         """A table's rows up to the end of the study, however early."""
         return self.tables[table].filter(F.col(day) <= self.design.period.end)
@@ -135,8 +141,8 @@ class Study:
         return self._of_indicated_patients(rows)
 
     def _of_indicated_patients(self, rows: DataFrame) -> DataFrame:
-        indications, heavy = self.indications_in_period(), None
-        if "indications" in self.tables.given:
+        indications, heavy = self.indications_in_period(), self.heavy
+        if heavy is None and "indications" in self.tables.given:
             # Catch-all charts stand out there too, which spares the source a second scan.
             heavy = [None, *heavy_keys(indications, PATIENT)]
         return cohorts.rows_of_cohort(rows, indications, heavy=heavy)
@@ -240,7 +246,8 @@ class Study:
     @cached_property
     def flat_file(self) -> DataFrame:
         """The analysis file, with one row per demographic row of a cohort patient."""
-        return demographics.flat_file(self.outcomes, self.tables["demographic"], self.design.today)
+        rows = self.tables["demographic"]
+        return demographics.flat_file(self.outcomes, rows, self.design.today, heavy=self.heavy)
 
     def describe(self, patients: DataFrame, how: str = "inner") -> DataFrame:
         """Add current demographics, cleaned, and the age at each patient's ``index_date``."""

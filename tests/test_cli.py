@@ -31,6 +31,7 @@ def test_options_become_the_study_design(spark, tmp_path, folder):
     for site, patid, offset in (("a", "1", 0), ("a", "2", 40), ("b", "1", 0)):
         delivery.diagnose(patid, offset, "U07.1", site=site)
     options = f"--sites a --end 2021-03-31 --criteria any_dx --output {folder} --format csv"
+    options += " --heavy-patients a_1"
     cli.main(["run", "covid_index_event", delivery.write(tmp_path), *options.split()])
     saved = spark.read.csv(f"{folder}/covid_index_event_result", header=True)
     assert rows_of(saved, "syn_pt_id", "index_date") == [("a_1", "2021-03-01")]

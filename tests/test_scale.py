@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cohortspark.design import StudyDesign
 from cohortspark.jobs import all_jobs
 from cohortspark.operators import lookups, skew
 from cohortspark.operators.onsets import align_days
 from cohortspark.operators.ordering import number_in_order
 from cohortspark.plans.extraction import DIAGNOSIS_TEMPLATE
-from cohortspark.plans.indications import indication_table
+from cohortspark.plans.indications import design_label, indication_table
 from cohortspark.plans.source_data import COHORT_TEMPLATES
 from cohortspark.runtime import shared_folder
 from cohortspark.sources.site_dataset import SiteDataset
@@ -105,6 +106,28 @@ def test_a_salted_join_gives_what_a_plain_one_does(spark, how):
     assert_same_table(skew.salted_join(rows, per_key, "key", how), rows.join(per_key, "key", how))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "analytic_flat_file",
+        "cohort_diagnoses",
+        "index_candidates",
+        "align_to_index",
+        "incident_conditions_prealigned",
+        "code_wide_scan",
+        "lab_change_after_index",
+    ],
+)
+def test_named_heavy_patients_spare_the_scan_for_them(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "heavy_keys", lambda rows, key: pytest.fail("The input was sampled"))
+    design = StudyDesign(heavy_patients=("site1_999999999",))
+    assert_same_table(JOBS[name](spark, small_dir, design=design), expected(small_dir, name))
+
+
+def test_naming_heavy_patients_does_not_keep_a_run_from_resuming():
+    assert design_label(StudyDesign(heavy_patients=("s_1",))) == design_label(StudyDesign())
+
+
 def test_salting_spreads_even_exact_copies(spark, configure):
     configure(NO_SHORTCUTS)
     rows = spark.range(300_000, numPartitions=60).selectExpr("if(id % 3 = 0, 0, id) AS key")
