@@ -42,8 +42,8 @@ def near_duplicate_groups(
     Returns one row per input row: ``doc_id``, ``fingerprint`` (its 64 bits as a long) and
     ``component_id`` (the smallest doc_id that it reaches). Other columns are ignored. A null or
     wordless text has fingerprint zero and links like any other. Rows with the same ``doc_id`` are
-    one document; a row without an id links nothing and has no component. A text of any length is
-    processed whole, and an empty table gives no rows.
+    one document, which is linked through each of its texts; a row without an id links nothing and
+    has no component. A text of any length is processed whole, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 <= max_distance <= 4:
         raise ValueError("shingle_words must be positive, and max_distance from 0 to 4")
@@ -68,7 +68,8 @@ def group_fingerprints(
     """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``."""
     known = prints.where(F.col("doc_id").isNotNull())
     distinct = materialize(known.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = connected_components(_close_links(distinct, max_distance), max_task_links)
+    links = _close_links(distinct, max_distance).unionByName(_same_id_links(known, distinct))
+    roots = connected_components(links, max_task_links)
     labels = distinct.join(roots, "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("root")
     )
@@ -119,6 +120,19 @@ def _close_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     return map_rows(buckets.select("members.fingerprint", "members.node"), link_buckets, LINKS)
 
 
+def _same_id_links(known: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Links from each id that has several fingerprints to the nodes that stand for them."""
+    varies = (F.min("fingerprint") < F.max("fingerprint")).alias("varies")
+    # As a table of its own, this side lets adaptive execution split the join on a common id.
+    ids = materialize(known.groupBy("doc_id").agg(varies).where("varies"))
+    return (
+        known.join(ids, "doc_id", "left_semi")
+        .join(distinct, "fingerprint")
+        .where(F.col("node") < F.col("doc_id"))
+        .select(F.col("doc_id").alias("node"), F.col("node").alias("root"))
+    )
+
+
 def _verified_pairs(members: list[Member], max_distance: int) -> Iterator[tuple[int, int]]:
     """The nodes of all close pairs; a crowd is first split by blocks of its varying bits."""
     if len(members) <= max(MAX_COMPARED, 1 << max_distance):

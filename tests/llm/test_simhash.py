@@ -72,6 +72,15 @@ def test_star_steps_resolve_a_long_path_and_a_hub(spark):
     assert bag(connected_components(links, max_task_links=0).collect()) == bag(wanted.items())
 
 
+def test_an_id_with_several_texts_joins_the_groups_of_them_all(spark):
+    first, second, third, apart = (0xFF << shift for shift in (0, 8, 16, 24))
+    rows = [(1, first), (2, second), (3, third), (4, apart), (6, third | 1)]
+    rows += [(5, first), (5, second), (5, second), (3, second), (None, apart), (None, first)]
+    grouped = group_fingerprints(local_table(spark, rows, "doc_id long, fingerprint long"), 2)
+    components = {4: 4, None: None}
+    assert bag(grouped.collect()) == bag((*row, components.get(row[0], 1)) for row in rows)
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     long = prose(1, 40_000)
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]
