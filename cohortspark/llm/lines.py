@@ -43,16 +43,23 @@ def drop_shared_lines(
         raise ValueError(f"min_documents must be at least 2, and keep one of {list(KEEPERS)}")
     lines = F.split(text_or_empty(), "\n")
     line_count = docs.agg(F.sum(F.size(lines))).first()[0] or 0
+    sketch = BloomPair.sized(docs.sparkSession, line_count)
     suspects = screen(
         docs,
-        BloomPair.sized(docs.sparkSession, line_count),
+        sketch,
         partial(_key_hashes, min_chars=min_chars),
         partial(_suspected_keys, min_chars=min_chars),
         "doc_id long, text_hash long, key binary, numbers array<int>",
         max_broadcast_bytes,
     )
-    lost = _lost_lines(materialize(suspects), min_documents, keep)
-    marked, numbers = with_finding(docs, lost, "numbers")
+    # Saved or shuffled anew, the shared keys let adaptive execution split a join on a common line.
+    if sketch.bitmap_bytes <= max_broadcast_bytes:
+        suspects = materialize(suspects)
+        shared = materialize(_shared_keys(suspects, min_documents, keep))
+    else:
+        # Screening shuffles the texts, and the last join can reuse that only within one plan.
+        shared = _shared_keys(suspects, min_documents, keep).repartition("key", "keeper")
+    marked, numbers = with_finding(docs, _lost_lines(suspects, shared), "numbers")
     lost_numbers = F.coalesce(numbers, F.array().cast("array<int>"))
     return with_fields(marked, let(lines, lambda own: _without(own, lost_numbers))).drop(numbers)
 
@@ -80,18 +87,21 @@ def _suspected_keys(screened: Screened, min_chars: int) -> Iterator[tuple]:
         yield from ((doc_id, text_hash, *entry) for entry in numbers.items())
 
 
-def _lost_lines(suspects: DataFrame, min_documents: int, keep: str) -> DataFrame:
-    """For each text, the sorted ``numbers`` of the lines that it loses."""
+def _shared_keys(suspects: DataFrame, min_documents: int, keep: str) -> DataFrame:
+    """Each ``key`` that enough documents hold, with the doc_id that is its ``keeper``."""
     # Spreading by key and document splits a common line over all tasks, which then combine it.
-    shared = (
+    return (
         suspects.select("key", "doc_id")
         .distinct()
         .groupBy("key")
         .agg(F.count("*").alias("documents"), KEEPERS[keep]("doc_id").alias("keeper"))
         .where(F.col("documents") >= min_documents)
     )
-    # As a table of its own, this side lets adaptive execution split the join on a common line.
-    lost = suspects.join(materialize(shared), "key").where(F.col("doc_id") != F.col("keeper"))
+
+
+def _lost_lines(suspects: DataFrame, shared: DataFrame) -> DataFrame:
+    """For each text, the sorted ``numbers`` of the lines that it loses."""
+    lost = suspects.join(shared, "key").where(F.col("doc_id") != F.col("keeper"))
     numbers = F.sort_array(F.flatten(F.collect_set("numbers")))
     return lost.groupBy(*ROW_KEY).agg(numbers.alias("numbers"))
 
