@@ -43,6 +43,13 @@ def into_key_ranges(rows: DataFrame, keys: DataFrame, key: str, reach: int = 1)
     )
 
 
+def key_range_of(keys: DataFrame, key: str) -> Column:
+    """The number of a row's range, when the non-null ``keys`` are cut into even ranges."""
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = _cuts(keys, key, RANGES_PER_PARTITION * partitions)
+    return _rank_among(F.col(key), cuts, keys.schema[key].dataType.simpleString())
+
+
 def _cuts(keys: DataFrame, key: str, ranges: int) -> list:
     """The first key of every range but the first; each range holds SAMPLES_PER_RANGE at least."""
     drawn = keys.select(key).orderBy(F.xxhash64(key)).limit(ranges * SAMPLES_PER_RANGE).collect()

@@ -1,13 +1,18 @@
 """The main text of web pages, by differencing each against the nearest URL of its host."""
 
-from collections import Counter, deque
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby, repeat
+import pickle
+from array import array
+from collections import Counter
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, groupby
 from operator import itemgetter
 from os.path import commonprefix
+from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +27,23 @@ from cohortspark.llm.html_lines import (
     Content,
     read_content,
 )
-from cohortspark.llm.key_ranges import into_key_ranges
+from cohortspark.llm.key_ranges import key_range_of
+from cohortspark.llm.page_runs import (
+    REACH,
+    Outline,
+    Run,
+    carry_edges,
+    extend_runs,
+    range_edges,
+    surroundings,
+    unpack_runs,
+)
 from cohortspark.llm.tasks import map_rows
 
 # An optional scheme and user, then the host, then the path with its query.
 URL_PARTS = r"(?s)^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
-# How many pages on either side in URL order may serve as the partner, if nearer ones are copies.
-REACH = 4
+# Pages wait for the runs after them in memory up to this size, and beyond it on local disk.
+WAITING_BYTES = 32 << 20
 # Prose inside an article is template only if all other articles nearby hold it, and at least these.
 MIN_WITNESSES = 3
 HEADLINE_FAVOUR = 3
@@ -37,10 +52,8 @@ WRAPPER_RATIO = 10
 
 
 class Page(NamedTuple):
-    page_id: int | None
     url: str | None
-    host: str
-    place: str
+    outline: Outline
     content: Content
 
 
@@ -55,6 +68,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     furniture or lie outside the article's part of the page. A page without a partner has only its
     markup to go by.
 
+    Adjacent copies count as one neighbour, however many they are. A first pass over hashes of the
+    lines finds where such runs end, so that a host can be split over any number of tasks.
+
     Returns one row per row of ``page_id``, ``url`` and ``html``: ``page_id``, ``url``, ``text``
     (one line per block, references decoded, white space collapsed), ``n_chars``, ``partner_id``,
     ``n_shared_lines`` (deleted by differencing) and ``n_marked_lines`` (deleted after it). Other
@@ -67,16 +83,24 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     page_id = F.col("page_id").cast("long")
     place = F.concat_ws("\t", host, F.regexp_extract(url, URL_PARTS, 2), page_id).alias("place")
     html = F.make_valid_utf8(text_or_empty("html"))
+    key_range = key_range_of(pages.select(place), "place")
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = pages.select("page_id", "url", "html", place).select(
+        key_range, host, F.xxhash64(html), page_id, "place", F.make_valid_utf8("url"), html
+    )
     parsed = map_rows(
-        pages.select(page_id, F.make_valid_utf8("url"), host, place, html),
+        placed,
         lambda rows: ((*identity, *read_content(markup)) for *identity, markup in rows),
-        "page_id long, url string, host string, place string, title string, lines array<string>,"
-        " marks binary, boxes array<int>, kind_of_box array<int>, outer_kind array<int>",
+        "key_range int, host string, digest long, page_id long, place string, url string,"
+        " title string, lines array<string>, marks binary, boxes array<int>,"
+        " kind_of_box array<int>, outer_kind array<int>",
     )
     ordered = (
-        into_key_ranges(parsed, pages.select(place), "place", REACH)
-        .sortWithinPartitions("key_range", "place", "lines", "marks")
-        .select("key_range", "is_borrowed", *parsed.columns)
+        _runs_around_ranges(placed, partitions)
+        .unionByName(parsed, allowMissingColumns=True)
+        .repartition(partitions, "key_range")
+        .sortWithinPartitions("key_range", "host", "place", "digest")
+        .drop("digest")
     )
     return map_rows(
         ordered,
@@ -86,7 +110,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
 
 
-def common_subsequence(own: Sequence[str], other: Sequence[str]) -> list[int]:
+def common_subsequence(own: Sequence[Hashable], other: Sequence[Hashable]) -> list[int]:
     """The positions in ``own`` of a longest subsequence that ``other`` holds too."""
     numbers = {line: number for number, line in enumerate(set(own).intersection(other))}
     positions = [at for at, line in enumerate(own) if line in numbers]
@@ -126,33 +150,80 @@ def _prefix_scores(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.cumsum([0, *(bit == "0" for bit in reversed(f"{level:0{len(second)}b}"))])
 
 
+def _runs_around_ranges(placed: DataFrame, partitions: int) -> DataFrame:
+    """One row per range and host at its border, with the runs of that host in other ranges."""
+
+    def outline_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key_range, host, digest, page_id, place, _, markup in rows:
+            if host:
+                outline = _outline(page_id, place, read_content(markup))
+                yield key_range, host, place, digest, pickle.dumps(tuple(outline))
+
+    keys = "key_range int, host string"
+    outlines = (
+        map_rows(placed, outline_rows, f"{keys}, place string, digest long, outline binary")
+        .repartition(partitions, "key_range")
+        .sortWithinPartitions("key_range", "host", "place", "digest")
+        .drop("place", "digest")
+    )
+    edges = (
+        map_rows(outlines, partial(range_edges, are_copies=_are_copies), f"{keys}, runs binary")
+        .repartition("host")
+        .sortWithinPartitions("host", "key_range")
+    )
+    return map_rows(edges, partial(carry_edges, are_copies=_are_copies), f"{keys}, runs binary")
+
+
+def _outline(page_id: int | None, place: str, content: Content) -> Outline:
+    marked = list(zip(content.lines, content.marks))
+    heading = "\n".join([content.title, *(line for line, marks in marked if marks & HEADLINE)])
+    return Outline(
+        page_id,
+        place,
+        xxhash.xxh3_64_intdigest(heading.encode()) if heading else None,
+        array("Q", [xxhash.xxh3_64_intdigest(line.encode()) for line in content.lines]),
+        array("I", [0 if marks & (FURNITURE | IN_LINK) else len(line) for line, marks in marked]),
+    )
+
+
 def _difference_ranges(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for _, members in groupby(rows, itemgetter(0)):
+    for _, members in groupby(rows, itemgetter(0, 1)):
         for page, neighbours in _with_neighbours(members):
             partner_id, template = _template(page, neighbours)
             left = [at for at in range(len(page.content.lines)) if at not in template]
             kept = _article(left, page.content)
             text = "\n".join(page.content.lines[at] for at in kept)
             counts = len(template), len(left) - len(kept)
-            yield page.page_id, page.url, text, len(text), partner_id, *counts
-
-
-def _with_neighbours(rows: Iterable[tuple]) -> Iterator[tuple[Page, list[Page]]]:
-    """Each of a range's own pages with those around it on its host, nearest first."""
-    window = deque([None] * REACH, maxlen=2 * REACH + 1)
-    pages = ((is_borrowed, Page(*row[:4], Content(*row[4:]))) for _, is_borrowed, *row in rows)
-    for entry in chain(pages, repeat(None, REACH)):
-        window.append(entry)
-        if len(window) == window.maxlen and not window[REACH][0]:
-            page = window[REACH][1]
-            around = (window[REACH + side * far] for far in range(1, REACH + 1) for side in (-1, 1))
-            others = (other for _, other in filter(None, around))
-            yield page, [other for other in others if page.host and other.host == page.host]
-
-
-def _template(page: Page, neighbours: list[Page]) -> tuple[int | None, set[int]]:
+            yield page.outline.page_id, page.url, text, len(text), partner_id, *counts
+
+
+def _with_neighbours(rows: Iterable[tuple]) -> Iterator[tuple[Page, Sequence[list[Run]]]]:
+    """Each page of one host in one range, with the runs of copies on either side of it."""
+    runs, after, sizes = [], [], Counter()
+    with SpooledTemporaryFile(WAITING_BYTES) as waiting:
+        for _, host, around, page_id, place, url, *fields in rows:
+            if around:
+                # This row has no place, so it comes first.
+                runs, after = unpack_runs(around)
+                continue
+            outline = _outline(page_id, place, Content(*fields))
+            if not host:
+                yield Page(url, outline, Content(*fields)), ()
+                continue
+            extend_runs(runs, [(outline, outline)], _are_copies)
+            sizes[len(runs) - 1] += 1
+            pickle.dump((url, tuple(outline), fields), waiting)
+        extend_runs(runs, after, _are_copies)
+        waiting.seek(0)
+        for at, neighbours in enumerate(surroundings(runs)):
+            for _ in range(sizes[at]):
+                url, outline, fields = pickle.load(waiting)
+                yield Page(url, Outline(*outline), Content(*fields)), neighbours
+
+
+def _template(page: Page, neighbours: Sequence[list[Run]]) -> tuple[int | None, set[int]]:
     """The id of a page's partner, and the lines that go because the two share them."""
-    alignments = _alignments(page, neighbours)
+    alignments = _alignments(page.outline, neighbours)
     partner_id, shared = next(alignments, (None, set()))
     marks = page.content.marks
     quoted = {at for at in shared if marks[at] & (IN_ARTICLE | FURNITURE | IN_LINK) == IN_ARTICLE}
@@ -161,25 +232,45 @@ def _template(page: Page, neighbours: list[Page]) -> tuple[int | None, set[int]]
     return partner_id, shared - quoted
 
 
-def _alignments(page: Page, neighbours: list[Page]) -> Iterator[tuple[int | None, set[int]]]:
+def _alignments(own: Outline, sides: Sequence[list[Run]]) -> Iterator[tuple[int | None, set[int]]]:
     """The lines that a page shares with each neighbour that is no copy, nearest path first."""
-    for other in sorted(neighbours, key=lambda each: -len(commonprefix([each.place, page.place]))):
-        shared = set(common_subsequence(page.content.lines, other.content.lines))
-        if not _is_copy(page.content, other.content, shared):
-            yield other.page_id, shared
-
-
-def _is_copy(own: Content, other: Content, shared: set[int]) -> bool:
+    nearest_first = sorted(
+        (-len(commonprefix([run[0].place, own.place])), far, side)
+        for side, runs in enumerate(sides)
+        for far, run in enumerate(runs)
+    )
+    found = Counter()
+    for _, far, side in nearest_first:
+        if found[side] == REACH:
+            continue
+        for other in (end for end in sides[side][far] if end.lines != own.lines):
+            shared = common_subsequence(own.lines, other.lines)
+            if not _is_copy(own, other, shared):
+                found[side] += 1
+                yield other.page_id, set(shared)
+                break
+
+
+def _is_copy(own: Outline, other: Outline, shared: Iterable[int]) -> bool:
     """Whether ``other`` holds all of a page's prose, or most of it under the same heading."""
-    prose = [at for at, marks in enumerate(own.marks) if not marks & (FURNITURE | IN_LINK)]
-    total, unshared = _chars(own, prose), _chars(own, set(prose) - shared)
-    heading = _heading(own)
-    return unshared == 0 or (2 * unshared < total and any(heading) and heading == _heading(other))
+    total = sum(own.prose)
+    unshared = total - sum(own.prose[at] for at in shared)
+    same_heading = own.heading is not None and own.heading == other.heading
+    return unshared == 0 or (2 * unshared < total and same_heading)
+
+
+def _are_copies(first: Outline, second: Outline) -> bool:
+    """Whether each is a copy of the other; most pairs are told apart without being aligned."""
+    return all(
+        _is_copy(own, other, shared(own.lines, other.lines))
+        for shared in (_held_in_any_order, common_subsequence)
+        for own, other in ((first, second), (second, first))
+    )
 
 
-def _heading(content: Content) -> list[str]:
-    headlines = (line for line, marks in zip(content.lines, content.marks) if marks & HEADLINE)
-    return [content.title, *headlines]
+def _held_in_any_order(own: Sequence[int], other: Sequence[int]) -> list[int]:
+    held = set(other)
+    return [at for at, line in enumerate(own) if line in held]
 
 
 def _article(positions: list[int], content: Content) -> list[int]:

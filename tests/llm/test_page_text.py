@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortspark.llm import jobs
+from cohortspark.llm import jobs, page_text
 from cohortspark.llm.html_lines import read_content
 from cohortspark.llm.key_ranges import into_key_ranges
 from cohortspark.llm.page_text import common_subsequence, extract_main_text
@@ -106,6 +106,42 @@ def test_the_partner_is_the_nearest_path_of_the_host_that_is_no_copy(spark):
     assert (result[1].text, result[4].text) == ("Zebra", f"Story\n{prose(1, 30)}")
 
 
+@pytest.mark.parametrize("other_path", ["a", "z"])
+@pytest.mark.parametrize("copies", ["repeated", "exact", "near"])
+def test_thousands_of_adjacent_copies_all_get_a_partner(spark, monkeypatch, copies, other_path):
+    def row(number):
+        counter = f"<div>Seen {number} times</div>" * (copies == "near")
+        return number, f"http://a.test/m?ref={number}", unmarked_page("Story", story) + counter
+
+    monkeypatch.setattr(page_text, "WAITING_BYTES", 10_000)
+    story = prose(1, 30)
+    rows = [row(0 if copies == "repeated" else number) for number in range(3_000)]
+    rows.append((-1, f"http://a.test/{other_path}", unmarked_page("Other")))
+    found = extract_main_text(pages(spark, rows)).where("page_id >= 0").collect()
+    assert sum(each.partner_id == -1 for each in found) == 3_000
+    assert {each.text.partition("\nSeen")[0] for each in found} == {f"Story\n{story}"}
+
+
+def test_witnesses_are_found_beyond_runs_of_copies(spark):
+    def page(story):
+        quote = "<p>A famous line." if story < 2 else ""
+        return f"<article><p>Story {story}{quote}<p>Please subscribe.</article>"
+
+    rows = [(at, f"http://a.test/{at % 4}?ref={at}", page(at % 4)) for at in range(2_000)]
+    wanted = {(story, f"Story {story}" + "\nA famous line." * (story < 2)) for story in range(4)}
+    assert {(at % 4, text) for at, text in texts_of(spark, rows).items()} == wanted
+
+
+def test_a_story_finds_a_partner_beyond_the_pages_that_add_to_it(spark):
+    story = "Story", prose(0, 20)
+    rows = [
+        (at, f"http://a.test/m?page={at}", unmarked_page(*story, prose(at, 90) if at else ""))
+        for at in range(300)
+    ]
+    rows.append((-1, "http://a.test/z", unmarked_page("Other")))
+    assert texts_of(spark, rows)[0] == "\n".join(story)
+
+
 def test_markup_corrects_what_differencing_cannot_know(spark):
     def page(number):
         return f"""<html><head><style>p {{}}</style><script>x = "</p><p>no";</script></head>
