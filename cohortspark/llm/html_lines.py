@@ -8,6 +8,7 @@ from cohortspark.llm.html_tokens import END_TAG, START_TAG, tokens
 
 # What the markup says about a line, as bits.
 IN_MAIN, IN_ARTICLE, IN_LINK, HEADLINE, FURNITURE, INNER_FURNITURE, HIDDEN = 1, 2, 4, 8, 16, 32, 64
+NAMED_TEXT = 128
 
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
@@ -31,6 +32,10 @@ FURNITURE_NAMES = frozenset(
     navigation newsletter notice pagination popup promo related replies reply share sharing sidebar
     social sponsor sponsored subscribe widget""".split()
 )
+# Words in a tag, class, id or role that name running text.
+TEXT_NAMES = frozenset(
+    "article body chapter content entry para paragraph prose section step steps story text".split()
+)
 # A name that begins with one of these describes the page or its layout, as in "has-sidebar".
 DESCRIBING_NAMES = frozenset("category has is no tag with without".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -148,9 +153,10 @@ def _marks(tag: str, attributes: dict[str, str], outer: int) -> int:
     own = TAG_MARKS.get(role if role in ("main", "article") else tag, 0)
     if own == IN_MAIN:
         return outer & ~(FURNITURE | INNER_FURNITURE) | own
-    names = {tag} & FURNITURE_TAGS
-    if attributes and tag in BLOCK_TAGS:
-        names |= _name_words(attributes) & FURNITURE_NAMES
+    words = _name_words(attributes) if attributes and tag in BLOCK_TAGS else set()
+    if tag in TEXT_NAMES or words & TEXT_NAMES:
+        own |= NAMED_TEXT
+    names = {tag} & FURNITURE_TAGS | words & FURNITURE_NAMES
     if outer & (IN_ARTICLE | IN_MAIN):
         names -= {"header"}
     if names:

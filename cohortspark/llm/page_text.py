@@ -5,7 +5,7 @@ from array import array
 from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, dropwhile, groupby
 from operator import itemgetter
 from os.path import commonprefix
 from tempfile import SpooledTemporaryFile
@@ -24,6 +24,7 @@ from cohortspark.llm.html_lines import (
     IN_LINK,
     IN_MAIN,
     INNER_FURNITURE,
+    NAMED_TEXT,
     Content,
     read_content,
 )
@@ -46,7 +47,10 @@ URL_PARTS = r"(?s)^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([
 WAITING_BYTES = 32 << 20
 # Prose inside an article is template only if all other articles nearby hold it, and at least these.
 MIN_WITNESSES = 3
-HEADLINE_FAVOUR = 3
+# A line up to this long that does not end in punctuation is a label rather than a sentence.
+MAX_LABEL_CHARS = 30
+# So many boxes of one kind make a list that may be a thread of comments.
+MIN_THREAD_BOXES = 3
 # Furniture with the headline and this many times the other text is a wrapper of the whole page.
 WRAPPER_RATIO = 10
 
@@ -65,8 +69,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     subsequence, and the aligned ones are the site's template. The markup then corrects what
     differencing cannot know. Prose inside ``<article>`` stays if only some neighbours quote it.
     Unshared lines, such as a rotating advert or a reader's comment, go if they are marked as
-    furniture or lie outside the article's part of the page. A page without a partner has only its
-    markup to go by.
+    furniture, lie outside the page's ``<article>`` or ``<main>``, or have the shape of a banner
+    above the story or of a thread below it. All other prose stays, in whatever box it is. A page
+    without a partner has only its markup to go by.
 
     Adjacent copies count as one neighbour, however many they are. A first pass over hashes of the
     lines finds where such runs end, so that a host can be split over any number of tasks.
@@ -279,8 +284,8 @@ def _article(positions: list[int], content: Content) -> list[int]:
     plain = _without_furniture(positions, content)
     inside = (
         [at for at in plain if marks[at] & IN_ARTICLE]
-        or _fullest_part([at for at in plain if marks[at] & IN_MAIN], content)
-        or _fullest_part(plain, content)
+        or _running_text([at for at in plain if marks[at] & IN_MAIN], content)
+        or _running_text(plain, content)
     )
     if not inside or any(marks[at] & HEADLINE for at in inside):
         return inside
@@ -300,36 +305,66 @@ def _without_furniture(positions: list[int], content: Content) -> list[int]:
     return sorted(plain + [at for at in headlines if content.title.startswith(content.lines[at])])
 
 
-def _fullest_part(positions: list[int], content: Content) -> list[int]:
-    """The lines in boxes like the one with the most prose, less the links before and after it.
+def _running_text(positions: list[int], content: Content) -> list[int]:
+    """All prose but banners and comment threads, with the links that stand within it."""
+    kind_of_line = [content.kind_of_box[box] for box in content.boxes]
+    prose = [at for at in positions if not _is_link(content.marks[at])]
+    headline = next((at for at in prose if content.marks[at] & HEADLINE), None)
+    if headline is not None:
+        story = _with_inner_kinds({kind_of_line[headline]}, content)
+        thread = _thread([at for at in positions if at > headline], story, kind_of_line, content)
+
+        def is_banner(at: int) -> bool:
+            line, is_named = content.lines[at], content.marks[at] & NAMED_TEXT
+            is_label = len(line) <= MAX_LABEL_CHARS and line[-1].isalnum()
+            return is_label and not is_named and kind_of_line[at] not in story
+
+        prose = [at for at in dropwhile(is_banner, prose) if at not in thread]
+    kinds = _with_inner_kinds({kind_of_line[at] for at in prose}, content)
+    return [at for at in positions if kind_of_line[at] in kinds and prose[0] <= at <= prose[-1]]
+
+
+def _thread(
+    below: list[int], story: set[int], kind_of_line: list[int], content: Content
+) -> set[int]:
+    """Of the lines below the headline, those of a comment thread that the markup does not name.
 
-    The box that follows the headline is favoured. A part without the headline is widened until it
-    holds half of the prose, since an article may be spread over boxes of several kinds.
+    Every sign is required: the headline's box has told a story and closed with a link, all prose
+    after it is one list of like boxes in a container of its own, and nothing names that as text.
     """
-    prose = [at for at in positions if content.marks[at] & (IN_LINK | HEADLINE) != IN_LINK]
-    if not prose:
-        return []
-    weights = Counter()
-    for at in prose:
-        weights[content.boxes[at]] += len(content.lines[at])
-    headline = next((at for at in prose if content.marks[at] & HEADLINE), None)
-    if headline not in (None, prose[-1]):
-        weights[content.boxes[prose[prose.index(headline) + 1]]] *= HEADLINE_FAVOUR
-    kind_of_line = [content.kind_of_box[box] for box in content.boxes]
-    held, total = Counter(), _chars(content, prose)
-    for at in prose:
-        held[kind_of_line[at]] += total if at == headline else len(content.lines[at])
-    for inner in range(len(content.outer_kind) - 1, 0, -1):
-        held[content.outer_kind[inner]] += held[inner]
-    kind = content.kind_of_box[max(weights, key=weights.get)]
-    while 2 * held[kind] <= total:
+    marks = content.marks
+    told = [at for at in below if kind_of_line[at] in story]
+    if all(_is_link(marks[at]) for at in told) or not _is_link(marks[told[-1]]):
+        return set()
+    rest = [at for at in below if at > told[-1] and not _is_link(marks[at])]
+    if not rest or any(marks[at] & (NAMED_TEXT | HEADLINE) for at in rest):
+        return set()
+    around_story = set(_outward(min(story), content))
+    apart = [kind for kind in _outward(kind_of_line[rest[0]], content) if kind not in around_story]
+    boxes = Counter(content.kind_of_box)
+    repeated = {kind for kind in apart[:-1] if boxes[kind] >= MIN_THREAD_BOXES}
+    listed = _with_inner_kinds(repeated, content)
+    is_list = len({content.boxes[at] for at in rest}) >= MIN_THREAD_BOXES
+    return set(rest) if is_list and all(kind_of_line[at] in listed for at in rest) else set()
+
+
+def _is_link(marks: int) -> bool:
+    return marks & (IN_LINK | HEADLINE) == IN_LINK
+
+
+def _outward(kind: int, content: Content) -> Iterator[int]:
+    """A kind of box and those around it, short of the whole page."""
+    while kind:
+        yield kind
         kind = content.outer_kind[kind]
-    kinds = {kind}
+
+
+def _with_inner_kinds(kinds: set[int], content: Content) -> set[int]:
+    found = set(kinds)
     for inner, outer in enumerate(content.outer_kind):
-        if outer in kinds:
-            kinds.add(inner)
-    part = [at for at in prose if kind_of_line[at] in kinds]
-    return [at for at in positions if kind_of_line[at] in kinds and part[0] <= at <= part[-1]]
+        if outer in found:
+            found.add(inner)
+    return found
 
 
 def _chars(content: Content, positions: Iterable[int]) -> int:

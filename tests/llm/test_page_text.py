@@ -169,6 +169,26 @@ def test_unmarked_comments_adverts_and_links_of_a_single_page_go_too(spark):
     assert found == {at: f"Head {at}\n{prose(at, 20)}\nSource {at}\nItem {at}" for at in (1, 2)}
 
 
+def test_an_article_split_over_boxes_of_different_classes_is_kept_whole(spark):
+    head, link = "<div class=head><h1>T</h1><p>{0}</p>", "<p><a href=/>Source</a></p>"
+    like_boxes = "<div class=k><p>{1}</div><div class=k><p>{2}</div><div class=k><p>{3}</div>"
+    whole = "T\n{0}\n{1}\n{2}\n{3}"
+    linked = "T\n{0}\nSource\n{1}\n{2}\n{3}"
+    layouts = [
+        (head + "</div><div class=body><p>{1}<p>{2}<p>{3}</div>", whole),
+        ("<main>" + head + "</div><div class=x><p>{1}<p>{2}</div><p>{3}</main>", whole),
+        (f"{head}</div><div class=x>{like_boxes}</div>", whole),
+        (f"{head}{link}</div><div class=body>{like_boxes}</div>", linked),
+        (head + link + "</div><div class=x><p>{1}<p>{2}<p>{3}</div>", linked),
+        ("<div class=x><p>{0}<p>{1}<p>{2}</div><div class=y><p>{3}</div>", whole[2:]),
+        ("<p>{0}<div class=y><h1>T</h1><p>{1}<p>{2}<p>{3}</div>", "{0}\nT\n{1}\n{2}\n{3}"),
+    ]
+    parts = [prose(seed, words) for seed, words in enumerate((40, 40, 40, 80))]
+    rows = [(at, f"http://{at}.test", page.format(*parts)) for at, (page, _) in enumerate(layouts)]
+    found = texts_of(spark, rows)
+    assert [at for at, (_, text) in enumerate(layouts) if found[at] != text.format(*parts)] == []
+
+
 def test_furniture_that_wraps_or_titles_the_article_is_not_dropped(spark):
     wrapped = """<form><nav>Menu</nav><h1>Head</h1><p>Story</p><p class="comment">First!</form>"""
     titled = "<title>Head | Site</title><header><h1>Head</h1>Menu</header><p>The whole story"
