@@ -66,7 +66,7 @@ def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     weights: Mapping[str, float],
-    token_share: float = 1.0,
+    token_share: float | None = 1.0,
     max_rate: float = 4.0,
     *,
     tolerance: float = 1e-4,
@@ -81,24 +81,36 @@ def fit_mixture(
         weights: Each domain's share of the mix, in any unit; a domain not listed gets none. The
             weight of a domain that the classifier never saw is spread over the others. If it saw
             none of them, every document keeps the rate ``token_share``.
-        token_share: The size of the mix relative to the corpus.
+        token_share: The size of the mix relative to the corpus. None takes the largest mix that
+            every domain can supply at ``max_rate``, so the scarcest one sets the size. A domain
+            that is no document's likeliest is then absent, and its weight is spread too. If all
+            are absent, every document keeps ``max_rate``.
         tolerance: Stop when no domain's total moves by more than this share of the corpus.
     """
     if not any(weights.values()) or min(weights.values()) < 0:
         raise ValueError("No weight may be negative, and at least one must be positive")
-    if min(token_share, max_rate) <= 0:
+    first_rate = float(max_rate if token_share is None else min(token_share, max_rate))
+    if first_rate <= 0:
         raise ValueError("token_share and max_rate must be positive")
-    domains, first_rate = classifier.domains, float(min(token_share, max_rate))
-    known_weight = sum(weights.get(domain, 0) for domain in domains)
+    domains = classifier.domains
     if unknown := sorted(domain for domain in weights.keys() - domains if weights[domain]):
         warnings.warn(f"No labelled text belongs to the domains {unknown}", stacklevel=2)
     members = materialize(docs.select(_member(classifier).alias("member")))
+    if token_share is None:
+        weights = _present_weights(members, domains, weights)
+    known_weight = sum(weights.get(domain, 0) for domain in domains)
     if not known_weight:
         return Mixture(classifier, members, first_rate, max_rate, (), {}, {})
 
     rated = members.select("member.n_tokens", "member.posteriors", F.lit(first_rate).alias("rate"))
     totals = _domain_totals(rated, len(domains))
     supply = [total / first_rate for total in totals]
+    if token_share is None:
+        wanted = ((held, weights.get(name)) for held, name in zip(supply, domains))
+        largest = min(held * known_weight / weight for held, weight in wanted if weight)
+        token_share = first_rate = max_rate * min(largest / sum(supply), 1.0)
+        rated = rated.withColumn("rate", F.lit(first_rate))
+        totals = [held * first_rate for held in supply]
     targets = [token_share * sum(supply) * weights.get(name, 0) / known_weight for name in domains]
     steps, unsaved, moved = [], [], math.inf
     while moved > tolerance * sum(supply):
@@ -120,6 +132,20 @@ def fit_mixture(
     return Mixture(classifier, members, first_rate, max_rate, tuple(steps), *by_domain)
 
 
+def _present_weights(
+    members: DataFrame, domains: Sequence[str], weights: Mapping[str, float]
+) -> dict[str, float]:
+    """The weights of the domains that have documents; stray posteriors are no supply."""
+    posteriors = F.col("member.posteriors")
+    likeliest = F.array_position(posteriors, F.array_max(posteriors))
+    (places,) = members.where("member.n_tokens > 0").agg(F.collect_set(likeliest)).first()
+    present = {domains[place - 1] for place in places}
+    absent = [name for name in domains if weights.get(name) and name not in present]
+    if present and absent:
+        warnings.warn(f"No document belongs to the domains {absent}", stacklevel=3)
+    return {name: weight for name, weight in weights.items() if name in present}
+
+
 def _member(classifier: DomainClassifier) -> Column:
     """All that the mix needs to know of a document."""
     return let(

@@ -18,8 +18,6 @@ from cohortspark.sources.filesystem import Location, child_path
 
 INPUT_TABLES = ("documents", "labels")
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# No document is repeated after deduplication, so raising the rarer languages costs some tokens.
-MIXED_TOKEN_SHARE = 0.8
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,10 +43,11 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample each row at most once, so that the domains' tokens approach their target weights.
 
+    The mix is the largest that the scarcest domain allows, so only surplus documents go.
     Repeated rows stay or go together, and a null text is sampled like an average one.
     """
     classifier = jobs.domain_classifier(spark, data_dir, jobs.DOMAIN_WEIGHTS)
-    mixture = fit_mixture(docs, classifier, jobs.DOMAIN_WEIGHTS, MIXED_TOKEN_SHARE, max_rate=1.0)
+    mixture = fit_mixture(docs, classifier, jobs.DOMAIN_WEIGHTS, token_share=None, max_rate=1.0)
     return mixture.sample(docs.select(*DOCUMENT_COLUMNS))
 
 

@@ -1,8 +1,11 @@
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
+from cohortspark.llm import jobs
+from cohortspark.llm.domains import DomainClassifier
 from cohortspark.runtime import local_table
 from tests.llm.corpora import ODD_TEXTS, bag, prose, with_extras
 
@@ -34,6 +37,26 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, medium_dir, fo
     assert [len(list(Path(folder, name).iterdir())) for name in STAGES] == [1, 1, 1, 1, 2]
 
 
+@pytest.mark.parametrize(
+    ("supply", "wanted", "margin"),
+    [
+        ((500, 190, 190, 120), (500, 190, 190, 120), 0.005),
+        ((1_000, 190, 190, 120), (500, 190, 190, 120), 0.08),
+        ((500, 190, 190, 0), (500, 190, 190, 0), 0.005),
+    ],
+)
+def test_the_mix_drops_only_the_surplus(spark, monkeypatch, supply, wanted, margin):
+    letters = {"en": "ab", "de": "cd", "fr": "ef", "es": "gh"}
+    labelled = [(prose(seed, 300, letters[lang]), lang) for lang in letters for seed in range(5)]
+    classifier = DomainClassifier.fit(local_table(spark, labelled, "text string, domain string"))
+    monkeypatch.setattr(jobs, "domain_classifier", lambda *_: classifier)
+    langs = [lang for lang, count in zip(letters, supply) for _ in range(count)]
+    rows = [(at, prose(at, 100, letters[lang]), lang, None, None) for at, lang in enumerate(langs)]
+    mixed = corpus_pipeline.mix_domains(spark, local_table(spark, rows, DOCUMENTS), "unused")
+    kept = Counter(row.lang for row in mixed.collect())
+    assert tuple(kept[lang] for lang in letters) == pytest.approx(wanted, rel=margin)
+
+
 def test_stages_of_other_input_are_not_taken_for_finished(spark, tmp_path, folder, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, data_dir: docs)])
     delivery = with_extras(spark.range(1, numPartitions=1).toDF("doc_id"), "_metadata")
