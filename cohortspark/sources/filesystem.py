@@ -7,12 +7,12 @@ from contextlib import closing, contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortspark.runtime import output_folder
+from cohortspark.runtime import output_folder, run_concurrently
 
 PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w .-]*")
 PARTITION_FOLDER = re.compile(r"/(\w+)=")
 FIELD_NAME = re.compile(r"^  (?:required|optional) \S+ (\w+)", re.MULTILINE)
-MAX_INSPECTED_FILES = 32
+FOOTERS_PER_BATCH = 32
 
 
 def child_path(folder: str, name: str) -> str:
@@ -77,20 +77,28 @@ class Location:
 
 
 def parquet_columns(table: DataFrame) -> dict[str, set[str]]:
-    """The columns, in lower case, in an even spread of a table's files and their folder names.
+    """The columns, in lower case, in each of a table's files and their folder names.
 
-    Only their footers are read, which takes no Spark job.
+    Only the footers are read, in batches side by side, which takes no Spark job.
     """
-    spark, files, found = table.sparkSession, table._jdf.inputFiles(), {}
+    spark, files = table.sparkSession, table._jdf.inputFiles()
     settings, count = spark._jsc.hadoopConfiguration(), len(files)
     uri = getattr(spark._jvm, "java.net.URI")
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    for file in (files[at] for at in range(0, count, count // MAX_INSPECTED_FILES + 1)):
-        with closing(parquet.open(settings, path(uri(file)))) as reader:
-            names = FIELD_NAME.findall(reader.getFileMetaData().getSchema().toString())
-        found[file] = {name.lower() for name in names + PARTITION_FOLDER.findall(file)}
-    return found
+    open_parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+
+    def read_batch(start: int) -> dict[str, set[str]]:
+        found = {}
+        for file in (files[at] for at in range(start, min(start + FOOTERS_PER_BATCH, count))):
+            with closing(open_parquet(settings, path(uri(file)))) as reader:
+                names = FIELD_NAME.findall(reader.getFileMetaData().getSchema().toString())
+            found[file] = {name.lower() for name in names + PARTITION_FOLDER.findall(file)}
+        return found
+
+    if count <= FOOTERS_PER_BATCH:
+        return read_batch(0)
+    batches = run_concurrently(spark, read_batch, range(0, count, FOOTERS_PER_BATCH))
+    return {file: names for batch in batches for file, names in batch.items()}
 
 
 def claim(spark: SparkSession, path: str) -> None:

@@ -21,6 +21,7 @@ from cohortspark.plans.source_data import COHORT_TEMPLATES, extract_source_data
 from cohortspark.plans.study import EVENT_TABLES
 from cohortspark.runtime import local_table, run_concurrently
 from cohortspark.sources.extract import SitesFailed
+from cohortspark.sources.filesystem import parquet_columns
 from cohortspark.sources.site_dataset import SiteDataset
 from cohortspark.sources.sites import DatabaseSites, FileSites, write_to_database
 from cohortspark.stats import logistic
@@ -84,6 +85,19 @@ def test_a_missing_column_is_refused_instead_of_read_as_null(spark, tmp_path):
         cohorts.covid_index_event(spark, data_dir)
 
 
+def test_a_column_missing_from_one_of_many_files_is_refused(spark, tmp_path):
+    data_dir = Delivery().with_lookups().test("1").write(tmp_path)
+    labs = Path(data_dir, "lab_result_cm.parquet")
+    rows = pq.read_table(labs)
+    for number in range(199):
+        pq.write_table(rows, labs / f"more-{number}.parquet")
+    table = spark.read.parquet(str(labs))
+    assert len(parquet_columns(table)) == 200
+    pq.write_table(rows.drop(["result_qual"]), labs / Path(table.inputFiles()[-1]).name)
+    with pytest.raises(ValueError, match="lacks the columns .'result_qual'."):
+        cohorts.covid_index_event(spark, data_dir)
+
+
 def test_the_full_study_honours_each_criterion_and_scans_no_source_twice(
     spark, small_dir, monkeypatch
 ):
