@@ -1,23 +1,32 @@
 """Protecting patients in what leaves the network: masked counts, pseudonyms and shifted dates."""
 
 import hashlib
+import pickle
+import sys
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Hashable, Iterable, Iterator, Sequence
 from itertools import product
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.runtime import collect_at_most, local_table
+from cohortspark.runtime import local_table, materialize
 from cohortspark.vocabulary import PATIENT
 
-# A cube has a row per combination of traits, however many patients it counts.
-MAX_CUBE_ROWS = 200_000
+# Tasks carry this module's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Elimination is exact modulo this prime, where floating point would need a tolerance.
 PRIME = 2**61 - 1
 HMAC_BLOCK_BYTES = 64
 
 Cell = tuple[str | None, ...]
+# A weighted sum of unknown counts.
+Terms = dict[Hashable, int]
+# What is unknown of a site's masked cells, and which of them are small.
+Site = tuple[dict[Cell, Terms], set[Cell]]
 
 
 def mask_small_cells(cube: DataFrame, dimensions: Sequence[str], limit: int) -> DataFrame:
@@ -26,64 +35,64 @@ def mask_small_cells(cube: DataFrame, dimensions: Sequence[str], limit: int) ->
     A row is small if its patients, those with the outcome or those without number 1 to ``limit``.
     Small rows are masked, and just so many others that none of them is a linear combination of the
     rows shown, taking each subtotal as the sum of the finest rows under it.
+
+    The first dimension is the site. Each site's rows are settled in a task, and then the subtotals
+    across sites, whose number grows neither with the sites nor with the patients.
     """
-    rows = collect_at_most(cube, MAX_CUBE_ROWS, "rows in the cube")
-    by_cell = {tuple(row[name] for name in dimensions): row for row in rows}
-    small = {
-        cell
-        for cell, row in by_cell.items()
-        if any(
-            1 <= count <= limit
-            for count in (row.patients, row.pasc_patients, row.patients - row.pasc_patients)
-        )
-    }
-    largest_first = sorted(by_cell, key=lambda cell: (-by_cell[cell].patients, repr(cell)))
-    masked = cells_to_mask(largest_first, small)
-    flagged = local_table(
-        cube.sparkSession,
-        ((*row, cell in masked) for cell, row in by_cell.items()),
-        cube.withColumn("masked", F.lit(False)).schema.toNullable(),
+    cube = materialize(cube)
+    cell = F.array(*(F.col(name).cast("string") for name in dimensions))
+    patients, ill = F.col("patients"), F.col("pasc_patients")
+    small = F.exists(F.array(patients, ill, patients - ill), lambda count: count.between(1, limit))
+    cells = cube.select(cell[0].alias("site"), cell.alias("cell"), patients, small.alias("small"))
+    sites = materialize(
+        cells.where(F.isnotnull("site"))
+        .groupBy("site")
+        .applyInArrow(_settle_site, "cells array<array<string>>, sums binary")
+    )
+    subtotals = _settle_subtotals(
+        cells.where(F.isnull("site")).toArrow(),
+        (pickle.loads(sums) for (sums,) in sites.select("sums").toLocalIterator()),
     )
+    masks = sites.select(F.explode("cells").alias("hidden_cell")).unionByName(
+        local_table(cube.sparkSession, zip(subtotals), "hidden_cell array<string>")
+    )
+    masked = F.isnotnull("hidden_cell")
     counts = [name for name in cube.columns if name not in dimensions]
-    shown = (F.when(~F.col("masked"), F.col(name)).alias(name) for name in counts)
-    return flagged.select(*dimensions, "masked", *shown)
+    shown = (F.when(~masked, F.col(name)).alias(name) for name in counts)
+    flagged = cube.join(masks, cell == F.col("hidden_cell"), "left")
+    return flagged.select(*dimensions, masked.alias("masked"), *shown)
 
 
-def cells_to_mask(cells: Sequence[Cell], small: Collection[Cell]) -> set[Cell]:
+def cells_to_mask(
+    cells: Sequence[Cell], small: Collection[Cell], sums: dict[Cell, Terms] | None = None
+) -> set[Cell]:
     """Show the cells in their order, except those that would give a small one away.
 
-    None in a cell means all values. Each undecided cell is kept as a sum of finest cells, reduced
+    None in a cell means all values. Each cell not shown is kept as a sum of finest cells, reduced
     by what has been shown. A cell gives a small one away if what is left of both is proportional.
-    """
-    unknown: dict[Cell, dict[int, int]] = {cell: {} for cell in cells}
-    holders: dict[int, set[Cell]] = defaultdict(set)
-    for number, finest in enumerate(cell for cell in cells if None not in cell):
-        for total in product(*((value, None) for value in finest)):
-            unknown[total][number] = 1
-            holders[number].add(total)
 
-    masked = set(small)
-    for cell in (cell for cell in cells if cell not in small):
-        terms = unknown.pop(cell)
+    Args:
+        sums: What is unknown of the cells and the small ones so far; it is reduced in place.
+    """
+    unknown = _as_sums(cells) if sums is None else sums
+    holders: dict[Hashable, set[Cell]] = defaultdict(set)
+    for cell, terms in unknown.items():
         for number in terms:
-            holders[number].discard(cell)
-        if not terms:
-            continue
+            holders[number].add(cell)
+
+    for cell in (cell for cell in cells if cell not in small and unknown[cell]):
+        terms = dict(unknown[cell])
         pivot = min(terms, key=lambda number: len(holders[number]))
         if any(_are_proportional(terms, unknown[each]) for each in holders[pivot] if each in small):
-            masked.add(cell)
             continue
-        inverse = pow(terms[pivot], -1, PRIME)
         for other in list(holders[pivot]):
-            reduced = unknown[other]
-            factor = reduced[pivot] * inverse % PRIME
-            for number, weight in terms.items():
-                if left := (reduced.pop(number, 0) - factor * weight) % PRIME:
-                    reduced[number] = left
+            _eliminate(unknown[other], pivot, terms)
+            for number in terms:
+                if number in unknown[other]:
                     holders[number].add(other)
                 else:
                     holders[number].discard(other)
-    return masked
+    return {cell for cell in cells if cell in small or unknown[cell]}
 
 
 def with_pseudonyms(patients: DataFrame, secret: bytes, max_shift_days: int) -> DataFrame:
@@ -97,7 +106,86 @@ def with_pseudonyms(patients: DataFrame, secret: bytes, max_shift_days: int) ->
     )
 
 
-def _are_proportional(first: dict[int, int], second: dict[int, int]) -> bool:
+def _settle_site(rows: pa.Table) -> pa.Table:
+    """One row with a site's masked cells, and what its shown cells leave unknown of them."""
+    cells, small = _largest_first(rows)
+    sums = _as_sums(cells)
+    masked = list(cells_to_mask(cells, small, sums))
+    listed = pa.array([masked], pa.list_(pa.list_(pa.string())))
+    site = {cell: sums[cell] for cell in masked}, small
+    return pa.table({"cells": listed, "sums": [pickle.dumps(site)]})
+
+
+def _settle_subtotals(rows: pa.Table, sites: Iterable[Site]) -> set[Cell]:
+    """The subtotals across sites that are small or would give a small cell away."""
+    cells, small = _largest_first(rows)
+    sums: dict[Cell, Terms] = {cell: {} for cell in cells}
+    for site_sums, site_small in _deciding_sites(sites):
+        small |= site_small
+        for cell, terms in site_sums.items():
+            own = {(cell[0], number): weight for number, weight in terms.items()}
+            sums[(None, *cell[1:])].update(own)
+            if cell in site_small:
+                sums[cell] = own
+    if not all(sums[cell] for cell in small):
+        raise ValueError("The cube is inconsistent: a small subtotal is small at no site")
+    return cells_to_mask(cells, small, sums)
+
+
+def _deciding_sites(sites: Iterable[Site]) -> Iterator[Site]:
+    """Sites that lead to the same masks as all of them: at most two per combination of traits.
+
+    Each unknown of a site blurs the subtotals in some direction. A site is left out if two separate
+    groups of sites already blur all its directions. Whichever site is then under attack, one whole
+    group hides as much as the site left out would, and no subtotal can single that one out.
+    """
+    groups: tuple[dict[Hashable, Terms], ...] = {}, {}
+    for sums, small in sites:
+        directions: dict[Hashable, Terms] = defaultdict(dict)
+        for cell in (cell for cell in sums if None not in cell):
+            for number, weight in sums[cell].items():
+                directions[number][cell[1:]] = weight
+        if any(_widen(basis, directions.values()) for basis in groups):
+            yield sums, small
+
+
+def _widen(basis: dict[Hashable, Terms], directions: Iterable[Terms]) -> bool:
+    """Add the directions that a basis does not span yet, and say whether there were any."""
+    rank = len(basis)
+    for terms in map(dict, directions):
+        for pivot, known in basis.items():
+            if pivot in terms:
+                _eliminate(terms, pivot, known)
+        if terms:
+            basis[min(terms)] = terms
+    return len(basis) > rank
+
+
+def _largest_first(rows: pa.Table) -> tuple[list[Cell], set[Cell]]:
+    """The cells in the order in which they are offered, and the small ones."""
+    by_cell = {tuple(row["cell"]): row for row in rows.to_pylist()}
+    cells = sorted(by_cell, key=lambda cell: (-by_cell[cell]["patients"], repr(cell)))
+    return cells, {cell for cell in cells if by_cell[cell]["small"]}
+
+
+def _as_sums(cells: Sequence[Cell]) -> dict[Cell, Terms]:
+    sums: dict[Cell, Terms] = {cell: {} for cell in cells}
+    for number, finest in enumerate(cell for cell in cells if None not in cell):
+        for total in product(*((value, None) for value in finest)):
+            if total in sums:
+                sums[total][number] = 1
+    return sums
+
+
+def _eliminate(reduced: Terms, pivot: Hashable, terms: Terms) -> None:
+    """Subtract the multiple of ``terms`` that removes ``pivot`` from ``reduced``."""
+    factor = reduced[pivot] * pow(terms[pivot], -1, PRIME) % PRIME
+    for number, weight in terms.items():
+        if left := (reduced.pop(number, 0) - factor * weight) % PRIME:
+            reduced[number] = left
+
+
+def _are_proportional(first: Terms, second: Terms) -> bool:
     if first.keys() != second.keys():
         return False
     base = next(iter(first))

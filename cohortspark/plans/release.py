@@ -42,12 +42,13 @@ def releasable_outcome_cube(
 ) -> DataFrame:
     """Save the outcome cube with small counts masked, and the cells that would give them away.
 
-    Larger cells are shown in preference to smaller ones, and none is masked without need. The
-    table, ``released_outcome_cube``, does not say why a cell is masked.
+    A site's cells are shown in preference to subtotals across sites, and within both, larger cells
+    in preference to smaller ones. None is masked without need. The table,
+    ``released_outcome_cube``, does not say why a cell is masked.
     """
     masked = mask_small_cells(outcome_cube(spark, data_dir, design=design), TRAITS, small_limit)
     # In any other order, a row's place in the file could hint at its count.
-    ordered = masked.coalesce(1).sortWithinPartitions(*TRAITS)
+    ordered = masked.sort(*TRAITS)
     return save_table(ordered, output_folder(spark, folder), "released_outcome_cube")
 
 

@@ -1,19 +1,57 @@
 """What leaves the network gives away neither small counts nor patients."""
 
 import hmac
+from collections import Counter
 from datetime import date, timedelta
+from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
 
-from cohortspark.operators.disclosure import cells_to_mask
+from cohortspark.operators.disclosure import cells_to_mask, mask_small_cells
 from cohortspark.plans.release import deidentified_release, releasable_outcome_cube
+from cohortspark.runtime import local_table
 from tests.support import Delivery, day, expected, rows_of
 
 # Made up for the tests.
 SECRET = "not a real secret"
 
 
+def with_subtotals(finest):
+    counts = Counter()
+    for cell, patients in finest.items():
+        counts.update(dict.fromkeys(product(*((value, None) for value in cell)), patients))
+    return counts
+
+
+def masked_cells(spark, counts):
+    schema = "site string, sex string, age string, patients long, pasc_patients long"
+    cube = local_table(spark, ((*cell, patients, 0) for cell, patients in counts.items()), schema)
+    rows = mask_small_cells(cube, cube.columns[:3], 10).toArrow()
+    assert len(rows) == len(counts)
+    return {row[:3] for row in rows_of(rows.filter(rows["masked"]))}
+
+
+def test_a_cube_of_very_many_sites_is_masked(spark):
+    finest = dict.fromkeys(product(map(str, range(7_500)), "fm", "abcdefgh"), 20)
+    counts = with_subtotals(finest | {("7", "f", "a"): 3})
+    assert len(counts) > 200_000
+    masked = masked_cells(spark, counts)
+    assert ("7", "f", "a") in masked and Counter(cell[0] for cell in masked) == {"7": 4, None: 4}
+
+
+@pytest.mark.parametrize(("sites", "small_share"), [(1, 0.2), (4, 0.1), (40, 0.02), (40, 0.3)])
+def test_masking_by_site_agrees_with_one_elimination_of_all_cells(spark, sites, small_share):
+    lots, cells = Random(sites), product(map(str, range(sites)), "fmx", "abcde")
+    counts = with_subtotals(
+        {cell: 3 if lots.random() < small_share else lots.randint(11, 99) for cell in cells}
+    )
+    order = sorted(counts, key=lambda cell: (cell[0] is None, -counts[cell], repr(cell)))
+    small = {cell for cell in counts if counts[cell] <= 10}
+    assert masked_cells(spark, counts) == cells_to_mask(order, small)
+
+
 def test_one_small_cell_of_a_square_hides_the_square_but_no_total():
     totals = [(None, None), ("a", None), ("b", None), (None, "x"), (None, "y")]
     square = [("a", "x"), ("a", "y"), ("b", "x"), ("b", "y")]
