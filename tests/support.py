@@ -1,7 +1,9 @@
 """Building small deliveries, and comparing results."""
 
+import json
 import math
 import uuid
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -124,6 +126,32 @@ def rows_moved(frame, operator):
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def task_metrics(spark, tmp_path):
+    """A list that, once the block has ended, holds the metrics of every task that ran in it."""
+    context, java, folder = spark._jsc.sc(), spark._jvm, tmp_path / uuid.uuid4().hex
+    folder.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        java.scala.Option.empty(),
+        java.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    tasks = []
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
 def rows_of(result, *columns):
     """A DataFrame's or Arrow table's rows as sorted tuples."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
