@@ -66,7 +66,10 @@ def diagnosis_quarantine(
         .withColumn("verdict", F.when(F.col("reason").isNull(), "passed").otherwise("quarantined"))
     )
     folder = output_folder(spark, folder)
-    saved = save_table(checked, folder, "checked_diagnosis", partition_by=["verdict", "site"])
+    folders = 2 * checked.select("site").distinct().count()
+    saved = save_table(
+        checked, folder, "checked_diagnosis", partition_by=["verdict", "site"], folders=folders
+    )
     quarantined = saved.filter(F.col("verdict") == "quarantined")
     return quarantined.select("site", "diagnosisid", "patid", "admit_date", "dx", "reason")
 

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from cohortspark.plans.extraction import multi_site_extract
+from cohortspark.plans.quality import diagnosis_quarantine
 from cohortspark.runtime import with_defaults
+from cohortspark.sources.files import save_table
 from cohortspark.sources.site_dataset import SiteDataset
 from tests.support import Delivery, assert_same_table, expected, task_metrics
 
@@ -65,3 +67,17 @@ def test_a_default_yields_to_the_choice_of_a_session(spark):
     with with_defaults(spark, {OPEN_FILES: "5"}), with_defaults(other, {OPEN_FILES: "5"}):
         assert other.conf.get(OPEN_FILES) == "2"
     assert other.conf.get(OPEN_FILES) == "2"
+
+
+def test_a_quarantine_passes_rows_to_both_outputs_without_holding_them(spark, mixed_dir, tmp_path):
+    with task_metrics(spark, tmp_path) as tasks:
+        quarantined = diagnosis_quarantine(spark, mixed_dir)
+    assert [memory(task) for task in tasks if rows_written(task) == DIAGNOSES] == [0]
+    assert_same_table(quarantined, expected(mixed_dir, "diagnosis_quarantine"))
+
+
+def test_a_table_of_many_folders_is_gathered_by_folder(spark, folder):
+    rows = spark.range(4_000, numPartitions=8).selectExpr("id", "id % 2 AS odd", "id % 25 AS part")
+    saved = save_table(rows, folder, "rows", partition_by=["odd", "part"])
+    assert len(list(Path(folder, "rows").glob("odd=*/part=*/part-*"))) == 50
+    assert_same_table(saved, rows)
