@@ -1,6 +1,7 @@
 """A keyed Parquet table that is kept current by merges, each of them atomic and repeatable."""
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from itertools import pairwise
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortspark.functions.values import any_of
+from cohortspark.operators.skew import heavy_keys
 from cohortspark.runtime import MAX_BROADCAST_KEYS, as_struct, local_table, materialize
 from cohortspark.sources import formats
 from cohortspark.sources.filesystem import Location
@@ -24,6 +26,8 @@ MAX_OPEN_COMMITS = 16
 # A lookup scans at most this many ranges of the sort key, chosen from up to this many values.
 MAX_RANGES = 64
 MAX_LISTED_VALUES = 10_000
+# Reducing versions to one row per key sorts them in memory, so a task gets about this many.
+ROWS_PER_TASK = 1_000_000
 
 
 class Commit(NamedTuple):
@@ -75,6 +79,7 @@ class StoredTable:
         self.combine = combine
         self.partition_by = list(partition_by)
         self.sort_by = sort_by or next(key for key in keys if key not in partition_by)
+        self._order = list(dict.fromkeys([*self.partition_by, self.sort_by, *self.keys]))
         self._log: list[Commit] = []
         self._in_use: list[Commit] = []
 
@@ -101,7 +106,8 @@ class StoredTable:
             return self._current(self._scan(commits), commits)
         snapshot, later = self._scan(commits[:1]), self._scan(commits[1:])
         if later.count() > MAX_BROADCAST_KEYS:
-            return self._current(self._scan(commits), commits)
+            versions = self._scan(commits)
+            return self._current(self._in_ranges(versions, versions.count()), commits)
         changed = F.broadcast(later.select(self.keys))
         contested = later.unionByName(_match(snapshot, changed, self.keys, "left_semi"))
         untouched = _match(snapshot, changed, self.keys, "left_anti")
@@ -132,16 +138,17 @@ class StoredTable:
     def merge(self, label: str, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or update ``upserts`` and remove the keys in ``deletes``, in one commit.
 
-        Without a ``combine`` rule, a key may occur only once across the two.
+        Without a ``combine`` rule, a key may occur only once across the two. With one, ``upserts``
+        is counted and sampled before it is combined, so materialize it if it is costly to compute.
         """
         if deletes is not None and self.combine:
             raise ValueError("A table with its own combine rule takes no deletes")
         if self.has(label):
             return
-        rows = self._stamped(self.combine(upserts) if self.combine else upserts)
+        rows = self._stamped(self._combined_in_ranges(upserts) if self.combine else upserts)
         if deletes is not None and self._open_commits():
             rows = rows.unionByName(self._stamped(deletes.select(self.keys).to(self.schema), True))
-        self._append(label, rows, has_updates=True)
+        self._append(label, rows if self.combine else self._in_ranges(rows), has_updates=True)
 
     def insert_new(self, label: str, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet and return them, on a replay as well."""
@@ -150,7 +157,7 @@ class StoredTable:
             if self._open_commits():
                 unseen = materialize(unseen)
                 unseen = _match(unseen, self.lookup(unseen), self.keys, "left_anti")
-            self._append(label, self._stamped(unseen), has_updates=False)
+            self._append(label, self._in_ranges(self._stamped(unseen)), has_updates=False)
         own = [commit for commit in self._log if commit.label == label]
         return self._scan(own).select(self.schema.names)
 
@@ -191,20 +198,44 @@ class StoredTable:
     def _fold(self, depth: int) -> None:
         """Rewrite the commits from ``depth`` on as one. Deletes matter while older ones remain."""
         folded = self._open_commits()[depth:]
-        rows = self._scan(folded)
+        versions = self._scan(folded)
+        rows = self._in_ranges(versions, versions.count())
         rows = self._settle(rows) if _have_conflicts(folded) else rows.drop(COMMIT)
         has_updates = any(commit.has_updates for commit in folded)
         self._commit("", depth, has_updates, rows if depth else rows.filter(~F.col(DELETED)))
 
     def _commit(self, label: str, depth: int, has_updates: bool, rows: DataFrame) -> None:
+        """Write rows that are already in ranges of their keys, and add the marker."""
         # The id sorts after all earlier ones, and never meets the folder of an unfinished merge.
         commit = Commit(f"{len(self._log):010d}-{uuid.uuid4().hex[:12]}", label, depth, has_updates)
-        order = list(dict.fromkeys([*self.partition_by, self.sort_by, *self.keys]))
-        in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(order)
-        formats.writer(in_ranges).save(self._folder(commit), partitionBy=self.partition_by)
+        in_order = rows.sortWithinPartitions(self._order)
+        formats.writer(in_order).save(self._folder(commit), partitionBy=self.partition_by)
         self._next_marker().create(json.dumps(commit._asdict()))
         self._open_commits()
 
+    def _in_ranges(self, rows: DataFrame, size: int = 0) -> DataFrame:
+        """The rows in key ranges, which serve both a grouping by key and the files of a commit.
+
+        A large ``size`` sets the number of ranges; otherwise the session does.
+        """
+        if size <= ROWS_PER_TASK:
+            return rows.repartitionByRange(*self._order)
+        tasks = max(math.ceil(size / ROWS_PER_TASK), self.spark.sparkContext.defaultParallelism)
+        return rows.repartitionByRange(tasks, *self._order)
+
+    def _combined_in_ranges(self, versions: DataFrame) -> DataFrame:
+        """One row per key, combined after the shuffle so that no task sorts all that it scans.
+
+        Only heavy keys are combined before it as well, since a range cannot split them.
+        """
+        size, digest = versions.count(), F.xxhash64(*self.keys)
+        digests = versions.select(digest.alias("digest"))
+        if size > ROWS_PER_TASK and (heavy := heavy_keys(digests, "digest")):
+            reduced = self.combine(versions.filter(digest.isin(heavy)))
+            others = versions.filter(~digest.isin(heavy))
+            versions = others.unionByName(reduced, allowMissingColumns=True)
+        return self.combine(self._in_ranges(versions, size))
+
     def _stamped(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema).withColumn(DELETED, F.lit(deleted))
 

@@ -12,7 +12,8 @@ from cohortspark.sources.stored_table import StoredTable
 from cohortspark.streaming.runner import CATCH_UP, Pace, run_stream
 from cohortspark.streaming.study import streaming_study
 
-RECORD = ["site", "diagnosisid"]
+# In the order of the stored files, so that one sort serves both combining and writing.
+RECORD = ["diagnosisid", "site"]
 CURRENT_DIAGNOSIS_SCHEMA = """
     site string, diagnosisid bigint, syn_pt_id string, admit_date date, dx string,
     dx_source string, loaded_at timestamp"""

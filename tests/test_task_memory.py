@@ -1,14 +1,20 @@
 """No task holds all the rows that it scans, however large its share of the input is."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from cohortspark.operators.ordering import latest_version
 from cohortspark.plans.extraction import multi_site_extract
 from cohortspark.plans.quality import diagnosis_quarantine
 from cohortspark.runtime import with_defaults
+from cohortspark.sources import stored_table
 from cohortspark.sources.files import save_table
 from cohortspark.sources.site_dataset import SiteDataset
+from cohortspark.sources.stored_table import StoredTable
+from cohortspark.streaming.records import stream_diagnosis_upsert
 from tests.support import Delivery, assert_same_table, expected, task_metrics
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -81,3 +87,47 @@ def test_a_table_of_many_folders_is_gathered_by_folder(spark, folder):
     saved = save_table(rows, folder, "rows", partition_by=["odd", "part"])
     assert len(list(Path(folder, "rows").glob("odd=*/part=*/part-*"))) == 50
     assert_same_table(saved, rows)
+
+
+@pytest.fixture
+def latest(spark, folder, monkeypatch):
+    """A table in which the highest version wins, and for which 50,000 rows are many."""
+    monkeypatch.setattr(stored_table, "ROWS_PER_TASK", 50_000)
+    monkeypatch.setattr(stored_table, "MAX_BROADCAST_KEYS", 50_000)
+    combine = partial(latest_version, keys=["id"], version="version")
+    return StoredTable(spark, folder, "id long, version long, note string", ["id"], combine=combine)
+
+
+def test_merging_reading_and_folding_never_sort_a_whole_split(spark, latest, tmp_path):
+    one_split = spark.range(900_000, numPartitions=1)
+    rows = one_split.selectExpr("id * 7 % 900000 AS id", "lpad(string(id), 300) AS note")
+    with task_metrics(spark, tmp_path) as whole_split:
+        rows.sortWithinPartitions(F.desc("id")).write.format("noop").mode("append").save()
+    with task_metrics(spark, tmp_path) as tasks:
+        for version in (2, 1):
+            latest.merge(str(version), rows.withColumn("version", F.lit(version)))
+        assert latest.read().agg(F.count("*"), F.min("version")).first() == (900_000, 2)
+        latest.compact()
+    assert max(map(memory, tasks)) < max(map(memory, whole_split)) / 2
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 100_000
+
+
+def test_the_versions_of_a_heavy_record_do_not_meet_in_one_task(spark, latest, tmp_path):
+    key = "if(id % 3 = 0, 0, if(id % 3 = 1, NULL, id)) AS id"
+    rows = spark.range(300_000, numPartitions=6).selectExpr(key, "id AS version", "'x' AS note")
+    with task_metrics(spark, tmp_path) as tasks:
+        latest.merge("first", rows)
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 50_000
+    assert_same_table(latest.read(), latest.combine(rows))
+
+
+def test_an_upsert_cuts_a_large_batch_into_even_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "ROWS_PER_TASK", 50)
+    delivery = Delivery()
+    for number in range(DIAGNOSES):
+        delivery.diagnose(str(number), 0, site=f"s{number % 3}", diagnosisid=number % 100)
+    data_dir = delivery.write(tmp_path / "delivery")
+    with task_metrics(spark, tmp_path) as tasks:
+        current = stream_diagnosis_upsert(spark, data_dir)
+    assert max(map(rows_written, tasks)) <= 50
+    assert_same_table(current, expected(data_dir, "stream_diagnosis_upsert"))
