@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.operators.skew import heavy_keys
 from cohortspark.runtime import materialize
 from cohortspark.vocabulary import PATIENT
 
@@ -32,6 +33,21 @@ def latest_version(rows: DataFrame, keys: Sequence[str], version: str = "loaded_
     return latest.select(*keys, "latest.*").select(rows.columns)
 
 
+def latest_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``latest_version`` for a large table in which most keys have only one version.
+
+    Combining before the shuffle would sort all that a task scans and remove next to nothing. The
+    rows go straight into key ranges instead, where neighbours stay together and compress better.
+    Only heavy keys, found from a sample, are combined first, since a range cannot split them.
+    """
+    digest = F.xxhash64(*keys)
+    if heavy := heavy_keys(rows.select(digest.alias("digest")), "digest"):
+        reduced = latest_version(rows.filter(digest.isin(heavy)), keys)
+        rows = rows.filter(~digest.isin(heavy)).unionByName(reduced)
+    # Within a range the last key differs most, so grouping by it first makes the sort cheaper.
+    return latest_version(rows.repartitionByRange(*keys), keys[::-1])
+
+
 def number_at_random(
     rows: DataFrame, groups: Sequence[str], seed: int, identity: str = PATIENT
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from cohortspark.design import DEFAULT_DESIGN, StudyDesign
 from cohortspark.operators.demographics import TRAITS
 from cohortspark.operators.disclosure import mask_small_cells, with_pseudonyms
 from cohortspark.operators.onsets import align_rows
-from cohortspark.operators.ordering import latest_version
+from cohortspark.operators.ordering import latest_in_ranges
 from cohortspark.operators.quality import PLACEHOLDER_DATE
 from cohortspark.operators.skew import heavy_keys
 from cohortspark.plans.analysis import outcome_cube
@@ -91,7 +91,10 @@ def deidentified_release(
     audit = materialize(aligned.select(*current.columns, OFFSET, "release_id", shifted))
     released = audit.drop(PATIENT, "event_date")
     # Left in their source order, the rows would still be grouped by site and patient number.
-    in_order = released.sort("release_id", *released.drop("release_id").columns)
+    order = ["release_id", *released.drop("release_id").columns]
+    # Without a count, Spark merges a heavy patient's ranges, which are small only when compressed.
+    tasks = max(audit.rdd.getNumPartitions(), 1)
+    in_order = released.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     save_table(in_order, folder, "released_records")
     return audit
 
@@ -100,7 +103,7 @@ def _current_records(tables: Tables, name: str) -> DataFrame:
     day, code, *values = RELEASED_COLUMNS[name]
     record = ["site", RECORD_NUMBERS[name]]
     versions = tables[name].select(*record, "loaded_at", PATIENT, day, code, *values)
-    return latest_version(versions, record).select(
+    return latest_in_ranges(versions, record).select(
         PATIENT,
         F.lit(name).alias("table_name"),
         F.col(day).alias("event_date"),

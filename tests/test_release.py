@@ -4,15 +4,23 @@ import hmac
 from collections import Counter
 from datetime import date, timedelta
 from itertools import product
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from cohortspark.operators.disclosure import cells_to_mask, mask_small_cells
-from cohortspark.plans.release import deidentified_release, releasable_outcome_cube
+from cohortspark.plans.release import (
+    RELEASED_COLUMNS,
+    _current_records,
+    deidentified_release,
+    releasable_outcome_cube,
+)
 from cohortspark.runtime import local_table
-from tests.support import Delivery, day, expected, rows_of
+from cohortspark.sources.tables import Tables
+from tests.support import LOADED_AT, Delivery, day, expected, planned, rows_of, task_metrics
 
 # Made up for the tests.
 SECRET = "not a real secret"
@@ -102,3 +110,68 @@ def test_the_release_holds_current_dated_records_under_a_keyed_pseudonym(spark,
     assert rows_of(released) == rows_of(audit.drop("syn_pt_id", "event_date"))
     with pytest.raises(ValueError, match="inside the folder"):
         deidentified_release(spark, data_dir, folder=folder, link_folder=f"{folder}/links")
+
+
+@pytest.mark.parametrize("name", RELEASED_COLUMNS)
+def test_versions_are_shuffled_once_in_ranges_without_being_sorted_first(spark, small_dir, name):
+    _, shuffled = planned(_current_records(Tables(spark, small_dir), name)).split("Exchange ")
+    assert shuffled.startswith("rangepartitioning(site")
+    assert "Sort" not in shuffled
+
+
+def test_records_with_very_many_versions_are_reduced_before_the_shuffle(spark, tmp_path):
+    versions = spark.range(90_000, numPartitions=6).selectExpr(
+        "'s' AS site",
+        "if(id % 9 = 0, id, if(id % 2 = 0, -1, NULL)) AS diagnosisid",
+        "timestamp_seconds(id) AS loaded_at",
+        "'1' AS patid",
+        "DATE '2021-03-01' AS admit_date",
+        "string(id) AS dx",
+    )
+    tables = Tables(spark, tmp_path, given={"diagnosis": versions})
+    with task_metrics(spark, tmp_path) as tasks:
+        codes = rows_of(_current_records(tables, "diagnosis"), "code")
+    assert sorted(int(code) for (code,) in codes) == [*range(0, 90_000, 9), 89_998, 89_999]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 11_000
+
+
+def test_odd_versions_leave_at_most_one_row_per_record(spark, tmp_path):
+    delivery = Delivery().with_lookups().test("1").test("1", site="t")
+    for _ in range(2):
+        delivery.diagnose("1", 1, "COPY", diagnosisid=90, loaded_at=LOADED_AT)
+    delivery.diagnose("1", 2, "OTHER SITE", diagnosisid=90, site="t")
+    delivery.diagnose("1", 2, "NO SITE", diagnosisid=90, site=None)
+    for code in ("TIE B", None, "TIE A"):
+        delivery.diagnose("1", 3, code, diagnosisid=91, loaded_at=LOADED_AT)
+    delivery.diagnose("1", 4, None, diagnosisid=92)
+    delivery.diagnose("1", 4, "NEVER LOADED", diagnosisid=92, loaded_at=None)
+    for code in ("NO NUMBER, OLD", "NO NUMBER, NEW"):
+        delivery.diagnose("1", 5, code, diagnosisid=None)
+    delivery.diagnose("1", 6, diagnosisid=93).diagnose(None, 6, diagnosisid=93)
+    delivery.diagnose("1", 7, diagnosisid=94).diagnose("1", None, diagnosisid=94)
+    delivery.diagnose("2", 8, diagnosisid=95).diagnose("1", 8, "MOVED IN", diagnosisid=95)
+    audit = deidentified_release(spark, delivery.write(tmp_path), secret=SECRET)
+    diagnoses = audit.filter("table_name = 'diagnosis'")
+    assert rows_of(diagnoses, "days_from_index", "syn_pt_id", "code") == [
+        (1, "s_1", "COPY"),
+        (2, "t_1", "OTHER SITE"),
+        (3, "s_1", "TIE B"),
+        (4, "s_1", None),
+        (5, "s_1", "NO NUMBER, NEW"),
+        (8, "s_1", "MOVED IN"),
+    ]
+
+
+def test_the_release_is_ordered_by_pseudonym_across_even_files(spark, medium_dir, folder):
+    audit = deidentified_release(spark, medium_dir, secret=SECRET, folder=folder)
+    files = sorted(Path(folder, "released_records").glob("part-*"))
+    parts = [pq.read_table(file)["release_id"].to_pylist() for file in files]
+    names = [name for part in parts for name in part]
+    assert names == [name for (name,) in rows_of(audit, "release_id")]
+    assert len(parts) == audit.rdd.getNumPartitions() > 1
+    assert max(map(len, parts)) < 2 * len(names) / len(parts)
+
+
+def test_empty_tables_give_an_empty_release(spark, empty_dir, folder):
+    assert deidentified_release(spark, empty_dir, secret=SECRET, folder=folder).isEmpty()
+    assert spark.read.parquet(f"{folder}/released_records").isEmpty()
