Shuffle diagnoses once for the date checks of site_data_quality

Symptom: site_data_quality wrote and read 130 MB of shuffle for 0.083 GB of input.
Evidence: The date checks shuffled diagnoses by patient and day to count them (41 MB), then shuffled the counts again by patient (47 MB) and sorted them for the join. Only catch-all charts need that counting.
Fix: Count by day only the charts that a sample shows to be heavy. All other diagnoses go straight to a shuffled hash join with one row per patient. The join gets more tasks once each would hold over 500,000 patients, and nothing is broadcast.
Effect: at 1 GB of input CPU 417 -> 360 s, shuffle 1.44 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.68 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 285 -> 235 MB; at 6 GB of input CPU 1636 -> 1344 s, shuffle 8.67 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 4.12 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 392 -> 337 s, shuffle 1.36 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.70 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 285 -> 235 MB.

@@ -1,5 +1,6 @@
 """Checks on what the sites deliver."""
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -11,11 +12,14 @@ from cohortspark.functions.dates import strict_date, utc_date
 from cohortspark.functions.demographics import RACE_ETHNICITY_ISSUE, race_ethnicity
 from cohortspark.functions.values import or_else
 from cohortspark.operators.demographics import recode
+from cohortspark.operators.skew import heavy_keys
 from cohortspark.runtime import union_all
 from cohortspark.vocabulary import CHART
 
 PLACEHOLDER_DATE = date(1900, 1, 1)
 LATE_AFTER_DAYS = 30
+# At about 100 bytes a patient, a join's hash table of this many takes 50 MB.
+PATIENTS_PER_TASK = 500_000
 
 
 def rejection_reason() -> Column:
@@ -80,7 +84,11 @@ def score_checks(
 def check_diagnosis_dates(
     diagnosis: DataFrame, demographic: DataFrame, death: DataFrame
 ) -> DataFrame:
-    """Diagnoses without a known patient, outside the patient's life, or delivered late."""
+    """Diagnoses without a known patient, outside the patient's life, or delivered late.
+
+    The diagnoses are shuffled once and stream past a hash table of their task's patients. That
+    table cannot spill, so there are more tasks if the session's would each get too many patients.
+    """
     lives = (
         demographic.select(*CHART, "birth_date", F.lit(True).alias("is_known"))
         .unionByName(death.select(*CHART, "death_date"), allowMissingColumns=True)
@@ -91,15 +99,19 @@ def check_diagnosis_dates(
             F.max("death_date").alias("died"),
         )
     )
+    tasks = math.ceil((demographic.count() + death.count()) / PATIENTS_PER_TASK)
+    if tasks > int(lives.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        lives = lives.repartition(tasks, *CHART)
     is_late = F.datediff(utc_date("loaded_at"), "admit_date") > LATE_AFTER_DAYS
-    days = diagnosis.groupBy(*CHART, "admit_date", is_late.alias("is_late")).count()
+    days = _count_heavy_charts(diagnosis.select(*CHART, "admit_date", is_late.alias("is_late")))
     failures = {
         "dx_no_patient": F.col("is_known").isNull(),
         "dx_before_birth": F.col("admit_date") < F.col("born"),
         "dx_after_death": F.col("admit_date") > F.col("died"),
         "dx_late": F.col("is_late"),
     }
-    return score_checks(days.join(lives, CHART, "left"), failures, F.col("count"))
+    with_lives = days.join(lives.hint("shuffle_hash"), CHART, "left")
+    return score_checks(with_lives, failures, F.col("count"))
 
 
 def check_diagnosis_visits(diagnosis: DataFrame, encounter: DataFrame) -> DataFrame:
@@ -137,3 +149,14 @@ def delivery_scorecard(
             score_checks(recode(demographic), {"race_ethnicity_issue": unusable_race}),
         ]
     )
+
+
+def _count_heavy_charts(rows: DataFrame) -> DataFrame:
+    """The rows with a ``count``: a heavy chart's equal rows become one, and all others count 1.
+
+    Counting takes a shuffle of its own, which pays only for charts that would swamp a task.
+    """
+    digest = F.xxhash64(*CHART)
+    is_heavy = digest.isin(heavy_keys(rows.select(digest.alias("digest")), "digest"))
+    counted = rows.filter(is_heavy).groupBy(rows.columns).count()
+    return rows.filter(~is_heavy).withColumn("count", F.lit(1)).unionByName(counted)
